@@ -1,0 +1,47 @@
+"""The step that Spark's streaming de-duplication lacks: reducing rows before they are shuffled."""
+
+from collections.abc import Iterator, Sequence
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+
+
+def thin_out(rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ()) -> DataFrame:
+    """Keep each key's first row per Arrow batch, so that a hot key sends few rows to its task."""
+    return rows.mapInArrow(partial(_per_batch, keys=list(keys), order=order), rows.schema)
+
+
+def first_per_micro_batch(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Keep each key's first row by ``order`` within each micro-batch.
+
+    Spark's de-duplication passes on whichever row it sees first. After this step it sees only one.
+    """
+    together = thin_out(rows, keys, order).repartition(*keys)
+    return together.mapInArrow(partial(_per_task, keys=list(keys), order=order), rows.schema)
+
+
+def _per_batch(
+    batches: Iterator[pa.RecordBatch], keys: list[str], order: Sequence[str]
+) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield from _firsts([batch], keys, order)
+
+
+def _per_task(
+    batches: Iterator[pa.RecordBatch], keys: list[str], order: Sequence[str]
+) -> Iterator[pa.RecordBatch]:
+    if thinned := list(_per_batch(batches, keys, order)):
+        yield from _firsts(thinned, keys, order)
+
+
+def _firsts(
+    batches: list[pa.RecordBatch], keys: list[str], order: Sequence[str]
+) -> list[pa.RecordBatch]:
+    rows = pa.Table.from_batches(batches)
+    if order:
+        rows = rows.sort_by([(name, "ascending") for name in order])
+    numbered = rows.select(keys).append_column("row", pa.array(np.arange(len(rows))))
+    firsts = numbered.group_by(keys, use_threads=False).aggregate([("row", "min")])
+    return rows.take(firsts["row_min"]).to_batches()
