@@ -13,12 +13,12 @@ def column(value: ColumnOrName) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """Apply ``body`` to ``value``, which is computed once however often ``body`` uses it."""
-    return F.get(F.transform(F.array(value), lambda bound: body(bound)), 0)
+def only_if(value: Column, condition: Callable[[Column], Column]) -> Column:
+    """``value`` if it meets the condition, else null. It is computed only once."""
+    return F.get(F.filter(F.array(value), condition), 0)
 
 
-def computed_once(value: Column) -> Column:
+def computed_once(value: ColumnOrName) -> Column:
     """Mark a costly column of a ``select`` so that later filters reuse it.
 
     The optimizer copies a plain expression into every filter that it pushes down, which would

@@ -1,114 +1,72 @@
-"""Plane geometry on GeoJSON coordinates. An edge is a struct ``(x1, y1, x2, y2)`` in degrees."""
+"""Plane geometry on GeoJSON coordinates, in degrees. Arguments are column names or SQL text."""
 
 import math
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from reelpulse.functions.columns import ColumnOrName, column, let
+from reelpulse.functions.columns import only_if
 from reelpulse.functions.strict_json import parse
 
 
-def finite(number: ColumnOrName) -> Column:
-    """The number, or null for NaN and the infinities."""
-    return F.when(F.abs(number) < math.inf, column(number))
+def finite(name: str) -> Column:
+    """A numeric column with null for NaN and the infinities."""
+    return F.when(F.abs(name) < math.inf, F.col(name))
 
 
-def geojson_polygons(geojson: ColumnOrName) -> Column:
-    """Polygons, their rings and their positions; null unless the geometry is well-formed.
-
-    Well-formed is a Polygon or MultiPolygon with a polygon, where each polygon has a ring, and each
-    ring has four or more numeric positions and ends where it starts.
-    """
+def geojson_polygons(name: str) -> Column:
+    """A Polygon or MultiPolygon as polygons of rings of positions; null for anything else."""
 
     def coordinates(geometry_type: str, depth: int) -> Column:
         nested = "array<" * depth + "double" + ">" * depth
-        geometry = parse(column(geojson), f"struct<type: string, coordinates: {nested}>")
-        return let(geometry, lambda found: F.when(found.type == geometry_type, found.coordinates))
+        geometry = parse(F.col(name), f"struct<type: string, coordinates: {nested}>")
+        return only_if(geometry, lambda found: found.type == geometry_type).coordinates
 
-    def is_position(position: Column) -> Column:
-        return (F.size(position) >= 2) & F.forall(position, lambda value: finite(value).isNotNull())
+    single = only_if(F.array(coordinates("Polygon", 3)), lambda found: F.isnotnull(found[0]))
+    return F.coalesce(single, coordinates("MultiPolygon", 4))
 
-    def is_ring(ring: Column) -> Column:
-        closed = F.get(ring, 0) == F.get(ring, F.size(ring) - 1)
-        return (F.size(ring) >= 4) & closed & F.forall(ring, is_position)
 
-    def is_polygon(rings: Column) -> Column:
-        return (F.size(rings) >= 1) & F.forall(rings, is_ring)
+def is_well_formed(polygons: str) -> Column:
+    """Whether there are polygons, all with rings that are closed and have four numeric positions."""
+    return F.expr(f"""
+        size({polygons}) >= 1 AND forall({polygons}, rings ->
+            size(rings) >= 1 AND forall(rings, ring ->
+                size(ring) >= 4 AND get(ring, 0) = get(ring, size(ring) - 1) AND forall(ring, xy ->
+                    size(xy) >= 2 AND forall(xy, number -> abs(number) < double('inf')))))
+    """)
 
-    single = let(coordinates("Polygon", 3), lambda rings: F.when(rings.isNotNull(), F.array(rings)))
-    return let(
-        F.coalesce(single, coordinates("MultiPolygon", 4)),
-        lambda polygons: F.when((F.size(polygons) >= 1) & F.forall(polygons, is_polygon), polygons),
-    )
 
-
-def bounds(positions: Column) -> Column:
+def bounds(positions: str) -> Column:
     """The extremes ``(min_lon, min_lat, max_lon, max_lat)`` of an array of positions."""
-    axes = F.struct(
-        F.transform(positions, lambda position: position[0]).alias("lon"),
-        F.transform(positions, lambda position: position[1]).alias("lat"),
-    )
-    return let(
-        axes,
-        lambda axis: F.struct(
-            F.array_min(axis.lon).alias("min_lon"),
-            F.array_min(axis.lat).alias("min_lat"),
-            F.array_max(axis.lon).alias("max_lon"),
-            F.array_max(axis.lat).alias("max_lat"),
-        ),
-    )
-
-
-def edges(path: ColumnOrName) -> Column:
-    """The edges between the consecutive positions of a ring or a part of one.
+    return F.expr(f"""struct(
+        array_min(transform({positions}, xy -> xy[0])) AS min_lon,
+        array_min(transform({positions}, xy -> xy[1])) AS min_lat,
+        array_max(transform({positions}, xy -> xy[0])) AS max_lon,
+        array_max(transform({positions}, xy -> xy[1])) AS max_lat
+    )""")
+
+
+def edges(path: str) -> Column:
+    """The edges ``(x1, y1, x2, y2)`` between the consecutive positions of a ring or a part of one.
 
     Each runs from its western end, so neighbours that share an edge get the very same numbers from
     it, whichever way their rings turn.
     """
+    return F.expr(f"""
+        zip_with(slice({path}, 1, size({path}) - 1), slice({path}, 2, size({path}) - 1), (a, b) ->
+            if(a <= b, named_struct('x1', a[0], 'y1', a[1], 'x2', b[0], 'y2', b[1]),
+                       named_struct('x1', b[0], 'y1', b[1], 'x2', a[0], 'y2', a[1])))
+    """)
 
-    def edge(start: Column, end: Column) -> Column:
-        ends = {"x1": start[0], "y1": start[1], "x2": end[0], "y2": end[1]}
-        return F.struct(*(value.alias(name) for name, value in ends.items()))
-
-    count = F.size(path) - 1
-    return F.zip_with(
-        F.slice(path, 1, count),
-        F.slice(path, 2, count),
-        lambda a, b: F.when(a <= b, edge(a, b)).otherwise(edge(b, a)),
-    )
-
-
-def on_edge(edge: Column, x: Column, y: Column) -> Column:
-    """Whether the point lies on the edge, its ends included."""
-    return (
-        x.between(edge.x1, edge.x2)
-        & y.between(F.least(edge.y1, edge.y2), F.greatest(edge.y1, edge.y2))
-        & (_turn(edge, x, y) == 0)
-    )
 
-
-def crosses_eastward_ray(edge: Column, x: Column, y: Column) -> Column:
-    """Whether the ray due east from a point off the edge crosses it; an edge owns its lower end."""
-    return ((edge.y1 > y) != (edge.y2 > y)) & ((_turn(edge, x, y) > 0) == (edge.y2 > y))
-
-
-def distance_to_edge(edge: Column, x: Column, y: Column) -> Column:
-    """The distance from the point to the nearest point of the edge.
+def distance_to_edge(edge: str, lon: str, lat: str) -> Column:
+    """The distance from a point to the nearest point of an edge.
 
     An end of the edge is used as it is given, so that shapes with a common corner tie exactly.
     """
-    dx, dy = edge.x2 - edge.x1, edge.y2 - edge.y1
-    along = F.try_divide((x - edge.x1) * dx + (y - edge.y1) * dy, dx * dx + dy * dy)
-
-    def offset(point: Column, start: Column, end: Column) -> Column:
-        nearest = F.when(along >= 1, end).when(along > 0, start + along * (end - start))
-        return point - nearest.otherwise(start)
-
-    east, north = offset(x, edge.x1, edge.x2), offset(y, edge.y1, edge.y2)
+    x1, y1, x2, y2 = (F.col(f"{edge}.{end}") for end in ("x1", "y1", "x2", "y2"))
+    x, y, dx, dy = F.col(lon), F.col(lat), x2 - x1, y2 - y1
+    along = F.try_divide((x - x1) * dx + (y - y1) * dy, dx * dx + dy * dy)
+    east = x - F.when(along >= 1, x2).when(along > 0, x1 + along * dx).otherwise(x1)
+    north = y - F.when(along >= 1, y2).when(along > 0, y1 + along * dy).otherwise(y1)
     return F.sqrt(east * east + north * north)
-
-
-def _turn(edge: Column, x: Column, y: Column) -> Column:
-    """Positive if the point is left of the edge's direction, zero if in line with it."""
-    return (edge.x2 - edge.x1) * (y - edge.y1) - (edge.y2 - edge.y1) * (x - edge.x1)

@@ -5,17 +5,17 @@ the value, takes single quotes, and cannot tell ``"7"`` from ``7``. Here a value
 if it is one complete JSON value, a member of the wrong type spoils no other member, and of two
 members with the same name the last counts.
 
-A message whose members all have their usual types is parsed once. Only the others take the slower
-way that works out each member's JSON type.
+Strings are told from other values by *marking*: a blank goes after every quote. That leaves the
+JSON valid, and after parsing, the names and the strings are the texts that start with a blank.
 """
 
 from collections.abc import Callable, Mapping
 from typing import NamedTuple
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelpulse.functions.columns import ColumnOrName, column, let
+from reelpulse.functions.columns import ColumnOrName, column, computed_once, only_if
 
 _OPTIONS = {
     "allowSingleQuotes": "false",
@@ -25,18 +25,19 @@ _OPTIONS = {
 
 
 class Kind(NamedTuple):
-    """How to read a member: its usual Spark type, and its value given (text, is it a string)."""
+    """How to read a member: its Spark type, and its value given (its text, is it a string)."""
 
-    usual_type: str
+    data_type: str
     from_text: Callable[[Column, Column], Column]
+    needs_marks: bool = False
 
 
 # Any value: a string unescaped, the others as compact JSON.
 TEXT = Kind("string", lambda text, quoted: text)
 # As TEXT, but null for objects and arrays.
-SCALAR = Kind("variant", lambda text, quoted: F.when(quoted | ~text.rlike(r"\A[{\[]"), text))
+SCALAR = Kind("string", lambda text, quoted: F.when(quoted | ~text.rlike(r"\A[{\[]"), text), True)
 # Only JSON strings.
-STRING = Kind("variant", lambda text, quoted: F.when(quoted, text))
+STRING = Kind("string", lambda text, quoted: F.when(quoted, text), True)
 # Only JSON numbers. The parser prints one beyond the range of a double as "Infinity", in quotes.
 NUMBER = Kind(
     "double", lambda text, quoted: F.when(~quoted, F.btrim(text, F.lit('"')).try_cast("double"))
@@ -53,26 +54,27 @@ def utf8_text(value: ColumnOrName) -> Column:
 
 
 def parse(text: Column, data_type: str) -> Column:
-    """``text`` as ``data_type``; null unless it is one complete value that fits in every part.
+    """``text`` as ``data_type``; null unless it is one complete value that fits in every part."""
+    return F.get(only_if(_parse_pair(text, data_type), _is_whole).pair, 0)
 
-    The value is parsed as the first of a pair, so that anything after it is a syntax error.
-    """
-    wrapped = F.concat(F.lit('{"pair":['), text, F.lit(",null]}"))
-    return let(
-        F.from_json(wrapped, f"pair array<{data_type}>, rejected string", _OPTIONS),
-        lambda parsed: F.when(
-            parsed.rejected.isNull() & (F.size(parsed.pair) == 2) & F.get(parsed.pair, 1).isNull(),
-            F.get(parsed.pair, 0),
-        ),
-    )
 
+def with_object(rows: DataFrame, name: str, text: Column, members: Members) -> DataFrame:
+    """Add the members as a struct, which is null unless ``text`` is one complete JSON object.
 
-def read_object(text: Column, members: Members) -> Column:
-    """The named members as a struct, which is null unless ``text`` is one complete JSON object."""
-    usual = let(parse(text, _usual_type(members)), lambda parsed: _unwrap(parsed, members))
-    if all(kind is TEXT for kind in members.values()):
-        return usual
-    return F.coalesce(usual, _read_unusual_object(text, members))
+    A usual message is parsed once. Only one with a number of the wrong type, or with a quote in a
+    marked member, is read again.
+    """
+    marks = any(kind.needs_marks for kind in members.values())
+    attempt = _parse_pair(_marked(text) if marks else text, _struct_type(members, marks))
+    usual, found = _is_whole(F.col(name)), F.get(F.col(name).pair, 0)
+    if marks:
+        texts = [found[f" {key}"] for key, kind in members.items() if kind.data_type == "string"]
+        usual, found = usual & ~F.concat_ws("", *texts).contains('"'), _unmarked(found, members)
+    return (
+        rows.withColumn(name, attempt)
+        .withColumn(name, F.when(usual, found).otherwise(_read_any_object(text, members)))
+        .withColumn(name, computed_once(name))
+    )
 
 
 def read_objects(text: Column, members: Members) -> Column:
@@ -82,12 +84,12 @@ def read_objects(text: Column, members: Members) -> Column:
     """
     one_by_one = F.zip_with(
         element_texts(text),
-        element_texts(_mark_strings(text)),
-        lambda element, marked: F.when(marked.startswith("{"), read_object(element, members)),
+        element_texts(_marked(text)),
+        lambda element, marked: F.when(marked.startswith("{"), _read_any_object(element, members)),
     )
-    if _variants(members):
+    if any(kind.needs_marks for kind in members.values()):
         return one_by_one
-    return F.coalesce(parse(text, f"array<{_usual_type(members)}>"), one_by_one)
+    return F.coalesce(parse(text, f"array<{_struct_type(members)}>"), one_by_one)
 
 
 def element_texts(text: Column) -> Column:
@@ -100,85 +102,94 @@ def is_array(text: Column) -> Column:
     return parse(text, "array<struct<_: string>>").isNotNull() | element_texts(text).isNotNull()
 
 
-def member_types(text: Column) -> Column:
-    """The distinct top-level names of a JSON object as ``(field_name, json_type)`` structs."""
-
-    def describe(found: Column) -> Column:
-        return F.transform(
-            F.array_distinct(found.names),
-            lambda name: F.struct(
-                name.alias("field_name"),
-                let(F.get(found.marked, F.array_position(found.names, name) - 1), _json_type).alias(
-                    "json_type"
-                ),
-            ),
-        )
-
-    last_first = F.struct(
-        F.reverse(F.json_object_keys(text)).alias("names"),
-        F.reverse(F.map_values(parse(_mark_strings(text), "map<string, string>"))).alias("marked"),
+def explode_members(rows: DataFrame, text: Column) -> DataFrame:
+    """One row per top-level ``field_name`` of each complete JSON object, with its ``json_type``."""
+    listed = rows.withColumns(
+        {
+            "_names": F.json_object_keys(text),
+            "_values": F.map_values(parse(_marked(text), "map<string, string>")),
+        }
+    )
+    members, count = F.arrays_zip("_names", "_values"), F.size("_names")
+    last_only = F.filter(
+        members, lambda member, at: ~F.array_contains(F.slice("_names", at + 2, count), member._names)
+    )
+    distinct = F.when(F.size(F.array_distinct("_names")) == count, members).otherwise(last_only)
+    value = F.col("_values")
+    json_type = (
+        F.when(value.isNull(), "null")
+        .when(value.startswith(" "), "string")
+        .when(value.startswith("{"), "object")
+        .when(value.startswith("["), "array")
+        .when(value.isin("true", "false"), "boolean")
+        .otherwise("number")
+    )
+    return listed.select(*rows.columns, F.inline(distinct)).select(
+        *rows.columns, F.col("_names").alias("field_name"), json_type.alias("json_type")
     )
-    return let(last_first, lambda found: F.when(found.marked.isNotNull(), describe(found)))
 
 
 def with_member(compact_object: Column, name: str, value: Column) -> Column:
     """Set one member of a compact JSON object and keep all others, known or not."""
+    member = F.to_json(F.struct(value.alias(name)))
+
+    def appended(text: Column) -> Column:
+        joined = F.concat(F.left(text, F.length(text) - 1), F.lit(","), F.substr(member, F.lit(2)))
+        return F.when(text == "{}", member).otherwise(joined)
+
     present = compact_object.contains(f'"{name}":') & F.array_contains(
         F.json_object_keys(compact_object), name
     )
     others = F.map_filter(parse(compact_object, "map<string, variant>"), lambda key, _: key != name)
-    rest = F.coalesce(F.when(present, F.to_json(others)), compact_object)
-    member = F.to_json(F.struct(value.alias(name)))
-    return let(
-        rest,
-        lambda text: F.when(text == "{}", member).otherwise(
-            F.concat(F.left(text, F.length(text) - 1), F.lit(","), F.substr(member, F.lit(2)))
-        ),
-    )
+    return F.coalesce(F.when(present, appended(F.to_json(others))), appended(compact_object))
 
 
-def _usual_type(members: Members) -> str:
-    fields = ", ".join(f"`{name}`: {kind.usual_type}" for name, kind in members.items())
-    return f"struct<{fields}>"
+def _parse_pair(text: Column, data_type: str) -> Column:
+    """Parse the value as the first of a pair, so that anything after it is a syntax error."""
+    wrapped = F.concat(F.lit('{"pair":['), text, F.lit(",null]}"))
+    return F.from_json(wrapped, f"pair array<{data_type}>, rejected string", _OPTIONS)
 
 
-def _variants(members: Members) -> list[str]:
-    return [name for name, kind in members.items() if kind.usual_type == "variant"]
+def _is_whole(parsed: Column) -> Column:
+    pair = parsed.pair
+    return F.isnull(parsed.rejected) & (F.size(pair) == 2) & F.isnull(F.get(pair, 1))
 
 
-def _unwrap(parsed: Column, members: Members) -> Column:
-    """Turn the variant members into strings; null if one of them holds something else."""
-    all_strings, unwrapped = F.lit(True), parsed
-    for name in _variants(members):
-        all_strings &= parsed[name].isNull() | (F.schema_of_variant(parsed[name]) == "STRING")
-        unwrapped = unwrapped.withField(f"`{name}`", parsed[name].cast("string"))
-    return F.when(all_strings, unwrapped)
+def _struct_type(members: Members, marks: bool = False) -> str:
+    prefix = " " if marks else ""
+    fields = ", ".join(f"`{prefix}{name}`: {kind.data_type}" for name, kind in members.items())
+    return f"struct<{fields}>"
 
 
-def _read_unusual_object(text: Column, members: Members) -> Column:
-    def convert(found: Column) -> Column:
-        values = [
-            kind.from_text(found.texts[name], found.marked[f" {name}"].startswith(" ")).alias(name)
-            for name, kind in members.items()
-        ]
-        return F.when(found.texts.isNotNull(), F.struct(*values))
+def _marked(text: Column) -> Column:
+    return F.replace(text, F.lit('"'), F.lit('" '))
 
-    texts = parse(text, _usual_type(dict.fromkeys(members, TEXT)))
-    marked = parse(_mark_strings(text), _usual_type({f" {name}": TEXT for name in members}))
-    return let(F.struct(texts.alias("texts"), marked.alias("marked")), convert)
 
+def _unmarked(found: Column, members: Members) -> Column:
+    """The members of an object parsed from marked text, none of which holds a quote."""
+    values = []
+    for name, kind in members.items():
+        value = found[f" {name}"]
+        if kind.data_type == "string":
+            quoted = value.startswith(" ")
+            value = kind.from_text(F.when(quoted, F.substr(value, F.lit(2))).otherwise(value), quoted)
+        values.append(value.alias(name))
+    return F.struct(*values)
 
-def _mark_strings(text: Column) -> Column:
-    """Put a blank after each quote. The JSON stays valid, and names and strings start with one."""
-    return F.replace(text, F.lit('"'), F.lit('" '))
 
+def _read_any_object(text: Column, members: Members) -> Column:
+    """The general way: read the members as texts, and again marked to learn which are strings."""
+    as_texts = dict.fromkeys(members, TEXT)
+    texts = parse(text, _struct_type(as_texts))
+    if members == as_texts:
+        return texts
 
-def _json_type(marked: Column) -> Column:
-    return (
-        F.when(marked.isNull(), "null")
-        .when(marked.startswith(" "), "string")
-        .when(marked.startswith("{"), "object")
-        .when(marked.startswith("["), "array")
-        .when(marked.isin("true", "false"), "boolean")
-        .otherwise("number")
-    )
+    def convert(plain: Column, marked: Column) -> Column:
+        values = [
+            kind.from_text(plain[name], marked[f" {name}"].startswith(" ")).alias(name)
+            for name, kind in members.items()
+        ]
+        return F.when(F.isnotnull(plain), F.struct(*values))
+
+    marked = parse(_marked(text), _struct_type(as_texts, marks=True))
+    return F.get(F.zip_with(F.array(texts), F.array(marked), convert), 0)

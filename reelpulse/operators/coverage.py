@@ -2,13 +2,13 @@
 
 Shapes are cut along a grid into *pieces*. A piece holds the few edges that touch its cell and one
 bit per ring that stands in for all the other edges, so testing a point costs about the same for a
-rectangle as for a coastline, and nothing in a cell that no edge touches.
+rectangle as for a coastline, and next to nothing in a cell that no edge touches.
 
 The bit works as follows. A point is inside a ring if the ray due east from it crosses an odd
 number of edges. An edge wholly east of the cell is crossed if just one of its ends is north of the
 point. Summed over a chain of such edges, the inner ends cancel out, which leaves the ends where the
 ring leaves the cell's column. Those whose edge passes north of the cell always count, and make up
-the bit. Those whose edge touches the cell are stored with it as ``exit_y``.
+the bit. Those whose edge touches the cell are marked there as ``exits``.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -16,14 +16,35 @@ from pyspark.sql import functions as F
 
 from reelpulse.defaults import UNKNOWN_CITY
 from reelpulse.functions.columns import computed_once
-from reelpulse.functions.geometry import bounds, crosses_eastward_ray, edges, on_edge
+from reelpulse.functions.geometry import bounds, edges
 from reelpulse.operators.grid import CELL, Grid, cell, level_for
 from reelpulse.operators.shapes import rings
 
 _RING = ("rank", "label", "polygon_no", "ring_no")
-_MATCH_TYPE = "struct<rank: bigint, label: string>"
-# A ring is at most this many cells across; the more edges a shape has, the finer it is cut.
-_MIN_CELLS_PER_SIDE, _MAX_CELLS_PER_SIDE = 8, 64
+
+# Positive if the row's point lies left of the edge, and zero if it is in line with it.
+_TURN = "((e.x2 - e.x1) * (latitude - e.y1) - (e.y2 - e.y1) * (longitude - e.x1))"
+# Whether the point is inside `ring`, or null if it lies on one of the edges.
+_INSIDE_RING = f"""
+    aggregate(ring.edges, ring.bit, (inside, e) ->
+        (inside != (e.exits AND e.y2 > latitude)) != CASE
+            WHEN latitude < least(e.y1, e.y2) OR latitude > greatest(e.y1, e.y2) THEN false
+            WHEN {_TURN} = 0 AND longitude >= e.x1 AND longitude <= e.x2 THEN NULL
+            WHEN (e.y1 > latitude) = (e.y2 > latitude) THEN false
+            ELSE ({_TURN} > 0) = (e.y2 > latitude)
+        END)
+"""
+# Whether `piece` covers the point: it is on a ring, or in an outline and in none of its holes.
+_COVERS = f"""
+    exists(piece.polygons, polygon ->
+        (aggregate(polygon, 0, (depth, ring) -> depth + ring.sign * int({_INSIDE_RING})) > 0)
+        IS NOT FALSE)
+"""
+_FIRST_MATCH = f"""
+    aggregate(pieces, CAST(NULL AS STRUCT<rank: BIGINT, label: STRING>), (best, piece) ->
+        if((best IS NULL OR piece.rank < best.rank) AND (piece.fills OR {_COVERS}),
+           named_struct('rank', piece.rank, 'label', piece.label), best))
+"""
 
 
 class ShapeIndex:
@@ -33,22 +54,23 @@ class ShapeIndex:
     """
 
     def __init__(self, shapes: DataFrame):
-        edge_count = F.size(F.flatten(F.flatten("polygons").edges))
-        label_bytes = F.coalesce(F.octet_length("label"), F.lit(0))
-        self._grid = Grid(_pieces(shapes), 160 + 56 * edge_count + label_bytes)
+        size = "160 + 56 * size(flatten(flatten(piece.polygons).edges))"
+        label_size = F.zeroifnull(F.octet_length("piece.label"))
+        self._grid = Grid(_pieces(shapes), F.expr(size) + label_size)
+
+    @property
+    def is_broadcast(self) -> bool:
+        """Whether the index is small enough to go to the points, so that streams can use it too."""
+        return self._grid.is_small
 
     def all_covers(self, points: DataFrame) -> DataFrame:
         """One row per point and shape that covers it, with the shape's ``rank`` and ``label``."""
-        return self._matches(points, self._grid.entries)
+        return self._matches(points, self._grid.pieces)
 
     def first_cover(self, points: DataFrame) -> DataFrame:
-        """Add ``rank`` and ``label`` of the lowest-ranked covering shape to distinct rows, or nulls.
-
-        With an index small enough to broadcast this moves no point, and works on streams too.
-        """
-        if self._grid.is_small:
-            first = F.aggregate("_pieces", F.lit(None).cast(_MATCH_TYPE), _better_match)
-            matched = self._grid.attach(points, "_pieces").withColumn("_match", computed_once(first))
+        """Add ``rank`` and ``label`` of the lowest-ranked covering shape to distinct rows, or nulls."""
+        if self.is_broadcast:
+            matched = self._grid.attach(points).withColumn("_match", F.expr(_FIRST_MATCH))
         else:
             found = self._matches(points, self._unhidden_pieces())
             match = F.when(F.isnotnull("rank"), F.struct("rank", "label"))
@@ -61,27 +83,21 @@ class ShapeIndex:
 
     def tag(self, points: DataFrame, name: str = "city") -> DataFrame:
         """Add the label of each point's first cover as ``name``, or ``UNKNOWN_CITY``."""
-        return self.first_cover(points).withColumn(name, label_or_unknown()).drop("rank", "label")
+        return self.first_cover(points).select(*points.columns, label_or_unknown().alias(name))
 
     def _matches(self, points: DataFrame, pieces: DataFrame) -> DataFrame:
-        return self._grid.join(points, pieces).where(_covers(F.col("polygons"))).drop("polygons")
+        covered = self._grid.join(points, pieces).where(f"piece.fills OR {_COVERS}")
+        return covered.select(*points.columns, "piece.rank", "piece.label")
 
     def _unhidden_pieces(self) -> DataFrame:
         """The pieces that can come first: not those behind a piece that fills their whole cell.
 
         This keeps the candidates per point few however deeply the shapes pile up.
         """
-        pieces = self._grid.entries
-        fills_cell = F.exists(
-            "polygons",
-            lambda polygon: F.forall(polygon, lambda ring: ring.outline & (F.size(ring.edges) == 0)),
-        )
-        fillers = pieces.where(fills_cell).groupBy(*CELL).agg(F.min("rank").alias("filled_by"))
-        return (
-            pieces.join(fillers.hint("merge"), list(CELL), "left")
-            .where(F.isnull("filled_by") | (F.col("rank") <= F.col("filled_by")))
-            .drop("filled_by")
-        )
+        pieces = self._grid.pieces
+        fillers = pieces.where("piece.fills").groupBy("cell").agg(F.min("piece.rank").alias("top"))
+        stacked = pieces.join(fillers.hint("merge"), "cell", "left")
+        return stacked.where("top IS NULL OR piece.rank <= top").drop("top")
 
 
 def label_or_unknown() -> Column:
@@ -90,45 +106,43 @@ def label_or_unknown() -> Column:
 
 
 def _pieces(shapes: DataFrame) -> DataFrame:
-    """One row per shape and cell; ``polygons`` nests as in GeoJSON, with rings cut to the cell."""
-    positions = F.size(F.flatten(F.flatten("polygons")))
-    per_side = F.least(
-        F.greatest(F.sqrt(positions), F.lit(_MIN_CELLS_PER_SIDE)), F.lit(_MAX_CELLS_PER_SIDE)
-    )
-    boxes = F.transform(F.flatten("polygons"), bounds)
-    levels = F.transform(boxes, lambda box: level_for(box, F.col("per_side")))
-    graded = shapes.withColumn("per_side", computed_once(per_side)).withColumn(
-        "level", F.array_max(levels)
+    """One ``piece`` per shape and cell. Its ``polygons`` nest as in GeoJSON, cut down to the cell.
+
+    The more edges a ring has, the finer it is cut; a shape takes the level of its widest ring.
+    """
+    ring_level = level_for("box", "least(greatest(2 * sqrt(size(ring)), 8), 128)")
+    graded = (
+        rings(shapes)
+        .withColumn("box", computed_once(bounds("ring")))
+        .withColumn("level", F.max(ring_level).over(Window.partitionBy("rank")))
     )
-    ring = F.struct((F.col("ring_no") == 0).alias("outline"), "bit", "edges")
+    ring = F.expr("struct(if(ring_no = 0, 1, -1) AS sign, bit, edges)")
     return (
-        _with_inner_cells(_border_cells(rings(graded, "level")))
+        _with_inner_cells(_border_cells(graded))
         .groupBy("rank", "label", *CELL, "polygon_no")
-        .agg(F.collect_list(ring).alias("rings"))
+        .agg(
+            F.collect_list(ring).alias("rings"),
+            F.expr("bool_and(ring_no = 0 AND size(edges) = 0) AS fills"),
+        )
         .groupBy("rank", "label", *CELL)
-        .agg(F.collect_list("rings").alias("polygons"))
+        .agg(F.bool_or("fills").alias("fills"), F.collect_list("rings").alias("polygons"))
+        .select(*CELL, F.struct("rank", "label", "fills", "polygons").alias("piece"))
     )
 
 
 def _border_cells(ring_rows: DataFrame) -> DataFrame:
     """Per ring and cell the edges that touch it, and how many flip the bit of the cells below."""
     edge = F.col("edge")
-    spans = ring_rows.select(*_RING, "level", F.explode(edges("ring")).alias("edge")).withColumns(
-        {
-            "west": cell(edge.x1),
-            "east": cell(edge.x2),
-            "south": cell(F.least(edge.y1, edge.y2)),
-            "north": cell(F.greatest(edge.y1, edge.y2)),
-        }
-    )
-    exits = F.col("cell_x") < F.col("east")
+    east, south = cell(edge.x2), cell(F.least(edge.y1, edge.y2))
+    exits = F.col("cell_x") < east
     return (
-        spans.withColumn("cell_x", F.explode(F.sequence("west", "east")))
-        .withColumn("cell_y", F.explode(F.sequence("south", "north")))
+        ring_rows.select(*_RING, "level", F.explode(edges("ring")).alias("edge"))
+        .withColumn("cell_x", F.explode(F.sequence(cell(edge.x1), east)))
+        .withColumn("cell_y", F.explode(F.sequence(south, cell(F.greatest(edge.y1, edge.y2)))))
         .groupBy(*_RING, *CELL)
         .agg(
-            F.collect_list(edge.withField("exit_y", F.when(exits, edge.y2))).alias("edges"),
-            F.count_if(exits & (F.col("cell_y") == F.col("south"))).alias("flips"),
+            F.collect_list(edge.withField("exits", exits)).alias("edges"),
+            F.count_if(exits & (F.col("cell_y") == south)).alias("flips"),
         )
     )
 
@@ -136,47 +150,15 @@ def _border_cells(ring_rows: DataFrame) -> DataFrame:
 def _with_inner_cells(border: DataFrame) -> DataFrame:
     """Walk down each column of a ring, setting ``bit`` and adding the cells wholly inside it."""
     southwards = Window.partitionBy(*_RING, "cell_x").orderBy(F.desc("cell_y"))
-    flipped = F.sum("flips").over(southwards)
-    last_inside = F.when(flipped % 2 == 1, F.lead("cell_y").over(southwards) + 1)
-    on_border = F.col("row") == F.col("cell_y")
-    return (
-        border.withColumns(
-            {"bit": (flipped - F.col("flips")) % 2, "down_to": F.coalesce(last_inside, "cell_y")}
-        )
-        .withColumn("row", F.explode(F.sequence("down_to", "cell_y")))
-        .select(
-            *_RING,
-            "level",
-            "cell_x",
-            F.col("row").alias("cell_y"),
-            F.when(on_border, F.col("bit")).otherwise(1).cast("int").alias("bit"),
-            F.when(on_border, F.col("edges")).otherwise(F.array()).alias("edges"),
-        )
+    walked = border.withColumns(
+        {"flipped": F.sum("flips").over(southwards), "next_y": F.lead("cell_y").over(southwards)}
     )
-
-
-def _covers(polygons: Column) -> Column:
-    """Whether a piece covers the row's point, which lies in the piece's cell.
-
-    An edge that the point lies on counts as null, which turns the sums around it null.
-    """
-    x, y = F.col("longitude"), F.col("latitude")
-
-    def add_edge(total: Column, edge: Column) -> Column:
-        counts = crosses_eastward_ray(edge, x, y) != F.coalesce(edge.exit_y > y, F.lit(False))
-        return total + F.when(~on_edge(edge, x, y), counts.cast("int"))
-
-    def add_ring(depth: Column, ring: Column) -> Column:
-        inside = F.aggregate(ring.edges, ring.bit, add_edge) % 2
-        return depth + inside * F.when(ring.outline, 1).otherwise(-1)
-
-    return F.exists(
-        polygons,
-        lambda polygon: F.coalesce(F.aggregate(polygon, F.lit(0), add_ring) > 0, F.lit(True)),
+    rows = "explode(sequence(if(flipped % 2 = 1, next_y + 1, cell_y), cell_y)) AS y"
+    return walked.selectExpr("*", rows).selectExpr(
+        *_RING,
+        "level",
+        "cell_x",
+        "y AS cell_y",
+        "y < cell_y OR (flipped - flips) % 2 = 1 AS bit",
+        "if(y < cell_y, array(), edges) AS edges",
     )
-
-
-def _better_match(best: Column, piece: Column) -> Column:
-    wins = (best.isNull() | (piece.rank < best.rank)) & _covers(piece.polygons)
-    match = F.struct(piece.rank.alias("rank"), piece.label.alias("label"))
-    return F.when(wins, match).otherwise(best)

@@ -8,62 +8,66 @@ cell on each level in use.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelpulse.functions.columns import ColumnOrName, column
-from reelpulse.functions.geometry import finite
 from reelpulse.operators.sizing import join_side, may_broadcast
 from reelpulse.session import checkpointed
 
 CELL = ("level", "cell_x", "cell_y")
 
-# Cells are never finer than this share of a coordinate, which keeps their numbers in 64 bits.
-_FINEST_SHARE = 2.0**-24
+# No object is filed more than about this many cells from the origin. Then a level and two cell
+# numbers fit into one 64-bit join key.
+_REACH = 2**24
 
 
-def cell(coordinate: Column, level: ColumnOrName = "level") -> Column:
-    """The number of the row or column of cells that holds a coordinate."""
-    return F.floor(coordinate / F.pow(F.lit(4.0), column(level)))
+def cell(coordinate: Column) -> Column:
+    """The number of the row or column of cells that holds a coordinate, on the row's ``level``."""
+    return F.floor(coordinate / F.pow(4.0, "level"))
 
 
-def level_for(box: Column, cells_per_side: Column | int) -> Column:
+def level_for(box: str, cells_per_side: str | int) -> Column:
     """The finest level on which a bounding box is at most so many cells across."""
-    extent = F.greatest(box.max_lon - box.min_lon, box.max_lat - box.min_lat)
-    finest = F.greatest(F.abs(box.min_lon), F.abs(box.min_lat), F.lit(1.0)) * _FINEST_SHARE
-    level = F.log2(F.greatest(extent / cells_per_side, finest)) / 2
-    return F.ceil(F.least(level, F.lit(512.0))).cast("int")
+    return F.expr(f"""int(ceil(least(512, log2(greatest(
+        greatest({box}.max_lon - {box}.min_lon, {box}.max_lat - {box}.min_lat) / {cells_per_side},
+        greatest(abs({box}.min_lon), abs({box}.min_lat), 1) / {_REACH}
+    )) / 2)))""")
 
 
 class Grid:
-    """Entries filed under ``CELL``, computed once and measured to choose how points join them."""
-
-    def __init__(self, entries: DataFrame, entry_bytes: Column):
-        self.entries = checkpointed(entries)
-        levels, size_bytes = self.entries.agg(F.collect_set("level"), F.sum(entry_bytes)).first()
-        self.levels = sorted(levels) or [0]
-        self.is_small = may_broadcast(entries.sparkSession, size_bytes)
-
-    def join(self, points: DataFrame, entries: DataFrame | None = None) -> DataFrame:
-        """One row per point and entry of its cells. ``entries`` may narrow the entries."""
-        probes = points.withColumn("level", F.explode(F.lit(self.levels))).withColumns(
-            {"cell_x": cell(finite("longitude")), "cell_y": cell(finite("latitude"))}
-        )
-        side = join_side(self.entries if entries is None else entries, self.is_small)
-        return probes.join(side, list(CELL)).drop(*CELL)
-
-    def attach(self, points: DataFrame, name: str) -> DataFrame:
-        """Add the entries of each point's cells as one array, without moving the points.
-
-        Only for a small grid, whose size also bounds the entries of any one cell.
+    """Rows of ``CELL`` and ``piece``, computed once and measured to choose how points join them."""
+
+    def __init__(self, pieces: DataFrame, piece_bytes: Column):
+        filed = checkpointed(pieces.selectExpr("level", f"{_key(*CELL)} AS cell", "piece"))
+        levels, size_bytes = filed.agg(F.collect_set("level"), F.sum(piece_bytes)).first()
+        self.pieces = filed.drop("level")
+        self.is_small = may_broadcast(pieces.sparkSession, size_bytes)
+        self._point_cells = [_point_cell(level) for level in sorted(levels) or [0]]
+
+    def join(self, points: DataFrame, pieces: DataFrame | None = None) -> DataFrame:
+        """One row per point and ``piece`` in its cells, out of all pieces or the given ones."""
+        side = join_side(self.pieces if pieces is None else pieces, self.is_small)
+        probes = points.withColumn("cell", F.explode(F.array(*self._point_cells)))
+        return probes.join(side, "cell").drop("cell")
+
+    def attach(self, points: DataFrame) -> DataFrame:
+        """Add the ``pieces`` in each point's cells as one array, without moving the points.
+
+        Only for a small grid, whose size also bounds the pieces of any one cell. The joins for the
+        levels share one broadcast.
         """
-        entry = F.struct(*self.entries.drop(*CELL).columns)
-        cells = self.entries.groupBy(*CELL).agg(F.sort_array(F.collect_list(entry)))
+        cells = self.pieces.groupBy("cell").agg(F.sort_array(F.collect_list("piece")))
         joined, found = points, []
-        for number, level in enumerate(self.levels):
-            x, y, listed = f"_x{number}", f"_y{number}", f"_entries{number}"
-            side = cells.where(F.col("level") == level).drop("level").toDF(x, y, listed)
-            same_cell = [
-                cell(finite("longitude"), F.lit(level)) == F.col(x),
-                cell(finite("latitude"), F.lit(level)) == F.col(y),
-            ]
-            joined = joined.join(join_side(side, self.is_small), same_cell, "left")
-            found.append(F.coalesce(listed, F.array()))
-        return joined.select(*points.columns, F.concat(*found).alias(name))
+        for number, point_cell in enumerate(self._point_cells):
+            side = join_side(cells.toDF(f"_cell{number}", f"_found{number}"), self.is_small)
+            joined = joined.join(side, point_cell == F.col(f"_cell{number}"), "left")
+            found.append(F.coalesce(f"_found{number}", F.array()))
+        return joined.select(*points.columns, F.concat(*found).alias("pieces"))
+
+
+def _key(level: str | int, x: str, y: str) -> str:
+    return f"(bigint({level}) * {4 * _REACH} + {x}) * {4 * _REACH} + {y}"
+
+
+def _point_cell(level: int) -> Column:
+    """The key of a row's cell on a level; null for a missing, NaN or far too large coordinate."""
+    x, y = (f"{name} / pow(4, {level})" for name in ("longitude", "latitude"))
+    key = _key(level, f"floor({x})", f"floor({y})")
+    return F.expr(f"CASE WHEN greatest(abs({x}), abs({y})) < {2 * _REACH} THEN {key} END")

@@ -12,8 +12,8 @@ from reelpulse.functions.strict_json import (
     STRING,
     TEXT,
     Members,
-    read_object,
     utf8_text,
+    with_object,
 )
 from reelpulse.functions.times import clock_text, parse_instant
 from reelpulse.operators.ordered import latest
@@ -49,9 +49,7 @@ def member_columns(payload: Column, members: Members) -> list[Column]:
 def decode(records: DataFrame, members: Members) -> DataFrame:
     """Add ``readable`` and a column per member of ``msg_value``. Unreadable records stay, as nulls."""
     payload = F.col("payload")
-    return records.withColumn(
-        "payload", computed_once(read_object(utf8_text("msg_value"), members))
-    ).select(
+    return with_object(records, "payload", utf8_text("msg_value"), members).select(
         *records.columns, payload.isNotNull().alias("readable"), *member_columns(payload, members)
     )
 

@@ -20,15 +20,15 @@ def nearest_shape(points: DataFrame, shapes: DataFrame, reach: float) -> DataFra
     The distance is in plane degrees and 0 inside a shape, and ties go to the lowest rank. All three
     are null if no shape is within ``reach``. A point meets only the runs of edges near it.
     """
-    x, y, box = F.col("longitude"), F.col("latitude"), F.col("box")
+    x, y, box = F.col("longitude"), F.col("latitude"), F.col("piece.box")
     inside = ShapeIndex(shapes).all_covers(points).withColumn("distance", F.lit(0.0))
     near = (
         _edge_runs(shapes, reach)
         .join(points)
         .where(x.between(box.min_lon, box.max_lon) & y.between(box.min_lat, box.max_lat))
-        .select(*points.columns, "rank", "label", F.explode("edges").alias("edge"))
+        .select(*points.columns, "piece.rank", "piece.label", F.explode("piece.edges").alias("edge"))
         .groupBy(*points.columns, "rank", "label")
-        .agg(F.min(distance_to_edge(F.col("edge"), x, y)).alias("distance"))
+        .agg(F.min(distance_to_edge("edge", "longitude", "latitude")).alias("distance"))
     )
     candidate = F.when(F.col("distance") <= reach, F.struct("distance", "rank", "label"))
     return (
@@ -54,10 +54,12 @@ def _edge_runs(shapes: DataFrame, reach: float) -> Grid:
     runs = (
         rings(shapes)
         .select("rank", "label", F.explode(paths).alias("path"))
-        .withColumn("box", computed_once(bounds(F.col("path"))))
+        .withColumn("box", computed_once(bounds("path")))
         .select("rank", "label", widened.alias("box"), edges("path").alias("edges"))
-        .withColumn("level", level_for(box, _CELLS_PER_SIDE))
+        .withColumn("level", level_for("box", _CELLS_PER_SIDE))
         .withColumn("cell_x", F.explode(F.sequence(cell(box.min_lon), cell(box.max_lon))))
         .withColumn("cell_y", F.explode(F.sequence(cell(box.min_lat), cell(box.max_lat))))
+        .withColumn("piece", F.struct("rank", "label", "box", "edges"))
     )
-    return Grid(runs, 128 + 48 * F.size("edges") + F.coalesce(F.octet_length("label"), F.lit(0)))
+    label_size = F.zeroifnull(F.octet_length("piece.label"))
+    return Grid(runs, 128 + 48 * F.size("piece.edges") + label_size)

@@ -51,7 +51,7 @@ def _size_bound(shapes: DataFrame, spacing: float) -> float | None:
     def lines_crossed(total: Column, edge: Column) -> Column:
         return total + F.abs(edge.y2 - edge.y1) / spacing + 1
 
-    outlined = shapes.withColumn("box", bounds(F.flatten(F.flatten("polygons"))))
+    outlined = shapes.withColumn("box", bounds("flatten(flatten(polygons))"))
     crossings = F.aggregate(edges("ring"), F.lit(0.0), lines_crossed)
     degrees = F.col("box.max_lon") - F.col("box.min_lon") + 2
     span_bytes = _SPAN_BYTES + F.coalesce(F.octet_length("label"), F.lit(0))

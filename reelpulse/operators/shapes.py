@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelpulse.functions.columns import computed_once
-from reelpulse.functions.geometry import geojson_polygons
+from reelpulse.functions.geometry import geojson_polygons, is_well_formed
 from reelpulse.session import fixed_partitions
 
 
@@ -16,7 +16,9 @@ def parse_shapes(table: DataFrame, rank: str, label: str) -> DataFrame:
     """
     named = table.select(F.col(rank).alias("rank"), F.col(label).alias("label"), "geojson")
     spread = named.repartition(fixed_partitions(table.sparkSession), "rank")
-    return spread.withColumn("polygons", computed_once(geojson_polygons("geojson")))
+    usable = F.when(is_well_formed("polygons"), F.col("polygons"))
+    parsed = spread.withColumn("polygons", geojson_polygons("geojson"))
+    return parsed.withColumn("polygons", computed_once(usable))
 
 
 def cities(city_shapes: DataFrame) -> DataFrame:

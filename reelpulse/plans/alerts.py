@@ -24,7 +24,7 @@ from reelpulse.operators.messages import SEND_ORDER, WINDOW_KEY, count_updates
 from reelpulse.operators.ordered import before, nearby, running, top
 from reelpulse.operators.similarity import similar_cities
 from reelpulse.session import checkpointed
-from reelpulse.sources.tables import read_table
+from reelpulse.sources.tables import read_messages, read_table
 
 THRESHOLDS = (5, 10, 20, 50, 100, 500)
 
@@ -126,14 +126,14 @@ def alert_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def alert_delay_and_shortfall(spark: SparkSession, data_dir: str) -> DataFrame:
     """How prompt the alerts in the warehouse were, and how much they understated their minutes."""
-    return delays(count_updates(read_table(spark, data_dir, "warehouse_rows")))
+    return delays(count_updates(read_messages(spark, data_dir, "warehouse_rows")))
 
 
 def alert_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The incidents in the warehouse, with their length and peak."""
-    return episodes(alert_minutes(count_updates(read_table(spark, data_dir, "warehouse_rows"))))
+    return episodes(alert_minutes(count_updates(read_messages(spark, data_dir, "warehouse_rows"))))
 
 
 def co_alerting_city_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The groups of cities whose alerts can be handled as one."""
-    return city_groups(alert_minutes(count_updates(read_table(spark, data_dir, "warehouse_rows"))))
+    return city_groups(alert_minutes(count_updates(read_messages(spark, data_dir, "warehouse_rows"))))

@@ -13,7 +13,7 @@ from reelpulse.operators.feed import was_answered
 from reelpulse.operators.messages import RECORD_KEY, SEND_ORDER, WINDOW_KEY, count_updates
 from reelpulse.operators.ordered import after, before, running
 from reelpulse.operators.sizing import measured_side
-from reelpulse.sources.tables import read_table
+from reelpulse.sources.tables import read_messages, read_table
 
 
 def offset_gaps(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -146,12 +146,12 @@ def feed_outages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def window_revision_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each stored count was sent, whether it fell, and whether a restart repeated it."""
-    return revisions(count_updates(read_table(spark, data_dir, "warehouse_rows")))
+    return revisions(count_updates(read_messages(spark, data_dir, "warehouse_rows")))
 
 
 def served_staleness_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """When lookups would have been answered with an outdated minute."""
-    return stale_periods(count_updates(read_table(spark, data_dir, "warehouse_rows")))
+    return stale_periods(count_updates(read_messages(spark, data_dir, "warehouse_rows")))
 
 
 def warehouse_topic_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelpulse.functions.columns import computed_once
 from reelpulse.functions.geometry import bounds
 from reelpulse.functions.times import MINUTE, slot, slot_start, utc_date
 from reelpulse.operators.counts import distinct_ratings
@@ -23,14 +22,14 @@ def load_cities(city_shapes: DataFrame, destination: VersionedTable) -> DataFram
     usable = F.isnotnull("polygons")
     destination.overwrite(shapes.where(usable).drop("polygons").orderBy("city_rank"))
     rings = F.flatten("polygons")
-    positions = F.flatten(rings)
-    return shapes.withColumn("box", computed_once(bounds(positions))).select(
+    measured = shapes.withColumn("positions", F.flatten(rings)).withColumn("box", bounds("positions"))
+    return measured.select(
         "city_rank",
         "city",
         usable.alias("usable"),
         F.array_size("polygons").alias("polygons"),
         (F.array_size(rings) - F.array_size("polygons")).alias("holes"),
-        (F.array_size(positions) - F.array_size(rings)).alias("edges"),
+        (F.array_size("positions") - F.array_size(rings)).alias("edges"),
         "box.*",
     )
 

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelpulse.functions.strict_json import member_types, utf8_text
+from reelpulse.functions.strict_json import explode_members, utf8_text
 from reelpulse.functions.times import parse_instant
 from reelpulse.operators.messages import COUNT_MEMBERS, RATING_MEMBERS, RECORD_KEY, decode
-from reelpulse.sources.tables import read_table
+from reelpulse.sources.tables import read_messages
 
 
 def typed_ratings(records: DataFrame) -> DataFrame:
@@ -29,9 +29,9 @@ def typed_counts(records: DataFrame) -> DataFrame:
 
 def field_census(records: DataFrame) -> DataFrame:
     """How often and when each member name came with each JSON type, and whether it is read."""
-    members = records.select("appended_at", F.inline(member_types(utf8_text("msg_value"))))
     return (
-        members.groupBy("field_name", "json_type")
+        explode_members(records, utf8_text("msg_value"))
+        .groupBy("field_name", "json_type")
         .agg(
             F.count("*").alias("records"),
             F.min("appended_at").alias("first_seen"),
@@ -43,14 +43,14 @@ def field_census(records: DataFrame) -> DataFrame:
 
 def raw_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw topic as typed ratings."""
-    return typed_ratings(read_table(spark, data_dir, "raw_records"))
+    return typed_ratings(read_messages(spark, data_dir, "raw_records"))
 
 
 def aggregate_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     """The aggregates topic as typed counts."""
-    return typed_counts(read_table(spark, data_dir, "aggregate_records"))
+    return typed_counts(read_messages(spark, data_dir, "aggregate_records"))
 
 
 def payload_field_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The members and types on the raw topic, to spot what the fixed schema misses or misreads."""
-    return field_census(read_table(spark, data_dir, "raw_records"))
+    return field_census(read_messages(spark, data_dir, "raw_records"))

@@ -21,7 +21,7 @@ from reelpulse.functions.times import (
 from reelpulse.operators.counts import distinct_ratings
 from reelpulse.operators.messages import WINDOW_KEY, with_city
 from reelpulse.operators.ordered import before, running
-from reelpulse.sources.tables import read_table
+from reelpulse.sources.tables import read_messages, read_table
 
 ALLOWANCES_MINUTES = (0, 1, 2, 5, 10, 30, 60, 360)
 # Arrivals are sorted within stretches of this length; one row per stretch links them.
@@ -93,7 +93,7 @@ def lateness_allowance_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rate_update_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The updates that the count job should have published for the raw topic."""
-    return update_log(read_table(spark, data_dir, "raw_records"))
+    return update_log(read_messages(spark, data_dir, "raw_records"))
 
 
 def ingest_lag_percentiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,7 +17,7 @@ from reelpulse.functions.times import (
 )
 from reelpulse.operators.counts import city_ratings, count_ratings, final_counts, minute_counts
 from reelpulse.operators.ordered import nearby, top
-from reelpulse.sources.tables import read_table
+from reelpulse.sources.tables import read_messages, read_table
 
 _GRAINS = {"hour": HOUR, "day": DAY}
 
@@ -132,12 +132,12 @@ def weekly_profile(minutes: DataFrame) -> DataFrame:
 
 def rate_rollups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly and daily totals from the warehouse, without adding up superseded counts."""
-    return rollups(final_counts(read_table(spark, data_dir, "warehouse_rows")))
+    return rollups(final_counts(read_messages(spark, data_dir, "warehouse_rows")))
 
 
 def rate_percentiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each city's usual and high minute counts, as a guide to alert thresholds."""
-    return percentiles(final_counts(read_table(spark, data_dir, "warehouse_rows")))
+    return percentiles(final_counts(read_messages(spark, data_dir, "warehouse_rows")))
 
 
 def rate_spikes(spark: SparkSession, data_dir: str) -> DataFrame:

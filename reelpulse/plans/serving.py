@@ -11,7 +11,7 @@ from reelpulse.functions.times import HOUR, slot
 from reelpulse.operators.messages import decode
 from reelpulse.operators.ordered import after, before, latest, running
 from reelpulse.session import checkpointed, run_folder
-from reelpulse.sources.tables import read_table
+from reelpulse.sources.tables import read_messages, read_table
 
 # Counts sent at one instant are told apart by their window, and then by their place in the topic.
 RECENCY = ("msg_ts", "window_start", "msg_partition", "msg_offset")
@@ -122,7 +122,7 @@ def latest_rate_for_city(spark: SparkSession, data_dir: str, city: str = "Velomu
 
 def latest_rates_all_cities(spark: SparkSession, data_dir: str) -> DataFrame:
     """The overview of all cities, which is also written as a JSON document."""
-    cities = checkpointed(overview(read_table(spark, data_dir, "warehouse_rows")))
+    cities = checkpointed(overview(read_messages(spark, data_dir, "warehouse_rows")))
     write_overview_document(cities, run_folder(spark, "overview"))
     return cities.orderBy("sort_no")
 
@@ -130,5 +130,5 @@ def latest_rates_all_cities(spark: SparkSession, data_dir: str) -> DataFrame:
 def city_lookups_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each logged lookup was told, given the warehouse as it stood at the time."""
     return answers_as_of(
-        read_table(spark, data_dir, "city_lookups"), read_table(spark, data_dir, "warehouse_rows")
+        read_table(spark, data_dir, "city_lookups"), read_messages(spark, data_dir, "warehouse_rows")
     )

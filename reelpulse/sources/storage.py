@@ -31,6 +31,10 @@ class Folder:
         """The names of the entries of a subfolder."""
         return [entry.getPath().getName() for entry in self._files.listStatus(self._at(subfolder))]
 
+    def size(self, name: str) -> int:
+        """The bytes in a file, or in all files below a subfolder."""
+        return self._files.getContentSummary(self._at(name)).getLength()
+
     def last_number(self, name_of: Callable[[int], str]) -> int:
         """How many entries numbered 1, 2, 3 ... exist, found without listing them."""
         beyond = 1

@@ -1,7 +1,11 @@
 """The system's Parquet tables, stored as ``<folder>/<name>.parquet`` and read with fixed schemas."""
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 
+from reelpulse.sources.storage import Folder
+
 _POSITION = "msg_partition bigint, msg_offset bigint, msg_ts timestamp"
 
 SCHEMAS = {
@@ -20,13 +24,37 @@ SCHEMAS = {
     "city_lookups": "lookup_id bigint, asked_at timestamp, city string",
 }
 
+# Spark gives a task at least the first of these sizes of a file, while the second is already worth
+# a task of its own when it is compressed JSON.
+_SPLIT_BYTES, _PARSE_BYTES = 4 * 2**20, 48 * 2**10
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table as a batch."""
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
+def read_messages(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A table of records whose values are about to be parsed, as a batch."""
+    return _over_idle_cores(read_table(spark, data_dir, name), data_dir, name)
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table as a stream from its earliest row; files added later form later batches."""
     # As a pattern, the path may be a single file as well as a folder.
     return spark.readStream.schema(SCHEMAS[name]).parquet(f"{data_dir}/{{{name}.parquet}}")
+
+
+def stream_messages(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A table of records whose values are about to be parsed, as a stream."""
+    return _over_idle_cores(stream_table(spark, data_dir, name), data_dir, name)
+
+
+def _over_idle_cores(records: DataFrame, data_dir: str, name: str) -> DataFrame:
+    """Spread a table so small that its scan would leave most cores idle. Others are not shuffled."""
+    spark = records.sparkSession
+    size = Folder(spark, data_dir).size(f"{name}.parquet")
+    tasks = min(spark.sparkContext.defaultParallelism, size // _PARSE_BYTES)
+    if tasks <= 2 * math.ceil(size / _SPLIT_BYTES):
+        return records
+    return records.repartition(tasks, "msg_partition", "msg_offset")

@@ -17,7 +17,7 @@ from reelpulse.operators.messages import decode, json_value, mark_updates, windo
 from reelpulse.operators.ordered import before, latest, running
 from reelpulse.session import run_folder
 from reelpulse.sources.batches import Batch, cached, for_each_batch
-from reelpulse.sources.tables import stream_table
+from reelpulse.sources.tables import stream_messages
 from reelpulse.sources.topics import FolderTopic, Topic
 from reelpulse.sources.versioned import VersionedTable
 from reelpulse.streaming.runner import drain
@@ -94,7 +94,7 @@ def city_sessions_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stretches of activity on the recorded raw topic, ended by five quiet minutes."""
     folder = run_folder(spark, "sessions")
     sessions = sessions_table(spark, f"{folder}/sessions")
-    records = stream_table(spark, data_dir, "raw_records")
+    records = stream_messages(spark, data_dir, "raw_records")
     drain(spark, sessions_job(records, sessions), f"{folder}/progress")
     return sessions.read().drop("last_date")
 
@@ -104,7 +104,7 @@ def city_silence_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = run_folder(spark, "silences")
     silences = FolderTopic(spark, f"{folder}/silences")
     last_heard = VersionedTable(spark, f"{folder}/last-heard")
-    records = stream_table(spark, data_dir, "aggregate_records")
+    records = stream_messages(spark, data_dir, "aggregate_records")
     drain(spark, silence_job(records, silences, last_heard), f"{folder}/progress")
     return reported_silences(silences.read())
 

@@ -30,7 +30,7 @@ from reelpulse.operators.messages import (
 )
 from reelpulse.operators.sizing import measured_side
 from reelpulse.session import run_folder
-from reelpulse.sources.tables import read_table, stream_table
+from reelpulse.sources.tables import read_messages, stream_messages
 from reelpulse.sources.topics import FolderTopic, Topic
 from reelpulse.streaming.dedup import first_per_micro_batch
 from reelpulse.streaming.runner import drain
@@ -122,7 +122,7 @@ def threshold_alerts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alerts that the recorded aggregates topic yields."""
     folder = run_folder(spark, "alerts")
     alerts = FolderTopic(spark, f"{folder}/alerts")
-    records = stream_table(spark, data_dir, "aggregate_records")
+    records = stream_messages(spark, data_dir, "aggregate_records")
     drain(spark, alert_job(records, alerts), f"{folder}/progress")
     message = ("msg_key", "msg_value")
     return count_updates(alerts.read(), *message).select(
@@ -134,8 +134,8 @@ def alerts_by_city_baseline_stream(spark: SparkSession, data_dir: str) -> DataFr
     """The alerts when each city is measured against its own history in the warehouse."""
     folder = run_folder(spark, "baseline-alerts")
     alerts = FolderTopic(spark, f"{folder}/alerts")
-    records = stream_table(spark, data_dir, "aggregate_records")
-    thresholds = city_thresholds(read_table(spark, data_dir, "warehouse_rows"))
+    records = stream_messages(spark, data_dir, "aggregate_records")
+    thresholds = city_thresholds(read_messages(spark, data_dir, "warehouse_rows"))
     drain(spark, baseline_alert_job(records, thresholds, alerts), f"{folder}/progress")
     return _published(alerts, "threshold").select(
         *WINDOW_KEY, "threshold", "ratings_per_minute", "alerted_at"
@@ -146,7 +146,7 @@ def alerts_cooldown_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alerts that remain when a city may alert only once in ten minutes."""
     folder = run_folder(spark, "cooled-alerts")
     alerts = FolderTopic(spark, f"{folder}/alerts")
-    records = stream_table(spark, data_dir, "aggregate_records")
+    records = stream_messages(spark, data_dir, "aggregate_records")
     drain(spark, cooldown_job(records, alerts), f"{folder}/progress")
     return _published(alerts, "held_before").select(*WINDOW_KEY, "alerted_at", "held_before")
 

@@ -32,7 +32,7 @@ from reelpulse.operators.messages import (
 from reelpulse.operators.ordered import latest
 from reelpulse.session import run_folder
 from reelpulse.sources.batches import Batch, for_each_batch
-from reelpulse.sources.tables import stream_table
+from reelpulse.sources.tables import stream_messages
 from reelpulse.sources.topics import FolderTopic, Topic
 from reelpulse.sources.versioned import VersionedTable
 from reelpulse.streaming.runner import drain
@@ -198,7 +198,7 @@ def city_rates_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last count message that the recorded raw topic yields for each city and minute."""
     folder = run_folder(spark, "counts")
     aggregates = FolderTopic(spark, f"{folder}/aggregates")
-    records = stream_table(spark, data_dir, "raw_records")
+    records = stream_messages(spark, data_dir, "raw_records")
     drain(spark, count_job(records, aggregates), f"{folder}/progress")
     return decode(last_messages(aggregates.read()), {"ratings_per_minute": INTEGER}).drop("readable")
 
@@ -207,7 +207,7 @@ def rates_sliding_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last published five-minute rate of each city and starting minute."""
     folder = run_folder(spark, "sliding-counts")
     smoothed = FolderTopic(spark, f"{folder}/smoothed")
-    records = stream_table(spark, data_dir, "raw_records")
+    records = stream_messages(spark, data_dir, "raw_records")
     drain(spark, sliding_count_job(records, smoothed), f"{folder}/progress")
     return decode(last_messages(smoothed.read()), _SLIDING_MEMBERS).select(
         "city",
@@ -221,7 +221,7 @@ def rates_sliding_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def rates_closed_windows_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The final counts of the minutes that have closed by the end of the recorded raw topic."""
     folder = run_folder(spark, "closed-windows")
-    records = stream_table(spark, data_dir, "raw_records")
+    records = stream_messages(spark, data_dir, "raw_records")
     drain(spark, closed_windows_job(records, f"{folder}/rates"), f"{folder}/progress")
     return spark.read.schema(window_counts(records).schema).parquet(f"{folder}/rates")
 
@@ -230,7 +230,7 @@ def rates_without_retries_stream(spark: SparkSession, data_dir: str) -> DataFram
     """Minute counts without retried sends; ``inflated`` marks those that alert only with them."""
     folder = run_folder(spark, "distinct-counts")
     rates = windows_table(spark, f"{folder}/rates")
-    records = stream_table(spark, data_dir, "raw_records")
+    records = stream_messages(spark, data_dir, "raw_records")
     drain(spark, distinct_count_job(records, rates), f"{folder}/progress")
     messages, total = F.col("messages"), F.col("records")
     return rates.read().select(
@@ -245,6 +245,6 @@ def rates_by_payload_time_stream(spark: SparkSession, data_dir: str) -> DataFram
     """Minute counts by when ratings were given, however late they arrived."""
     folder = run_folder(spark, "payload-time-counts")
     rates = windows_table(spark, f"{folder}/rates")
-    records = stream_table(spark, data_dir, "raw_records")
+    records = stream_messages(spark, data_dir, "raw_records")
     drain(spark, payload_time_job(records, rates), f"{folder}/progress")
     return rates.read().drop("window_date")

@@ -13,7 +13,7 @@ from reelpulse.operators.messages import SEND_ORDER, WINDOW_KEY, count_updates
 from reelpulse.operators.ordered import latest
 from reelpulse.session import run_folder
 from reelpulse.sources.batches import Batch, for_each_batch
-from reelpulse.sources.tables import read_table, stream_table
+from reelpulse.sources.tables import read_messages, stream_messages
 from reelpulse.sources.versioned import VersionedTable
 from reelpulse.streaming.counting import dated, windows_table
 from reelpulse.streaming.runner import drain
@@ -48,8 +48,8 @@ def current_rates_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current count of every window, from the warehouse with the aggregates topic merged in."""
     folder = run_folder(spark, "current-rates")
     current = windows_table(spark, f"{folder}/rates")
-    seed_current_rates(read_table(spark, data_dir, "warehouse_rows"), current)
-    records = stream_table(spark, data_dir, "aggregate_records")
+    seed_current_rates(read_messages(spark, data_dir, "warehouse_rows"), current)
+    records = stream_messages(spark, data_dir, "aggregate_records")
     drain(spark, current_rates_job(records, current), f"{folder}/progress")
     return current.read().select(*WINDOW_KEY, "ratings_per_minute", "msg_ts", "outcome")
 
@@ -58,7 +58,7 @@ def latest_rates_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The serving table at the end of the recorded aggregates topic."""
     folder = run_folder(spark, "newest-minutes")
     serving = VersionedTable(spark, f"{folder}/serving")
-    records = stream_table(spark, data_dir, "aggregate_records")
+    records = stream_messages(spark, data_dir, "aggregate_records")
     drain(spark, newest_minute_job(records, serving), f"{folder}/progress")
     return serving.read().select(*WINDOW_KEY, "ratings_per_minute", "msg_ts")
 

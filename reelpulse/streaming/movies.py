@@ -14,7 +14,7 @@ from reelpulse.operators.messages import WINDOW_KEY, decode
 from reelpulse.operators.ordered import latest, top
 from reelpulse.session import run_folder
 from reelpulse.sources.batches import Batch, cached, for_each_batch
-from reelpulse.sources.tables import stream_table
+from reelpulse.sources.tables import stream_messages
 from reelpulse.sources.versioned import VersionedTable
 from reelpulse.streaming.counting import dated, windows_table
 from reelpulse.streaming.runner import drain
@@ -141,7 +141,7 @@ def movie_scores_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each movie's number of ratings and mean score at the end of the recorded raw topic."""
     folder = run_folder(spark, "movie-scores")
     scores = VersionedTable(spark, f"{folder}/scores")
-    records = stream_table(spark, data_dir, "raw_records")
+    records = stream_messages(spark, data_dir, "raw_records")
     drain(spark, movie_scores_job(records, scores), f"{folder}/progress")
     mean = F.try_divide("score_sum", "scored").alias("mean_rating")
     return scores.read().select("movie_id", "ratings", "scored", mean, "last_ts")
@@ -151,7 +151,7 @@ def heavy_movies_approx_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The movies with half a percent or more of the recorded raw topic."""
     folder = run_folder(spark, "heavy-movies")
     summary = VersionedTable(spark, f"{folder}/summary")
-    records = stream_table(spark, data_dir, "raw_records")
+    records = stream_messages(spark, data_dir, "raw_records")
     drain(spark, heavy_movies_job(records, summary), f"{folder}/progress")
     return heavy_movies(summary.read())
 
@@ -161,7 +161,7 @@ def alert_top_movies_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = run_folder(spark, "alert-movies")
     explanations = windows_table(spark, f"{folder}/explanations")
     open_minutes = VersionedTable(spark, f"{folder}/open-minutes")
-    records = stream_table(spark, data_dir, "raw_records")
+    records = stream_messages(spark, data_dir, "raw_records")
     drain(spark, alert_movies_job(records, explanations, open_minutes), f"{folder}/progress")
     return explanations.read().drop("window_date")
 

@@ -16,7 +16,7 @@ from reelpulse.functions.times import parse_instant
 from reelpulse.operators.counts import final_counts
 from reelpulse.operators.messages import WINDOW_KEY, count_updates
 from reelpulse.session import run_folder
-from reelpulse.sources.tables import read_table, stream_table
+from reelpulse.sources.tables import read_table, stream_messages, stream_table
 from reelpulse.sources.topics import FolderTopic, Topic
 from reelpulse.sources.versioned import VersionedTable
 from reelpulse.sources.warehouse import warehouse_table
@@ -91,7 +91,7 @@ def raw_to_alerts_chained(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alerts from the recorded raw topic, by way of the count job and the alert job."""
     folder = run_folder(spark, "chain")
     outputs = Outputs.in_folder(spark, folder)
-    records = stream_table(spark, data_dir, "raw_records")
+    records = stream_messages(spark, data_dir, "raw_records")
     drain(spark, count_job(records, outputs.aggregates), f"{folder}/progress/count")
     drain(spark, alert_job(outputs.aggregates.stream(), outputs.alerts), f"{folder}/progress/alert")
     return count_updates(outputs.alerts.read(), "end_text").select(

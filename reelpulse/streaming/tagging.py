@@ -44,6 +44,8 @@ def tag_job(
     poll = ["poll_id", "polled_at"]
     answered = thin_out(polls.where(was_answered()).select(*poll, "response_body"), poll)
     new = answered.withWatermark("polled_at", interval(memory)).dropDuplicates(poll)
+    if index.is_broadcast:
+        return raw.sink(rating_messages(new, index), "append")
     return for_each_batch(new, lambda rows, batch: raw.publish(rating_messages(rows, index), batch))
 
 

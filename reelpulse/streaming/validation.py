@@ -11,7 +11,7 @@ from reelpulse.functions.times import parse_clock_text, utc_date
 from reelpulse.operators.messages import RATING_MEMBERS, RECORD_KEY, decode
 from reelpulse.session import run_folder
 from reelpulse.sources.batches import Batch, cached, for_each_batch
-from reelpulse.sources.tables import stream_table
+from reelpulse.sources.tables import stream_messages
 from reelpulse.sources.versioned import VersionedTable
 from reelpulse.streaming.runner import drain
 
@@ -66,7 +66,7 @@ def raw_validate_and_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = run_folder(spark, "validation")
     archive = VersionedTable(spark, f"{folder}/archive", partition_by="ingest_date")
     quarantine = VersionedTable(spark, f"{folder}/quarantine")
-    records = stream_table(spark, data_dir, "raw_records")
+    records = stream_messages(spark, data_dir, "raw_records")
     drain(spark, validation_job(records, archive, quarantine), f"{folder}/progress")
     columns = (*RECORD_KEY, "ingest_date")
     return quarantine.read().select(*columns, "verdict").union(
