@@ -25,19 +25,26 @@ _OPTIONS = {
 
 
 class Kind(NamedTuple):
-    """How to read a member: its Spark type, and its value given (its text, is it a string)."""
+    """How to read a member."""
 
     data_type: str
+    # Its value, given its text and whether it is a string.
     from_text: Callable[[Column, Column], Column]
+    # Whether every message is marked for it, or else only if its text has one of these starts.
     needs_marks: bool = False
+    doubtful_starts: str = ""
 
 
 # Any value: a string unescaped, the others as compact JSON.
 TEXT = Kind("string", lambda text, quoted: text)
 # As TEXT, but null for objects and arrays.
-SCALAR = Kind("string", lambda text, quoted: F.when(quoted | ~text.rlike(r"\A[{\[]"), text), True)
+SCALAR = Kind(
+    "string", lambda text, quoted: F.when(quoted | ~_starts(text, "{["), text), doubtful_starts="{["
+)
 # Only JSON strings.
-STRING = Kind("string", lambda text, quoted: F.when(quoted, text), True)
+STRING = Kind("string", lambda text, quoted: F.when(quoted, text), needs_marks=True)
+# As STRING, but quicker for strings that seldom start the way another JSON value does.
+NAME = STRING._replace(needs_marks=False, doubtful_starts='{["-0123456789tf')
 # Only JSON numbers. The parser prints one beyond the range of a double as "Infinity", in quotes.
 NUMBER = Kind(
     "double", lambda text, quoted: F.when(~quoted, F.btrim(text, F.lit('"')).try_cast("double"))
@@ -61,18 +68,22 @@ def parse(text: Column, data_type: str) -> Column:
 def with_object(rows: DataFrame, name: str, text: Column, members: Members) -> DataFrame:
     """Add the members as a struct, which is null unless ``text`` is one complete JSON object.
 
-    A usual message is parsed once. Only one with a number of the wrong type, or with a quote in a
-    marked member, is read again.
+    A usual message is parsed once. Only one with a number of the wrong type, a doubtful text, or a
+    quote in a marked member is read again.
     """
     marks = any(kind.needs_marks for kind in members.values())
     attempt = _parse_pair(_marked(text) if marks else text, _struct_type(members, marks))
-    usual, found = _is_whole(F.col(name)), F.get(F.col(name).pair, 0)
-    if marks:
-        texts = [found[f" {key}"] for key, kind in members.items() if kind.data_type == "string"]
-        usual, found = usual & ~F.concat_ws("", *texts).contains('"'), _unmarked(found, members)
+    found = F.get(F.col(name).pair, 0)
+    usual = _is_whole(F.col(name)) & F.isnotnull(found)
+    for key, kind in members.items():
+        if marks and kind.data_type == "string":
+            usual &= ~found[f" {key}"].contains('"').eqNullSafe(True)
+        elif kind.doubtful_starts:
+            usual &= ~_starts(found[key], kind.doubtful_starts).eqNullSafe(True)
+    at_once = _unmarked(found, members) if marks else found
     return (
         rows.withColumn(name, attempt)
-        .withColumn(name, F.when(usual, found).otherwise(_read_any_object(text, members)))
+        .withColumn(name, F.when(usual, at_once).otherwise(_read_any_object(text, members)))
         .withColumn(name, computed_once(name))
     )
 
@@ -87,7 +98,7 @@ def read_objects(text: Column, members: Members) -> Column:
         element_texts(_marked(text)),
         lambda element, marked: F.when(marked.startswith("{"), _read_any_object(element, members)),
     )
-    if any(kind.needs_marks for kind in members.values()):
+    if any(kind.needs_marks or kind.doubtful_starts for kind in members.values()):
         return one_by_one
     return F.coalesce(parse(text, f"array<{_struct_type(members)}>"), one_by_one)
 
@@ -161,6 +172,11 @@ def _struct_type(members: Members, marks: bool = False) -> str:
     return f"struct<{fields}>"
 
 
+def _starts(text: Column, characters: str) -> Column:
+    """Whether a text starts with one of the characters, or is empty."""
+    return F.lit(characters).contains(text.substr(1, 1))
+
+
 def _marked(text: Column) -> Column:
     return F.replace(text, F.lit('"'), F.lit('" '))
 

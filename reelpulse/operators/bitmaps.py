@@ -10,9 +10,14 @@ from reelpulse.functions.columns import ColumnOrName
 
 def pack(rows: DataFrame, keys: Sequence[ColumnOrName], number: Column) -> DataFrame:
     """Each key's distinct numbers as rows of ``word``, the number over 64, and ``bits``."""
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), number.bitwiseAND(63).cast("int"))
     word = F.shiftright(number, 6).alias("word")
-    return rows.groupBy(*keys, word).agg(F.bit_or(bit).alias("bits"))
+    return rows.groupBy(*keys, word).agg(F.bit_or(_bit(number)).alias("bits"))
+
+
+def holds(number: Column) -> Column:
+    """Whether a packed row has the number. As the condition of a join, it joins by word."""
+    has_bit = F.col("bits").bitwiseAND(_bit(number)) != 0
+    return (F.col("word") == F.shiftright(number, 6)) & has_bit
 
 
 def runs() -> Column:
@@ -28,3 +33,7 @@ def runs() -> Column:
 
     starts, ends = positions(F.shiftleft(bits, 1)), positions(F.shiftrightunsigned(bits, 1))
     return F.when(bits == -1, F.array(run(0, 63))).otherwise(F.zip_with(starts, ends, run))
+
+
+def _bit(number: Column) -> Column:
+    return F.call_function("shiftleft", F.lit(1).cast("long"), number.bitwiseAND(63).cast("int"))

@@ -41,7 +41,7 @@ def with_component(nodes: DataFrame, node: str, links: DataFrame) -> DataFrame:
             .drop("merged")
         )
         step += 1
-    return labelled
+    return labelled.select(*nodes.columns, "component")
 
 
 def _stars(batches: Iterator[pd.DataFrame], seed: int) -> Iterator[pd.DataFrame]:

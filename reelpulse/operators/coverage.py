@@ -11,6 +11,8 @@ ring leaves the cell's column. Those whose edge passes north of the cell always
 the bit. Those whose edge touches the cell are marked there as ``exits``.
 """
 
+from functools import cached_property
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -18,8 +20,11 @@ from reelpulse.defaults import UNKNOWN_CITY
 from reelpulse.functions.columns import computed_once
 from reelpulse.functions.geometry import bounds, edges
 from reelpulse.operators.grid import CELL, Grid, cell, level_for
+from reelpulse.operators.ordered import earliest
 from reelpulse.operators.shapes import rings
+from reelpulse.session import checkpointed
 
+_POINT = ("longitude", "latitude")
 _RING = ("rank", "label", "polygon_no", "ring_no")
 
 # Positive if the row's point lies left of the edge, and zero if it is in line with it.
@@ -40,64 +45,70 @@ _COVERS = f"""
         (aggregate(polygon, 0, (depth, ring) -> depth + ring.sign * int({_INSIDE_RING})) > 0)
         IS NOT FALSE)
 """
-_FIRST_MATCH = f"""
-    aggregate(pieces, CAST(NULL AS STRUCT<rank: BIGINT, label: STRING>), (best, piece) ->
-        if((best IS NULL OR piece.rank < best.rank) AND (piece.fills OR {_COVERS}),
-           named_struct('rank', piece.rank, 'label', piece.label), best))
-"""
+# The first of `pieces` that covers the point. Most points are settled without any geometry.
+_FIRST_MATCH = f"""CASE
+    WHEN size(pieces) = 1 AND pieces[0].fills THEN
+        named_struct('rank', pieces[0].rank, 'label', pieces[0].label)
+    WHEN size(pieces) > 0 THEN
+        aggregate(pieces, CAST(NULL AS STRUCT<rank: BIGINT, label: STRING>), (best, piece) ->
+            if((best IS NULL OR piece.rank < best.rank) AND (piece.fills OR {_COVERS}),
+               named_struct('rank', piece.rank, 'label', piece.label), best))
+END"""
 
 
 class ShapeIndex:
     """Finds the shapes that cover rows with ``longitude`` and ``latitude``.
 
     Boundaries are inside, those of holes too. Null, NaN and infinite coordinates are never covered.
+    ``fineness`` scales the cells across a shape. The default suits shapes that cover many points
+    each; a lower one is quicker to build and smaller, and suits very many small shapes.
     """
 
-    def __init__(self, shapes: DataFrame):
+    def __init__(self, shapes: DataFrame, fineness: float = 1.0):
         size = "160 + 56 * size(flatten(flatten(piece.polygons).edges))"
         label_size = F.zeroifnull(F.octet_length("piece.label"))
-        self._grid = Grid(_pieces(shapes), F.expr(size) + label_size)
+        self._grid = Grid(_pieces(shapes, fineness), F.expr(size) + label_size)
 
     @property
     def is_broadcast(self) -> bool:
         """Whether the index is small enough to go to the points, so that streams can use it too."""
         return self._grid.is_small
 
-    def all_covers(self, points: DataFrame) -> DataFrame:
-        """One row per point and shape that covers it, with the shape's ``rank`` and ``label``."""
-        return self._matches(points, self._grid.pieces)
+    def all_covers(self, points: DataFrame, distinct: bool = False) -> DataFrame:
+        """One row per point and shape that covers it, with the shape's ``rank`` and ``label``.
+
+        With ``distinct``, equal rows count once, and only those near a shape are shuffled for it.
+        """
+        return _covered(self._grid.join(points, distinct=distinct))
+
+    def first_covers(self, points: DataFrame, *keys: str) -> DataFrame:
+        """The ``keys`` of the covered points, each once, with their cover of lowest ``rank``."""
+        covers = _covered(self._grid.join(points, self._unhidden_pieces, distinct=True))
+        return earliest(covers.select(*keys, "rank", "label"), keys, ["rank"])
 
-    def first_cover(self, points: DataFrame) -> DataFrame:
-        """Add ``rank`` and ``label`` of the lowest-ranked covering shape to distinct rows, or nulls."""
+    def with_first_cover(self, points: DataFrame) -> DataFrame:
+        """Add ``rank`` and ``label`` of each row's lowest-ranked covering shape, or nulls."""
         if self.is_broadcast:
             matched = self._grid.attach(points).withColumn("_match", F.expr(_FIRST_MATCH))
-        else:
-            found = self._matches(points, self._unhidden_pieces())
-            match = F.when(F.isnotnull("rank"), F.struct("rank", "label"))
-            matched = (
-                points.unionByName(found, allowMissingColumns=True)
-                .groupBy(*points.columns)
-                .agg(F.min(match).alias("_match"))
-            )
-        return matched.select(*points.columns, "_match.rank", "_match.label")
+            return matched.select(*points.columns, "_match.rank", "_match.label")
+        firsts = self.first_covers(points.select(*_POINT), *_POINT)
+        return points.join(firsts, list(_POINT), "left").select(*points.columns, "rank", "label")
 
     def tag(self, points: DataFrame, name: str = "city") -> DataFrame:
         """Add the label of each point's first cover as ``name``, or ``UNKNOWN_CITY``."""
-        return self.first_cover(points).select(*points.columns, label_or_unknown().alias(name))
-
-    def _matches(self, points: DataFrame, pieces: DataFrame) -> DataFrame:
-        covered = self._grid.join(points, pieces).where(f"piece.fills OR {_COVERS}")
-        return covered.select(*points.columns, "piece.rank", "piece.label")
+        return self.with_first_cover(points).select(*points.columns, label_or_unknown().alias(name))
 
+    @cached_property
     def _unhidden_pieces(self) -> DataFrame:
         """The pieces that can come first: not those behind a piece that fills their whole cell.
 
-        This keeps the candidates per point few however deeply the shapes pile up.
+        This keeps the candidates per point few however deeply the shapes pile up. They are stored
+        because Spark splits a crowded cell of a join only if both sides come straight from a shuffle.
         """
         pieces = self._grid.pieces
         fillers = pieces.where("piece.fills").groupBy("cell").agg(F.min("piece.rank").alias("top"))
         stacked = pieces.join(fillers.hint("merge"), "cell", "left")
-        return stacked.where("top IS NULL OR piece.rank <= top").drop("top")
+        return checkpointed(stacked.where("top IS NULL OR piece.rank <= top").drop("top"))
 
 
 def label_or_unknown() -> Column:
@@ -105,12 +116,17 @@ def label_or_unknown() -> Column:
     return F.when(F.isnotnull("rank"), F.col("label")).otherwise(UNKNOWN_CITY)
 
 
-def _pieces(shapes: DataFrame) -> DataFrame:
+def _covered(candidates: DataFrame) -> DataFrame:
+    covered = candidates.where(f"piece.fills OR {_COVERS}")
+    return covered.select("*", "piece.rank", "piece.label").drop("piece")
+
+
+def _pieces(shapes: DataFrame, fineness: float) -> DataFrame:
     """One ``piece`` per shape and cell. Its ``polygons`` nest as in GeoJSON, cut down to the cell.
 
     The more edges a ring has, the finer it is cut; a shape takes the level of its widest ring.
     """
-    ring_level = level_for("box", "least(greatest(2 * sqrt(size(ring)), 8), 128)")
+    ring_level = level_for("box", f"({fineness} * least(greatest(2 * sqrt(size(ring)), 8), 128))")
     graded = (
         rings(shapes)
         .withColumn("box", computed_once(bounds("ring")))

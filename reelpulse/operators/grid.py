@@ -8,6 +8,7 @@ cell on each level in use.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelpulse.operators import bitmaps
 from reelpulse.operators.sizing import join_side, may_broadcast
 from reelpulse.session import checkpointed
 
@@ -16,6 +17,10 @@ CELL = ("level", "cell_x", "cell_y")
 # No object is filed more than about this many cells from the origin. Then a level and two cell
 # numbers fit into one 64-bit join key.
 _REACH = 2**24
+# The sizes to try for the filter of occupied cells, in bits per piece, and the bytes that a
+# broadcast takes per bit. With n bits, about one in n empty cells passes.
+_FILTER_BITS = (32, 8, 2)
+_BYTES_PER_BIT = 0.5
 
 
 def cell(coordinate: Column) -> Column:
@@ -36,15 +41,25 @@ class Grid:
 
     def __init__(self, pieces: DataFrame, piece_bytes: Column):
         filed = checkpointed(pieces.selectExpr("level", f"{_key(*CELL)} AS cell", "piece"))
-        levels, size_bytes = filed.agg(F.collect_set("level"), F.sum(piece_bytes)).first()
+        measures = F.collect_set("level"), F.count("*"), F.sum(piece_bytes)
+        levels, self._piece_count, size_bytes = filed.agg(*measures).first()
         self.pieces = filed.drop("level")
         self.is_small = may_broadcast(pieces.sparkSession, size_bytes)
         self._point_cells = [_point_cell(level) for level in sorted(levels) or [0]]
 
-    def join(self, points: DataFrame, pieces: DataFrame | None = None) -> DataFrame:
-        """One row per point and ``piece`` in its cells, out of all pieces or the given ones."""
-        side = join_side(self.pieces if pieces is None else pieces, self.is_small)
+    def join(
+        self, points: DataFrame, pieces: DataFrame | None = None, distinct: bool = False
+    ) -> DataFrame:
+        """One row per point and ``piece`` in its cells, out of all pieces or the given ones.
+
+        With ``distinct``, equal rows count once. Rows far from all pieces are never shuffled.
+        """
         probes = points.withColumn("cell", F.explode(F.array(*self._point_cells)))
+        if distinct or not self.is_small:
+            probes = self._in_occupied_cells(probes)
+        if distinct:
+            probes = probes.distinct()
+        side = join_side(self.pieces if pieces is None else pieces, self.is_small)
         return probes.join(side, "cell").drop("cell")
 
     def attach(self, points: DataFrame) -> DataFrame:
@@ -61,6 +76,16 @@ class Grid:
             found.append(F.coalesce(f"_found{number}", F.array()))
         return joined.select(*points.columns, F.concat(*found).alias("pieces"))
 
+    def _in_occupied_cells(self, probes: DataFrame) -> DataFrame:
+        """Drop most rows whose ``cell`` is empty, if a Bloom filter for it may be broadcast."""
+        for bits_per_piece in _FILTER_BITS:
+            bits = bits_per_piece * self._piece_count + 1
+            if may_broadcast(probes.sparkSession, bits * _BYTES_PER_BIT):
+                place = F.pmod(F.xxhash64("cell"), F.lit(bits))
+                occupied = F.broadcast(bitmaps.pack(self.pieces, [], place))
+                return probes.join(occupied, bitmaps.holds(place), "left_semi")
+        return probes
+
 
 def _key(level: str | int, x: str, y: str) -> str:
     return f"(bigint({level}) * {4 * _REACH} + {x}) * {4 * _REACH} + {y}"

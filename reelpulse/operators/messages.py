@@ -8,8 +8,8 @@ from reelpulse.functions.columns import ColumnOrName, computed_once
 from reelpulse.functions.geometry import finite
 from reelpulse.functions.strict_json import (
     INTEGER,
+    NAME,
     NUMBER,
-    STRING,
     TEXT,
     Members,
     utf8_text,
@@ -64,7 +64,7 @@ def mark_updates(records: DataFrame) -> DataFrame:
 
     ``window_start`` becomes an instant, and ``start_text`` and ``end_text`` keep the bounds as sent.
     """
-    counts = decode(records, COUNT_MEMBERS | {"city": STRING})
+    counts = decode(records, COUNT_MEMBERS | {"city": NAME})
     complete = F.isnotnull("city") & F.isnotnull("window_start") & F.isnotnull("ratings_per_minute")
     return (
         counts.withColumnsRenamed({"window_start": "start_text", "window_end": "end_text"})

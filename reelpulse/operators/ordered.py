@@ -60,10 +60,12 @@ def running(
     in_block = [*keys, "_block"]
     values = {name: column(total.value) for name, total in totals.items()}
     details = rows.withColumns({"_block": block, **values})
-    # With the same columns in both branches, Spark reuses the shuffle that produced the input.
-    fillers = [F.any_value(name).alias(name) for name in rows.columns if name not in keys]
+    # The summaries use every column and count every row. Otherwise Spark would trim their input
+    # and compute it anew, instead of reusing the shuffle that produced the details.
     summaries = details.groupBy(*in_block).agg(
-        *fillers, *(total.combine(name).alias(name) for name, total in totals.items())
+        (F.count("*") > 0).alias("_leads"),
+        *(F.any_value(name).alias(name) for name in rows.columns if name not in keys),
+        *(total.combine(name).alias(name) for name, total in totals.items()),
     )
     across, within = {}, {}
     for name, total in totals.items():
@@ -73,7 +75,7 @@ def running(
         )
     return (
         details.withColumn("_leads", F.lit(False))
-        .unionByName(summaries.withColumns({**across, "_leads": F.lit(True)}))
+        .unionByName(summaries.withColumns(across))
         .withColumns(within)
         .where(~F.col("_leads"))
         .drop("_block", "_leads")

@@ -9,13 +9,13 @@ BROADCAST_LIMIT = "spark.reelpulse.maxBroadcastBytes"
 _DEFAULT_LIMIT = 64 * 2**20
 
 
-def may_broadcast(spark: SparkSession, size_bytes: int | None) -> bool:
+def may_broadcast(spark: SparkSession, size_bytes: float | None) -> bool:
     """Whether data of a measured size is small enough to copy to every executor."""
     return (size_bytes or 0) <= int(spark.conf.get(BROADCAST_LIMIT, str(_DEFAULT_LIMIT)))
 
 
 def join_side(rows: DataFrame, small: bool) -> DataFrame:
-    """``rows`` marked for a broadcast join, or else for a sort-merge join, whose skew Spark splits."""
+    """``rows`` marked for a broadcast join, or else for a merge join, whose skew Spark splits."""
     return rows.hint("broadcast" if small else "merge")
 
 

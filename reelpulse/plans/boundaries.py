@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelpulse.functions.geometry import bounds
-from reelpulse.functions.times import MINUTE, slot, slot_start, utc_date
+from reelpulse.functions.times import MINUTE, floor_time, utc_date
 from reelpulse.operators.counts import distinct_ratings
 from reelpulse.operators.coverage import ShapeIndex, label_or_unknown
 from reelpulse.operators.feed import feed_ratings, was_answered
@@ -14,6 +14,9 @@ from reelpulse.session import checkpointed, run_folder
 from reelpulse.sources.tables import read_table
 from reelpulse.sources.versioned import VersionedTable
 
+# Zones are many and each covers few ratings, so cutting them finely would cost more than it saves.
+_ZONE_FINENESS = 0.25
+
 
 def load_cities(city_shapes: DataFrame, destination: VersionedTable) -> DataFrame:
     """Store the usable boundaries in rank order for the tagging jobs, and describe all of them."""
@@ -38,7 +41,7 @@ def overlap_conflicts(archive: DataFrame, city_shapes: DataFrame) -> DataFrame:
     """How many ratings each ``winner`` takes from each ``loser`` that covers them too."""
     index = ShapeIndex(cities(city_shapes))
     points = archive.select("rating_id", "longitude", "latitude")
-    winners = index.first_cover(points).withColumnsRenamed({"rank": "first", "label": "winner"})
+    winners = index.with_first_cover(points).toDF(*points.columns, "first", "winner")
     # Copies are removed last, when only the few contested ratings are left to shuffle.
     return (
         index.all_covers(winners)
@@ -50,23 +53,26 @@ def overlap_conflicts(archive: DataFrame, city_shapes: DataFrame) -> DataFrame:
 
 def first_zones(archive: DataFrame, zone_shapes: DataFrame) -> DataFrame:
     """Each rating's covering zone of lowest id."""
-    points = distinct_ratings(archive, "longitude", "latitude")
-    matched = ShapeIndex(zones(zone_shapes)).first_cover(points)
-    return matched.select(
-        "rating_id", F.col("rank").alias("zone_id"), label_or_unknown().alias("zone_name")
+    points = archive.select("rating_id", "longitude", "latitude")
+    covered = ShapeIndex(zones(zone_shapes), _ZONE_FINENESS).first_covers(points, "rating_id")
+    return (
+        distinct_ratings(archive)
+        .join(covered, "rating_id", "left")
+        .select("rating_id", F.col("rank").alias("zone_id"), label_or_unknown().alias("zone_name"))
     )
 
 
 def daily_zone_rates(archive: DataFrame, zone_shapes: DataFrame) -> DataFrame:
     """Per zone and date the ratings that it covers, and its earliest busiest minute."""
-    timed = archive.where(F.isnotnull("ingest_ts"))
-    points = distinct_ratings(timed, "longitude", "latitude", slot("ingest_ts", MINUTE).alias("no"))
-    minutes = ShapeIndex(zones(zone_shapes)).all_covers(points).groupBy("rank", "no").count()
-    start = slot_start("no", MINUTE)
-    return minutes.groupBy(F.col("rank").alias("zone_id"), utc_date(start).alias("rating_date")).agg(
+    points = archive.where(F.isnotnull("ingest_ts")).select(
+        "rating_id", "longitude", "latitude", floor_time("ingest_ts", MINUTE).alias("minute")
+    )
+    covers = ShapeIndex(zones(zone_shapes), _ZONE_FINENESS).all_covers(points, distinct=True)
+    minutes = covers.groupBy(F.col("rank").alias("zone_id"), "minute").count()
+    return minutes.groupBy("zone_id", utc_date("minute").alias("rating_date")).agg(
         F.sum("count").alias("ratings"),
         F.max("count").alias("peak_per_minute"),
-        F.min_by(start, F.struct(-F.col("count"), "no")).alias("peak_start"),
+        F.min_by("minute", F.struct(-F.col("count"), "minute")).alias("peak_start"),
     )
 
 

@@ -3,10 +3,10 @@
 "Most recent" goes by the time of sending, so a late update to an old window can be the answer.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelpulse.functions.strict_json import SCALAR, TEXT
+from reelpulse.functions.strict_json import NAME, SCALAR, TEXT, Kind
 from reelpulse.functions.times import HOUR, slot
 from reelpulse.operators.messages import decode
 from reelpulse.operators.ordered import after, before, latest, running
@@ -15,14 +15,19 @@ from reelpulse.sources.tables import read_messages, read_table
 
 # Counts sent at one instant are told apart by their window, and then by their place in the topic.
 RECENCY = ("msg_ts", "window_start", "msg_partition", "msg_offset")
-_SERVED_MEMBERS = {"city": SCALAR, "window_start": SCALAR, "ratings_per_minute": TEXT}
+_DOCUMENT_OPTIONS = {
+    "timeZone": "UTC",
+    "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSxxx",
+    "ignoreNullFields": "false",
+}
 
 
-def served_rows(warehouse: DataFrame, *extra: str) -> DataFrame:
+def served_rows(warehouse: DataFrame, *extra: str, city: Kind = SCALAR) -> DataFrame:
     """Warehouse rows as lookups see them: scalars as unchecked text, the count quoted or not."""
     text = F.col("ratings_per_minute")
     count = F.when(text.rlike(r"\A[+-]?[0-9]+\z"), text.try_cast("bigint"))
-    return decode(warehouse, _SERVED_MEMBERS).select(
+    members = {"city": city, "window_start": SCALAR, "ratings_per_minute": TEXT}
+    return decode(warehouse, members).select(
         "city", count.alias("ratings_per_minute"), *RECENCY, *extra
     )
 
@@ -30,9 +35,9 @@ def served_rows(warehouse: DataFrame, *extra: str) -> DataFrame:
 def latest_for_city(warehouse: DataFrame, city: str) -> DataFrame:
     """The city's most recently sent count, or no row. The name is only ever compared as data."""
     # A message can name the city only verbatim or with an escape, so the others need no parsing.
-    possible = warehouse.where(F.col("msg_value").contains(city) | F.col("msg_value").contains("\\"))
+    value = F.col("msg_value")
     return (
-        served_rows(possible)
+        served_rows(warehouse.where(value.contains(city) | value.contains("\\")))
         .where(F.col("city") == city)
         .orderBy(*map(F.desc, RECENCY))
         .limit(1)
@@ -40,6 +45,12 @@ def latest_for_city(warehouse: DataFrame, city: str) -> DataFrame:
     )
 
 
+def city_document(warehouse: DataFrame, city: str) -> str | None:
+    """:func:`latest_for_city` as a JSON document; none if the city has no count."""
+    answer = latest_for_city(warehouse, city).select(_entry("window_start")).first()
+    return answer[0] if answer else None
+
+
 def overview(warehouse: DataFrame) -> DataFrame:
     """Every city's most recently sent count, numbered in name order with the null city first."""
     numbered = running(
@@ -66,14 +77,8 @@ def write_overview_document(cities: DataFrame, folder: str) -> None:
     Each city is a line, so no task builds the whole document. Should it outgrow one file, the
     files in name order are the document.
     """
-    entry = F.struct("city", "ratings_per_minute", F.col("msg_ts").alias("timestamp"))
-    options = {
-        "timeZone": "UTC",
-        "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSxxx",
-        "ignoreNullFields": "false",
-    }
     comma = F.when(F.col("sort_no") < F.col("city_count"), ",")
-    entries = cities.select("sort_no", F.concat_ws("", F.to_json(entry, options), comma))
+    entries = cities.select("sort_no", F.concat_ws("", _entry(), comma))
     count = F.col("count")
     frame = cities.groupBy().count().select(
         F.stack(
@@ -94,7 +99,7 @@ def answers_as_of(lookups: DataFrame, warehouse: DataFrame) -> DataFrame:
     """
     asked = lookups.select("lookup_id", "city", F.col("asked_at").alias("instant")).distinct()
     loads = (
-        served_rows(warehouse, "synced_at")
+        served_rows(warehouse, "synced_at", city=NAME)
         .groupBy("city", F.col("synced_at").alias("instant"))
         .agg(F.max(F.struct(*RECENCY, "ratings_per_minute")).alias("loaded"))
     )
@@ -129,6 +134,11 @@ def latest_rates_all_cities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def city_lookups_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each logged lookup was told, given the warehouse as it stood at the time."""
-    return answers_as_of(
-        read_table(spark, data_dir, "city_lookups"), read_messages(spark, data_dir, "warehouse_rows")
-    )
+    lookups = read_table(spark, data_dir, "city_lookups")
+    return answers_as_of(lookups, read_messages(spark, data_dir, "warehouse_rows"))
+
+
+def _entry(*extra: str) -> Column:
+    """A city's count as callers get it: a JSON object with the time of sending as text."""
+    members = F.struct("city", *extra, "ratings_per_minute", F.col("msg_ts").alias("timestamp"))
+    return F.to_json(members, _DOCUMENT_OPTIONS)

@@ -41,12 +41,11 @@ def last_per_key(stored: DataFrame) -> DataFrame:
 
     Values are not inspected, and every record without a key survives.
     """
-    records = stored.drop("versions").distinct()
-    rest = records.drop("msg_key", *SEND_ORDER).columns
-    keyless = F.when(F.isnull("msg_key"), F.struct(*RECORD_KEY)).alias("keyless")
+    last = F.max(F.struct(*SEND_ORDER, *stored.drop("msg_key", "versions", *SEND_ORDER).columns))
     return (
-        records.groupBy("msg_key", keyless)
-        .agg(F.max(F.struct(*SEND_ORDER, *rest)).alias("last"), F.count("*").alias("versions"))
+        stored.distinct()
+        .groupBy("msg_key", F.when(F.isnull("msg_key"), F.struct(*RECORD_KEY)))
+        .agg(last.alias("last"), F.sum("versions").alias("versions"))
         .select("msg_key", "last.*", "versions")
         .select(*stored.columns)
     )
@@ -71,5 +70,5 @@ def warehouse_compact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _stored_copy(spark: SparkSession, data_dir: str) -> VersionedTable:
     warehouse = warehouse_table(spark, run_folder(spark, "warehouse"))
-    warehouse.overwrite(as_stored(read_table(spark, data_dir, "warehouse_rows")))
+    warehouse.append(as_stored(read_table(spark, data_dir, "warehouse_rows")))
     return warehouse

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from reelpulse.sources.batches import Batch
-from reelpulse.sources.topics import header, headers, message_content
+from reelpulse.sources.topics import FolderTopic, Topic, header, headers, message_content
 
+_SETTINGS = "spark.reelpulse.broker."
 # Spark's Kafka sink stamps records with the time of sending. A message that brings its own time
 # carries it in this header, in microseconds since the epoch.
 _TIME_HEADER = "record_time"
@@ -20,13 +21,27 @@ class Broker:
     """How to reach a broker: over TLS with a checked host name, signing in with SASL PLAIN.
 
     ``options`` adds to or replaces the connector's options, for example ``maxOffsetsPerTrigger``
-    to bound a micro-batch or ``minPartitions`` to split a busy partition among tasks.
+    to bound a micro-batch or ``minPartitions`` to split a busy partition among tasks. ``topics``
+    gives the broker's names for those of the system's topics that it calls otherwise.
     """
 
     servers: str
     username: str
     password: str = field(repr=False)
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
+    topics: Mapping[str, str] = field(default_factory=dict)
+
+    @classmethod
+    def of_session(cls, spark: SparkSession) -> "Broker | None":
+        """The broker in the settings ``spark.reelpulse.broker.*``, if there are any.
+
+        They are ``servers``, ``username``, ``password``, ``option.<name>`` and ``topic.<name>``.
+        """
+        settings = _below(spark.conf.getAll, _SETTINGS)
+        if not settings:
+            return None
+        login = [spark.conf.get(_SETTINGS + name) for name in ("servers", "username", "password")]
+        return cls(*login, _below(settings, "option."), _below(settings, "topic."))
 
     def connection(self) -> dict[str, str]:
         """The options that readers and writers share."""
@@ -47,6 +62,8 @@ class Broker:
 class KafkaTopic:
     """A topic on a broker. Delivery is at least once: a retried task may repeat messages."""
 
+    FORMAT = "kafka"
+
     def __init__(self, spark: SparkSession, broker: Broker, name: str):
         self._spark = spark
         subscription = {"subscribe": name, "startingOffsets": "earliest", "includeHeaders": "true"}
@@ -55,20 +72,31 @@ class KafkaTopic:
 
     def read(self) -> DataFrame:
         """All records so far."""
-        return _records(self._spark.read.format("kafka").options(**self._reading).load())
+        return _records(self._spark.read.load(format=self.FORMAT, **self._reading))
 
     def stream(self) -> DataFrame:
         """The records as a stream, from the earliest."""
-        return _records(self._spark.readStream.format("kafka").options(**self._reading).load())
+        return _records(self._spark.readStream.load(format=self.FORMAT, **self._reading))
 
     def publish(self, messages: DataFrame, batch: Batch | None = None) -> None:
         """Append messages. A broker cannot tell a repeated ``batch`` from a new one."""
-        _outgoing(messages).write.format("kafka").options(**self._writing).mode("append").save()
+        _outgoing(messages).write.save(format=self.FORMAT, mode="append", **self._writing)
 
     def sink(self, messages: DataFrame, mode: str) -> DataStreamWriter:
         """A writer that appends whatever a stream of messages emits in this output mode."""
         writer = _outgoing(messages).writeStream.outputMode(mode)
-        return writer.format("kafka").options(**self._writing)
+        return writer.format(self.FORMAT).options(**self._writing)
+
+
+def open_topic(spark: SparkSession, name: str, folder: str, broker: Broker | None) -> Topic:
+    """The named topic on the broker or, without one, as a subfolder of ``folder``."""
+    if broker is None:
+        return FolderTopic(spark, f"{folder}/{name}")
+    return KafkaTopic(spark, broker, broker.topics.get(name, name))
+
+
+def _below(settings: Mapping[str, str], prefix: str) -> dict[str, str]:
+    return {key.removeprefix(prefix): settings[key] for key in settings if key.startswith(prefix)}
 
 
 def _records(incoming: DataFrame) -> DataFrame:

@@ -89,7 +89,7 @@ class FolderTopic:
     def publish(self, messages: DataFrame, batch: Batch | None = None) -> None:
         """Append messages at new offsets; without ``msg_ts`` they get the current time."""
         last = self._folder.last_number(_segment)
-        if batch and last and self._folder.read_text(f"{_segment(last)}/_batch") == json.dumps(batch):
+        if batch and last and self._has_reached(last, batch):
             discard(messages)
             return
         key, value, entries = message_content(messages)
@@ -112,6 +112,12 @@ class FolderTopic:
         """Append records of another topic with their partitions, offsets and times unchanged."""
         self._write_segment(self._folder.last_number(_segment) + 1, records, None)
 
+    def _has_reached(self, number: int, batch: Batch) -> bool:
+        """Whether a segment came from this micro-batch or from a later one of its query."""
+        origin = json.loads(self._folder.read_text(f"{_segment(number)}/_batch"))
+        query_id, reached = origin or (None, None)
+        return query_id == batch.query_id and reached >= batch.number
+
     def _write_segment(self, number: int, records: DataFrame, batch: Batch | None) -> None:
         draft = self._folder.draft_name()
         records.write.parquet(self._folder / draft)

@@ -65,18 +65,18 @@ class VersionedTable:
         return reader.parquet(*paths).select(*schema.names)
 
     def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
-        """Add rows."""
+        """Add rows without a shuffle, which suits rows that come roughly in order of partition."""
         self._write(rows, batch, keep=lambda value, rewritten: True)
 
     def overwrite(self, rows: DataFrame, batch: Batch | None = None) -> None:
         """Replace all rows."""
-        self._write(rows, batch, keep=lambda value, rewritten: False)
+        self._write(self._gathered(rows), batch, keep=lambda value, rewritten: False)
 
     def replace_partitions(
         self, rows: DataFrame, emptied: Iterable = (), batch: Batch | None = None
     ) -> None:
         """Replace the partitions that occur in ``rows`` or in ``emptied``, and keep the others."""
-        gone = set(map(_partition_text, emptied))
+        rows, gone = self._gathered(rows), set(map(_partition_text, emptied))
         self._write(rows, batch, keep=lambda value, rewritten: not rewritten and value not in gone)
 
     def drop_partitions(self, values: Iterable) -> None:
@@ -114,6 +114,10 @@ class VersionedTable:
         stored = {path for write in writes for path in self._folders_of(write).values()}
         return [self._folder / path for path in sorted(stored - used)]
 
+    def _gathered(self, rows: DataFrame) -> DataFrame:
+        """Rows arranged so that each partition gets few files, yet a large one several tasks."""
+        return rows.hint("rebalance", self._partition_by) if self._partition_by else rows
+
     def _write(
         self, rows: DataFrame, batch: Batch | None, keep: Callable[[str, bool], bool]
     ) -> None:
@@ -122,9 +126,6 @@ class VersionedTable:
             discard(rows)
             return
         write = f"data/write=w{uuid.uuid4().hex}"
-        if self._partition_by:
-            # Gives each partition few files, yet splits a large partition among tasks.
-            rows = rows.hint("rebalance", self._partition_by)
         rows.write.parquet(self._folder / write, partitionBy=self._partition_by)
         added = self._folders_of(write)
         folders = {value: old for value, old in state.folders.items() if keep(value, value in added)}

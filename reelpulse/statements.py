@@ -8,6 +8,7 @@ import re
 from pathlib import Path
 
 _FILES = {path.stem: path for path in Path(__file__).parent.glob("*/sql/*.sql")}
+NAMES = frozenset(_FILES)
 
 
 def statement(name: str) -> str:

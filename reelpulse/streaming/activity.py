@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from reelpulse.functions.ratings import is_known_city
-from reelpulse.functions.strict_json import STRING, TEXT
+from reelpulse.functions.strict_json import NAME, TEXT
 from reelpulse.functions.times import HOUR, MINUTE, micros, parse_instant, shifted, slot, utc_date
 from reelpulse.operators.messages import decode, json_value, mark_updates, window_key
 from reelpulse.operators.ordered import before, latest, running
@@ -47,7 +47,7 @@ def sessions_job(
             spans = spans.unionByName(sessions.read(partitions=touched).drop("last_date"))
         sessions.replace_partitions(_joined(spans, gap), touched, batch)
 
-    ratings = decode(records, {"city": STRING}).where(F.isnotnull("msg_ts") & is_known_city())
+    ratings = decode(records, {"city": NAME}).where(F.isnotnull("msg_ts") & is_known_city())
     return for_each_batch(ratings.select("city", "msg_ts"), absorb)
 
 

@@ -6,21 +6,24 @@ production, and reports what they published.
 
 from collections.abc import Sequence
 from datetime import UTC, datetime, timedelta
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from reelpulse.functions.times import slot
-from reelpulse.operators.messages import SEND_ORDER, WINDOW_KEY
+from reelpulse.operators.messages import RECORD_KEY, SEND_ORDER, WINDOW_KEY
 from reelpulse.operators.ordered import latest
 from reelpulse.plans.decoding import typed_counts
 from reelpulse.session import run_folder
+from reelpulse.sources.kafka import Broker, open_topic
 from reelpulse.sources.tables import read_table
 from reelpulse.sources.topics import FolderTopic, Topic
 from reelpulse.streaming.alerting import alert_job
 from reelpulse.streaming.counting import count_job, stored_counts_job, windows_table
 from reelpulse.streaming.runner import drain, start
+from reelpulse.streaming.system import TOPICS
 
 # A hard moment to stop at: half way through a minute, during a burst of the recorded traffic.
 STOP_AT = datetime(2025, 4, 12, 19, 32, 30, tzinfo=UTC)
@@ -137,6 +140,31 @@ def alerts_live_refire(spark: SparkSession, data_dir: str, pauses: int = 3) -> D
     return _numbered(alerts, "alert_no")
 
 
+def broker_topics_read_write(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Try the session's broker: write all three topics, read them back and say what each holds.
+
+    The recorded topics are published and the alert job fills the third, all under names that start
+    with ``rehearsal-``. A session without a broker uses folders, which ``transport`` shows.
+    """
+    folder, broker = run_folder(spark, "topics"), Broker.of_session(spark)
+    topics = {name: open_topic(spark, f"rehearsal-{name}", folder, broker) for name in TOPICS}
+    topics["raw"].publish(read_table(spark, data_dir, "raw_records"))
+    # Publishing gives new offsets, and alerts depend on the order of counts sent at one instant.
+    counts = read_table(spark, data_dir, "aggregate_records")
+    topics["aggregates"].publish(counts.orderBy(*RECORD_KEY))
+    drain(spark, alert_job(topics["aggregates"].stream(), topics["alerts"]), f"{folder}/progress")
+    named = (topic.read().withColumn("topic", F.lit(name)) for name, topic in topics.items())
+    return (
+        reduce(DataFrame.union, named)
+        .groupBy("topic", F.lit("kafka" if broker else "folder").alias("transport"))
+        .agg(
+            F.count("*").alias("records"),
+            F.count("msg_key").alias("keyed_records"),
+            F.sum(F.octet_length("msg_value")).alias("value_bytes"),
+        )
+    )
+
+
 def _side_by_side(earlier: DataFrame, final: DataFrame) -> DataFrame:
     """Each window's ``earlier`` count, if any, beside its final ``ratings_per_minute``."""
     earlier = earlier.select(*WINDOW_KEY, F.col("ratings_per_minute").alias("earlier"))

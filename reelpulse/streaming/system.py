@@ -6,18 +6,20 @@
 Stages meet only in topics and each has its own checkpoint, so any of them can restart alone.
 """
 
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from reelpulse.functions.times import parse_instant
 from reelpulse.operators.counts import final_counts
 from reelpulse.operators.messages import WINDOW_KEY, count_updates
 from reelpulse.session import run_folder
+from reelpulse.sources.kafka import Broker, open_topic
 from reelpulse.sources.tables import read_table, stream_messages, stream_table
-from reelpulse.sources.topics import FolderTopic, Topic
+from reelpulse.sources.topics import Topic
 from reelpulse.sources.versioned import VersionedTable
 from reelpulse.sources.warehouse import warehouse_table
 from reelpulse.streaming.alerting import alert_job
@@ -26,6 +28,11 @@ from reelpulse.streaming.loading import LOAD_SCHEDULE, load_job
 from reelpulse.streaming.runner import BACKLOG, LIVE, drain, start
 from reelpulse.streaming.tagging import tag_job
 
+TOPICS = ("raw", "aggregates", "alerts")
+STAGES = ("tag", "count", "alert", "load")
+# The stages of one step read what those of the step before have written.
+_STEPS = (("tag",), ("count",), ("alert", "load"))
+
 
 @dataclass(frozen=True)
 class Outputs:
@@ -37,33 +44,42 @@ class Outputs:
     warehouse: VersionedTable
 
     @classmethod
-    def in_folder(cls, spark: SparkSession, folder: str) -> "Outputs":
-        """All outputs as subfolders of one folder."""
-        topics = [FolderTopic(spark, f"{folder}/{name}") for name in ("raw", "aggregates", "alerts")]
+    def at(cls, spark: SparkSession, folder: str, broker: Broker | None = None) -> "Outputs":
+        """The warehouse below ``folder``, and the topics beside it unless there is a broker."""
+        topics = [open_topic(spark, name, folder, broker) for name in TOPICS]
         return cls(*topics, warehouse_table(spark, f"{folder}/warehouse"))
 
 
 def run_system(
-    polls: DataFrame, city_shapes: DataFrame, outputs: Outputs, progress: str, live: bool = False
+    spark: SparkSession,
+    outputs: Outputs,
+    progress: str,
+    polls: DataFrame | None = None,
+    city_shapes: DataFrame | None = None,
+    stages: Collection[str] = STAGES,
+    live: bool = False,
 ) -> list[StreamingQuery]:
-    """Start or resume all stages, with their checkpoints in the folder ``progress``.
+    """Start or resume the stages, with their checkpoints in the folder ``progress``.
 
-    If ``live``, they keep running after this returns. Otherwise each works off its backlog in turn,
-    and those that do not depend on each other do so side by side.
+    Only tagging needs the stream of ``polls`` and the ``city_shapes``. If ``live``, the stages keep
+    running after this returns. Otherwise each works off its backlog in turn, and those that do not
+    depend on each other do so side by side.
     """
-    spark, queries = polls.sparkSession, []
-    steps = [
-        {"tag": (tag_job(polls, city_shapes, outputs.raw), LIVE)},
-        {"count": (count_job(outputs.raw.stream(), outputs.aggregates), LIVE)},
-        {
-            "alert": (alert_job(outputs.aggregates.stream(), outputs.alerts), LIVE),
-            "load": (load_job(outputs.aggregates.stream(), outputs.warehouse), LOAD_SCHEDULE),
-        },
-    ]
+    if "tag" in stages and (polls is None or city_shapes is None):
+        raise ValueError("the tag stage needs polls and city shapes")
+    jobs: dict[str, Callable[[], DataStreamWriter]] = {
+        "tag": lambda: tag_job(polls, city_shapes, outputs.raw),
+        "count": lambda: count_job(outputs.raw.stream(), outputs.aggregates),
+        "alert": lambda: alert_job(outputs.aggregates.stream(), outputs.alerts),
+        "load": lambda: load_job(outputs.aggregates.stream(), outputs.warehouse),
+    }
+    chosen = {name: jobs[name] for name in stages}
+    queries = []
     try:
-        for stages in steps:
-            for name, (job, trigger) in stages.items():
-                queries.append(start(spark, job, f"{progress}/{name}", trigger if live else BACKLOG))
+        for step in _STEPS:
+            for name in chosen.keys() & step:
+                trigger = (LOAD_SCHEDULE if name == "load" else LIVE) if live else BACKLOG
+                queries.append(start(spark, chosen[name](), f"{progress}/{name}", trigger))
             if not live:
                 for query in queries:
                     query.awaitTermination()
@@ -90,7 +106,7 @@ def served_rates(outputs: Outputs) -> DataFrame:
 def raw_to_alerts_chained(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alerts from the recorded raw topic, by way of the count job and the alert job."""
     folder = run_folder(spark, "chain")
-    outputs = Outputs.in_folder(spark, folder)
+    outputs = Outputs.at(spark, folder)
     records = stream_messages(spark, data_dir, "raw_records")
     drain(spark, count_job(records, outputs.aggregates), f"{folder}/progress/count")
     drain(spark, alert_job(outputs.aggregates.stream(), outputs.alerts), f"{folder}/progress/alert")
@@ -102,7 +118,8 @@ def raw_to_alerts_chained(spark: SparkSession, data_dir: str) -> DataFrame:
 def feed_to_served_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the whole system serves once it has worked through the recorded polls."""
     folder = run_folder(spark, "system")
-    outputs = Outputs.in_folder(spark, folder)
+    outputs = Outputs.at(spark, folder)
     polls = stream_table(spark, data_dir, "feed_polls")
-    run_system(polls, read_table(spark, data_dir, "city_shapes"), outputs, f"{folder}/progress")
+    city_shapes = read_table(spark, data_dir, "city_shapes")
+    run_system(spark, outputs, f"{folder}/progress", polls, city_shapes)
     return served_rates(outputs)
