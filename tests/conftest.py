@@ -1,9 +1,13 @@
 import os
+from collections.abc import Iterator
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
+from reelpulse.operators.sizing import BROADCAST_LIMIT
+from tests import odd_tables
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> SparkSession:
@@ -12,7 +16,7 @@ def spark(tmp_path_factory) -> SparkSession:
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.driver.memory", "6g")
+        .config("spark.driver.memory", "4g")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
         # An offset of 12:45 with a clock change on 2025-04-06 shows any reliance on the zone.
         .config("spark.sql.session.timeZone", "Pacific/Chatham")
@@ -25,3 +29,30 @@ def spark(tmp_path_factory) -> SparkSession:
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def sample_dir(data_root) -> str:
+    return str(data_root / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def odd_dir(tmp_path_factory) -> str:
+    folder = tmp_path_factory.mktemp("odd")
+    odd_tables.write(folder)
+    return str(folder)
+
+
+@pytest.fixture(params=["odd", "sample"])
+def data_dir(request) -> str:
+    """Runs a test on the hand-built odd tables and on the recorded sample."""
+    return request.getfixturevalue(f"{request.param}_dir")
+
+
+@pytest.fixture(params=["broadcast", "shuffled"])
+def either_join(request, spark) -> Iterator[str]:
+    """Runs a test as usual, and again as if nothing were small enough to broadcast."""
+    if request.param == "shuffled":
+        spark.conf.set(BROADCAST_LIMIT, "0")
+    yield request.param
+    spark.conf.unset(BROADCAST_LIMIT)

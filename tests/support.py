@@ -4,6 +4,7 @@ import json
 import math
 from collections.abc import Iterable, Sequence
 from datetime import UTC, datetime, timedelta
+from functools import cache
 from pathlib import Path
 
 import duckdb
@@ -39,7 +40,7 @@ def rating(city="Aldmoor", **members) -> str:
 def count(city, minute: float, ratings) -> str:
     """A count message for the window that starts so many minutes after ``START``."""
     start, end = (f"{at(minute + offset):%Y-%m-%dT%H:%M:%S}.000Z" for offset in (0, 1))
-    members = {"window_start": start, "window_end": end, "city": city, "ratings_per_minute": ratings}
+    members = dict(window_start=start, window_end=end, city=city, ratings_per_minute=ratings)
     return json.dumps(members, separators=(",", ":"), ensure_ascii=False)
 
 
@@ -74,7 +75,9 @@ def add_rows(data_dir: Path, name: str, rows: Iterable[Sequence]) -> None:
     folder = data_dir / f"{name}.parquet"
     folder.mkdir(parents=True, exist_ok=True)
     part = f"part-{len(list(folder.iterdir())):03d}.parquet"
-    pq.write_table(arrow_table(SCHEMAS[name], rows), folder / part)
+    # A running stream must not see the file before it is complete.
+    pq.write_table(arrow_table(SCHEMAS[name], rows), folder / f"_{part}")
+    (folder / f"_{part}").rename(folder / part)
 
 
 def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
@@ -89,20 +92,34 @@ def in_order(rows: Iterable[tuple]) -> list[tuple]:
     return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
 
 
-def query(data_dir: Path, sql: str) -> pa.Table:
+def query(data_dir: str, sql: str) -> pa.Table:
     """The result of DuckDB SQL on the tables in a folder."""
     with duckdb.connect() as connection:
-        for name, schema in SCHEMAS.items():
-            path = Path(data_dir) / f"{name}.parquet"
-            connection.register(name, pq.read_table(path) if path.exists() else arrow_table(schema, []))
+        for name in SCHEMAS:
+            connection.register(name, pq.read_table(f"{data_dir}/{name}.parquet"))
         return pa.table(connection.sql(sql))
 
 
-def stated(data_dir: Path, name: str) -> pa.Table:
+def stated(data_dir: str, name: str) -> pa.Table:
     """The result of one of the library's statements."""
     return query(data_dir, statement(name))
 
 
+@cache
+def known_ratings(data_dir: str) -> list[dict]:
+    """The archived ratings with a time and a known city, each once."""
+    return [
+        row | {"ingest_ts": _in_utc(row["ingest_ts"])}
+        for row in stated(data_dir, "archived_ratings").to_pylist()
+        if row["ingest_ts"] and row["city"] not in (None, "Unknown")
+    ]
+
+
+def has_movie(row: dict) -> bool:
+    """Whether a rating's ``movie_id`` is made of ASCII digits."""
+    return bool(row["movie_id"]) and row["movie_id"].isascii() and row["movie_id"].isdigit()
+
+
 def assert_same(result: DataFrame, expected: pa.Table) -> None:
     """Assert equal column names and rows, with floats equal to nine digits."""
     assert result.columns == expected.column_names
