@@ -22,6 +22,7 @@ from reelpulse.functions.geometry import bounds, edges
 from reelpulse.operators.grid import CELL, Grid, cell, level_for
 from reelpulse.operators.ordered import earliest
 from reelpulse.operators.shapes import rings
+from reelpulse.operators.skew import SAMPLE_SHARE, salted_join
 from reelpulse.session import checkpointed
 
 _POINT = ("longitude", "latitude")
@@ -91,8 +92,9 @@ class ShapeIndex:
         if self.is_broadcast:
             matched = self._grid.attach(points).withColumn("_match", F.expr(_FIRST_MATCH))
             return matched.select(*points.columns, "_match.rank", "_match.label")
-        firsts = self.first_covers(points.select(*_POINT), *_POINT)
-        return points.join(firsts, list(_POINT), "left").select(*points.columns, "rank", "label")
+        firsts = checkpointed(self.first_covers(points.select(*_POINT), *_POINT))
+        matched = salted_join(points, firsts, _POINT, "left", points.sample(SAMPLE_SHARE, seed=0))
+        return matched.select(*points.columns, "rank", "label")
 
     def tag(self, points: DataFrame, name: str = "city") -> DataFrame:
         """Add the label of each point's first cover as ``name``, or ``UNKNOWN_CITY``."""
@@ -102,8 +104,7 @@ class ShapeIndex:
     def _unhidden_pieces(self) -> DataFrame:
         """The pieces that can come first: not those behind a piece that fills their whole cell.
 
-        This keeps the candidates per point few however deeply the shapes pile up. They are stored
-        because Spark splits a crowded cell of a join only if both sides come straight from a shuffle.
+        This keeps the candidates per point few however deeply the shapes pile up.
         """
         pieces = self._grid.pieces
         fillers = pieces.where("piece.fills").groupBy("cell").agg(F.min("piece.rank").alias("top"))

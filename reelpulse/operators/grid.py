@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from reelpulse.operators import bitmaps
 from reelpulse.operators.sizing import join_side, may_broadcast
+from reelpulse.operators.skew import SAMPLE_SHARE, salted_join
 from reelpulse.session import checkpointed
 
 CELL = ("level", "cell_x", "cell_y")
@@ -54,13 +55,17 @@ class Grid:
 
         With ``distinct``, equal rows count once. Rows far from all pieces are never shuffled.
         """
-        probes = points.withColumn("cell", F.explode(F.array(*self._point_cells)))
+        pieces = self.pieces if pieces is None else pieces
+        cells = F.explode(F.array(*self._point_cells)).alias("cell")
+        probes = points.select("*", cells)
         if distinct or not self.is_small:
             probes = self._in_occupied_cells(probes)
         if distinct:
             probes = probes.distinct()
-        side = join_side(self.pieces if pieces is None else pieces, self.is_small)
-        return probes.join(side, "cell").drop("cell")
+        if self.is_small:
+            return probes.join(F.broadcast(pieces), "cell").drop("cell")
+        sample = points.sample(SAMPLE_SHARE, seed=0).select(cells)
+        return salted_join(probes, pieces, ["cell"], "inner", sample).drop("cell")
 
     def attach(self, points: DataFrame) -> DataFrame:
         """Add the ``pieces`` in each point's cells as one array, without moving the points.

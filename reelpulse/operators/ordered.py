@@ -6,7 +6,12 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from reelpulse.functions.columns import ColumnOrName, column, floor_div
+from reelpulse.functions.columns import ColumnOrName, column, computed_once, floor_div
+from reelpulse.session import checkpointed, fixed_partitions
+
+# Running totals take about this many blocks per task, and never more cuts than the second number.
+_BLOCKS_PER_TASK = 16
+_MAX_CUTS = 2**17 - 1
 
 
 def latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -44,13 +49,13 @@ def after(combine: Callable[[ColumnOrName], Column], value: ColumnOrName) -> Run
 
 
 def running(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], block: Column, **totals: Running
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], **totals: Running
 ) -> DataFrame:
-    """Add running totals per key without sorting a whole key in one task.
+    """Add running totals per key, without sorting a whole key or a busy moment in one task.
 
-    ``block`` cuts the order into stretches, such as the hour of a time, and must never fall along
-    it. Rows are sorted only within their block. What the other blocks contribute is worked out
-    from one summary row per block and enters each block as an extra leading row.
+    The rows are cut into blocks of like size and sorted only within these. What a key's other
+    blocks contribute is worked out from one summary row per block, and leads the block as an extra
+    row. Rows that tie in ``order`` stay together, so merge them first if they can be many.
     """
 
     def preceding(partition: Sequence[str], *ordering: Column) -> WindowSpec:
@@ -59,26 +64,23 @@ def running(
 
     in_block = [*keys, "_block"]
     values = {name: column(total.value) for name, total in totals.items()}
-    details = rows.withColumns({"_block": block, **values})
-    # The summaries use every column and count every row. Otherwise Spark would trim their input
-    # and compute it anew, instead of reusing the shuffle that produced the details.
-    summaries = details.groupBy(*in_block).agg(
-        (F.count("*") > 0).alias("_leads"),
-        *(F.any_value(name).alias(name) for name in rows.columns if name not in keys),
-        *(total.combine(name).alias(name) for name, total in totals.items()),
+    details = _in_blocks(checkpointed(rows), keys, order).withColumns(values)
+    summaries = (
+        details.where("_is_cut")
+        .groupBy(*in_block)
+        .agg(*(total.combine(name).alias(name) for name, total in totals.items()))
     )
-    across, within = {}, {}
+    across, within = {"_leads": F.lit(True)}, {}
     for name, total in totals.items():
         across[name] = total.combine(name).over(preceding(keys, total.direction("_block")))
         within[name] = total.combine(name).over(
             preceding(in_block, F.desc("_leads"), *map(total.direction, order))
         )
     return (
-        details.withColumn("_leads", F.lit(False))
-        .unionByName(summaries.withColumns(across))
+        details.unionByName(summaries.withColumns(across), allowMissingColumns=True)
         .withColumns(within)
-        .where(~F.col("_leads"))
-        .drop("_block", "_leads")
+        .where(F.isnull("_leads"))
+        .select(*rows.columns, *totals)
     )
 
 
@@ -106,6 +108,28 @@ def nearby(
     )
 
 
+def _in_blocks(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Add ``_block``, which never falls along keys and order, and whether a key has other blocks.
+
+    As in a sample sort, the cuts are rows picked by hash, so they lie densest where the rows do.
+    Each row finds its place among them by bisection.
+    """
+    wanted = min(_BLOCKS_PER_TASK * fixed_partitions(rows.sparkSession), _MAX_CUTS // 2)
+    steps = [2**power for power in reversed(range((2 * wanted - 1).bit_length()))]
+    placed = rows.withColumn("_place", F.struct(*keys, *order))
+    picked = placed.where(F.xxhash64(*keys, *order) % (rows.count() // wanted + 1) == 0)
+    cuts = picked.limit(sum(steps)).agg(F.sort_array(F.collect_list("_place")))
+    placed = placed.withColumns({"_cuts": checkpointed(cuts).scalar(), "_block": F.lit(0)})
+    for step in steps:
+        is_past = f"get(_cuts, _block + {step - 1}) <= _place"
+        placed = placed.withColumn("_block", F.expr(f"if({is_past}, _block + {step}, _block)"))
+    is_cut = " OR ".join(
+        " AND ".join(["true", *(f"get(_cuts, {cut}).{key} <=> {key}" for key in keys)])
+        for cut in ("_block - 1", "_block")
+    )
+    return placed.select(*rows.columns, "_block", computed_once(F.expr(is_cut)).alias("_is_cut"))
+
+
 def _extreme(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], pick: Callable[[Column], Column]
 ) -> DataFrame:

@@ -1,4 +1,4 @@
-"""An exact Jaccard join of cities by the minutes they have in common.
+"""Linking cities by the Jaccard similarity of their minutes, exactly and without trying all pairs.
 
 It uses prefix and position filters (Xiao, Wang, Lin and Yu, "Efficient similarity joins for near
 duplicate detection", 2008). With each city's minutes sorted from rare to common, two similar cities
@@ -12,12 +12,16 @@ from pyspark.sql import functions as F
 
 from reelpulse.functions.times import MINUTE, micros, slot
 from reelpulse.operators.bitmaps import pack
+from reelpulse.session import checkpointed
 
 
-def similar_cities(minutes: DataFrame, min_shared: int, min_ratio: Fraction) -> DataFrame:
-    """The pairs ``(a, b)`` of cities that are alike in their distinct ``window_start`` values.
+def similarity_links(minutes: DataFrame, min_shared: int, min_ratio: Fraction) -> DataFrame:
+    """Enough pairs ``(a, b)`` of similar cities to connect all those that are similar.
 
-    They share at least ``min_shared``, and at least ``min_ratio`` of those that either has.
+    Similar cities share at least ``min_shared`` values of ``window_start``, and at least
+    ``min_ratio`` of those that either has. The cities that meet in a minute are first compared with
+    one of them, its hub. Those like the hub are connected through it, and need no more comparing
+    with each other, so a crowd of lookalikes costs one comparison each.
     """
 
     def suffices(shared: Column, size_a: Column, size_b: Column) -> Column:
@@ -25,27 +29,39 @@ def similar_cities(minutes: DataFrame, min_shared: int, min_ratio: Fraction) ->
         by_ratio = shared * min_ratio.denominator >= either * min_ratio.numerator
         return (shared >= min_shared) & by_ratio
 
-    left, size = F.col("left"), F.col("size")
-    prefixes = _rarest_first(minutes).where((F.col("cities") > 1) & suffices(left, size, left))
-    prefixes = prefixes.select("window_start", "city", "size", "left")
-    sizes = F.col("size_a"), F.col("size_b")
-    candidates = (
-        prefixes.toDF("window_start", "a", "size_a", "left_a")
-        .join(prefixes.toDF("window_start", "b", "size_b", "left_b"), "window_start")
-        .where((F.col("a") < F.col("b")) & suffices(F.least("left_a", "left_b"), *sizes))
-        .select("a", "b", *sizes)
-        .distinct()
+    def similar(pairs: DataFrame) -> DataFrame:
+        overlaps = _with_shared(pairs.select("a", "b", *sizes).distinct(), minutes)
+        return overlaps.where(suffices(F.col("shared"), *sizes)).select("a", "b")
+
+    left, sizes = F.col("left"), (F.col("size_a"), F.col("size_b"))
+    is_early = (F.col("cities") > 1) & suffices(left, F.col("size"), left)
+    prefixes = checkpointed(
+        _rarest_first(minutes).where(is_early).select("window_start", "city", "size", "left")
+    )
+    these = prefixes.toDF("window_start", "a", "size_a", "left_a")
+    those = prefixes.toDF("window_start", "b", "size_b", "left_b")
+    hubs = those.groupBy("window_start").agg(F.min(F.struct("size_b", "b")).alias("hub"))
+    to_hubs = these.join(hubs.select("window_start", "hub.*"), "window_start")
+    spokes = checkpointed(similar(to_hubs))
+    unsettled = (
+        to_hubs.join(spokes, ["a", "b"], "left_anti")
+        .select(*these.columns)
+        .join(those, "window_start")
+        .where(suffices(F.least("left_a", "left_b"), *sizes))
     )
+    return spokes.union(similar(unsettled)).where(F.col("a") != F.col("b"))
+
+
+def _with_shared(pairs: DataFrame, minutes: DataFrame) -> DataFrame:
+    """Add the number of minutes ``shared`` by each pair, comparing 64 minutes at a time."""
     # Windows that do not start on the minute go to words of their own.
     phase = F.pmod(F.unix_micros("window_start"), F.lit(micros(MINUTE))).alias("phase")
     words = pack(minutes, ["city", phase], slot("window_start", MINUTE))
     return (
-        candidates.join(words.toDF("a", "phase", "word", "bits_a"), "a")
+        pairs.join(words.toDF("a", "phase", "word", "bits_a"), "a")
         .join(words.toDF("b", "phase", "word", "bits_b"), ["b", "phase", "word"])
-        .groupBy("a", "b", *sizes)
+        .groupBy(*pairs.columns)
         .agg(F.sum(F.bit_count(F.col("bits_a").bitwiseAND(F.col("bits_b")))).alias("shared"))
-        .where(suffices(F.col("shared"), *sizes))
-        .select("a", "b")
     )
 
 

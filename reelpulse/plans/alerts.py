@@ -15,14 +15,13 @@ from reelpulse.functions.times import (
     micros,
     millis_between,
     shifted,
-    slot,
     utc_date,
 )
 from reelpulse.operators.components import with_component
 from reelpulse.operators.counts import city_ratings, distinct_ratings, minute_counts
 from reelpulse.operators.messages import SEND_ORDER, WINDOW_KEY, count_updates
 from reelpulse.operators.ordered import before, nearby, running, top
-from reelpulse.operators.similarity import similar_cities
+from reelpulse.operators.similarity import similarity_links
 from reelpulse.session import checkpointed
 from reelpulse.sources.tables import read_messages, read_table
 
@@ -92,7 +91,7 @@ def episodes(minutes: DataFrame) -> DataFrame:
         block_length=micros(DAY),
     )
     opening = F.when(~F.col("step").eqNullSafe(micros(MINUTE)), F.col("window_start"))
-    marked = running(linked, ["city"], ["at"], slot("window_start", DAY), opened=before(F.max, opening))
+    marked = running(linked, ["city"], ["at"], opened=before(F.max, opening))
     return marked.groupBy("city", F.coalesce(opening, "opened").alias("episode_start")).agg(
         shifted(F.max("window_start"), MINUTE).alias("episode_end"),
         F.count("*").alias("alert_minutes"),
@@ -107,7 +106,7 @@ def city_groups(
     """Group the cities that are linked, directly or through others, by similar alert minutes."""
     minutes = checkpointed(minutes.select(*WINDOW_KEY))
     cities = minutes.groupBy("city").agg(F.count("*").alias("alert_minutes"))
-    grouped = with_component(cities, "city", similar_cities(minutes, min_shared, min_ratio))
+    grouped = with_component(cities, "city", similarity_links(minutes, min_shared, min_ratio))
     groups = grouped.groupBy("component").agg(
         F.min("city").alias("group_city"), F.count("*").alias("group_size")
     )

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelpulse.functions.strict_json import is_array
-from reelpulse.functions.times import HOUR, MINUTE, shifted, slot
+from reelpulse.functions.times import HOUR, shifted
 from reelpulse.operators import bitmaps
 from reelpulse.operators.feed import was_answered
 from reelpulse.operators.messages import RECORD_KEY, SEND_ORDER, WINDOW_KEY, count_updates
@@ -27,7 +27,7 @@ def offset_gaps(tables: Mapping[str, DataFrame]) -> DataFrame:
     runs = words.select(*log, F.inline(bitmaps.runs()))
     first, reached = F.col("first"), F.col("reached")
     return (
-        running(runs, log, ["first"], F.shiftright("first", 22), reached=before(F.max, "last"))
+        running(runs, log, ["first"], reached=before(F.max, "last"))
         .where(first > reached + 1)
         .select(
             *log,
@@ -49,7 +49,6 @@ def outages(polls: DataFrame) -> DataFrame:
         polls.select("feed_id", "polled_at", "poll_id", good).distinct(),
         keys=["feed_id"],
         order=["polled_at", "poll_id"],
-        block=slot("polled_at", HOUR),
         recovery=after(F.min, F.when(F.col("good"), poll)),
     )
     return (
@@ -69,14 +68,13 @@ def outages(polls: DataFrame) -> DataFrame:
 def revisions(updates: DataFrame) -> DataFrame:
     """How each window's count changed. It was ``replayed`` if sent over an hour after its start."""
     sent = F.struct(*SEND_ORDER, "ratings_per_minute")
-    followed = running(
-        updates.distinct(), WINDOW_KEY, SEND_ORDER, slot("msg_ts", MINUTE), prior=before(F.max, sent)
-    )
+    followed = running(updates.distinct(), WINDOW_KEY, SEND_ORDER, prior=before(F.max, sent))
+    fell = F.col("ratings_per_minute") < F.col("prior.ratings_per_minute")
     return followed.groupBy(*WINDOW_KEY).agg(
         F.count("*").alias("updates"),
         F.max(sent).ratings_per_minute.alias("final_count"),
         F.max("ratings_per_minute").alias("max_count"),
-        F.count_if(F.col("ratings_per_minute") < F.col("prior.ratings_per_minute")).alias("decreases"),
+        F.count_if(fell).alias("decreases"),
         F.min("msg_ts").alias("first_sent"),
         F.max("msg_ts").alias("last_sent"),
         (F.max("msg_ts") > shifted("window_start", HOUR)).alias("replayed"),
@@ -92,7 +90,6 @@ def stale_periods(updates: DataFrame) -> DataFrame:
         instants,
         keys=["city"],
         order=["stale_from"],
-        block=slot("stale_from", HOUR),
         stale_until=after(F.min, "stale_from"),
         newest_window=before(F.max, "served_window"),
     )

@@ -15,7 +15,6 @@ from reelpulse.functions.times import (
     millis_between,
     parse_clock_text,
     shifted,
-    slot,
     utc_date,
 )
 from reelpulse.operators.counts import distinct_ratings
@@ -24,8 +23,6 @@ from reelpulse.operators.ordered import before, running
 from reelpulse.sources.tables import read_messages, read_table
 
 ALLOWANCES_MINUTES = (0, 1, 2, 5, 10, 30, 60, 360)
-# Arrivals are sorted within stretches of this length; one row per stretch links them.
-_STRETCH = timedelta(minutes=10)
 
 
 def allowance_sweep(records: DataFrame, minutes: Sequence[int] = ALLOWANCES_MINUTES) -> DataFrame:
@@ -113,7 +110,6 @@ def _overdue(records: DataFrame, *keys: str) -> DataFrame:
         .groupBy("arrival", minute, *keys)
         .agg(F.count("*").alias("records"), F.max("msg_ts").alias("newest"))
     )
-    order = ["arrival", "window_start"]
-    marked = running(groups, [], order, slot("arrival", _STRETCH), mark=before(F.max, "newest"))
+    marked = running(groups, [], ["arrival", "window_start"], mark=before(F.max, "newest"))
     minute_end = F.unix_micros("window_start") + micros(MINUTE)
     return marked.withColumn("overdue", F.unix_micros("mark") - minute_end)

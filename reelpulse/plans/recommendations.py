@@ -69,7 +69,7 @@ def _lists(pairs: DataFrame, movies: DataFrame, cities: DataFrame, tastes: int)
     similar = pairs.join(cities, "city").select(
         "movie_id", F.col("ratings") * (_SIMILAR_WEIGHT - 1), "taste"
     )
-    scored = everyone.union(similar).groupBy("taste", "movie_id").agg((-F.sum("ratings")).alias("key"))
-    grade = F.floor(-8 * F.log2(-F.col("key")))
-    ranked = running(scored, ["taste"], ["key", "movie_id"], grade, ahead=before(F.sum, F.lit(1)))
+    votes = everyone.union(similar).groupBy("taste", "movie_id")
+    scored = votes.agg((-F.sum("ratings")).alias("key"))
+    ranked = running(scored, ["taste"], ["key", "movie_id"], ahead=before(F.sum, F.lit(1)))
     return ranked.select("taste", "movie_id", (F.zeroifnull("ahead") + 1).alias("position"))

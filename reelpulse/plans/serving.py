@@ -7,7 +7,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelpulse.functions.strict_json import NAME, SCALAR, TEXT, Kind
-from reelpulse.functions.times import HOUR, slot
 from reelpulse.operators.messages import decode
 from reelpulse.operators.ordered import after, before, latest, running
 from reelpulse.session import checkpointed, run_folder
@@ -57,7 +56,6 @@ def overview(warehouse: DataFrame) -> DataFrame:
         latest(served_rows(warehouse), ["city"], RECENCY),
         keys=[],
         order=["city"],
-        block=F.left("city", F.lit(2)),
         earlier=before(F.sum, F.lit(1)),
         later=after(F.sum, F.lit(1)),
     )
@@ -108,9 +106,9 @@ def answers_as_of(lookups: DataFrame, warehouse: DataFrame) -> DataFrame:
         .groupBy("city", "instant")
         .agg(F.max("loaded").alias("loaded"))
     )
-    timeline = running(
-        moments, ["city"], ["instant"], slot("instant", HOUR), stored=before(F.max, "loaded")
-    ).select("city", "instant", F.greatest("stored", "loaded").alias("answer"))
+    timeline = running(moments, ["city"], ["instant"], stored=before(F.max, "loaded")).select(
+        "city", "instant", F.greatest("stored", "loaded").alias("answer")
+    )
     return asked.join(timeline, ["city", "instant"], "left").select(
         "lookup_id",
         F.when(F.isnull("answer"), 404).otherwise(200).alias("status"),

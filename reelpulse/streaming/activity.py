@@ -6,7 +6,7 @@ No gap can hide inside such a span, so what follows grows with the calendar and
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -14,7 +14,7 @@ from reelpulse.functions.ratings import is_known_city
 from reelpulse.functions.strict_json import NAME, TEXT
 from reelpulse.functions.times import HOUR, MINUTE, micros, parse_instant, shifted, slot, utc_date
 from reelpulse.operators.messages import decode, json_value, mark_updates, window_key
-from reelpulse.operators.ordered import before, latest, running
+from reelpulse.operators.ordered import latest
 from reelpulse.session import run_folder
 from reelpulse.sources.batches import Batch, cached, for_each_batch
 from reelpulse.sources.tables import stream_messages
@@ -131,9 +131,10 @@ def _joined(spans: DataFrame, gap: timedelta) -> DataFrame:
 
 
 def _ended_silences(spans: DataFrame, quiet: timedelta) -> DataFrame:
-    """The long gaps between spans. A remembered span has no start, and so comes before all others."""
-    block = slot("first_ts", 1000 * quiet)
-    marked = running(spans, ["city"], ["first_ts"], block, silent_since=before(F.max, "last_ts"))
+    """The long gaps between spans. A remembered span has no start, and so comes first."""
+    in_order = Window.partitionBy("city").orderBy("first_ts")
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    marked = spans.withColumn("silent_since", F.max("last_ts").over(earlier))
     return marked.where(F.col("first_ts") > shifted("silent_since", quiet)).select(
         "city", "silent_since", F.col("first_ts").alias("resumed_at")
     )

@@ -36,7 +36,6 @@ def test_running_totals_carry_across_blocks(spark):
         frame(spark, "key string, at int, value int", rows),
         keys=["key"],
         order=["at"],
-        block=F.shiftright("at", 4),
         so_far=ordered.before(F.sum, "value"),
         least_ahead=ordered.after(F.min, "value"),
     )
