@@ -27,7 +27,7 @@ def geojson_polygons(name: str) -> Column:
 
 
 def is_well_formed(polygons: str) -> Column:
-    """Whether there are polygons, all with rings that are closed and have four numeric positions."""
+    """Whether there are polygons, all with closed rings of four or more numeric positions."""
     return F.expr(f"""
         size({polygons}) >= 1 AND forall({polygons}, rings ->
             size(rings) >= 1 AND forall(rings, ring ->

@@ -30,6 +30,11 @@ def is_known_city(city: ColumnOrName = "city") -> Column:
     return column(city) != UNKNOWN_CITY
 
 
+def loose_name(city: ColumnOrName = "city") -> Column:
+    """A city's name without the differences of case and of blanks around it."""
+    return F.lower(F.trim(city))
+
+
 def is_alert(threshold: int | Column = ALERT_THRESHOLD) -> Column:
     """Whether a row's ``ratings_per_minute`` is above the threshold in a known ``city``."""
     return (F.col("ratings_per_minute") > threshold) & is_known_city()

@@ -115,17 +115,21 @@ def is_array(text: Column) -> Column:
 
 def explode_members(rows: DataFrame, text: Column) -> DataFrame:
     """One row per top-level ``field_name`` of each complete JSON object, with its ``json_type``."""
-    listed = rows.withColumns(
-        {
-            "_names": F.json_object_keys(text),
-            "_values": F.map_values(parse(_marked(text), "map<string, string>")),
-        }
+    marked_names = F.map_keys("_marked")
+    # Marking also changes a name with a quote in it, so these are read again.
+    names = F.when(~F.concat_ws("", marked_names).contains('"'), marked_names).otherwise(
+        F.transform(F.json_object_keys(text), lambda name: F.concat(F.lit(" "), name))
     )
-    members, count = F.arrays_zip("_names", "_values"), F.size("_names")
-    last_only = F.filter(
-        members, lambda member, at: ~F.array_contains(F.slice("_names", at + 2, count), member._names)
+    listed = rows.withColumn("_marked", parse(_marked(text), "map<string, string>")).withColumns(
+        {"_names": names, "_values": F.map_values("_marked")}
     )
-    distinct = F.when(F.size(F.array_distinct("_names")) == count, members).otherwise(last_only)
+    members, count = F.arrays_zip("_names", "_values"), F.size("_names")
+
+    def is_last(member: Column, at: Column) -> Column:
+        return ~F.array_contains(F.slice("_names", at + 2, count), member["_names"])
+
+    is_unique = F.size(F.array_distinct("_names")) == count
+    distinct = F.when(is_unique, members).otherwise(F.filter(members, is_last))
     value = F.col("_values")
     json_type = (
         F.when(value.isNull(), "null")
@@ -135,8 +139,9 @@ def explode_members(rows: DataFrame, text: Column) -> DataFrame:
         .when(value.isin("true", "false"), "boolean")
         .otherwise("number")
     )
+    field_name = F.substr("_names", F.lit(2)).alias("field_name")
     return listed.select(*rows.columns, F.inline(distinct)).select(
-        *rows.columns, F.col("_names").alias("field_name"), json_type.alias("json_type")
+        *rows.columns, field_name, json_type.alias("json_type")
     )
 
 
@@ -188,7 +193,8 @@ def _unmarked(found: Column, members: Members) -> Column:
         value = found[f" {name}"]
         if kind.data_type == "string":
             quoted = value.startswith(" ")
-            value = kind.from_text(F.when(quoted, F.substr(value, F.lit(2))).otherwise(value), quoted)
+            text = F.when(quoted, F.substr(value, F.lit(2))).otherwise(value)
+            value = kind.from_text(text, quoted)
         values.append(value.alias(name))
     return F.struct(*values)
 

@@ -17,14 +17,14 @@ from reelpulse.session import checkpointed
 
 
 def with_component(nodes: DataFrame, node: str, links: DataFrame) -> DataFrame:
-    """Add ``component``, a node that stands for all those connected by the ``(a, b)`` in ``links``."""
+    """Add ``component``, a node that stands for all those which the ``(a, b)`` links connect."""
     node_type = nodes.schema[node].dataType.simpleString()
     labelled, links, step = nodes.withColumn("component", F.col(node)), checkpointed(links), 0
     while not links.isEmpty():
         # Ranges keep neighbours together, and split a node with very many links among tasks.
-        both_ways = links.select("a", "b").union(links.select("b", "a")).repartitionByRange("a", "b")
+        both_ways = links.select("a", "b").union(links.select("b", "a"))
         stars = checkpointed(
-            both_ways.mapInPandas(
+            both_ways.repartitionByRange("a", "b").mapInPandas(
                 partial(_stars, seed=step), f"component {node_type}, centre {node_type}"
             )
         )

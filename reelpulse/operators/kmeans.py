@@ -21,7 +21,9 @@ def draft_centres(points: DataFrame, k: int, seed: int = 0) -> Centres:
     return [centre.tolist() for centre in model.clusterCenters()]
 
 
-def settle_centres(points: DataFrame, centres: Centres, k: int, tolerance: float = 0.005) -> Centres:
+def settle_centres(
+    points: DataFrame, centres: Centres, k: int, tolerance: float = 0.005
+) -> Centres:
     """Improve centres on all ``points`` and return them sorted.
 
     It ends when there are ``k`` centres with points, or one on each distinct point, and moving them
@@ -47,7 +49,7 @@ def settle_centres(points: DataFrame, centres: Centres, k: int, tolerance: float
 
 
 def nearest_centre(features: Column, centres: Centres) -> Column:
-    """``(cost, centre)``: the least squared distance and its centre's index, the lowest on a tie."""
+    """``(cost, centre)``: the least squared distance and its centre's index, lowest on a tie."""
 
     def candidate(centre: Column, index: Column) -> Column:
         squares = F.zip_with(features, centre, lambda a, b: (a - b) * (a - b))

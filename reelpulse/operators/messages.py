@@ -47,7 +47,7 @@ def member_columns(payload: Column, members: Members) -> list[Column]:
 
 
 def decode(records: DataFrame, members: Members) -> DataFrame:
-    """Add ``readable`` and a column per member of ``msg_value``. Unreadable records stay, as nulls."""
+    """Add ``readable`` and a column per member of ``msg_value``, all null if it is unreadable."""
     payload = F.col("payload")
     return with_object(records, "payload", utf8_text("msg_value"), members).select(
         *records.columns, payload.isNotNull().alias("readable"), *member_columns(payload, members)
@@ -62,7 +62,7 @@ def with_city(records: DataFrame) -> DataFrame:
 def mark_updates(records: DataFrame) -> DataFrame:
     """Decode count messages; ``is_update`` marks those with a city name, a window and a count.
 
-    ``window_start`` becomes an instant, and ``start_text`` and ``end_text`` keep the bounds as sent.
+    ``window_start`` becomes an instant. ``start_text`` and ``end_text`` keep the bounds as sent.
     """
     counts = decode(records, COUNT_MEMBERS | {"city": NAME})
     complete = F.isnotnull("city") & F.isnotnull("window_start") & F.isnotnull("ratings_per_minute")

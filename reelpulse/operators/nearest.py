@@ -26,7 +26,7 @@ def nearest_shape(points: DataFrame, shapes: DataFrame, reach: float) -> DataFra
         _edge_runs(shapes, reach)
         .join(points)
         .where(x.between(box.min_lon, box.max_lon) & y.between(box.min_lat, box.max_lat))
-        .select(*points.columns, "piece.rank", "piece.label", F.explode("piece.edges").alias("edge"))
+        .select("*", "piece.rank", "piece.label", F.explode("piece.edges").alias("edge"))
         .groupBy(*points.columns, "rank", "label")
         .agg(F.min(distance_to_edge("edge", "longitude", "latitude")).alias("distance"))
     )

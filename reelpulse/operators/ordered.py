@@ -15,7 +15,7 @@ _MAX_CUTS = 2**17 - 1
 
 
 def latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Each key's last row by ``order``, nulls counting as least. Tasks reduce before the shuffle."""
+    """Each key's last row by ``order``, nulls being least. Tasks reduce before the shuffle."""
     return _extreme(rows, keys, order, F.max)
 
 
@@ -25,7 +25,7 @@ def earliest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Data
 
 
 def top(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], n: int) -> DataFrame:
-    """Each key's first ``n`` rows with their ``place``. No task sends on more than ``n`` per key."""
+    """Each key's first ``n`` rows with their ``place``. No task sends on more than ``n`` a key."""
     place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     return rows.withColumn("place", place).where(F.col("place") <= n)
 

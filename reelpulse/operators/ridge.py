@@ -21,7 +21,9 @@ MAX_DIRECT_CITIES = 2000
 _RELATIVE_RESIDUAL = 1e-12
 
 
-def city_effects(cells: DataFrame, penalty: float, max_direct: int = MAX_DIRECT_CITIES) -> DataFrame:
+def city_effects(
+    cells: DataFrame, penalty: float, max_direct: int = MAX_DIRECT_CITIES
+) -> DataFrame:
     """The optimal ``effect`` of each ``city``."""
     cities = checkpointed(
         _net_of_movies(cells, F.col("excess"), penalty).withColumnRenamed("net", "target")
@@ -46,8 +48,9 @@ def movie_effects(cells: DataFrame, cities: DataFrame, penalty: float) -> DataFr
 
 
 def _net_of_movies(cells: DataFrame, value: Column, penalty: float) -> DataFrame:
-    """Per city its ``ratings`` and ``net``, what is left of ``value`` once movies take their part."""
-    taken = cells.groupBy("movie_id").agg((F.sum(value) / (F.sum("ratings") + penalty)).alias("each"))
+    """Per city its ``ratings`` and ``net``, what is left of ``value`` after the movies' part."""
+    per_rating = F.sum(value) / (F.sum("ratings") + penalty)
+    taken = cells.groupBy("movie_id").agg(per_rating.alias("each"))
     return (
         cells.join(taken, "movie_id")
         .groupBy("city")

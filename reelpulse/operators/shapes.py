@@ -1,4 +1,4 @@
-"""Boundaries: from GeoJSON text to the ``(rank, label, polygons)`` rows of the spatial operators."""
+"""Boundaries: from GeoJSON text to the ``(rank, label, polygons)`` rows of spatial operators."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,7 +9,7 @@ from reelpulse.session import fixed_partitions
 
 
 def parse_shapes(table: DataFrame, rank: str, label: str) -> DataFrame:
-    """Every row of a table with a ``geojson`` column; ``polygons`` is null unless it is well-formed.
+    """Every row of a table with a ``geojson`` column; ``polygons`` is null unless well-formed.
 
     ``rank`` names a unique integer column: where shapes overlap, the lowest wins. The shapes are
     spread by it, so the work on their edges that follows needs no further shuffle.

@@ -66,7 +66,7 @@ def _with_shared(pairs: DataFrame, minutes: DataFrame) -> DataFrame:
 
 
 def _rarest_first(minutes: DataFrame) -> DataFrame:
-    """Add how many ``cities`` have the minute, its city's ``size`` and the minutes ``left`` from it.
+    """Add how many ``cities`` have the minute, the city's ``size`` and the minutes ``left``.
 
     A city has at most one row per minute, so the calendar bounds this window, not the traffic.
     """

@@ -20,7 +20,7 @@ def salted_join(
 ) -> DataFrame:
     """An inner or left join. A crowded key's rows are split, and its partners go to every part.
 
-    ``sample`` has the keys of some of the ``rows``. It decides where rows are joined, never whether.
+    ``sample`` has the keys of some of the ``rows``. It decides only where rows are joined.
     """
     crowded = F.broadcast(_crowded_keys(sample, partners, keys))
     parts = F.coalesce("_parts", F.lit(1))

@@ -1,8 +1,12 @@
--- Each archived or polled point with each shape that covers it, by testing all the shape's edges.
+-- Each archived, polled or sent point with each shape that covers it, by testing all its edges.
 WITH points AS (
     SELECT longitude, latitude FROM archived_ratings
     UNION
     SELECT longitude, latitude FROM feed_ratings
+    UNION
+    SELECT longitude, latitude FROM raw_decode
+    UNION
+    SELECT latitude, longitude FROM raw_decode
 ), sides AS (
     SELECT *, (x2 - x1) * (latitude - y1) - (y2 - y1) * (longitude - x1) AS turn
     FROM points

@@ -135,4 +135,5 @@ def alert_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def co_alerting_city_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The groups of cities whose alerts can be handled as one."""
-    return city_groups(alert_minutes(count_updates(read_messages(spark, data_dir, "warehouse_rows"))))
+    updates = count_updates(read_messages(spark, data_dir, "warehouse_rows"))
+    return city_groups(alert_minutes(updates))

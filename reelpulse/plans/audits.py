@@ -1,13 +1,16 @@
 """Audits of the data's way from the feed to the warehouse: what was lost, repeated or overtaken."""
 
 from collections.abc import Mapping
+from datetime import timedelta
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelpulse.functions.strict_json import is_array
-from reelpulse.functions.times import HOUR, shifted
+from reelpulse.defaults import LOAD_PERIOD
+from reelpulse.functions.columns import computed_once
+from reelpulse.functions.strict_json import TEXT, is_array, read_objects
+from reelpulse.functions.times import HOUR, MILLISECOND, millis_between, shifted, utc_date
 from reelpulse.operators import bitmaps
 from reelpulse.operators.feed import was_answered
 from reelpulse.operators.messages import RECORD_KEY, SEND_ORDER, WINDOW_KEY, count_updates
@@ -65,6 +68,55 @@ def outages(polls: DataFrame) -> DataFrame:
     )
 
 
+def echoes(polls: DataFrame) -> DataFrame:
+    """The polls that brought the very same ratings as their poller's last poll that brought any.
+
+    Such a poll has an id of its own, so the tag job publishes its ``ratings`` a second time. Bodies
+    are compared by digest, and never shuffled.
+    """
+    body = F.col("response_body")
+    ratings = F.array_size(F.array_compact(read_objects(body, {"movieId": TEXT})))
+    answers = polls.where(was_answered()).select(
+        "feed_id",
+        "polled_at",
+        "poll_id",
+        F.unhex(F.sha2(body, 256)).alias("digest"),
+        computed_once(ratings).alias("ratings"),
+    )
+    followed = running(
+        answers.where(F.col("ratings") > 0).distinct(),
+        keys=["feed_id"],
+        order=["polled_at", "poll_id"],
+        prior=before(F.max, F.struct("polled_at", "poll_id", "digest")),
+    )
+    return followed.where(F.col("digest") == F.col("prior.digest")).select(
+        "feed_id", "poll_id", "polled_at", F.col("prior.poll_id").alias("same_as"), "ratings"
+    )
+
+
+def load_lag(warehouse: DataFrame, period: timedelta = LOAD_PERIOD) -> DataFrame:
+    """Per date of sending and partition, how long records waited to appear in the warehouse.
+
+    A record is ``overdue`` if it waited over two periods, so that at least one load passed it by.
+    """
+    wait = F.col("wait_ms")
+    records = warehouse.select(
+        utc_date("msg_ts").alias("msg_date"),
+        *RECORD_KEY,
+        millis_between("msg_ts", "synced_at").alias("wait_ms"),
+    )
+    return (
+        records.distinct()
+        .groupBy("msg_date", "msg_partition")
+        .agg(
+            F.count("*").alias("records"),
+            F.count_if(wait > 2 * period // MILLISECOND).alias("overdue"),
+            F.avg(wait).alias("mean_wait_ms"),
+            F.max(wait).alias("max_wait_ms"),
+        )
+    )
+
+
 def revisions(updates: DataFrame) -> DataFrame:
     """How each window's count changed. It was ``replayed`` if sent over an hour after its start."""
     sent = F.struct(*SEND_ORDER, "ratings_per_minute")
@@ -82,7 +134,7 @@ def revisions(updates: DataFrame) -> DataFrame:
 
 
 def stale_periods(updates: DataFrame) -> DataFrame:
-    """The periods in which a city's newest message was about an older window than an earlier one."""
+    """The periods in which a city's newest message was about an older window than one before."""
     instants = updates.groupBy("city", F.col("msg_ts").alias("stale_from")).agg(
         F.max("window_start").alias("served_window")
     )
@@ -141,6 +193,16 @@ def feed_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     return outages(read_table(spark, data_dir, "feed_polls"))
 
 
+def feed_echoes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The polls whose ratings were counted twice because the feed repeated its last answer."""
+    return echoes(read_table(spark, data_dir, "feed_polls"))
+
+
+def warehouse_load_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When and in which partitions the warehouse fell behind its loading schedule."""
+    return load_lag(read_table(spark, data_dir, "warehouse_rows"))
+
+
 def window_revision_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each stored count was sent, whether it fell, and whether a restart repeated it."""
     return revisions(count_updates(read_messages(spark, data_dir, "warehouse_rows")))

@@ -4,14 +4,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelpulse.functions.geometry import bounds
+from reelpulse.functions.ratings import is_known_city, loose_name
+from reelpulse.functions.strict_json import NAME, NUMBER
 from reelpulse.functions.times import MINUTE, floor_time, utc_date
 from reelpulse.operators.counts import distinct_ratings
 from reelpulse.operators.coverage import ShapeIndex, label_or_unknown
 from reelpulse.operators.feed import feed_ratings, was_answered
+from reelpulse.operators.messages import decode
 from reelpulse.operators.scanlines import tag_approximately
 from reelpulse.operators.shapes import cities, parse_shapes, zones
 from reelpulse.session import checkpointed, run_folder
-from reelpulse.sources.tables import read_table
+from reelpulse.sources.tables import read_messages, read_table
 from reelpulse.sources.versioned import VersionedTable
 
 # Zones are many and each covers few ratings, so cutting them finely would cost more than it saves.
@@ -25,7 +28,8 @@ def load_cities(city_shapes: DataFrame, destination: VersionedTable) -> DataFram
     usable = F.isnotnull("polygons")
     destination.overwrite(shapes.where(usable).drop("polygons").orderBy("city_rank"))
     rings = F.flatten("polygons")
-    measured = shapes.withColumn("positions", F.flatten(rings)).withColumn("box", bounds("positions"))
+    flattened = shapes.withColumn("positions", F.flatten(rings))
+    measured = flattened.withColumn("box", bounds("positions"))
     return measured.select(
         "city_rank",
         "city",
@@ -51,6 +55,28 @@ def overlap_conflicts(archive: DataFrame, city_shapes: DataFrame) -> DataFrame:
     )
 
 
+def tag_findings(records: DataFrame, city_shapes: DataFrame) -> DataFrame:
+    """Count raw records by the ``city`` that covers them and by what is amiss with their own tag.
+
+    The ``finding`` is 'right', 'missing', 'misspelt' for case or blanks only, 'swapped' if the tag
+    fits the point with longitude and latitude exchanged, or else 'wrong'.
+    """
+    index = ShapeIndex(cities(city_shapes))
+    ratings = decode(records, {"longitude": NUMBER, "latitude": NUMBER, "city": NAME})
+    points = ratings.where("readable").select("longitude", "latitude", F.col("city").alias("tag"))
+    swapped = index.tag(points).toDF("latitude", "longitude", "tag", "city")
+    tag = F.col("tag")
+    finding = (
+        F.when(tag == F.col("city"), "right")
+        .when(tag.isNull(), "missing")
+        .when(loose_name(tag) == loose_name(), "misspelt")
+        .when((tag == F.col("if_swapped")) & is_known_city(tag), "swapped")
+        .otherwise("wrong")
+    )
+    findings = index.tag(swapped, "if_swapped").groupBy("city", finding.alias("finding"))
+    return findings.agg(F.count("*").alias("records"))
+
+
 def first_zones(archive: DataFrame, zone_shapes: DataFrame) -> DataFrame:
     """Each rating's covering zone of lowest id."""
     points = archive.select("rating_id", "longitude", "latitude")
@@ -89,10 +115,17 @@ def city_overlap_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def raw_tag_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many ratings on the raw topic are counted under another name than their city's."""
+    records = read_messages(spark, data_dir, "raw_records")
+    return tag_findings(records, read_table(spark, data_dir, "city_shapes"))
+
+
 def city_tag_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """The city of each polled rating, to within the accuracy of the boundaries."""
     polls = read_table(spark, data_dir, "feed_polls").where(was_answered())
-    points = feed_ratings(polls.select("poll_id", "response_body").distinct(), "longitude", "latitude")
+    responses = polls.select("poll_id", "response_body").distinct()
+    points = feed_ratings(responses, "longitude", "latitude")
     tagged = tag_approximately(points, cities(read_table(spark, data_dir, "city_shapes")))
     return tagged.select("poll_id", "element_no", "city")
 

@@ -28,11 +28,9 @@ ALLOWANCES_MINUTES = (0, 1, 2, 5, 10, 30, 60, 360)
 def allowance_sweep(records: DataFrame, minutes: Sequence[int] = ALLOWANCES_MINUTES) -> DataFrame:
     """For each allowance, the records that would be dropped and kept, and the minutes affected."""
     arrivals = _overdue(records.withColumnRenamed("appended_at", "arrival"))
+    lost = [F.when(F.col("overdue") >= micros(n * MINUTE), F.col("records")) for n in minutes]
     per_minute = arrivals.groupBy("window_start").agg(
-        F.sum("records").alias("records"),
-        F.array(
-            *(F.sum(F.when(F.col("overdue") >= micros(n * MINUTE), F.col("records"))) for n in minutes)
-        ).alias("dropped"),
+        F.sum("records").alias("records"), F.array(*map(F.sum, lost)).alias("dropped")
     )
     outcomes = []
     for index, allowance in enumerate(minutes):
@@ -55,7 +53,8 @@ def update_log(
     batched = with_city(records).withColumn(
         "arrival", shifted(floor_time("appended_at", trigger), trigger)
     )
-    kept = _overdue(batched, "city").where(F.isnull("overdue") | (F.col("overdue") < micros(lateness)))
+    in_time = F.isnull("overdue") | (F.col("overdue") < micros(lateness))
+    kept = _overdue(batched, "city").where(in_time)
     # A window has one row per batch in which it was still open.
     so_far = Window.partitionBy(*WINDOW_KEY).orderBy("arrival")
     return kept.select(
@@ -78,7 +77,7 @@ def lag_percentiles(archive: DataFrame, rank_error: float = 0.0001) -> DataFrame
         .agg(
             F.count("*").alias("ratings"),
             F.count_if(F.col("lag") < 0).alias("ahead"),
-            *(sketch[index].alias(name) for index, name in enumerate(("p50_ms", "p95_ms", "p99_ms"))),
+            *(sketch[at].alias(name) for at, name in enumerate(("p50_ms", "p95_ms", "p99_ms"))),
         )
     )
 

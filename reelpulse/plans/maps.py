@@ -140,9 +140,11 @@ def unknown_nearest_city(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unknown_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
     """The crowds of untagged ratings, which show where a boundary is missing."""
-    return hotspots(unknown_points(read_table(spark, data_dir, "rating_archive").where(is_on_globe())))
+    located = read_table(spark, data_dir, "rating_archive").where(is_on_globe())
+    return hotspots(unknown_points(located))
 
 
 def unknown_centres(spark: SparkSession, data_dir: str) -> DataFrame:
     """Regions by which untagged ratings can be counted."""
-    return regions(unknown_points(read_table(spark, data_dir, "rating_archive").where(is_on_globe())))
+    located = read_table(spark, data_dir, "rating_archive").where(is_on_globe())
+    return regions(unknown_points(located))

@@ -1,6 +1,6 @@
 """Reports on how busy cities are."""
 
-from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import DataFrame, SparkSession, WindowSpec
 from pyspark.sql import functions as F
 
 from reelpulse.functions.columns import floor_div
@@ -25,8 +25,8 @@ _GRAINS = {"hour": HOUR, "day": DAY}
 def rollups(windows: DataFrame) -> DataFrame:
     """Final minute counts summed to hours and days, per city and, with a null city, overall."""
     periods = [
-        F.struct(F.lit(grain).alias("grain"), floor_time("window_start", span).alias("period_start"))
-        for grain, span in _GRAINS.items()
+        F.struct(F.lit(name).alias("grain"), floor_time("window_start", span).alias("period_start"))
+        for name, span in _GRAINS.items()
     ]
     period = ["grain", "period_start"]
     return (
@@ -59,10 +59,10 @@ def spikes(
     count = F.col("ratings_per_minute")
 
     def sums(window: WindowSpec) -> dict:
-        baseline = window.rangeBetween(-baseline_minutes, -1)
+        baseline, wide = window.rangeBetween(-baseline_minutes, -1), count.cast("decimal(12, 0)")
         return {
             "total": F.sum(count).over(baseline),
-            "squares": F.sum(count.cast("decimal(12, 0)") * count.cast("decimal(12, 0)")).over(baseline),
+            "squares": F.sum(wide * wide).over(baseline),
         }
 
     numbered = minutes.withColumn("minute_no", slot("window_start", MINUTE))
@@ -71,7 +71,8 @@ def spikes(
     # The distance from the mean and the variance, scaled by the number of minutes and its square.
     lead = (count * baseline_minutes - total).cast("decimal(16, 0)")
     spread = F.zeroifnull("squares") * baseline_minutes - total * total
-    return summed.where((count >= min_count) & (lead > 0) & (lead * lead > spread * deviations**2)).select(
+    stands_out = (lead > 0) & (lead * lead > spread * deviations**2)
+    return summed.where((count >= min_count) & stands_out).select(
         "city",
         "window_start",
         "ratings_per_minute",
@@ -85,7 +86,8 @@ def busiest_cities(archive: DataFrame, places: int = 5) -> DataFrame:
 
     That earlier place is found by counting who beat them then, so no hour is ever sorted in full.
     """
-    hours = count_ratings(city_ratings(archive), floor_time("ingest_ts", HOUR).alias("hour_start"), "city")
+    hour = floor_time("ingest_ts", HOUR).alias("hour_start")
+    hours = count_ratings(city_ratings(archive), hour, "city")
     totals = hours.groupBy("hour_start").agg(F.sum("ratings").alias("total"))
     prior = hours.select(shifted("hour_start", HOUR), "city", "ratings")
     leaders = (
@@ -110,9 +112,8 @@ def weekly_profile(minutes: DataFrame) -> DataFrame:
     slots = minutes.groupBy(
         "city", (utc_weekday("window_start") * 24 + utc_hour("window_start")).alias("slot")
     ).agg(F.sum("ratings_per_minute").alias("ratings"), F.max("ratings_per_minute").alias("peak"))
-    weeks = slots.groupBy("city").agg(
-        F.map_from_entries(F.collect_list(F.struct("slot", F.struct("ratings", "peak")))).alias("week")
-    )
+    entries = F.collect_list(F.struct("slot", F.struct("ratings", "peak")))
+    weeks = slots.groupBy("city").agg(F.map_from_entries(entries).alias("week"))
     found = F.try_element_at("week", weekday * 24 + F.col("hour_of_day"))
     return (
         weeks.withColumn("weekday", F.explode(F.sequence(F.lit(1), F.lit(7))))

@@ -38,7 +38,7 @@ def suggestions(ratings: DataFrame, places: int = 10, tastes: int = 8) -> DataFr
 
 
 def city_movie_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ten suggestions per city, learned without the archive's last week so that it can test them."""
+    """Ten suggestions per city, learned without the archive's last week, which can test them."""
     ratings = city_ratings(read_table(spark, data_dir, "rating_archive")).where(is_movie_id())
     return suggestions(ratings.where(last_week(ratings).is_training()))
 

@@ -82,7 +82,8 @@ def republish(archive: DataFrame, raw: Topic) -> None:
 
 def rates_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rates table that results from recounting the whole archive."""
-    return backfill(read_table(spark, data_dir, "rating_archive"), run_folder(spark, "rates")).read()
+    archive = read_table(spark, data_dir, "rating_archive")
+    return backfill(archive, run_folder(spark, "rates")).read()
 
 
 def archive_retag(spark: SparkSession, data_dir: str) -> DataFrame:

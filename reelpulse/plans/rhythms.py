@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from reelpulse.defaults import ALERT_THRESHOLD
 from reelpulse.functions.columns import floor_div
-from reelpulse.functions.times import HOUR, MINUTE, slot, slot_start, utc_hour
+from reelpulse.functions.times import HOUR, MINUTE, shifted, slot, slot_start, utc_hour
 from reelpulse.operators.counts import city_ratings, count_ratings, distinct_ratings
 from reelpulse.operators.holdout import TRIAL_DAYS, Holdout, last_week
 from reelpulse.operators.kmeans import draft_centres, nearest_centre, settle_centres
@@ -26,7 +26,8 @@ def rhythm_clusters(archive: DataFrame, k: int = 4, min_ratings: int = 20) -> Da
     """
     hours = count_ratings(city_ratings(archive), "city", utc_hour("ingest_ts").alias("hour"))
     cities = hours.groupBy("city").agg(
-        F.sum("ratings").alias("ratings"), _sums_by(F.col("hour"), 24, F.col("ratings")).alias("day")
+        F.sum("ratings").alias("ratings"),
+        _sums_by(F.col("hour"), 24, F.col("ratings")).alias("day"),
     )
     profiles = checkpointed(
         cities.where(F.col("ratings") >= min_ratings).withColumns(
@@ -75,15 +76,16 @@ def hourly_forecast(archive: DataFrame) -> DataFrame:
 
 
 def early_warnings(archive: DataFrame, threshold: int = ALERT_THRESHOLD) -> DataFrame:
-    """For the held-out minutes under the threshold, the chance that the city's next one is above it.
+    """For the held-out minutes under the threshold, the chance that the next one is above it.
 
     A logistic regression reads how busy the minute was, how busy its end was, and what came before.
     """
     ratings = city_ratings(archive)
-    is_training = last_week(ratings).is_training("window_start")
+    holdout = last_week(ratings)
     examples = checkpointed(_warning_examples(ratings, threshold))
-    probability = _fit_probability(examples.where(is_training))
-    return examples.where(~is_training).select(
+    outcome_is_past = holdout.is_training(shifted("window_start", MINUTE))
+    probability = _fit_probability(examples.where(outcome_is_past))
+    return examples.where(~holdout.is_training("window_start")).select(
         "city", "window_start", "alerts_next", probability.alias("probability")
     )
 
@@ -151,11 +153,9 @@ def _fit_rhythms(hours: DataFrame, holdout: Holdout) -> DataFrame:
         _sums_by(F.col("hour"), 24, F.col("calm")).alias("by_hour"),
         _sums_by(F.col("weekday"), 7, F.col("calm")).alias("by_weekday"),
     )
-    return cities.select(
-        "city",
-        F.zip_with(shares("weekday", 7, _WEEKDAY_PRIOR), dates_per_weekday, per_day).alias("per_weekday"),
-        shares("hour", 24, _HOUR_PRIOR).alias("hour_shares"),
-    )
+    per_weekday = F.zip_with(shares("weekday", 7, _WEEKDAY_PRIOR), dates_per_weekday, per_day)
+    hour_shares = shares("hour", 24, _HOUR_PRIOR)
+    return cities.select("city", per_weekday.alias("per_weekday"), hour_shares.alias("hour_shares"))
 
 
 def _warning_examples(ratings: DataFrame, threshold: int) -> DataFrame:

@@ -6,9 +6,11 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelpulse.functions.ratings import loose_name
 from reelpulse.functions.strict_json import NAME, SCALAR, TEXT, Kind
 from reelpulse.operators.messages import decode
 from reelpulse.operators.ordered import after, before, latest, running
+from reelpulse.operators.sizing import join_side, may_broadcast
 from reelpulse.session import checkpointed, run_folder
 from reelpulse.sources.tables import read_messages, read_table
 
@@ -118,6 +120,36 @@ def answers_as_of(lookups: DataFrame, warehouse: DataFrame) -> DataFrame:
     )
 
 
+def miss_causes(lookups: DataFrame, warehouse: DataFrame) -> DataFrame:
+    """Count the lookups that found nothing, by the ``city`` asked for and by ``cause``.
+
+    That is 'too_early' if the name was loaded only later, 'misspelt' if a stored name differs only
+    in case or blanks, and else 'no_such_city'. The ``suggestion`` is the first stored such name.
+    """
+    names = (
+        decode(warehouse, {"city": NAME})
+        .groupBy("city")
+        .agg(F.min("synced_at").alias("known_since"))
+    )
+    names, row_bytes = checkpointed(names), 64 + 2 * F.octet_length("city")
+    spellings = names.groupBy(loose_name().alias("loose")).agg(
+        F.min(F.struct("known_since", "city")).city.alias("suggestion")
+    )
+    small = may_broadcast(names.sparkSession, names.agg(F.sum(row_bytes)).first()[0])
+    was_loaded = F.isnotnull("known_since")
+    misses = (
+        lookups.join(join_side(names, small), "city", "left")
+        .where(~was_loaded | (F.col("asked_at") < F.col("known_since")))
+        .groupBy("city", "known_since")
+        .agg(F.count_distinct("lookup_id").alias("lookups"))
+        .join(spellings, F.when(~was_loaded, loose_name()) == F.col("loose"), "left")
+    )
+    cause = F.when(was_loaded, "too_early").when(F.isnotnull("suggestion"), "misspelt")
+    return misses.select(
+        "city", cause.otherwise("no_such_city").alias("cause"), "suggestion", "lookups"
+    )
+
+
 def latest_rate_for_city(spark: SparkSession, data_dir: str, city: str = "Velomund") -> DataFrame:
     """The answer to a lookup of one city."""
     return latest_for_city(read_table(spark, data_dir, "warehouse_rows"), city)
@@ -136,6 +168,12 @@ def city_lookups_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     return answers_as_of(lookups, read_messages(spark, data_dir, "warehouse_rows"))
 
 
+def city_lookup_misses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why logged lookups found nothing, and which name their callers may have meant."""
+    lookups = read_table(spark, data_dir, "city_lookups")
+    return miss_causes(lookups, read_messages(spark, data_dir, "warehouse_rows"))
+
+
 def _entry(*extra: str) -> Column:
     """A city's count as callers get it: a JSON object with the time of sending as text."""
     members = F.struct("city", *extra, "ratings_per_minute", F.col("msg_ts").alias("timestamp"))

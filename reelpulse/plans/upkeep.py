@@ -52,7 +52,7 @@ def last_per_key(stored: DataFrame) -> DataFrame:
 
 
 def compact(warehouse: VersionedTable) -> None:
-    """Write a version with only each key's last record. Readers see the old one until it is done."""
+    """Write a version with only each key's last record. Until then readers see the old one."""
     warehouse.overwrite(last_per_key(warehouse.read()))
 
 

@@ -2,29 +2,22 @@
 
 import tempfile
 import uuid
-from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
-# Streaming state is kept off the heap and saved as changes, so it may exceed executor memory.
-_STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+_SETTINGS = {
+    "spark.ui.enabled": "false",
+    # Noting the Python call site of every expression makes large ones slow to build.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
-def build_session(name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """A session for the jobs. ``settings`` and those of ``spark-submit`` take precedence."""
-    builder = SparkSession.builder.appName(name).config("spark.ui.enabled", "false")
-    spark = builder.config(map=dict(settings or {})).getOrCreate()
-    if not is_local(spark):
-        for key, value in _STATE_SETTINGS.items():
-            spark.conf.set(key, spark.conf.get(key, value))
-    return spark
+def build_session(name: str) -> SparkSession:
+    """The running session or a new one. The jobs need no particular settings of it."""
+    builder = SparkSession.builder.appName(name).config(map=_SETTINGS)
+    return SparkSession.getActiveSession() or builder.getOrCreate()
 
 
 def is_local(spark: SparkSession) -> bool:

@@ -1,11 +1,13 @@
-"""Micro-batch identities, by which outputs recognise a batch that a restart delivers again."""
+"""Micro-batches: their size, and the identity by which outputs know one that comes again."""
 
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
+
+BATCH_LIMIT = "spark.reelpulse.maxBytesPerTrigger"
 
 
 class Batch(NamedTuple):
@@ -15,6 +17,12 @@ class Batch(NamedTuple):
     number: int
 
 
+def file_reader(spark: SparkSession) -> DataStreamReader:
+    """A reader that takes all waiting files at once, unless ``BATCH_LIMIT`` is set."""
+    limit = spark.conf.get(BATCH_LIMIT, None)
+    return spark.readStream.option("maxBytesPerTrigger", limit) if limit else spark.readStream
+
+
 def for_each_batch(
     stream: DataFrame, handle: Callable[[DataFrame, Batch], None], mode: str = "append"
 ) -> DataStreamWriter:

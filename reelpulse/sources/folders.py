@@ -5,18 +5,20 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelpulse.sources.batches import file_reader
+
 
 def stream_response_logs(spark: SparkSession, folder: str) -> DataFrame:
-    """Stream JSON-lines files in which a poller logs ``poll_id`` and the unparsed ``response_body``.
+    """Stream JSON-lines files in which a poller logs ``poll_id`` and unparsed ``response_body``.
 
     This is the layout for a busy feed, since one file holds many responses.
     """
-    return spark.readStream.schema("poll_id bigint, response_body string").json(folder)
+    return file_reader(spark).schema("poll_id bigint, response_body string").json(folder)
 
 
 def stream_response_files(spark: SparkSession, folder: str) -> DataFrame:
     """Stream files named ``<poll_id>.json`` that each hold one unparsed response."""
-    files = spark.readStream.text(folder, wholetext=True, pathGlobFilter="*.json")
+    files = file_reader(spark).text(folder, wholetext=True, pathGlobFilter="*.json")
     return files.select(
         _file_stem().try_cast("long").alias("poll_id"), F.col("value").alias("response_body")
     )

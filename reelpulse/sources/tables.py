@@ -1,9 +1,10 @@
-"""The system's Parquet tables, stored as ``<folder>/<name>.parquet`` and read with fixed schemas."""
+"""The system's Parquet tables, stored as ``<folder>/<name>.parquet``, and their fixed schemas."""
 
 import math
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reelpulse.sources.batches import file_reader
 from reelpulse.sources.storage import Folder
 
 _POSITION = "msg_partition bigint, msg_offset bigint, msg_ts timestamp"
@@ -42,7 +43,7 @@ def read_messages(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table as a stream from its earliest row; files added later form later batches."""
     # As a pattern, the path may be a single file as well as a folder.
-    return spark.readStream.schema(SCHEMAS[name]).parquet(f"{data_dir}/{{{name}.parquet}}")
+    return file_reader(spark).schema(SCHEMAS[name]).parquet(f"{data_dir}/{{{name}.parquet}}")
 
 
 def stream_messages(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -51,7 +52,7 @@ def stream_messages(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def _over_idle_cores(records: DataFrame, data_dir: str, name: str) -> DataFrame:
-    """Spread a table so small that its scan would leave most cores idle. Others are not shuffled."""
+    """Spread a table so small that its scan would leave most cores idle; leave others be."""
     spark = records.sparkSession
     size = Folder(spark, data_dir).size(f"{name}.parquet")
     tasks = min(spark.sparkContext.defaultParallelism, size // _PARSE_BYTES)

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from reelpulse.sources.batches import Batch, discard, for_each_batch
+from reelpulse.sources.batches import Batch, discard, file_reader, for_each_batch
 from reelpulse.sources.storage import Folder
 
 HEADERS_TYPE = "array<struct<key: string, value: binary>>"
@@ -83,7 +83,7 @@ class FolderTopic:
 
     def stream(self) -> DataFrame:
         """The records as a stream, from the earliest."""
-        reader = self._spark.readStream.schema(RECORD_SCHEMA)
+        reader = file_reader(self._spark).schema(RECORD_SCHEMA)
         return reader.parquet(self._folder.path, recursiveFileLookup=True)
 
     def publish(self, messages: DataFrame, batch: Batch | None = None) -> None:

@@ -128,7 +128,9 @@ class VersionedTable:
         write = f"data/write=w{uuid.uuid4().hex}"
         rows.write.parquet(self._folder / write, partitionBy=self._partition_by)
         added = self._folders_of(write)
-        folders = {value: old for value, old in state.folders.items() if keep(value, value in added)}
+        folders = {
+            value: paths for value, paths in state.folders.items() if keep(value, value in added)
+        }
         folders |= {value: [*folders.get(value, []), path] for value, path in added.items()}
         batches = state.batches | ({batch.query_id: batch.number} if batch else {})
         self._save(_Version(state.number + 1, rows.schema.jsonValue(), folders, batches))

@@ -54,7 +54,7 @@ def sessions_job(
 def silence_job(
     records: DataFrame, silences: Topic, last_heard: VersionedTable, quiet: timedelta = HOUR
 ) -> DataStreamWriter:
-    """Publish a message when a known city has sent no update for over ``quiet``, and when it resumes.
+    """Report when a known city has sent no update for over ``quiet``, and again when it resumes.
 
     Time is that of the newest record of any kind, so a silence is reported while it lasts.
     ``last_heard`` keeps one row per city between micro-batches.
@@ -70,7 +70,8 @@ def silence_job(
             now = F.lit(spans.agg(F.unix_micros(F.max("last_ts"))).first()[0])
             overdue = now - F.unix_micros("last_ts") > micros(quiet)
             cities = latest(spans.select("city", "last_ts", "reported"), ["city"], ["last_ts"])
-            begun = cities.where(overdue & ~F.col("reported")).select("city", "last_ts", F.lit(None))
+            unreported = cities.where(overdue & ~F.col("reported"))
+            begun = unreported.select("city", "last_ts", F.lit(None))
             events = _ended_silences(spans, quiet).union(begun).where(F.isnotnull("city"))
             value = json_value(*_SILENCE_MEMBERS, fraction_digits=6)
             silences.publish(events.select(window_key("silent_since"), value), batch)
@@ -82,7 +83,7 @@ def silence_job(
 
 
 def reported_silences(records: DataFrame) -> DataFrame:
-    """One row per silence in the output of :func:`silence_job`; ``resumed_at`` is null if it lasts."""
+    """One row per silence that :func:`silence_job` reported; ``resumed_at`` is null if it lasts."""
     return (
         decode(records, _SILENCE_MEMBERS)
         .groupBy("city", parse_instant("silent_since").alias("silent_since"))

@@ -41,7 +41,7 @@ _TEXTS = ("start_text", "end_text")
 def first_alerts(
     updates: DataFrame, threshold: int | Column = ALERT_THRESHOLD, memory: timedelta = LATENESS
 ) -> DataFrame:
-    """From a stream of updates, the first sent one above the threshold per known city and window."""
+    """From a stream of updates, the first sent above the threshold per known city and window."""
     candidates = first_per_micro_batch(updates.where(is_alert(threshold)), WINDOW_KEY, SEND_ORDER)
     watermarked = candidates.withWatermark("msg_ts", interval(memory))
     return watermarked.dropDuplicatesWithinWatermark(list(WINDOW_KEY))
@@ -85,9 +85,10 @@ def baseline_alert_job(
     default: int = ALERT_THRESHOLD,
     memory: timedelta = LATENESS,
 ) -> DataStreamWriter:
-    """Alert with a ``threshold`` per ``city``, fixed when the job is set up, and else ``default``."""
+    """Alert with a ``threshold`` per ``city``, fixed when the job is set up, or ``default``."""
     fixed = measured_side(thresholds, 48 + F.octet_length("city"))
-    updates = count_updates(records, *_TEXTS).join(fixed, "city", "left").fillna({"threshold": default})
+    matched = count_updates(records, *_TEXTS).join(fixed, "city", "left")
+    updates = matched.fillna({"threshold": default})
     fired = first_alerts(updates, F.col("threshold"), memory)
     return alerts.sink(fired.select(window_key(), _alert_value("threshold"), "msg_ts"), "append")
 
@@ -99,7 +100,7 @@ def cooldown_job(
     threshold: int = ALERT_THRESHOLD,
     memory: timedelta = LATENESS,
 ) -> DataStreamWriter:
-    """Send a city's alert only if ``wait`` has passed since its last; ``held_before`` counts the rest.
+    """Send a city's alert only ``wait`` or more after its last; ``held_before`` counts the rest.
 
     A city's state is two numbers, and it sees one row per alerting window, not every update.
     """

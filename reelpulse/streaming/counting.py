@@ -154,8 +154,8 @@ def distinct_count_job(
     )
 
     def totals(rows: DataFrame) -> DataFrame:
-        windows = rows.groupBy(*WINDOW_KEY)
-        return dated(windows.agg(F.sum("messages").alias("messages"), F.max("records").alias("records")))
+        sums = F.sum("messages").alias("messages"), F.max("records").alias("records")
+        return dated(rows.groupBy(*WINDOW_KEY).agg(*sums))
 
     def upsert(rows: DataFrame, batch: Batch) -> None:
         parts = rows.select(
@@ -200,7 +200,8 @@ def city_rates_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     aggregates = FolderTopic(spark, f"{folder}/aggregates")
     records = stream_messages(spark, data_dir, "raw_records")
     drain(spark, count_job(records, aggregates), f"{folder}/progress")
-    return decode(last_messages(aggregates.read()), {"ratings_per_minute": INTEGER}).drop("readable")
+    published = last_messages(aggregates.read())
+    return decode(published, {"ratings_per_minute": INTEGER}).drop("readable")
 
 
 def rates_sliding_stream(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -25,7 +25,7 @@ def seed_current_rates(history: DataFrame, current: VersionedTable) -> None:
 
 
 def current_rates_job(records: DataFrame, current: VersionedTable) -> DataStreamWriter:
-    """Upsert each window's last sent count; ``outcome`` says what became of the seeded table's row."""
+    """Upsert each window's last sent count; ``outcome`` says what became of the seeded row."""
 
     def upsert(rows: DataFrame, batch: Batch) -> None:
         current.merge(_current_rows(rows, "inserted"), _last_with_outcome, batch)

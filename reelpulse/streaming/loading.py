@@ -6,6 +6,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from reelpulse.defaults import LOAD_PERIOD
 from reelpulse.operators.messages import RECORD_KEY
+from reelpulse.operators.sizing import join_side, may_broadcast
 from reelpulse.session import run_folder
 from reelpulse.sources.batches import Batch, for_each_batch
 from reelpulse.sources.tables import read_table, stream_table
@@ -15,6 +16,7 @@ from reelpulse.streaming.runner import drain, every
 
 # The trigger for a load job that keeps running; draining the job loads once, on demand.
 LOAD_SCHEDULE = every(LOAD_PERIOD)
+_MESSAGE = ("msg_key", "msg_value")
 
 
 def import_rows(rows: DataFrame, warehouse: VersionedTable) -> None:
@@ -28,18 +30,15 @@ def load_job(records: DataFrame, warehouse: VersionedTable) -> DataStreamWriter:
     Records are looked up by partition and offset, so gaps below the highest stored offset are
     filled, and a load with fresh progress adds nothing twice.
     """
-    texts = {name: F.make_valid_utf8(F.col(name).cast("string")) for name in ("msg_key", "msg_value")}
+    texts = {name: F.make_valid_utf8(F.col(name).cast("string")) for name in _MESSAGE}
 
     def load(rows: DataFrame, batch: Batch) -> None:
         if warehouse.version():
-            # Offsets grow with time, so this range lets Parquet skip nearly all of the table.
-            least, greatest = rows.agg(F.min("msg_offset"), F.max("msg_offset")).first()
-            stored = warehouse.read().where(F.col("msg_offset").between(least, greatest))
-            rows = rows.join(stored, list(RECORD_KEY), "left_anti")
+            rows = rows.join(_within_offsets(warehouse.read(), rows), list(RECORD_KEY), "left_anti")
         loaded = rows.withColumns({**texts, "synced_at": F.current_timestamp()})
         warehouse.append(as_stored(loaded, load_no=batch.number), batch)
 
-    return for_each_batch(records.select(*RECORD_KEY, "msg_ts", *texts), load)
+    return for_each_batch(records.select(*RECORD_KEY, "msg_ts", *_MESSAGE), load)
 
 
 def warehouse_sync(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,4 +49,20 @@ def warehouse_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     records = stream_table(spark, data_dir, "aggregate_records")
     drain(spark, load_job(records, warehouse), f"{folder}/progress")
     is_new = F.isnotnull("load_no").alias("is_new")
-    return warehouse.read().select(*RECORD_KEY, "msg_ts", "msg_date", "msg_key", "msg_value", is_new)
+    return warehouse.read().select(*RECORD_KEY, "msg_ts", "msg_date", *_MESSAGE, is_new)
+
+
+def _within_offsets(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+    """The stored records within the incoming offsets of their partition: usually none at all."""
+    offset = F.col("msg_offset")
+    spans = incoming.groupBy("msg_partition").agg(
+        F.min(offset).alias("first"), F.max(offset).alias("last")
+    )
+    partitions, first, last = spans.agg(F.count("*"), F.min("first"), F.max("last")).first()
+    spans = join_side(spans, may_broadcast(stored.sparkSession, 64 * partitions))
+    # Parquet can skip row groups by the constant range.
+    return (
+        stored.where(offset.between(first, last))
+        .join(spans, "msg_partition")
+        .where(offset.between(F.col("first"), F.col("last")))
+    )

@@ -24,7 +24,7 @@ COUNTERS = 1000
 
 
 def movie_scores_job(records: DataFrame, scores: VersionedTable) -> DataStreamWriter:
-    """Add each micro-batch to running totals per movie. Scores are halves, so their sum is exact."""
+    """Add each micro-batch to running totals per movie. Scores are halves, so sums are exact."""
     ratings = decode(records, {"movieId": STRING, "rating": STRING}).where(is_movie_id())
     single = ratings.select(
         "movie_id",
@@ -56,9 +56,9 @@ def heavy_movies_job(
         counts = ratings.rollup("movie_id").count().withColumn("max_error", F.lit(0))
         if summary.version():
             stored = summary.read()
-            counts = counts.union(stored.select(F.inline("counts"), F.lit(0))).union(
-                stored.select(F.lit(None), "total_ratings", "max_error")
-            )
+            kept = stored.select(F.inline("counts")).select("movie_id", "ratings", F.lit(0))
+            totals = stored.select(F.lit(None), "total_ratings", "max_error")
+            counts = counts.union(kept).union(totals)
         entry = F.when(F.isnotnull("movie_id"), F.struct("ratings", "movie_id"))
         leaders = (
             counts.groupBy("movie_id")
@@ -74,10 +74,11 @@ def heavy_movies_job(
         cut = F.zeroifnull(F.get("entries", counters).ratings)
         lowered = F.transform(
             F.filter("entries", lambda entry: entry.ratings > cut),
-            lambda entry: F.struct(entry.movie_id.alias("movie_id"), (entry.ratings - cut).alias("ratings")),
+            lambda entry: entry.withField("ratings", entry.ratings - cut),
         )
         max_error = (F.col("max_error") + cut).alias("max_error")
-        summary.overwrite(leaders.select("total_ratings", max_error, lowered.alias("counts")), batch)
+        merged = leaders.select("total_ratings", max_error, lowered.alias("counts"))
+        summary.overwrite(merged, batch)
 
     movies = decode(records, {"movieId": STRING}).where(is_movie_id()).select("movie_id")
     return for_each_batch(movies, absorb)

@@ -18,7 +18,7 @@ from reelpulse.operators.ordered import latest
 from reelpulse.plans.decoding import typed_counts
 from reelpulse.session import run_folder
 from reelpulse.sources.kafka import Broker, open_topic
-from reelpulse.sources.tables import read_table
+from reelpulse.sources.tables import read_messages, read_table
 from reelpulse.sources.topics import FolderTopic, Topic
 from reelpulse.streaming.alerting import alert_job
 from reelpulse.streaming.counting import count_job, stored_counts_job, windows_table
@@ -64,9 +64,9 @@ def rates_resume_after_stop(
 ) -> DataFrame:
     """Stop and resume the count job: each minute's count at the stop and at the end."""
     folder = run_folder(spark, "count-restart")
-    raw, aggregates = FolderTopic(spark, f"{folder}/raw"), FolderTopic(spark, f"{folder}/aggregates")
+    raw, aggregates = _topics(spark, folder, "raw", "aggregates")
     published = []
-    for part in split_at(read_table(spark, data_dir, "raw_records"), "appended_at", [stop_at]):
+    for part in split_at(read_messages(spark, data_dir, "raw_records"), "appended_at", [stop_at]):
         raw.mirror(part)
         drain(spark, count_job(raw.stream(), aggregates), f"{folder}/progress")
         published.append(latest(typed_counts(aggregates.read()), WINDOW_KEY, SEND_ORDER))
@@ -78,18 +78,19 @@ def rates_resume_after_stop(
 def rates_replay_from_earliest(
     spark: SparkSession, data_dir: str, stop_at: datetime = STOP_AT
 ) -> DataFrame:
-    """Restart the count job without its progress: what reading everything again does to its table."""
+    """Restart the count job without its progress: what reading it all again does to its table."""
     folder = run_folder(spark, "count-replay")
     raw, rates = FolderTopic(spark, f"{folder}/raw"), windows_table(spark, f"{folder}/rates")
     stored = []
-    parts = split_at(read_table(spark, data_dir, "raw_records"), "appended_at", [stop_at])
+    parts = split_at(read_messages(spark, data_dir, "raw_records"), "appended_at", [stop_at])
     for run, part in enumerate(parts, 1):
         raw.mirror(part)
         drain(spark, stored_counts_job(raw.stream(), rates), f"{folder}/progress-{run}")
         stored.append(rates.read())
     unchanged = F.col("earlier") == F.col("ratings_per_minute")
     outcome = F.when(F.isnull("earlier"), "new").when(unchanged, "same").otherwise("changed")
-    return _side_by_side(*stored).select(*WINDOW_KEY, "ratings_per_minute", outcome.alias("outcome"))
+    windows = _side_by_side(*stored)
+    return windows.select(*WINDOW_KEY, "ratings_per_minute", outcome.alias("outcome"))
 
 
 def alerts_resume_after_stop(
@@ -97,9 +98,9 @@ def alerts_resume_after_stop(
 ) -> DataFrame:
     """Stop and resume the alert job: which run first alerted each window, and how often it did."""
     folder = run_folder(spark, "alert-restart")
-    counts, alerts = FolderTopic(spark, f"{folder}/aggregates"), FolderTopic(spark, f"{folder}/alerts")
+    counts, alerts = _topics(spark, folder, "aggregates", "alerts")
     published = []
-    parts = split_at(read_table(spark, data_dir, "aggregate_records"), "msg_ts", [stop_at])
+    parts = split_at(read_messages(spark, data_dir, "aggregate_records"), "msg_ts", [stop_at])
     for run, part in enumerate(parts, 1):
         counts.mirror(part)
         drain(spark, alert_job(counts.stream(), alerts), f"{folder}/progress")
@@ -120,21 +121,21 @@ def rates_live_emission(spark: SparkSession, data_dir: str, pauses: int = 3) ->
     The raw topic pauses at its busiest moments, where most windows are open across micro-batches.
     """
     folder = run_folder(spark, "live-counts")
-    raw, aggregates = FolderTopic(spark, f"{folder}/raw"), FolderTopic(spark, f"{folder}/aggregates")
-    records = read_table(spark, data_dir, "raw_records")
+    raw, aggregates = _topics(spark, folder, "raw", "aggregates")
+    records = read_messages(spark, data_dir, "raw_records")
     parts = split_at(records, "appended_at", busiest_moments(records, "appended_at", pauses))
     play_live(parts, raw, count_job(raw.stream(), aggregates), f"{folder}/progress")
     return _numbered(aggregates, "update_no")
 
 
 def alerts_live_refire(spark: SparkSession, data_dir: str, pauses: int = 3) -> DataFrame:
-    """Every alert of the live alert job; an ``alert_no`` above 1 is a forgotten window firing again.
+    """Every alert of the live alert job; ``alert_no`` above 1 is a forgotten window firing again.
 
     The aggregates topic pauses at its busiest moments, which is where restarts resend old windows.
     """
     folder = run_folder(spark, "live-alerts")
-    counts, alerts = FolderTopic(spark, f"{folder}/aggregates"), FolderTopic(spark, f"{folder}/alerts")
-    records = read_table(spark, data_dir, "aggregate_records")
+    counts, alerts = _topics(spark, folder, "aggregates", "alerts")
+    records = read_messages(spark, data_dir, "aggregate_records")
     parts = split_at(records, "msg_ts", busiest_moments(records, "msg_ts", pauses))
     play_live(parts, counts, alert_job(counts.stream(), alerts), f"{folder}/progress")
     return _numbered(alerts, "alert_no")
@@ -165,6 +166,10 @@ def broker_topics_read_write(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _topics(spark: SparkSession, folder: str, *names: str) -> list[FolderTopic]:
+    return [FolderTopic(spark, f"{folder}/{name}") for name in names]
+
+
 def _side_by_side(earlier: DataFrame, final: DataFrame) -> DataFrame:
     """Each window's ``earlier`` count, if any, beside its final ``ratings_per_minute``."""
     earlier = earlier.select(*WINDOW_KEY, F.col("ratings_per_minute").alias("earlier"))

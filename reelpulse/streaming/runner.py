@@ -7,10 +7,18 @@ from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from reelpulse.functions.times import interval
-from reelpulse.session import SHUFFLE_PARTITIONS, fixed_partitions
+from reelpulse.session import SHUFFLE_PARTITIONS, fixed_partitions, is_local
 
 Trigger = Mapping[str, object]
 
+# On a cluster, state is kept off the heap and saved as changes, so it may exceed executor memory.
+_CLUSTER_STATE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def every(period: timedelta) -> Trigger:
     """Run a micro-batch once per period, until stopped."""
@@ -25,16 +33,17 @@ BACKLOG: Trigger = {"availableNow": True}
 def start(
     spark: SparkSession, job: DataStreamWriter, checkpoint: str, trigger: Trigger = LIVE
 ) -> StreamingQuery:
-    """Start a job. Its first start fixes the number of state partitions for good."""
-    writer = job.option("checkpointLocation", checkpoint).trigger(**trigger)
-    if spark.conf.get(SHUFFLE_PARTITIONS, None) is not None:
-        return writer.start()
-    # The query copies the session's settings as it starts.
-    spark.conf.set(SHUFFLE_PARTITIONS, fixed_partitions(spark))
+    """Start a job. Its first start fixes the store and the partitions of its state for good."""
+    wanted = {SHUFFLE_PARTITIONS: fixed_partitions(spark)} if is_local(spark) else _CLUSTER_STATE
+    unset = {key: value for key, value in wanted.items() if spark.conf.get(key, None) is None}
+    # The query copies the session's settings as it starts, so they can be taken back at once.
+    for key, value in unset.items():
+        spark.conf.set(key, value)
     try:
-        return writer.start()
+        return job.option("checkpointLocation", checkpoint).trigger(**trigger).start()
     finally:
-        spark.conf.unset(SHUFFLE_PARTITIONS)
+        for key in unset:
+            spark.conf.unset(key)
 
 
 def drain(spark: SparkSession, job: DataStreamWriter, checkpoint: str) -> None:

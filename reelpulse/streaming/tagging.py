@@ -38,7 +38,7 @@ def tag_job(
 ) -> DataStreamWriter:
     """Publish the ratings of each poll once, skipping failed polls and malformed bodies.
 
-    Poll ids are remembered for ``memory``. A poll that is delivered later still is taken for a copy.
+    Poll ids are remembered for ``memory``. A poll delivered later still is taken for a copy.
     """
     index = ShapeIndex(cities(city_shapes))
     poll = ["poll_id", "polled_at"]
@@ -66,7 +66,8 @@ def tag_and_publish_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = run_folder(spark, "tagging")
     raw = FolderTopic(spark, f"{folder}/raw")
     polls = stream_table(spark, data_dir, "feed_polls")
-    drain(spark, tag_job(polls, read_table(spark, data_dir, "city_shapes"), raw), f"{folder}/progress")
+    city_shapes = read_table(spark, data_dir, "city_shapes")
+    drain(spark, tag_job(polls, city_shapes, raw), f"{folder}/progress")
     return decode(raw.read(), {"movieId": TEXT, "city": TEXT}).select(
         header("poll_id").cast("bigint").alias("poll_id"),
         header("element_no").cast("int").alias("element_no"),

@@ -20,7 +20,7 @@ _RATING_COLUMNS = ("movie_id", "rating", "rated_at", "longitude", "latitude", "c
 
 
 def check_ratings(records: DataFrame) -> DataFrame:
-    """Decode raw records to typed columns, with the first rule that each breaks as its ``verdict``."""
+    """Decode raw records to typed columns; ``verdict`` is the first rule that a record breaks."""
     rules = {
         "unreadable": F.col("readable"),
         "no_time": F.isnotnull("msg_ts"),

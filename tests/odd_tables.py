@@ -97,7 +97,8 @@ def _polls(pick: random.Random) -> list[tuple]:
         polled_at = at(pick.choice([0, 1, 59, 60, 200]), pick.choice([0, 1, 59]))
         status = pick.choice([200] * 8 + [399, 400, 503, None])
         rows.append((poll_id, pick.randrange(3), polled_at, status, body))
-    return rows
+    stuck = enumerate(["[{}, 1]", "[{}, 1]", "[]", None, "[{}, 1]", "[{},1]"], start=300)
+    return rows + [(poll_id, 3, at(), 200, body) for poll_id, body in stuck]
 
 
 def _raw_records(pick: random.Random) -> list[tuple]:
@@ -168,5 +169,5 @@ def _warehouse(pick: random.Random, history: list, aggregates: list) -> list[tup
 
 
 def _lookups(pick: random.Random) -> list[tuple]:
-    asked = [*TAGS, "Velo%", "' OR ''='", '["Velomund"]']
+    asked = [*TAGS, "Velo%", "ALDMOOR ", "' OR ''='", '["Velomund"]']
     return [(number, at(15 * pick.randrange(-85, 40)), pick.choice(asked)) for number in range(300)]

@@ -70,7 +70,9 @@ def test_cities_alert_by_their_own_threshold(spark, counts, alerts, either_join)
 def test_the_wait_between_alerts_survives_restarts(counts, alerts):
     counts.job = lambda records: alerting.cooldown_job(records, alerts)
     counts.deliver((at(0), count("A", 0, 21)), (at(1), count("A", 1, 22)))
-    counts.deliver((at(2), count("A", 1, 23)), (at(9), count("A", 9, 24)), (at(9), count("B", 9, 25)))
+    counts.deliver(
+        (at(2), count("A", 1, 23)), (at(9), count("A", 9, 24)), (at(9), count("B", 9, 25))
+    )
     counts.redo_last_delivery()
     counts.deliver((at(10), count("A", 10, 26)), (at(10), count("A", 8, 27)))
     found = _published(alerts, "city", "ratings_per_minute", "held_before")

@@ -1,4 +1,4 @@
-"""The jobs on the raw topic across micro-batches. Every delivery is a restart from saved progress."""
+"""The jobs on the raw topic across micro-batches, each delivery being a restart."""
 
 import json
 import random
@@ -22,7 +22,7 @@ def raw(spark, tmp_path) -> Deliveries:
 def test_counts_are_published_as_they_change_until_their_window_closes(spark, tmp_path, raw):
     aggregates = FolderTopic(spark, f"{tmp_path}/aggregates")
     raw.job = lambda records: counting.count_job(records, aggregates)
-    raw.deliver((at(0), rating()), (at(1, micros=-1), rating()), (at(1), rating()), (None, rating()))
+    raw.deliver(*((time, rating()) for time in (at(0), at(1, micros=-1), at(1), None)))
     raw.deliver((at(0, 30), rating()), (at(11), "not JSON"))
     raw.redo_last_delivery()
     raw.deliver((at(0, 59), rating()), (at(1, 1), rating()))
@@ -150,7 +150,8 @@ def test_a_crash_between_archive_and_quarantine_loses_and_repeats_nothing(spark,
 
 
 def test_live_counts_rise_to_the_full_count_less_what_came_too_late(spark, odd_dir):
-    full = {(city, start): total for city, start, _, total in rows_of(stated(odd_dir, "raw_minutes"))}
+    minutes = rows_of(stated(odd_dir, "raw_minutes"))
+    full = {(city, start): total for city, start, _, total in minutes}
     last = {}
     for city, start, update_no, ratings in rows_of(rehearsals.rates_live_emission(spark, odd_dir)):
         earlier_no, earlier = last.get((city, start), (0, 0))

@@ -46,7 +46,8 @@ def test_rate_percentiles_of_a_city_that_outgrows_its_sketch(spark):
 
 def test_lag_percentiles(spark, data_dir):
     lags = defaultdict(list)
-    for sent, text in rows_of(stated(data_dir, "archived_ratings").select(["ingest_ts", "rated_at"])):
+    archive = stated(data_dir, "archived_ratings")
+    for sent, text in rows_of(archive.select(["ingest_ts", "rated_at"])):
         if sent and (given := _given_at(text)):
             lags[sent.date()].append((sent - given) // timedelta(milliseconds=1))
     found = rows_of(ingest_lag_percentiles_approx(spark, data_dir))
@@ -74,7 +75,8 @@ def test_distinct_movies_of_a_city_that_outgrows_its_sketch(spark):
         for day in (0, 6, 7)
         for movie in range(day * 2000, day * 2000 + 20_000)
     ]
-    found = rows_of(variety(frame(spark, "ingest_ts timestamp, city string, movie_id string", rows)))
+    archive = frame(spark, "ingest_ts timestamp, city string, movie_id string", rows)
+    found = rows_of(variety(archive))
     for (_, _, day, week), exact_week in zip(found, (20_000, 32_000, 22_000), strict=True):
         assert abs(day / 20_000 - 1) < 0.05 and abs(week / exact_week - 1) < 0.05
 

@@ -70,7 +70,7 @@ def test_rhythm_clusters_are_a_local_optimum(spark, data_dir):
 
 def test_effects_leave_the_penalised_error_no_slope(spark, data_dir):
     archive = stated(data_dir, "archived_ratings").to_pylist()
-    ratings = [row for row in archive if row["city"] is not None and has_movie(row) and row["score"]]
+    ratings = [r for r in archive if r["city"] is not None and has_movie(r) and r["score"]]
     mean = np.mean([row["score"] for row in ratings])
     found = rows_of(movies.rating_effects_model(spark, data_dir))
     effects = {(kind, subject): adjusted - mean for kind, subject, _, adjusted in found}
@@ -93,7 +93,7 @@ def test_the_solver_for_very_many_cities_agrees_with_the_direct_one(spark):
 
 def test_forecast_covers_every_trained_city_and_hour(spark, odd_dir):
     training, trial, start = _split(known_ratings(odd_dir))
-    actual = Counter((row["city"], (row["ingest_ts"] - start) // timedelta(hours=1)) for row in trial)
+    actual = Counter((r["city"], (r["ingest_ts"] - start) // timedelta(hours=1)) for r in trial)
     found = rows_of(rhythms.rate_forecast(spark, odd_dir))
     assert [row[:3] for row in found] == [
         (city, start + timedelta(hours=hour), actual[city, hour])
@@ -143,7 +143,8 @@ def test_warnings_foresee_alerts(spark, large_dir):
     found = rows_of(rhythms.alert_early_warning(spark, large_dir))
     assert [row[:3] for row in found] == trial
     outcomes, chances = np.array([row[2] for row in found]), np.array([row[3] for row in found])
-    area_under_curve = np.mean([(chance > chances[~outcomes]).mean() for chance in chances[outcomes]])
+    calm = chances[~outcomes]
+    area_under_curve = np.mean([(chance > calm).mean() for chance in chances[outcomes]])
     assert area_under_curve >= 0.9
     usual = np.mean([row[2] for row in training])
     assert np.mean((chances - outcomes) ** 2) < np.mean((usual - outcomes) ** 2)

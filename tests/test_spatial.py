@@ -1,4 +1,4 @@
-"""The spatial joins against brute force, on shapes that overlap, cross themselves and have holes."""
+"""The spatial joins against brute force, on shapes with overlaps, crossings and holes."""
 
 import json
 import math
@@ -63,7 +63,8 @@ def test_covers_are_exact(spark, shapes, points, either_join, fineness):
     index, table = ShapeIndex(_cities(spark, shapes), fineness), frame(spark, POINTS, points)
     assert index.is_broadcast == (either_join == "broadcast")
     every = [(n, rank) for n, x, y in points for rank in shapes if covers(shapes[rank], x, y)]
-    assert rows_of(index.all_covers(table.union(table), distinct=True).select("id", "rank")) == every
+    doubled = table.union(table)
+    assert rows_of(index.all_covers(doubled, distinct=True).select("id", "rank")) == every
     first = [(n, first_cover(shapes, x, y)) for n, x, y in points]
     assert rows_of(index.with_first_cover(table).select("id", "rank")) == first
 

@@ -3,10 +3,21 @@
 import pytest
 
 from reelpulse.cli import folder_jobs
+from reelpulse.sources.batches import BATCH_LIMIT
 from reelpulse.statements import NAMES
 from tests.support import assert_same, stated
 
 JOBS = folder_jobs()
+# The streaming jobs for which no record is ever too late.
+PATIENT_JOBS = [
+    "city_sessions_stream",
+    "current_rates_upsert",
+    "latest_rates_stream",
+    "movie_scores_stream",
+    "rates_by_payload_time_stream",
+    "raw_validate_and_archive",
+    "warehouse_sync",
+]
 
 
 @pytest.mark.parametrize("name", sorted(JOBS.keys() & NAMES))
@@ -14,3 +25,12 @@ def test_job_agrees_with_its_statement(spark, data_dir, name):
     expected = stated(data_dir, name)
     assert len(expected) > 0
     assert_same(JOBS[name](spark, data_dir), expected)
+
+
+@pytest.mark.parametrize("name", PATIENT_JOBS)
+def test_one_file_per_micro_batch_gives_the_same_result(spark, odd_dir, name):
+    spark.conf.set(BATCH_LIMIT, "1")
+    try:
+        assert_same(JOBS[name](spark, odd_dir), stated(odd_dir, name))
+    finally:
+        spark.conf.unset(BATCH_LIMIT)

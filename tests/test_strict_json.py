@@ -68,7 +68,8 @@ def _table(spark, texts):
 def test_members_are_read_by_kind_and_spoil_nothing_else(spark, a, b):
     texts, kinds = _texts(), {"a": a, "b": b}
     found = strict_json.with_object(_table(spark, texts), "found", F.col("text"), kinds)
-    assert rows_of(found) == [(n, text, _members(_load(text), kinds)) for n, text in enumerate(texts)]
+    expected = [(n, text, _members(_load(text), kinds)) for n, text in enumerate(texts)]
+    assert rows_of(found) == expected
 
 
 def test_arrays_are_read_whole_or_not_at_all(spark):

@@ -61,7 +61,8 @@ def test_commands_for_single_jobs(spark, odd_dir, tmp_path):
 def test_live_stages_pass_on_polls_as_they_arrive(spark, tmp_path):
     add_rows(tmp_path, "feed_polls", [_poll(1, 0, inside=20)])
     outputs = Outputs.at(spark, f"{tmp_path}/home")
-    sources = stream_table(spark, str(tmp_path), "feed_polls"), frame(spark, "city_shapes", [ALDMOOR])
+    polls = stream_table(spark, str(tmp_path), "feed_polls")
+    sources = polls, frame(spark, "city_shapes", [ALDMOOR])
     stages = ["tag", "count", "alert"]
     queries = run_system(spark, outputs, f"{tmp_path}/progress", *sources, stages, live=True)
     try:

@@ -28,7 +28,7 @@ def warehouse(spark, tmp_path) -> VersionedTable:
 
 def test_loading_fills_gaps_and_adds_nothing_twice(spark, tmp_path, warehouse):
     # The last value is made up to be invalid UTF-8.
-    records = [(0, 4, at(), None, None), (0, 5, at(), b"a", b"changed"), (1, 5, at(), b"a", b"\xff")]
+    records = [(0, 4, at(), None, None), (0, 5, at(), b"a", b"other"), (1, 5, at(), b"a", b"\xff")]
     add_rows(tmp_path, "aggregate_records", records)
     for progress in ("first", "fresh"):
         job = load_job(stream_table(spark, str(tmp_path), "aggregate_records"), warehouse)
@@ -57,7 +57,8 @@ def test_expiry_drops_whole_dates_once_and_deletes_no_file(warehouse):
 def test_compacting_twice_keeps_the_same_records(warehouse):
     for _ in range(2):
         upkeep.compact(warehouse)
-        assert rows_of(warehouse.read().select("msg_offset", "versions")) == [(2, 1), (5, 2), (6, 1)]
+        survivors = warehouse.read().select("msg_offset", "versions")
+        assert rows_of(survivors) == [(2, 1), (5, 2), (6, 1)]
     assert warehouse.partitions() == ["2025-04-11", "2025-04-12"]
 
 
