@@ -8,8 +8,6 @@ from pyspark.sql import SparkSession
 from reelpulse.operators.sizing import BROADCAST_LIMIT
 from tests import odd_tables
 
-QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
-
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> SparkSession:
@@ -19,9 +17,10 @@ def spark(tmp_path_factory) -> SparkSession:
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "4g")
-        # Hundreds of tiny queries never repay the optimizing compiler or noted call sites.
-        .config("spark.driver.extraJavaOptions", QUICK_JVM)
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
+        # Otherwise each stream gets its own class loader, and compiles all its code anew.
+        .config("spark.sql.artifact.isolation.enabled", "false")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
         # An offset of 12:45 with a clock change on 2025-04-06 shows any reliance on the zone.
         .config("spark.sql.session.timeZone", "Pacific/Chatham")

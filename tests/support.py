@@ -82,7 +82,7 @@ def add_rows(data_dir: Path, name: str, rows: Iterable[Sequence]) -> None:
 
 def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     """All rows as sorted tuples, with instants in UTC."""
-    table = result if isinstance(result, pa.Table) else result.toArrow()
+    table = _as_arrow(result)
     columns = [[_in_utc(value) for value in column.to_pylist()] for column in table.columns]
     return in_order(zip(*columns, strict=True))
 
@@ -120,15 +120,20 @@ def has_movie(row: dict) -> bool:
     return bool(row["movie_id"]) and row["movie_id"].isascii() and row["movie_id"].isdigit()
 
 
-def assert_same(result: DataFrame, expected: pa.Table) -> None:
+def assert_same(result: DataFrame | pa.Table, expected: pa.Table) -> None:
     """Assert equal column names and rows, with floats equal to nine digits."""
-    assert result.columns == expected.column_names
+    result = _as_arrow(result)
+    assert result.column_names == expected.column_names
     found, wanted = rows_of(result), rows_of(expected)
     for row, other in zip(found, wanted, strict=False):
         assert row == other or all(map(_close, row, other)), f"{row} != {other}"
     assert len(found) == len(wanted)
 
 
+def _as_arrow(result: DataFrame | pa.Table) -> pa.Table:
+    return result if isinstance(result, pa.Table) else result.toArrow()
+
+
 def _in_utc(value):
     return value.replace(tzinfo=UTC) if isinstance(value, datetime) else value
 

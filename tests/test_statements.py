@@ -1,5 +1,10 @@
 """Every job that has a statement returns what the statement says."""
 
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+from itertools import product
+
+import pyarrow as pa
 import pytest
 
 from reelpulse.cli import folder_jobs
@@ -18,19 +23,34 @@ PATIENT_JOBS = [
     "raw_validate_and_archive",
     "warehouse_sync",
 ]
+# Each case is a job, the fixture with its tables, and whether it takes one file per micro-batch.
+CASES = [
+    *product(sorted(JOBS.keys() & NAMES), ["odd_dir", "sample_dir"], [False]),
+    *product(PATIENT_JOBS, ["odd_dir"], [True]),
+]
 
 
-@pytest.mark.parametrize("name", sorted(JOBS.keys() & NAMES))
-def test_job_agrees_with_its_statement(spark, data_dir, name):
-    expected = stated(data_dir, name)
-    assert len(expected) > 0
-    assert_same(JOBS[name](spark, data_dir), expected)
+@pytest.fixture(scope="module")
+def results(request, spark) -> Iterator[dict[tuple, Future]]:
+    """The selected cases, run side by side, since one such small job leaves most cores idle."""
 
+    def run(name: str, data_dir: str, file_by_file: bool) -> pa.Table:
+        session = spark.newSession()
+        if file_by_file:
+            session.conf.set(BATCH_LIMIT, "1")
+        return JOBS[name](session, data_dir).toArrow()
 
-@pytest.mark.parametrize("name", PATIENT_JOBS)
-def test_one_file_per_micro_batch_gives_the_same_result(spark, odd_dir, name):
-    spark.conf.set(BATCH_LIMIT, "1")
-    try:
-        assert_same(JOBS[name](spark, odd_dir), stated(odd_dir, name))
-    finally:
-        spark.conf.unset(BATCH_LIMIT)
+    tests = (test for test in request.session.items if test.module is request.module)
+    with ThreadPoolExecutor(4) as pool:
+        yield {
+            (name, tables, split): pool.submit(run, name, request.getfixturevalue(tables), split)
+            for name, tables, split in (test.callspec.params.values() for test in tests)
+        }
+        pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("name, tables, file_by_file", CASES)
+def test_job_agrees_with_its_statement(request, results, name, tables, file_by_file):
+    expected = stated(request.getfixturevalue(tables), name)
+    assert len(expected) > 0
+    assert_same(results[name, tables, file_by_file].result(), expected)
