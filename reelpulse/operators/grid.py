@@ -5,6 +5,8 @@ size, so a campus and a country both take a bounded number of cells, and a point
 cell on each level in use.
 """
 
+from functools import cached_property
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -73,14 +75,18 @@ class Grid:
         Only for a small grid, whose size also bounds the pieces of any one cell. The joins for the
         levels share one broadcast.
         """
-        cells = self.pieces.groupBy("cell").agg(F.sort_array(F.collect_list("piece")))
         joined, found = points, []
         for number, point_cell in enumerate(self._point_cells):
-            side = join_side(cells.toDF(f"_cell{number}", f"_found{number}"), self.is_small)
+            side = join_side(self._cells.toDF(f"_cell{number}", f"_found{number}"), self.is_small)
             joined = joined.join(side, point_cell == F.col(f"_cell{number}"), "left")
             found.append(F.coalesce(f"_found{number}", F.array()))
         return joined.select(*points.columns, F.concat(*found).alias("pieces"))
 
+    @cached_property
+    def _cells(self) -> DataFrame:
+        """Each cell's pieces, stored so that a stream does not group them for every micro-batch."""
+        return checkpointed(self.pieces.groupBy("cell").agg(F.sort_array(F.collect_list("piece"))))
+
     def _in_occupied_cells(self, probes: DataFrame) -> DataFrame:
         """Drop most rows whose ``cell`` is empty, if a Bloom filter for it may be broadcast."""
         for bits_per_piece in _FILTER_BITS:

@@ -111,13 +111,13 @@ def nearby(
 def _in_blocks(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Add ``_block``, which never falls along keys and order, and whether a key has other blocks.
 
-    As in a sample sort, the cuts are rows picked by hash, so they lie densest where the rows do.
+    As in a sample sort, the cuts are random rows, so they lie densest where the rows do.
     Each row finds its place among them by bisection.
     """
     wanted = min(_BLOCKS_PER_TASK * fixed_partitions(rows.sparkSession), _MAX_CUTS // 2)
     steps = [2**power for power in reversed(range((2 * wanted - 1).bit_length()))]
     placed = rows.withColumn("_place", F.struct(*keys, *order))
-    picked = placed.where(F.xxhash64(*keys, *order) % (rows.count() // wanted + 1) == 0)
+    picked = placed.sample(wanted / max(rows.count(), wanted), seed=0)
     cuts = picked.limit(sum(steps)).agg(F.sort_array(F.collect_list("_place")))
     placed = placed.withColumns({"_cuts": checkpointed(cuts).scalar(), "_block": F.lit(0)})
     for step in steps:
@@ -127,6 +127,7 @@ def _in_blocks(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Da
         " AND ".join(["true", *(f"get(_cuts, {cut}).{key} <=> {key}" for key in keys)])
         for cut in ("_block - 1", "_block")
     )
+    # A filter pushed down through the steps would triple in size with each of them.
     return placed.select(*rows.columns, "_block", computed_once(F.expr(is_cut)).alias("_is_cut"))
 
 

@@ -72,7 +72,7 @@ def echoes(polls: DataFrame) -> DataFrame:
     """The polls that brought the very same ratings as their poller's last poll that brought any.
 
     Such a poll has an id of its own, so the tag job publishes its ``ratings`` a second time. Bodies
-    are compared by digest, and never shuffled.
+    are compared by digest, which keeps the sorted rows small.
     """
     body = F.col("response_body")
     ratings = F.array_size(F.array_compact(read_objects(body, {"movieId": TEXT})))
@@ -190,12 +190,12 @@ def topic_offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     """When each poller got nothing usable, and when it recovered."""
-    return outages(read_table(spark, data_dir, "feed_polls"))
+    return outages(read_messages(spark, data_dir, "feed_polls"))
 
 
 def feed_echoes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The polls whose ratings were counted twice because the feed repeated its last answer."""
-    return echoes(read_table(spark, data_dir, "feed_polls"))
+    return echoes(read_messages(spark, data_dir, "feed_polls"))
 
 
 def warehouse_load_lag(spark: SparkSession, data_dir: str) -> DataFrame:

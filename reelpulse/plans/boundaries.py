@@ -123,11 +123,11 @@ def raw_tag_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def city_tag_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """The city of each polled rating, to within the accuracy of the boundaries."""
-    polls = read_table(spark, data_dir, "feed_polls").where(was_answered())
-    responses = polls.select("poll_id", "response_body").distinct()
-    points = feed_ratings(responses, "longitude", "latitude")
+    polls = read_messages(spark, data_dir, "feed_polls").where(was_answered())
+    points = feed_ratings(polls, "longitude", "latitude")
     tagged = tag_approximately(points, cities(read_table(spark, data_dir, "city_shapes")))
-    return tagged.select("poll_id", "element_no", "city")
+    # Repeated polls are removed last, so that their long bodies are not shuffled for it.
+    return tagged.select("poll_id", "element_no", "city").distinct()
 
 
 def zone_first_match(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,21 +2,24 @@
 
 import tempfile
 import uuid
+from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
-_SETTINGS = {
+SETTINGS = {
     "spark.ui.enabled": "false",
     # Noting the Python call site of every expression makes large ones slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Otherwise each stream gets its own class loader, and compiles all its code anew.
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 
 def build_session(name: str) -> SparkSession:
     """The running session or a new one. The jobs need no particular settings of it."""
-    builder = SparkSession.builder.appName(name).config(map=_SETTINGS)
+    builder = SparkSession.builder.appName(name).config(map=SETTINGS)
     return SparkSession.getActiveSession() or builder.getOrCreate()
 
 
@@ -35,12 +38,13 @@ def fixed_partitions(spark: SparkSession) -> int:
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``; only a local session may leave it unset."""
     context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None)
-    if context.getCheckpointDir() is None:
-        if not folder and not is_local(spark):
-            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+    folder = (spark.conf.get("spark.checkpoint.dir", None) or "").rstrip("/")
+    if not folder and not is_local(spark):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+    in_use = context.getCheckpointDir()
+    if in_use is None or f"{urlparse(folder).path}/" not in in_use:
         context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="reelpulse-"))
-    return (folder or context.getCheckpointDir()).rstrip("/")
+    return folder or context.getCheckpointDir()
 
 
 def run_folder(spark: SparkSession, job: str) -> str:

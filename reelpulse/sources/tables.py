@@ -9,6 +9,7 @@ from reelpulse.sources.storage import Folder
 
 _POSITION = "msg_partition bigint, msg_offset bigint, msg_ts timestamp"
 
+# The first two columns of a table always tell its distinct rows apart.
 SCHEMAS = {
     "city_shapes": "city_rank bigint, city string, geojson string",
     "zone_shapes": "zone_id bigint, zone_name string, geojson string",
@@ -58,4 +59,4 @@ def _over_idle_cores(records: DataFrame, data_dir: str, name: str) -> DataFrame:
     tasks = min(spark.sparkContext.defaultParallelism, size // _PARSE_BYTES)
     if tasks <= 2 * math.ceil(size / _SPLIT_BYTES):
         return records
-    return records.repartition(tasks, "msg_partition", "msg_offset")
+    return records.repartition(tasks, *records.columns[:2])

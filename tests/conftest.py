@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from reelpulse.operators.sizing import BROADCAST_LIMIT
+from reelpulse.session import SETTINGS
 from tests import odd_tables
 
 
@@ -13,14 +14,12 @@ from tests import odd_tables
 def spark(tmp_path_factory) -> SparkSession:
     session = (
         SparkSession.builder.master("local[*]")
+        .config(map=SETTINGS)
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "4g")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.sql.codegen.cache.maxEntries", "2000")
-        # Otherwise each stream gets its own class loader, and compiles all its code anew.
-        .config("spark.sql.artifact.isolation.enabled", "false")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
         # An offset of 12:45 with a clock change on 2025-04-06 shows any reliance on the zone.
         .config("spark.sql.session.timeZone", "Pacific/Chatham")
