@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from reelpulse.functions.columns import ColumnOrName
 from reelpulse.functions.ratings import is_known_city
 from reelpulse.functions.times import MINUTE, floor_time
+from reelpulse.operators import bitmaps
 from reelpulse.operators.messages import SEND_ORDER, WINDOW_KEY, count_updates
 from reelpulse.operators.ordered import latest
 
@@ -16,8 +17,13 @@ def distinct_ratings(archive: DataFrame, *columns: ColumnOrName) -> DataFrame:
 
 
 def count_ratings(archive: DataFrame, *keys: ColumnOrName, name: str = "ratings") -> DataFrame:
-    """The number of ratings per group. Copies are removed by id first, which spreads hot groups."""
-    return archive.groupBy(*keys).agg(F.count_distinct("rating_id").alias(name))
+    """The exact number of distinct ratings per group.
+
+    Ids travel as bitmap words. The busier a group is, the more of its ids share a word, and its
+    words are spread over all tasks.
+    """
+    words = bitmaps.pack(archive, keys, F.col("rating_id"))
+    return words.groupBy(*words.columns[: len(keys)]).agg(F.sum(F.bit_count("bits")).alias(name))
 
 
 def city_ratings(archive: DataFrame) -> DataFrame:

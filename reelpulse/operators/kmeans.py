@@ -52,8 +52,8 @@ def nearest_centre(features: Column, centres: Centres) -> Column:
     """``(cost, centre)``: the least squared distance and its centre's index, lowest on a tie."""
 
     def candidate(centre: Column, index: Column) -> Column:
-        squares = F.zip_with(features, centre, lambda a, b: (a - b) * (a - b))
-        cost = F.aggregate(squares, F.lit(0.0), lambda total, square: total + square)
+        gaps = [features[axis] - centre[axis] for axis in range(max(map(len, centres), default=0))]
+        cost = sum((gap * gap for gap in gaps), F.lit(0.0))
         return F.struct(cost.alias("cost"), index.alias("centre"))
 
     return F.array_min(F.transform(centres_column(centres), candidate))

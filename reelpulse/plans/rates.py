@@ -17,6 +17,7 @@ from reelpulse.functions.times import (
 )
 from reelpulse.operators.counts import city_ratings, count_ratings, final_counts, minute_counts
 from reelpulse.operators.ordered import nearby, top
+from reelpulse.session import checkpointed
 from reelpulse.sources.tables import read_messages, read_table
 
 _GRAINS = {"hour": HOUR, "day": DAY}
@@ -87,7 +88,7 @@ def busiest_cities(archive: DataFrame, places: int = 5) -> DataFrame:
     That earlier place is found by counting who beat them then, so no hour is ever sorted in full.
     """
     hour = floor_time("ingest_ts", HOUR).alias("hour_start")
-    hours = count_ratings(city_ratings(archive), hour, "city")
+    hours = checkpointed(count_ratings(city_ratings(archive), hour, "city"))
     totals = hours.groupBy("hour_start").agg(F.sum("ratings").alias("total"))
     prior = hours.select(shifted("hour_start", HOUR), "city", "ratings")
     leaders = (

@@ -98,7 +98,7 @@ class VersionedTable:
         """
         state = self._load()
         if not state.folders or state.includes(batch):
-            self.append(changes, batch)
+            self.overwrite(changes, batch)
             return
         with cached(changes):
             sizes = changes.groupBy(self._partition_by or []).count().collect()
