@@ -34,7 +34,7 @@ def rollups(windows: DataFrame) -> DataFrame:
         windows.select("*", F.inline(F.array(*periods)))
         .groupingSets([[*period, "city"], period], *period, "city")
         .agg(
-            F.sum("ratings_per_minute").alias("ratings"),
+            F.try_sum("ratings_per_minute").alias("ratings"),
             F.count("*").alias("windows"),
             F.max("ratings_per_minute").alias("peak_per_minute"),
         )

@@ -11,11 +11,14 @@ from collections.abc import Callable, Iterable
 from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from reelpulse.sources.batches import Batch, cached, discard
 from reelpulse.sources.storage import Folder
 
+_NULL_VALUE = "__HIVE_DEFAULT_PARTITION__"
+
 
 @dataclass(frozen=True)
 class _Version:
@@ -101,8 +104,8 @@ class VersionedTable:
             self.overwrite(changes, batch)
             return
         with cached(changes):
-            sizes = changes.groupBy(self._partition_by or []).count().collect()
-            touched = [row[0] if self._partition_by else "" for row in sizes if row["count"]]
+            value = F.col(self._partition_by).cast("string") if self._partition_by else F.lit("")
+            touched = changes.agg(F.collect_set(F.coalesce(value, F.lit(_NULL_VALUE)))).first()[0]
             if touched:
                 merged = combine(self.read(partitions=touched).unionByName(changes))
                 self.replace_partitions(merged.select(*changes.columns), touched, batch)
@@ -160,4 +163,4 @@ def _version_file(number: int) -> str:
 
 def _partition_text(value: object) -> str:
     """A partition value as Spark writes it into a folder name."""
-    return "__HIVE_DEFAULT_PARTITION__" if value is None else str(value)
+    return _NULL_VALUE if value is None else str(value)

@@ -40,7 +40,7 @@ def sample_dir(data_root) -> str:
 
 
 @pytest.fixture(scope="session")
-def odd_dir(tmp_path_factory) -> str:
+def odd_dir(spark, tmp_path_factory) -> str:
     folder = tmp_path_factory.mktemp("odd")
     odd_tables.write(folder)
     return str(folder)

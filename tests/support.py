@@ -60,7 +60,7 @@ def multipolygon(*polygons) -> str:
 
 
 def arrow_table(schema: str, rows: Iterable[Sequence]) -> pa.Table:
-    """Tuples as an Arrow table with a Spark schema."""
+    """Tuples as an Arrow table with a Spark schema, which takes a running session to parse."""
     fields = to_arrow_schema(StructType.fromDDL(schema))
     return pa.Table.from_pylist([dict(zip(fields.names, row, strict=True)) for row in rows], fields)
 

@@ -2,16 +2,19 @@
 
 import json
 import pickle
-import uuid
 from datetime import UTC, datetime
 from pathlib import Path
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 from pyspark.sql.datasource import (
     DataSource,
     DataSourceReader,
+    DataSourceStreamReader,
+    DataSourceStreamWriter,
     DataSourceWriter,
+    InputPartition,
     WriterCommitMessage,
 )
 
@@ -24,7 +27,7 @@ from tests.support import at, frame, query, rows_of, stated
 def _connector() -> type[DataSource]:
     """A source with the connector's columns that keeps a topic in the folder given as server."""
 
-    class Files(DataSourceReader, DataSourceWriter):
+    class Files:
         def __init__(self, options, topic: str, use: str):
             self.folder = Path(options["kafka.bootstrap.servers"], options[topic])
             self.folder.mkdir(exist_ok=True)
@@ -32,14 +35,35 @@ def _connector() -> type[DataSource]:
 
         def write(self, rows):
             messages = [(row.key, row.value, list(map(tuple, row.headers))) for row in rows]
-            (self.folder / f"{uuid.uuid4()}.sent").write_bytes(pickle.dumps(messages))
+            task = TaskContext.get()
+            path = self.folder / f"{task.stageId():09d}-{task.partitionId():03d}.sent"
+            path.write_bytes(pickle.dumps(messages))
             return WriterCommitMessage()
 
         def read(self, partition):
-            for number, path in enumerate(self.folder.glob("*.sent")):
+            for number, path in enumerate(sorted(self.folder.glob("*.sent"))):
                 for offset, message in enumerate(pickle.loads(path.read_bytes())):
                     yield (*message, number, offset, datetime(2030, 1, 1, tzinfo=UTC))
 
+    class OneBatch(Files, DataSourceStreamReader):
+        def initialOffset(self):
+            return {"batches": 0}
+
+        def latestOffset(self):
+            return {"batches": 1}
+
+        def partitions(self, start, end):
+            return [InputPartition(0)] * (end["batches"] - start["batches"])
+
+        def read(self, partition):
+            return super().read(partition) if partition else iter(())
+
+    class Batches(Files, DataSourceStreamWriter):
+        pass
+
+    class AtOnce(Files, DataSourceReader, DataSourceWriter):
+        pass
+
     class Connector(DataSource):
         def schema(self):
             return (
@@ -48,14 +72,34 @@ def _connector() -> type[DataSource]:
             )
 
         def reader(self, schema):
-            return Files(self.options, "subscribe", "reading")
+            return AtOnce(self.options, "subscribe", "reading")
 
         def writer(self, schema, overwrite):
-            return Files(self.options, "topic", "writing")
+            return AtOnce(self.options, "topic", "writing")
+
+        def streamReader(self, schema):
+            return OneBatch(self.options, "subscribe", "reading")
+
+        def streamWriter(self, schema, overwrite):
+            return Batches(self.options, "topic", "writing")
 
     return Connector
 
 
+@pytest.fixture
+def connected(spark, tmp_path, monkeypatch):
+    """The session with settings that name a broker, which the stand-in keeps in ``tmp_path``."""
+    spark.dataSource.register(_connector())
+    monkeypatch.setattr(KafkaTopic, "FORMAT", "Connector")
+    settings = {"servers": str(tmp_path), "username": "reader", "password": "made-up"}
+    settings["topic.raw"] = "ratings"
+    for name, value in settings.items():
+        spark.conf.set(f"spark.reelpulse.broker.{name}", value)
+    yield spark
+    for name in settings:
+        spark.conf.unset(f"spark.reelpulse.broker.{name}")
+
+
 def test_settings_of_the_session_describe_the_broker(spark):
     assert Broker.of_session(spark) is None
     session = spark.newSession()
@@ -78,11 +122,8 @@ def test_settings_of_the_session_describe_the_broker(spark):
     }
 
 
-def test_messages_come_back_with_their_own_time_and_headers(spark, tmp_path, monkeypatch):
-    spark.dataSource.register(_connector())
-    monkeypatch.setattr(KafkaTopic, "FORMAT", "Connector")
-    broker = Broker(str(tmp_path), "reader", "made-up", topics={"raw": "ratings"})
-    topic = open_topic(spark, "raw", "unused", broker)
+def test_messages_come_back_with_their_own_time_and_headers(spark, connected, tmp_path):
+    topic = open_topic(spark, "raw", "unused", Broker.of_session(spark))
     timed = frame(spark, "msg_ts timestamp, msg_value string", [(at(micros=1), "é"), (None, None)])
     topic.publish(timed.select("*", headers(poll_id=F.lit(9))))
     topic.publish(frame(spark, "msg_key string, msg_value string", [("k", "v")]))
@@ -96,12 +137,13 @@ def test_messages_come_back_with_their_own_time_and_headers(spark, tmp_path, mon
     assert reading["kafka.security.protocol"] == "SASL_SSL"
 
 
-def test_the_rehearsal_reads_back_all_that_it_wrote(spark, odd_dir):
+@pytest.mark.parametrize("session, transport", [("spark", "folder"), ("connected", "kafka")])
+def test_the_rehearsal_reads_back_all_that_it_wrote(request, odd_dir, session, transport):
     totals = "SELECT count(*), count(msg_key), sum(octet_length(msg_value)) FROM {}_records"
     [aggregates], [raw] = (rows_of(query(odd_dir, totals.format(n))) for n in ("aggregate", "raw"))
     alerts = stated(odd_dir, "threshold_alerts_stream")["msg_value"].to_pylist()
-    assert rows_of(broker_topics_read_write(spark, odd_dir)) == [
-        ("aggregates", "folder", *aggregates),
-        ("alerts", "folder", len(alerts), len(alerts), len("".join(alerts).encode())),
-        ("raw", "folder", *raw),
+    assert rows_of(broker_topics_read_write(request.getfixturevalue(session), odd_dir)) == [
+        ("aggregates", transport, *aggregates),
+        ("alerts", transport, len(alerts), len(alerts), len("".join(alerts).encode())),
+        ("raw", transport, *raw),
     ]
