@@ -6,10 +6,11 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from reelpulse.functions.columns import computed_once
-
 Centres = list[list[float]]
 
+# Spark compiles distances that are written out, but not a loop. More terms make too much code.
+_COMPILED_TERMS = 64
+
 
 def draft_centres(points: DataFrame, k: int, seed: int = 0) -> Centres:
     """Up to ``k`` centres by k-means|| for rows of ``features``, an array, and ``weight``."""
@@ -50,12 +51,14 @@ def settle_centres(
 
 def nearest_centre(features: Column, centres: Centres) -> Column:
     """``(cost, centre)``: the least squared distance and its centre's index, lowest on a tie."""
+    axes = range(len(centres[0]) if centres else 0)
 
-    def candidate(centre: Column, index: Column) -> Column:
-        gaps = [features[axis] - centre[axis] for axis in range(max(map(len, centres), default=0))]
-        cost = sum((gap * gap for gap in gaps), F.lit(0.0))
+    def candidate(centre: Column | list[float], index: Column) -> Column:
+        cost = sum((F.pow(features[axis] - centre[axis], 2) for axis in axes), F.lit(0.0))
         return F.struct(cost.alias("cost"), index.alias("centre"))
 
+    if 0 < len(centres) * len(axes) <= _COMPILED_TERMS:
+        return F.array_min(F.array(*(candidate(c, F.lit(at)) for at, c in enumerate(centres))))
     return F.array_min(F.transform(centres_column(centres), candidate))
 
 
@@ -69,7 +72,7 @@ def _clusters(points: DataFrame, centres: Centres) -> list[Row]:
     features, centre = F.col("features"), centres_column(centres)[F.col("centre")]
     shift = [F.avg(features[axis] - centre[axis]) for axis in range(len(centres[0]))]
     clusters = (
-        points.select("features", computed_once(nearest_centre(features, centres)).alias("nearest"))
+        points.select("features", nearest_centre(features, centres).alias("nearest"))
         .select("features", "nearest.*")
         .groupBy("centre")
         .agg(

@@ -64,7 +64,9 @@ def tag_findings(records: DataFrame, city_shapes: DataFrame) -> DataFrame:
     index = ShapeIndex(cities(city_shapes))
     ratings = decode(records, {"longitude": NUMBER, "latitude": NUMBER, "city": NAME})
     points = ratings.where("readable").select("longitude", "latitude", F.col("city").alias("tag"))
-    swapped = index.tag(points).toDF("latitude", "longitude", "tag", "city")
+    swapped = index.tag(points).withColumns(
+        {"longitude": F.col("latitude"), "latitude": F.col("longitude")}
+    )
     tag = F.col("tag")
     finding = (
         F.when(tag == F.col("city"), "right")

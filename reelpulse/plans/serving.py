@@ -10,7 +10,7 @@ from reelpulse.functions.ratings import loose_name
 from reelpulse.functions.strict_json import NAME, SCALAR, TEXT, Kind
 from reelpulse.operators.messages import decode
 from reelpulse.operators.ordered import after, before, latest, running
-from reelpulse.operators.sizing import join_side, may_broadcast
+from reelpulse.operators.sizing import measured_side
 from reelpulse.session import checkpointed, run_folder
 from reelpulse.sources.tables import read_messages, read_table
 
@@ -126,19 +126,15 @@ def miss_causes(lookups: DataFrame, warehouse: DataFrame) -> DataFrame:
     That is 'too_early' if the name was loaded only later, 'misspelt' if a stored name differs only
     in case or blanks, and else 'no_such_city'. The ``suggestion`` is the first stored such name.
     """
-    names = (
-        decode(warehouse, {"city": NAME})
-        .groupBy("city")
-        .agg(F.min("synced_at").alias("known_since"))
-    )
-    names, row_bytes = checkpointed(names), 64 + 2 * F.octet_length("city")
+    loads = decode(warehouse, {"city": NAME}).groupBy("city")
+    names = loads.agg(F.min("synced_at").alias("known_since"))
+    names = measured_side(names, 64 + 2 * F.octet_length("city"))
     spellings = names.groupBy(loose_name().alias("loose")).agg(
         F.min(F.struct("known_since", "city")).city.alias("suggestion")
     )
-    small = may_broadcast(names.sparkSession, names.agg(F.sum(row_bytes)).first()[0])
     was_loaded = F.isnotnull("known_since")
     misses = (
-        lookups.join(join_side(names, small), "city", "left")
+        lookups.join(names, "city", "left")
         .where(~was_loaded | (F.col("asked_at") < F.col("known_since")))
         .groupBy("city", "known_since")
         .agg(F.count_distinct("lookup_id").alias("lookups"))

@@ -1,7 +1,7 @@
-"""Rehearsals of stops, restarts and live operation, for trying them before they matter.
+"""Rehearsals of stops, restarts, live operation and the broker, to try them before they matter.
 
-Each delivers a recorded topic, unchanged but in several parts, to the very jobs that run in
-production, and reports what they published.
+Each delivers the records of a recorded topic, whole or in several parts, to the very jobs that run
+in production, and reports what they published.
 """
 
 from collections.abc import Sequence

@@ -47,6 +47,14 @@ def test_one_key_at_one_moment_is_sorted_by_many_tasks(unmerged):
     assert _largest_task_share(ranked) < 0.3
 
 
+def test_running_totals_with_the_partitions_of_a_large_cluster(spark):
+    large = spark.newSession()
+    large.conf.set(session.SHUFFLE_PARTITIONS, "20000")
+    rows = large.range(100_000).selectExpr("id % 3 AS key", "id")
+    ranked = ordered.running(rows, ["key"], ["id"], n=ordered.before(F.sum, F.lit(1)))
+    assert ranked.where("zeroifnull(n) = id div 3").count() == 100_000
+
+
 def test_a_crowded_key_is_joined_by_many_tasks(unmerged):
     rows = unmerged.range(20_000).selectExpr("id", "if(id < 15000, 0, id) AS key")
     partners = unmerged.range(19_000).selectExpr("id AS key", "-id AS value")

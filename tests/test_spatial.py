@@ -15,7 +15,7 @@ from reelpulse.sources.folders import read_shape_files
 from reelpulse.sources.tables import read_table
 from reelpulse.sources.versioned import VersionedTable
 from tests.plain_geometry import boundary_distance, covers, first_cover
-from tests.support import assert_same, box, frame, in_order, multipolygon, polygon, rows_of, stated
+from tests.support import assert_same, box, frame, multipolygon, polygon, rows_of, stated
 
 POINTS = "id int, longitude double, latitude double"
 NOWHERE = [(None, 1.0), (1.0, None), (math.nan, 1.0), (1.0, math.inf), (1e300, -1e300)]
@@ -136,6 +136,6 @@ def test_retagging_changes_only_the_city_and_only_once(spark, odd_dir, tmp_path,
     rewritten = VersionedTable(spark, str(tmp_path))
     assert_same(reprocessing.retag(archive, shapes, rewritten), stated(odd_dir, "archive_retag"))
     others = archive.drop("city").columns
-    before, after = rows_of(archive.select(others).distinct()), rewritten.read().select(others)
-    assert repr(rows_of(after)).replace("-0.0,", "0.0,") == repr(in_order(before))
+    before, after = archive.select(others).distinct(), rewritten.read().select(others)
+    assert before.exceptAll(after).union(after.exceptAll(before)).count() == 0
     assert reprocessing.retag(rewritten.read(), shapes, rewritten).isEmpty()
