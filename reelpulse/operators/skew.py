@@ -1,13 +1,15 @@
-"""A shuffled join that shares out crowded keys by the work they cause.
+"""Shuffled joins that share out crowded keys among tasks.
 
-Spark's own skew handling goes by bytes, and misses a key whose few bytes meet many partners.
+Spark's own skew handling goes by bytes, so it misses a key whose few bytes meet many partners, and
+it does not apply to streams with state.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelpulse.operators.sizing import may_broadcast
 from reelpulse.session import checkpointed, fixed_partitions
 
 # Crowded keys are found on this share of the rows, and cut into parts this many to a task.
@@ -33,6 +35,21 @@ def salted_join(
     return split.join(copied.hint("merge"), [*keys, "_part"], how).drop("_part")
 
 
+def lookup_join(
+    stream: DataFrame, table: DataFrame, key: str, row_bytes: Column, parts: int = 32
+) -> DataFrame:
+    """Left-join a stream with a table as it stands now, by broadcast if the table is small enough.
+
+    Otherwise every key is split into ``parts``, since no one knows yet which will be crowded.
+    """
+    stored = checkpointed(table)
+    if may_broadcast(table.sparkSession, stored.agg(F.sum(row_bytes)).first()[0]):
+        return stream.join(F.broadcast(stored), key, "left")
+    split = stream.withColumn("_part", F.pmod(F.hash(*stream.columns), F.lit(parts)))
+    copied = stored.withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
+    return split.join(copied.hint("merge"), [key, "_part"], "left").drop("_part")
+
+
 def _crowded_keys(sample: DataFrame, partners: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The keys with more than one part's worth of pairs, of which there are fewer than parts."""
     all_parts = _PARTS_PER_TASK * fixed_partitions(sample.sparkSession)

@@ -28,7 +28,7 @@ from reelpulse.operators.messages import (
     json_value,
     window_key,
 )
-from reelpulse.operators.sizing import measured_side
+from reelpulse.operators.skew import lookup_join
 from reelpulse.session import run_folder
 from reelpulse.sources.tables import read_messages, stream_messages
 from reelpulse.sources.topics import FolderTopic, Topic
@@ -86,8 +86,8 @@ def baseline_alert_job(
     memory: timedelta = LATENESS,
 ) -> DataStreamWriter:
     """Alert with a ``threshold`` per ``city``, fixed when the job is set up, or ``default``."""
-    fixed = measured_side(thresholds, 48 + F.octet_length("city"))
-    matched = count_updates(records, *_TEXTS).join(fixed, "city", "left")
+    row_bytes = 48 + F.octet_length("city")
+    matched = lookup_join(count_updates(records, *_TEXTS), thresholds, "city", row_bytes)
     updates = matched.fillna({"threshold": default})
     fired = first_alerts(updates, F.col("threshold"), memory)
     return alerts.sink(fired.select(window_key(), _alert_value("threshold"), "msg_ts"), "append")
