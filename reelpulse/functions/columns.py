@@ -18,6 +18,11 @@ def only_if(value: Column, condition: Callable[[Column], Column]) -> Column:
     return F.get(F.filter(F.array(value), condition), 0)
 
 
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)``, with ``value`` computed once however often and wherever the body uses it."""
+    return F.get(F.transform(F.array(value), body), 0)
+
+
 def computed_once(value: ColumnOrName) -> Column:
     """Mark a costly column of a ``select`` so that later filters reuse it.
 

@@ -35,6 +35,18 @@ def salted_join(
     return split.join(copied.hint("merge"), [*keys, "_part"], how).drop("_part")
 
 
+def sized_join(
+    rows: DataFrame, partners: DataFrame, key: str, row_bytes: Column, how: str = "inner"
+) -> DataFrame:
+    """Join by broadcast if the ``partners`` measure small enough, and else by a salted shuffle.
+
+    Both sides are read more than once, so they should be stored or cheap to compute.
+    """
+    if may_broadcast(rows.sparkSession, partners.agg(F.sum(row_bytes)).first()[0]):
+        return rows.join(F.broadcast(partners), key, how)
+    return salted_join(rows, partners, [key], how, rows.sample(SAMPLE_SHARE, seed=0))
+
+
 def lookup_join(
     stream: DataFrame, table: DataFrame, key: str, row_bytes: Column, parts: int = 32
 ) -> DataFrame:

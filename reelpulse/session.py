@@ -2,11 +2,14 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 SETTINGS = {
     "spark.ui.enabled": "false",
@@ -23,6 +26,25 @@ def build_session(name: str) -> SparkSession:
     return SparkSession.getActiveSession() or builder.getOrCreate()
 
 
+def set_defaults(spark: SparkSession, settings: Mapping[str, object]) -> list[str]:
+    """Apply those of the settings that the session has not chosen itself, and name them."""
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, settings[key])
+    return unset
+
+
+@contextmanager
+def defaults(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
+    """Like ``set_defaults``, but only for the work inside the block."""
+    applied = set_defaults(spark, settings)
+    try:
+        yield
+    finally:
+        for key in applied:
+            spark.conf.unset(key)
+
+
 def is_local(spark: SparkSession) -> bool:
     """Whether all executors run on this machine."""
     return spark.sparkContext.master.startswith("local")
@@ -56,3 +78,16 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and keep them in the shared folder, safe from lost executors."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def stored(rows: DataFrame, name: str) -> DataFrame:
+    """Like ``checkpointed``, but as compressed Parquet, which suits large results.
+
+    The shuffle files that led to ``rows`` are released at once, so that the steps of a long job
+    need disk space one after the other and not all together.
+    """
+    spark = rows.sparkSession
+    path = run_folder(spark, name)
+    with defaults(spark, {_FREE_SHUFFLES: "true"}):
+        rows.write.parquet(path, compression="zstd")
+    return spark.read.schema(rows.schema).parquet(path)

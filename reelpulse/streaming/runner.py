@@ -7,7 +7,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from reelpulse.functions.times import interval
-from reelpulse.session import SHUFFLE_PARTITIONS, fixed_partitions, is_local
+from reelpulse.session import SHUFFLE_PARTITIONS, defaults, fixed_partitions, is_local
 
 Trigger = Mapping[str, object]
 
@@ -35,15 +35,9 @@ def start(
 ) -> StreamingQuery:
     """Start a job. Its first start fixes the store and the partitions of its state for good."""
     wanted = {SHUFFLE_PARTITIONS: fixed_partitions(spark)} if is_local(spark) else _CLUSTER_STATE
-    unset = {key: value for key, value in wanted.items() if spark.conf.get(key, None) is None}
     # The query copies the session's settings as it starts, so they can be taken back at once.
-    for key, value in unset.items():
-        spark.conf.set(key, value)
-    try:
+    with defaults(spark, wanted):
         return job.option("checkpointLocation", checkpoint).trigger(**trigger).start()
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
 
 
 def drain(spark: SparkSession, job: DataStreamWriter, checkpoint: str) -> None:
