@@ -44,6 +44,17 @@ def with_component(nodes: DataFrame, node: str, links: DataFrame) -> DataFrame:
     return labelled.select(*nodes.columns, "component")
 
 
+def joined_roots(roots: np.ndarray, links: np.ndarray) -> np.ndarray:
+    """Each numbered node's least connected node, given what it was before these pairs of nodes."""
+    roots, ends = roots.copy(), roots[links]
+    while len(ends := ends[ends[:, 0] != ends[:, 1]]):
+        np.minimum.at(roots, ends.max(axis=1), ends.min(axis=1))
+        while not np.array_equal(roots, roots[roots]):
+            roots = roots[roots]
+        ends = roots[ends]
+    return roots
+
+
 def _stars(batches: Iterator[pd.DataFrame], seed: int) -> Iterator[pd.DataFrame]:
     """For each node in this task's links, the centre of what those links connect it to."""
     reduced = [_contract(links, seed) for links in batches]
@@ -56,10 +67,5 @@ def _contract(links: pd.DataFrame, seed: int) -> pd.DataFrame:
     # All tasks rank the nodes alike, so they tend to pick the same centres.
     by_priority = np.argsort(pd.util.hash_array(pd.util.hash_array(nodes) + np.uint64(seed)))
     nodes, ends = nodes[by_priority], np.argsort(by_priority)[ends].reshape(-1, 2)
-    centre = np.arange(len(nodes))
-    while len(ends := ends[ends[:, 0] != ends[:, 1]]):
-        np.minimum.at(centre, ends.max(axis=1), ends.min(axis=1))
-        while not np.array_equal(centre, centre[centre]):
-            centre = centre[centre]
-        ends = centre[ends]
+    centre = joined_roots(np.arange(len(nodes)), ends)
     return pd.DataFrame({"component": nodes, "centre": nodes[centre]})
