@@ -12,6 +12,8 @@ from reelpulse.session import set_defaults
 
 Batches = Iterable[pa.RecordBatch]
 
+# So much text, and the arrays made from it, stay in the processor's cache.
+SLICE_BYTES = 2**19
 # Odd constants with well-mixed bits, from the SplitMix64 generator.
 MULTIPLIER, _SECOND_MULTIPLIER = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 
@@ -27,7 +29,7 @@ def map_batches(rows: DataFrame, task: Callable[[Batches], Batches], schema: str
     return rows.mapInArrow(task, schema)
 
 
-def text_slices(batches: Batches, size: int = 2**19) -> Iterator[pa.RecordBatch]:
+def text_slices(batches: Batches, size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """The rows in runs with about ``size`` bytes of ``text``. No text is ever cut."""
     for batch in batches:
         for part in even_parts(pc.binary_length(batch["text"]).to_numpy(), size):

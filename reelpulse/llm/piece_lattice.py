@@ -1,78 +1,116 @@
 """The best segmentation of words into pieces, as a join and a fold in built-in functions.
 
-Every substring up to the longest piece's length is joined to the piece table. The matches are the
-edges of the word's lattice; grouped by word and sorted by where they end, they are folded with
-``aggregate``, which keeps the best path to each of the last few positions.
+Every substring up to the longest piece's length is joined to the piece table. At each position the
+longest match brings all the edges that end there, so a word's lattice has a row per character. The
+rows are grouped by word and folded with ``aggregate``: forwards to pick the best edge into each
+position, and backwards to follow those edges from the end of the word.
 """
 
+from collections.abc import Callable
+
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelpulse.functions.columns import let
 from reelpulse.operators.sizing import join_side, may_broadcast
 
-# A task sorts about three edges for each character of its words.
-_CHARACTERS_PER_TASK = 400_000
-# A path is extended by copying only its recent ids, which are settled once they have so many bytes.
-_RECENT_BYTES = 2048
+_CHARACTERS_PER_TASK = 300_000
+# Very long words are handled in stretches, since each step copies what its stretch has so far.
+_STRETCH = 1024
 
 
-def segmented(words: DataFrame, pieces: pa.Table) -> DataFrame:
+def segmented(words: DataFrame, endings: pa.Table) -> DataFrame:
     """``word`` and ``codes``, its ids packed as 32-bit integers, for stored, numbered words.
 
     ``word_id`` must be unique. A word is a run of characters that are pieces themselves, or else a
     single unknown character, which has no edges and is left out.
     """
     spark = words.sparkSession
-    longest = pc.max(pc.utf8_length(pieces["piece"])).as_py()
-    table = join_side(spark.createDataFrame(pieces), may_broadcast(spark, 3 * pieces.nbytes))
+    longest = pc.max(pc.utf8_length(endings["backwards"])).as_py()
+    table = join_side(spark.createDataFrame(endings), may_broadcast(spark, 4 * endings.nbytes))
+    is_unigram = "score" in endings.schema.field("edges").type.value_type.names
     characters = words.agg(F.sum(F.length("word"))).first()[0] or 0
     tasks = max(spark.sparkContext.defaultParallelism, characters // _CHARACTERS_PER_TASK)
     dealt = words.repartition(tasks, "word_id")
-    ahead = F.regexp_extract_all("word", F.lit(f"(?s)(?=(.{{1,{longest}}}))."), 1)
-    edge = F.struct(
-        (F.col("start") + F.col("length")).alias("end"),
-        "length",
-        *(name for name in pieces.column_names if name != "piece"),
-    )
+
+    preceding = F.substring("behind", F.col("length") + 1, 1)
+    is_longest = (F.col("length") == F.col("room")) | ~F.col("goes_on").contains(preceding)
+    positions = F.sort_array(F.collect_list(F.struct("from_end", "edges")), asc=False)
+    trail = _forward(F.col("positions"), _likeliest if is_unigram else _merged, longest)
     paths = (
-        dealt.select("word_id", F.posexplode(ahead).alias("start", "ahead"))
-        .withColumn("length", F.explode(F.sequence(F.lit(1), F.length("ahead"))))
-        .withColumn("piece", F.substring("ahead", 1, F.col("length")))
-        .join(table, "piece")
+        _substrings(dealt, longest)
+        .join(table, "backwards")
+        .where(is_longest)
         .groupBy("word_id")
-        .agg(F.sort_array(F.collect_list(edge)).alias("edges"))
-        .select("word_id", _best_path(F.col("edges"), longest).alias("codes"))
+        .agg(positions.alias("positions"))
+        .select("word_id", let(trail, _backward).alias("codes"))
     )
     return dealt.join(paths.hint("merge"), "word_id").select("word", "codes")
 
 
-def _best_path(edges: Column, longest: int) -> Column:
-    """Viterbi over edges sorted by end and length. ``paths[n]`` ends ``n`` characters back."""
-
-    def path(score: Column, state: Column, settled: Column, recent: Column) -> Column:
-        return F.struct(
-            score.alias("score"), state.alias("state"), settled.alias(
-                "settled"
-            ), recent.alias("recent")
-        )
-
-    def extended(before: Column, edge: Column) -> Column:
-        score = before.score + edge.score
-        usual = path(score, edge.state, before.settled, F.concat(before.recent, edge.code))
-        settling = path(score, edge.state, F.concat(before.settled, before.recent), edge.code)
-        return F.when(F.length(before.recent) < _RECENT_BYTES, usual).otherwise(settling)
-
-    def step(paths: Column, edge: Column) -> Column:
-        # Each position opens with the edge of its one character. Longer ones win ties.
-        opened = F.concat(F.array(extended(paths[0], edge)), F.slice(paths, 1, longest))
-        bettered = F.concat(F.array(extended(paths[edge.length], edge)), F.slice(paths, 2, longest))
-        allowed = (paths[edge.back].state >= edge.least) & (paths[edge.back].state < edge.beyond)
-        no_worse = paths[edge.length].score + edge.score >= paths[0].score
-        return F.when(edge.length == 1, opened).when(allowed & no_worse, bettered).otherwise(paths)
-
-    empty = path(F.lit(0).cast("float"), F.lit(0), F.lit(b""), F.lit(b""))
-    return F.aggregate(
-        edges, F.array(empty), step, lambda paths: F.concat(paths[0].settled, paths[0].recent)
+def _substrings(words: DataFrame, longest: int) -> DataFrame:
+    """Each substring written ``backwards``, which makes it a prefix of what lies ``behind``."""
+    stretches = F.sequence(F.lit(0), F.length("word") - 1, F.lit(_STRETCH))
+    places = F.sequence(F.lit(1), F.least(F.length("stretch"), F.lit(_STRETCH)))
+    return (
+        words.select("word_id", F.reverse("word").alias("word"))
+        .withColumn("skipped", F.explode(stretches))
+        .withColumn("stretch", F.substring("word", F.col("skipped") + 1, _STRETCH + longest))
+        .withColumn("place", F.explode(places))
+        .withColumn("from_end", F.col("skipped") + F.col("place"))
+        .withColumn("behind", F.substring("stretch", F.col("place"), longest))
+        .withColumn("room", F.length("behind"))
+        .withColumn("length", F.explode(F.sequence(F.lit(1), "room")))
+        .withColumn("backwards", F.substring("behind", 1, F.col("length")))
     )
+
+
+def _forward(
+    positions: Column, best_edge: Callable[[Column, Column], Column], longest: int
+) -> Column:
+    """The best edge into each position of a word, as a trail that starts with the last one."""
+
+    def step(trail: Column, position: Column) -> Column:
+        return F.concat(F.array(best_edge(trail, position.edges)), trail)
+
+    def stretch(trail: Column, first: Column) -> Column:
+        recent = F.aggregate(F.slice(positions, first, _STRETCH), F.slice(trail, 1, longest), step)
+        return F.concat(recent, F.slice(trail, longest + 1, F.size(trail)))
+
+    firsts = F.sequence(F.lit(1), F.size(positions), F.lit(_STRETCH))
+    return F.aggregate(firsts, F.slice(positions[0].edges, 1, 0), stretch)
+
+
+def _likeliest(trail: Column, edges: Column) -> Column:
+    """The edge that ends the path of highest score, with that score. Longer edges win ties."""
+
+    def with_total(edge: Column) -> Column:
+        before = F.coalesce(F.get(trail, edge.length - 1).score, F.lit(0).cast("float"))
+        return edge.withField("score", before + edge.score)
+
+    return F.array_max(F.transform(edges, with_total))
+
+
+def _merged(trail: Column, edges: Column) -> Column:
+    """The longest edge whose merge the best path to its middle allows."""
+
+    def longer_if_allowed(best: Column, edge: Column) -> Column:
+        state = F.get(trail, edge.middle).state
+        return F.when((state >= edge.least) & (state < edge.beyond), edge).otherwise(best)
+
+    return F.aggregate(edges, edges[0], longer_if_allowed)
+
+
+def _backward(trail: Column) -> Column:
+    """The packed ids of the edges that lead to the end of the word."""
+
+    def walk(skip: Column, codes: Column) -> Column:
+        return F.struct(skip.alias("skip"), codes.alias("codes"))
+
+    def step(so_far: Column, edge: Column) -> Column:
+        taken = walk(edge.length - 1, F.concat(edge.code, so_far.codes))
+        return F.when(so_far.skip == 0, taken).otherwise(walk(so_far.skip - 1, so_far.codes))
+
+    return F.aggregate(trail, walk(F.lit(0), F.lit(b"")), step).codes

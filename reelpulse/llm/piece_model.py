@@ -32,7 +32,7 @@ def default_model_path() -> str:
 
 
 def load_model(path: str) -> tuple["Codec", pa.Table]:
-    """The codec and the edge table of a unigram or BPE model. Blanks are plain spaces in both.
+    """The codec and the piece table of a unigram or BPE model. Blanks are plain spaces in both.
 
     A model with features that these cannot express is refused, not encoded differently.
     """
@@ -51,16 +51,9 @@ def load_model(path: str) -> tuple["Codec", pa.Table]:
     ):
         raise ValueError(f"{path} is not a plain unigram or BPE model")
 
-    edges = _merge_edges(scores) if trainer.model_type == TrainerSpec.BPE else _free_edges(scores)
-    table = pa.Table.from_pylist(
-        [
-            edge | {"piece": name, "code": np.int32(ids[name]).tobytes()}
-            for name, edge in edges.items()
-        ],
-        pa.schema(
-            {"piece": pa.string(), "code": pa.binary(), "score": pa.float32()}
-            | dict.fromkeys(("state", "back", "least", "beyond"), pa.int32())
-        ),
+    edges = _merge_edges(scores) if trainer.model_type == TrainerSpec.BPE else _scored_edges(scores)
+    table = _endings(
+        {name: edges[name] | {"code": np.int32(n).tobytes()} for name, n in ids.items()}
     )
     surfaces = {
         _Piece.NORMAL: str.encode,
@@ -80,9 +73,34 @@ def load_model(path: str) -> tuple["Codec", pa.Table]:
     return codec, table
 
 
-def _free_edges(scores: dict[str, float]) -> dict[str, dict]:
-    always = {"state": 0, "back": 1, "least": 0, "beyond": 1}
-    return {name: always | {"score": score} for name, score in scores.items()}
+def _endings(edges: dict[str, dict]) -> pa.Table:
+    """A row for each string that a piece ends with, written ``backwards``.
+
+    ``edges`` has the pieces that the string itself ends with, shortest first. ``goes_on`` has the
+    characters that would make a longer row of it, which tells whether a match is the longest.
+    """
+    number = {name[::-1]: place for place, name in enumerate(edges)}
+    rows = {name[:length]: "" for name in number for length in range(1, len(name) + 1)}
+    ending_here = {"": []}
+    for row in rows:
+        ending_here[row] = ending_here[row[:-1]] + ([number[row]] if row in number else [])
+        if len(row) > 1:
+            rows[row[:-1]] += row[-1]
+    narrow = {float: pa.float32(), int: pa.int32(), bytes: pa.binary()}
+    fields = {field: narrow[type(value)] for field, value in next(iter(edges.values())).items()}
+    chosen = pa.array([ending_here[row] for row in rows])
+    listed = pa.array(edges.values(), pa.struct(fields)).take(chosen.values)
+    return pa.table(
+        {
+            "backwards": list(rows),
+            "goes_on": list(rows.values()),
+            "edges": lists(listed, chosen.offsets.to_numpy()),
+        }
+    )
+
+
+def _scored_edges(scores: dict[str, float]) -> dict[str, dict]:
+    return {name: {"score": score, "length": len(name)} for name, score in scores.items()}
 
 
 def _merge_edges(scores: dict[str, float]) -> dict[str, dict]:
@@ -94,9 +112,9 @@ def _merge_edges(scores: dict[str, float]) -> dict[str, dict]:
     state = {path: number for number, path in enumerate(in_order)}
     return {
         name: {
-            "score": 0.0,
+            "length": len(name),
             "state": state[lineage[name]],
-            "back": len(right),
+            "middle": len(right) - 1,
             "least": state[lineage[left]],
             "beyond": bisect_left(in_order, (*lineage[left], (scores[name], ""))),
         }

@@ -12,20 +12,27 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelpulse.llm.arrays import Batches, even_parts, limit_batches, lists, map_batches, text_slices
+from reelpulse.llm.arrays import (
+    SLICE_BYTES,
+    Batches,
+    even_parts,
+    limit_batches,
+    lists,
+    map_batches,
+    text_slices,
+)
 from reelpulse.llm.documents import identified, whole_text
 from reelpulse.llm.piece_lattice import segmented
 from reelpulse.llm.piece_model import Codec, load_model
+from reelpulse.llm.word_table import LONGEST_WORD, WordTable
 from reelpulse.session import stored
 
-# Frequent words are picked from one of so many documents, and have at most so many bytes. The pick
-# decides which way a word's ids take, and never what they are.
-_PROBED, _FREQUENT_WORD_BYTES = 8, 48
-_BYTES_AT_ONCE = 2**21
+# Frequent words are picked from one of so many documents. The pick decides which way a word's ids
+# take, and never what they are.
+_PROBED = 10
 
 
 def encode(docs: DataFrame, model_path: str, frequent_words: int = 2**18) -> DataFrame:
@@ -36,25 +43,23 @@ def encode(docs: DataFrame, model_path: str, frequent_words: int = 2**18) -> Dat
     characters and has no byte fallback, or finds its own sign for a blank in it. Repeated rows are
     encoded alike, and rows without an id are left out.
     """
-    spark = docs.sparkSession
     codec, pieces = load_model(model_path)
     texts = identified(docs).select(F.col("doc_id").cast("bigint"), whole_text())
     frequent = stored(_frequent_words(texts, codec, frequent_words), "frequent-words")
-    known = spark.sparkContext.broadcast(frequent.toArrow()["word"].combine_chunks())
-    rare = stored(
-        map_batches(
-            texts,
-            partial(_rare_words, codec=codec, known=known),
-            "doc_id bigint, words array<string>",
-        )
-        .withColumn("words", F.array_distinct("words")),
-        "rare-words",
-    ).select("doc_id", F.explode("words").alias("word"))
+    by_use = frequent.toArrow().sort_by([("uses", "descending")])
+    known = WordTable(by_use["word"].combine_chunks())
+    others = map_batches(
+        texts, partial(_rare_words, codec=codec, known=known), "doc_id bigint, words array<string>"
+    )
+    rare = stored(others.withColumn("words", F.array_distinct("words")), "rare-words").select(
+        "doc_id", F.explode("words").alias("word")
+    )
 
-    words = frequent.union(rare.select("word").distinct())
+    words = frequent.select("word").union(rare.select("word")).distinct()
     numbered = stored(words.withColumn("word_id", F.monotonically_increasing_id()), "words")
     lexicon = stored(segmented(numbered, pieces), "lexicon").hint("merge")
-    shared = spark.sparkContext.broadcast(frequent.join(lexicon, "word").toArrow().combine_chunks())
+    frequent_codes = frequent.join(lexicon, "word").select("codes").toArrow()["codes"]
+    known_codes = _codes(known.words, frequent_codes.combine_chunks(), codec)
     own = stored(
         rare.join(lexicon, "word").groupBy("doc_id").agg(F.collect_list("codes").alias("codes")),
         "rare-codes",
@@ -62,7 +67,7 @@ def encode(docs: DataFrame, model_path: str, frequent_words: int = 2**18) -> Dat
     packed = map_batches(texts, _pack, "doc_id bigint, bytes int, packed binary")
     return map_batches(
         packed.join(own.hint("merge"), "doc_id", "left"),
-        partial(_assemble, codec=codec, shared=shared),
+        partial(_assemble, codec=codec, known=known, known_codes=known_codes),
         "doc_id bigint, ids array<int>, lossless boolean",
     )
 
@@ -87,25 +92,24 @@ def _frequent_words(texts: DataFrame, codec: Codec, most: int) -> DataFrame:
     some = texts.where(F.pmod(F.xxhash64("doc_id"), F.lit(_PROBED)) == 0)
     return (
         map_batches(some, partial(_word_counts, codec=codec), "word string, uses bigint")
-        .where(F.octet_length("word") <= _FREQUENT_WORD_BYTES)
+        .where(F.octet_length("word") <= LONGEST_WORD)
         .groupBy("word")
         .agg(F.sum("uses").alias("uses"))
         .orderBy(F.desc("uses"), F.octet_length("word"), "word")
         .limit(most)
-        .select("word")
     )
 
 
 def _word_counts(batches: Batches, codec: Codec) -> Iterator[pa.RecordBatch]:
-    for batch in text_slices(batches, _BYTES_AT_ONCE):
-        words, _ = codec.words(batch["text"])
+    for batch in batches:
+        words = pa.chunked_array(codec.words(part["text"])[0] for part in text_slices([batch]))
         yield pa.record_batch(words.value_counts().flatten(), ["word", "uses"])
 
 
-def _rare_words(batches: Batches, codec: Codec, known: Broadcast) -> Iterator[pa.RecordBatch]:
-    for batch in text_slices(batches, _BYTES_AT_ONCE):
+def _rare_words(batches: Batches, codec: Codec, known: WordTable) -> Iterator[pa.RecordBatch]:
+    for batch in text_slices(batches):
         words, bounds = codec.words(batch["text"])
-        rare = np.flatnonzero(pc.invert(pc.is_in(words, known.value)))
+        rare = np.flatnonzero(known.find(words) < 0)
         per_text = lists(words.take(rare), np.searchsorted(rare, bounds))
         yield pa.record_batch({"doc_id": batch["doc_id"], "words": per_text})
 
@@ -120,26 +124,28 @@ def _pack(batches: Batches) -> Iterator[pa.RecordBatch]:
         )
 
 
-def _assemble(batches: Batches, codec: Codec, shared: Broadcast) -> Iterator[pa.RecordBatch]:
+def _assemble(
+    batches: Batches, codec: Codec, known: WordTable, known_codes: pa.Array
+) -> Iterator[pa.RecordBatch]:
     unpacker = zstandard.ZstdDecompressor()
     for batch in batches:
-        for part in even_parts(batch["bytes"].to_numpy(), _BYTES_AT_ONCE):
+        for part in even_parts(batch["bytes"].to_numpy(), SLICE_BYTES):
             rows = batch[part]
             texts = pa.array(map(unpacker.decompress, rows["packed"].to_pylist()), pa.string())
             words, bounds = codec.words(texts)
-            ids = codec.id_lists(
-                _codes(words, codec, shared.value, rows["codes"].flatten()), bounds
-            )
+            entries = known.find(words)
+            rare = np.flatnonzero(entries < 0)
+            entries[rare] = len(known_codes) + np.arange(len(rare))
+            rare_codes = _codes(words.take(rare), rows["codes"].flatten(), codec)
+            codes = pa.concat_arrays([known_codes, rare_codes]).take(entries)
+            ids = codec.id_lists(codes, bounds)
             lossless = pc.equal(codec.decoded(ids), texts)
             yield pa.record_batch({"doc_id": rows["doc_id"], "ids": ids, "lossless": lossless})
 
 
-def _codes(words: pa.Array, codec: Codec, shared: pa.Table, own: pa.Array) -> pa.Array:
-    """The packed ids of each word. What neither table has is a character unknown to the model."""
-    listed = pa.concat_arrays([*shared["word"].chunks, codec.spelled(own)])
-    entry = pc.index_in(words, listed).fill_null(-1).to_numpy().copy()
-    unknown = np.flatnonzero(entry < 0)
-    entry[unknown] = len(listed) + np.arange(len(unknown))
-    return pa.concat_arrays(
-        [*shared["codes"].chunks, own, codec.fallback(words.take(unknown))]
-    ).take(entry)
+def _codes(words: pa.Array, found: pa.Array, codec: Codec) -> pa.Array:
+    """Each word's packed ids out of those ``found``. A word without any is an unknown character."""
+    entries = pc.index_in(words, codec.spelled(found)).fill_null(-1).to_numpy().copy()
+    unknown = np.flatnonzero(entries < 0)
+    entries[unknown] = len(found) + np.arange(len(unknown))
+    return pa.concat_arrays([found, codec.fallback(words.take(unknown))]).take(entries)
