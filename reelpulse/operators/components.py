@@ -28,7 +28,9 @@ def with_component(nodes: DataFrame, node: str, links: DataFrame) -> DataFrame:
                 partial(_stars, seed=step), f"component {node_type}, centre {node_type}"
             )
         )
-        merged = stars.groupBy("component").agg(F.min("centre").alias("merged")).hint("merge")
+        # Stored, it is shuffled anew for each join, which lets Spark split a busy node's rows.
+        least = stars.groupBy("component").agg(F.min("centre").alias("merged"))
+        merged = checkpointed(least).hint("merge")
         links = checkpointed(
             stars.join(merged, "component")
             .where(F.col("centre") != F.col("merged"))

@@ -22,7 +22,8 @@ def salted_join(
 ) -> DataFrame:
     """An inner or left join. A crowded key's rows are split, and its partners go to every part.
 
-    ``sample`` has the keys of some of the ``rows``. It decides only where rows are joined.
+    ``sample`` has the keys of some of the ``rows``. It decides only where rows are joined. Rows are
+    split by their content, which a retried task repeats, so equal rows should carry an id.
     """
     crowded = F.broadcast(_crowded_keys(sample, partners, keys))
     parts = F.coalesce("_parts", F.lit(1))
@@ -35,6 +36,11 @@ def salted_join(
     return split.join(copied.hint("merge"), [*keys, "_part"], how).drop("_part")
 
 
+def split_join(rows: DataFrame, partners: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """A :func:`salted_join` of stored rows, which are sampled for their crowded keys."""
+    return salted_join(rows, partners, [key], how, rows.sample(SAMPLE_SHARE, seed=0))
+
+
 def sized_join(
     rows: DataFrame, partners: DataFrame, key: str, row_bytes: Column, how: str = "inner"
 ) -> DataFrame:
@@ -44,7 +50,7 @@ def sized_join(
     """
     if may_broadcast(rows.sparkSession, partners.agg(F.sum(row_bytes)).first()[0]):
         return rows.join(F.broadcast(partners), key, how)
-    return salted_join(rows, partners, [key], how, rows.sample(SAMPLE_SHARE, seed=0))
+    return split_join(rows, partners, key, how)
 
 
 def lookup_join(
