@@ -23,6 +23,7 @@ import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import datasource as ds
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -38,6 +39,7 @@ ALL_COLUMNS = f"{HEADER_COLUMNS}, http_status int, payload binary"
 
 _FROM_BLOCK = ("http_status", "payload")
 _NOT_HEADERS = ("file", "offset", "headers", *_FROM_BLOCK)
+_NO_HEADER = "__no_header"
 _INDEX_SUFFIX, _INDEX_STEP = ".offsets", 2**20
 _BATCH_BYTES, _OPEN_COST = 2**22, 2**18
 _COMPARISONS = {
@@ -58,10 +60,17 @@ def read_warc(spark: SparkSession, path: str, schema: str = ALL_COLUMNS, **optio
     A missing header is null, and so is one that is no number in a bigint column. The payload of an
     HTTP record is its body, and that of any other its block. Damage fails the job, unless the
     option ``ignoreCorruptFiles`` gives up the rest of the split. ``maxPartitionBytes`` is 128 MiB.
+
+    Spark 4.1 keeps one set of pushed conditions per loaded Python source. So call this anew for
+    each side of a join or union that has conditions of its own.
     """
     _register(spark)
     options = {"minPartitions": spark.sparkContext.defaultParallelism} | options
-    return spark.read.format("warc").schema(schema).options(**options).load(path)
+    records = spark.read.format("warc").schema(
+        f"{schema}, {_NO_HEADER} string"
+    ).load(path, **options)
+    # With a condition that always holds, no query is left with those of the query before it.
+    return records.where(F.isnull(_NO_HEADER)).drop(_NO_HEADER)
 
 
 def write_warc(records: DataFrame, path: str, **options) -> None:
