@@ -3,7 +3,8 @@
 Words and their character n-grams are hashed to vectors. A document is the average of its vectors,
 and a softmax layer turns that into the probabilities of the two labels. Vectors and layer are
 learned together by stochastic gradient descent, on a bounded sample. Case and punctuation stay part
-of the words, since they are much of what marks junk.
+of the words, since they are much of what marks junk. An average knows nothing of order, so a word
+that has occurred before in its text also gets a vector for how long ago that was.
 """
 
 from collections.abc import Iterator, Sequence
@@ -27,6 +28,8 @@ from reelpulse.llm.documents import versioned_texts, whole_text
 from reelpulse.llm.words import DIGIT, LETTER, MARK, SYMBOL, Words
 
 GRAM_SIZES, BUCKETS, DIMENSIONS = (2, 3, 4), 2**18, 8
+# A word's repeat counts as so many features, or its many n-grams would drown it.
+_REPEAT_WEIGHT = 4
 _NOT_BLANK = LETTER | MARK | DIGIT | SYMBOL
 # Until labels say otherwise a text is presumed good, by these logits.
 _PRESUMPTION = (0.0, 2.0)
@@ -118,10 +121,20 @@ def _scores(texts: pa.Array, leanings: np.ndarray, bias: float) -> np.ndarray:
         np.bincount(text, per_word[numbers], len(texts))
         for per_word in (vocabulary.feature_sums(GRAM_SIZES, [leanings])[:, 0], features)
     )
+    repeats, buckets = _repeats(numbers, text)
+    total = total + _REPEAT_WEIGHT * np.bincount(text[repeats], leanings[buckets], len(texts))
+    count = count + _REPEAT_WEIGHT * np.bincount(text[repeats], minlength=len(texts))
     logits = np.column_stack([np.zeros(len(texts)), total / count.clip(1) + bias])
     return np.where(count > 0, _softmax(logits)[:, 1], 0.0)
 
 
+def _repeats(numbers: np.ndarray, text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The words that repeat one of their text, and as bucket the logarithm of the distance."""
+    order = np.argsort(numbers, kind="stable")
+    again = (np.diff(numbers[order]) == 0) & (np.diff(text[order]) == 0)
+    return order[1:][again], np.log2(np.diff(order)[again]).astype(np.int64)
+
+
 def _features(batches: Batches) -> Iterator[pa.RecordBatch]:
     for batch in text_slices(batches):
         found = [bucket_shares(batch["text"].slice(row, 1)) for row in range(len(batch))]
@@ -137,7 +150,8 @@ def _features(batches: Batches) -> Iterator[pa.RecordBatch]:
 def bucket_shares(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The buckets of the features in the texts, and the share of the features that each has."""
     vocabulary, numbers = Words.of(texts, _NOT_BLANK).distinct()
-    uses, buckets, counts = np.bincount(numbers), [np.empty(0, np.int64)], [np.empty(0)]
+    _, repeats = _repeats(numbers, np.zeros_like(numbers))
+    uses, buckets, counts = np.bincount(numbers), [repeats], [np.full(len(repeats), _REPEAT_WEIGHT)]
     for part, word, bucket in vocabulary.features(GRAM_SIZES, BUCKETS):
         buckets.append(bucket)
         counts.append(uses[part][word])
