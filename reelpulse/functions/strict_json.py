@@ -9,6 +9,7 @@ Strings are told from other values by *marking*: a blank goes after every quote.
 JSON valid, and after parsing, the names and the strings are the texts that start with a blank.
 """
 
+import secrets
 from collections.abc import Callable, Mapping
 from typing import NamedTuple
 
@@ -22,6 +23,8 @@ _OPTIONS = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "rejected",
 }
+# A name that no sender can guess. It never leaves the query.
+_TOKEN = f"w{secrets.token_hex(8)}"
 
 
 class Kind(NamedTuple):
@@ -62,7 +65,7 @@ def utf8_text(value: ColumnOrName) -> Column:
 
 def parse(text: Column, data_type: str) -> Column:
     """``text`` as ``data_type``; null unless it is one complete value that fits in every part."""
-    return F.get(only_if(_parse_pair(text, data_type), _is_whole).pair, 0)
+    return _value(only_if(_parse_wrapped(text, data_type), _is_whole))
 
 
 def with_object(rows: DataFrame, name: str, text: Column, members: Members) -> DataFrame:
@@ -72,8 +75,8 @@ def with_object(rows: DataFrame, name: str, text: Column, members: Members) -> D
     quote in a marked member is read again.
     """
     marks = any(kind.needs_marks for kind in members.values())
-    attempt = _parse_pair(_marked(text) if marks else text, _struct_type(members, marks))
-    found = F.get(F.col(name).pair, 0)
+    attempt = _parse_wrapped(_marked(text) if marks else text, _struct_type(members, marks))
+    found = _value(F.col(name))
     usual = _is_whole(F.col(name)) & F.isnotnull(found)
     for key, kind in members.items():
         if marks and kind.data_type == "string":
@@ -160,15 +163,24 @@ def with_member(compact_object: Column, name: str, value: Column) -> Column:
     return F.coalesce(F.when(present, appended(F.to_json(others))), appended(compact_object))
 
 
-def _parse_pair(text: Column, data_type: str) -> Column:
-    """Parse the value as the first of a pair, so that anything after it is a syntax error."""
-    wrapped = F.concat(F.lit('{"pair":['), text, F.lit(",null]}"))
-    return F.from_json(wrapped, f"pair array<{data_type}>, rejected string", _OPTIONS)
+def _parse_wrapped(text: Column, data_type: str) -> Column:
+    """Parse the value inside a wrapper, so that anything after it is a syntax error.
+
+    A value that closes the wrapper early or opens another cannot name the token where it is due.
+    """
+    wrapped = F.concat(F.lit(f'{{"{_TOKEN}":{{"":['), text, F.lit(f'],"{_TOKEN}":null}}}}'))
+    schema = f"{_TOKEN} map<string, array<{data_type}>>, rejected string"
+    return F.from_json(wrapped, schema, _OPTIONS)
 
 
 def _is_whole(parsed: Column) -> Column:
-    pair = parsed.pair
-    return F.isnull(parsed.rejected) & (F.size(pair) == 2) & F.isnull(F.get(pair, 1))
+    entries = parsed[_TOKEN]
+    is_closed = (F.size(entries) == 2) & (F.get(F.map_keys(entries), 1) == _TOKEN)
+    return F.isnull(parsed.rejected) & is_closed & (F.size(F.get(F.map_values(entries), 0)) == 1)
+
+
+def _value(parsed: Column) -> Column:
+    return F.get(F.get(F.map_values(parsed[_TOKEN]), 0), 0)
 
 
 def _struct_type(members: Members, marks: bool = False) -> str:

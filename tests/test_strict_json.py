@@ -113,3 +113,21 @@ def test_setting_a_member_keeps_all_others(spark):
 def test_bytes_that_are_not_utf8_are_no_text(spark):
     values = frame(spark, "value binary", [(b"\xc3\xa9",), (b"\xc3",), (None,)])
     assert rows_of(values.select(strict_json.utf8_text("value"))) == [(None,), (None,), ("é",)]
+
+
+@pytest.mark.parametrize(
+    "value, data_type",
+    [('{"city":"A"}', "struct<city: string>"), ('[{"city":"A"}]', "array<string>")],
+)
+def test_a_value_cannot_close_or_reopen_its_wrapper(spark, value, data_type):
+    endings = [
+        ",null]} junk",
+        "]}} junk",
+        '],"w":null}} junk',
+        f'],"":[{value}',
+        f']}},"w":{{"":[{value}',
+    ]
+    table = _table(spark, [value, *(value + ending for ending in endings)])
+    assert rows_of(
+        table.where(strict_json.parse(F.col("text"), data_type).isNotNull())
+    ) == [(0, value)]
