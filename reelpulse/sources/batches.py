@@ -23,6 +23,22 @@ def file_reader(spark: SparkSession) -> DataStreamReader:
     return spark.readStream.option("maxBytesPerTrigger", limit) if limit else spark.readStream
 
 
+def whole_backlogs(records: DataFrame) -> DataFrame:
+    """The input of a job that forgets or drops by time, which refuses to run with ``BATCH_LIMIT``.
+
+    Files are not in order of time, so cutting a backlog between them would make records late.
+    """
+    if records.isStreaming and records.sparkSession.conf.get(BATCH_LIMIT, None):
+        raise ValueError(f"{BATCH_LIMIT} would change this job's results; run it without")
+    return records
+
+
+def on_every_trigger(stream: DataFrame) -> DataFrame:
+    """The same rows, but with a micro-batch at every trigger and not only when there are some."""
+    ticks = stream.sparkSession.readStream.format("rate-micro-batch").load(rowsPerBatch=1)
+    return stream.unionByName(ticks.where("false").select(), allowMissingColumns=True)
+
+
 def for_each_batch(
     stream: DataFrame, handle: Callable[[DataFrame, Batch], None], mode: str = "append"
 ) -> DataStreamWriter:

@@ -69,5 +69,9 @@ class Folder:
         if self.has(name) or not self._files.rename(self._at(draft), self._at(name)):
             raise FileExistsError(f"could not create {self / name}; is another writer running?")
 
+    def remove(self, name: str) -> None:
+        """Delete a subfolder, which the caller must have made itself."""
+        self._files.delete(self._at(name), True)
+
     def _at(self, name: str):
         return self._path_type(self / name)

@@ -2,7 +2,7 @@
 
 Overwriting Parquet in place loses data if the job dies half way, and appending doubles a batch that
 a restart delivers again. So each write goes to a new folder, and a small version file, written
-last, lists the folders that now make up the table. Nothing is ever deleted.
+last, lists the folders that now make up the table.
 """
 
 import json
@@ -11,13 +11,16 @@ from collections.abc import Callable, Iterable
 from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from reelpulse.sources.batches import Batch, cached, discard
+from reelpulse.sources.batches import Batch, discard
 from reelpulse.sources.storage import Folder
 
+Combine = Callable[[DataFrame], DataFrame]
+
 _NULL_VALUE = "__HIVE_DEFAULT_PARTITION__"
+# When a partition has more folders than this, its newest and smallest are rewritten as one.
+MOST_FOLDERS = 16
 
 
 @dataclass(frozen=True)
@@ -36,13 +39,22 @@ class _Version:
 class VersionedTable:
     """A table for one writer at a time, optionally divided by a date or integer column.
 
-    A write that names a micro-batch which the table already holds changes nothing.
+    A write that names a micro-batch which the table already holds changes nothing. A table for
+    upserts has a function to ``combine`` rows into one per key, in any grouping of the writes.
     """
 
-    def __init__(self, spark: SparkSession, path: str, partition_by: str | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        partition_by: str | None = None,
+        combine: Combine | None = None,
+    ):
         self._spark = spark
         self._folder = Folder(spark, path)
         self._partition_by = partition_by
+        self._combine = combine
+        self._written_here: dict[str, str] = {}
 
     def version(self) -> int:
         """The number of the current version; 0 before the first write."""
@@ -62,25 +74,29 @@ class VersionedTable:
         if state.schema is None:
             raise FileNotFoundError(f"no table has been written to {self._folder.path}")
         chosen = state.folders if partitions is None else map(_partition_text, partitions)
-        paths = [self._folder / path for value in chosen for path in state.folders.get(value, [])]
-        schema = StructType.fromJson(state.schema)
-        reader = self._spark.read.schema(schema).option("basePath", self._folder / "data")
-        return reader.parquet(*paths).select(*schema.names)
+        folders = [state.folders.get(value, []) for value in chosen]
+        paths = [path for some in folders for path in some if not version or self._folder.has(path)]
+        return self._scan(state, paths, combined=any(len(some) > 1 for some in folders))
 
     def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
         """Add rows without a shuffle, which suits rows that come roughly in order of partition."""
-        self._write(rows, batch, keep=lambda value, rewritten: True)
+        self._write(rows, batch, keep=lambda value, path, added: True)
+        self._tidy()
+
+    def upsert(self, changes: DataFrame, batch: Batch | None = None) -> None:
+        """Write only the changes, with one row per key. Readers combine them with the rest."""
+        self.append(self._gathered(changes), batch)
 
     def overwrite(self, rows: DataFrame, batch: Batch | None = None) -> None:
         """Replace all rows."""
-        self._write(self._gathered(rows), batch, keep=lambda value, rewritten: False)
+        self._write(self._gathered(rows), batch, keep=lambda value, path, added: False)
 
     def replace_partitions(
         self, rows: DataFrame, emptied: Iterable = (), batch: Batch | None = None
     ) -> None:
         """Replace the partitions that occur in ``rows`` or in ``emptied``, and keep the others."""
         rows, gone = self._gathered(rows), set(map(_partition_text, emptied))
-        self._write(rows, batch, keep=lambda value, rewritten: not rewritten and value not in gone)
+        self._write(rows, batch, keep=lambda value, path, added: not added and value not in gone)
 
     def drop_partitions(self, values: Iterable) -> None:
         """Leave a version without these partitions. No data is read or written."""
@@ -89,40 +105,56 @@ class VersionedTable:
         if kept != state.folders:
             self._save(replace(state, number=state.number + 1, folders=kept))
 
-    def merge(
-        self,
-        changes: DataFrame,
-        combine: Callable[[DataFrame], DataFrame],
-        batch: Batch | None = None,
-    ) -> None:
-        """Upsert: rewrite the partitions that ``changes`` touches as ``combine(stored + changes)``.
+    def unused_folders(self) -> list[str]:
+        """Data folders that the current version does not list, for the operator to clear away."""
+        return [self._folder / path for path in sorted(self._on_storage().keys() - self._in_use())]
+
+    def partitions_on_storage(self) -> list[str]:
+        """The partition values that the files of any version still hold."""
+        return sorted(set(self._on_storage().values()))
 
-        ``changes`` has the table's columns and is already combined within itself.
+    def purge(self, is_due: Callable[[str], bool] = lambda value: True) -> None:
+        """Delete unused folders of the partitions that are due, which earlier versions then lack.
+
+        Only folders that this very object has written are deleted. Those of earlier runs are never
+        touched, whatever the version files say, and stay among the ``unused_folders``.
         """
-        state = self._load()
-        if not state.folders or state.includes(batch):
-            self.overwrite(changes, batch)
-            return
-        with cached(changes):
-            value = F.col(self._partition_by).cast("string") if self._partition_by else F.lit("")
-            touched = changes.agg(F.collect_set(F.coalesce(value, F.lit(_NULL_VALUE)))).first()[0]
-            if touched:
-                merged = combine(self.read(partitions=touched).unionByName(changes))
-                self.replace_partitions(merged.select(*changes.columns), touched, batch)
+        for path in self._written_here.keys() - self._in_use():
+            if is_due(self._written_here[path]):
+                self._folder.remove(path)
+                del self._written_here[path]
 
-    def unused_folders(self) -> list[str]:
-        """Data folders that the current version does not list, for the operator to clear away."""
-        used = {path for paths in self._load().folders.values() for path in paths}
+    def _in_use(self) -> set[str]:
+        return {path for paths in self._load().folders.values() for path in paths}
+
+    def _on_storage(self) -> dict[str, str]:
         writes = [f"data/{name}" for name in self._folder.names("data")]
-        stored = {path for write in writes for path in self._folders_of(write).values()}
-        return [self._folder / path for path in sorted(stored - used)]
+        return {path: value for write in writes for value, path in self._folders_of(write).items()}
+
+    def _scan(self, state: _Version, paths: Iterable[str], combined: bool) -> DataFrame:
+        schema = StructType.fromJson(state.schema)
+        reader = self._spark.read.schema(schema).option("basePath", self._folder / "data")
+        rows = reader.parquet(*(self._folder / path for path in paths)).select(*schema.names)
+        return self._combine(rows).select(*schema.names) if combined and self._combine else rows
+
+    def _tidy(self) -> None:
+        """Keep folders few. One is rewritten only with newer ones that are as large together."""
+        state, small = self._load(), set()
+        for paths in state.folders.values():
+            if len(paths) > MOST_FOLDERS:
+                sizes = [self._folder.size(path) for path in paths]
+                outgrown = (n for n, size in enumerate(sizes) if size <= sum(sizes[n + 1 :]))
+                small.update(paths[next(outgrown, -2) :])
+        if small:
+            rows = self._gathered(self._scan(state, small, combined=True))
+            self._write(rows, None, keep=lambda value, path, added: path not in small)
 
     def _gathered(self, rows: DataFrame) -> DataFrame:
         """Rows arranged so that each partition gets few files, yet a large one several tasks."""
         return rows.hint("rebalance", self._partition_by) if self._partition_by else rows
 
     def _write(
-        self, rows: DataFrame, batch: Batch | None, keep: Callable[[str, bool], bool]
+        self, rows: DataFrame, batch: Batch | None, keep: Callable[[str, str, bool], bool]
     ) -> None:
         state = self._load()
         if state.includes(batch):
@@ -131,8 +163,11 @@ class VersionedTable:
         write = f"data/write=w{uuid.uuid4().hex}"
         rows.write.parquet(self._folder / write, partitionBy=self._partition_by)
         added = self._folders_of(write)
+        self._written_here |= {path: value for value, path in added.items()}
         folders = {
-            value: paths for value, paths in state.folders.items() if keep(value, value in added)
+            value: kept
+            for value, paths in state.folders.items()
+            if (kept := [path for path in paths if keep(value, path, value in added)])
         }
         folders |= {value: [*folders.get(value, []), path] for value, path in added.items()}
         batches = state.batches | ({batch.query_id: batch.number} if batch else {})

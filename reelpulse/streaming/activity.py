@@ -16,7 +16,7 @@ from reelpulse.functions.times import HOUR, MINUTE, micros, parse_instant, shift
 from reelpulse.operators.messages import decode, json_value, mark_updates, window_key
 from reelpulse.operators.ordered import latest
 from reelpulse.session import run_folder
-from reelpulse.sources.batches import Batch, cached, for_each_batch
+from reelpulse.sources.batches import Batch, cached, for_each_batch, whole_backlogs
 from reelpulse.sources.tables import stream_messages
 from reelpulse.sources.topics import FolderTopic, Topic
 from reelpulse.sources.versioned import VersionedTable
@@ -79,7 +79,7 @@ def silence_job(
 
     # All other records go under the null city, where they only move the time on.
     city = F.when(F.col("is_update") & is_known_city(), F.col("city")).alias("city")
-    return for_each_batch(mark_updates(records).select(city, "msg_ts"), watch)
+    return for_each_batch(mark_updates(whole_backlogs(records)).select(city, "msg_ts"), watch)
 
 
 def reported_silences(records: DataFrame) -> DataFrame:

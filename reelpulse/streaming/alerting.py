@@ -5,20 +5,19 @@ alerted window is remembered for a limited time, so an update that comes much la
 That time is measured by the updates that qualify, so it stands still while all cities are calm.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from datetime import timedelta
 from functools import partial
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from reelpulse.defaults import ALERT_THRESHOLD, LATENESS
 from reelpulse.functions.ratings import is_alert
 from reelpulse.functions.strict_json import INTEGER
-from reelpulse.functions.times import MINUTE, interval, micros
+from reelpulse.functions.times import MINUTE, micros, shifted
 from reelpulse.operators.counts import final_counts
 from reelpulse.operators.messages import (
     SEND_ORDER,
@@ -28,34 +27,70 @@ from reelpulse.operators.messages import (
     json_value,
     window_key,
 )
+from reelpulse.operators.ordered import latest
 from reelpulse.operators.skew import lookup_join
 from reelpulse.session import run_folder
+from reelpulse.sources.batches import Batch, cached, for_each_batch, whole_backlogs
 from reelpulse.sources.tables import read_messages, stream_messages
 from reelpulse.sources.topics import FolderTopic, Topic
-from reelpulse.streaming.dedup import first_per_micro_batch
+from reelpulse.sources.versioned import VersionedTable
 from reelpulse.streaming.runner import drain
 
 _TEXTS = ("start_text", "end_text")
 
 
-def first_alerts(
-    updates: DataFrame, threshold: int | Column = ALERT_THRESHOLD, memory: timedelta = LATENESS
-) -> DataFrame:
-    """From a stream of updates, the first sent above the threshold per known city and window."""
-    candidates = first_per_micro_batch(updates.where(is_alert(threshold)), WINDOW_KEY, SEND_ORDER)
-    watermarked = candidates.withWatermark("msg_ts", interval(memory))
-    return watermarked.dropDuplicatesWithinWatermark(list(WINDOW_KEY))
+def first_updates(updates: DataFrame) -> DataFrame:
+    """Each window's first sent update, and the time of its last as ``last_ts``."""
+    first = F.min(F.struct(*SEND_ORDER, *updates.drop(*WINDOW_KEY, *SEND_ORDER).columns))
+    windows = updates.groupBy(*WINDOW_KEY).agg(
+        first.alias("first"), F.max("msg_ts").alias("last_ts")
+    )
+    return windows.select(*WINDOW_KEY, "first.*", "last_ts")
+
+
+def for_new_alerts(
+    qualifying: DataFrame,
+    alerted: VersionedTable,
+    memory: timedelta,
+    send: Callable[[DataFrame, Batch], None],
+) -> DataStreamWriter:
+    """Pass the first of each window's qualifying updates to ``send``, unless it has just alerted.
+
+    ``alerted`` keeps the windows that alerted at most ``memory`` before the newest of the updates.
+    It is written last, so a micro-batch that is done again sends the same alerts.
+    """
+
+    def handle(updates: DataFrame, batch: Batch) -> None:
+        if alerted.holds(batch):
+            return
+        with cached(first_updates(updates)) as windows:
+            new, known = windows, windows.select(*WINDOW_KEY, "msg_ts")
+            if alerted.version():
+                new = windows.join(alerted.read(), list(WINDOW_KEY), "left_anti")
+                known = alerted.read().union(new.select(*known.columns))
+            send(new, batch)
+            now = windows.agg(F.max("last_ts")).scalar()
+            forgotten = F.coalesce(shifted("msg_ts", memory) < now, F.lit(False))
+            alerted.overwrite(known.where(~forgotten), batch)
+        alerted.purge()
+
+    return for_each_batch(whole_backlogs(qualifying), handle)
 
 
 def alert_job(
     records: DataFrame,
     alerts: Topic,
+    alerted: VersionedTable,
     threshold: int = ALERT_THRESHOLD,
     memory: timedelta = LATENESS,
 ) -> DataStreamWriter:
     """Publish each window's first count above the threshold, in the format of a count message."""
-    fired = first_alerts(count_updates(records, *_TEXTS), threshold, memory)
-    return alerts.sink(fired.select(window_key(), _alert_value()), "append")
+
+    def send(fired: DataFrame, batch: Batch) -> None:
+        alerts.publish(fired.select(window_key(), _alert_value()), batch)
+
+    qualifying = count_updates(records, *_TEXTS).where(is_alert(threshold))
+    return for_new_alerts(qualifying, alerted, memory, send)
 
 
 def city_thresholds(history: DataFrame, percentile: int = 95, min_windows: int = 20) -> DataFrame:
@@ -82,49 +117,65 @@ def baseline_alert_job(
     records: DataFrame,
     thresholds: DataFrame,
     alerts: Topic,
+    alerted: VersionedTable,
     default: int = ALERT_THRESHOLD,
     memory: timedelta = LATENESS,
 ) -> DataStreamWriter:
     """Alert with a ``threshold`` per ``city``, fixed when the job is set up, or ``default``."""
+
+    def send(fired: DataFrame, batch: Batch) -> None:
+        alerts.publish(fired.select(window_key(), _alert_value("threshold"), "msg_ts"), batch)
+
     row_bytes = 48 + F.octet_length("city")
     matched = lookup_join(count_updates(records, *_TEXTS), thresholds, "city", row_bytes)
-    updates = matched.fillna({"threshold": default})
-    fired = first_alerts(updates, F.col("threshold"), memory)
-    return alerts.sink(fired.select(window_key(), _alert_value("threshold"), "msg_ts"), "append")
+    qualifying = matched.fillna({"threshold": default}).where(is_alert(F.col("threshold")))
+    return for_new_alerts(qualifying, alerted, memory, send)
+
+
+def waits_table(spark: SparkSession, path: str) -> VersionedTable:
+    """When each city may alert again under :func:`cooldown_job`, and how many it has held back."""
+    return VersionedTable(spark, path, combine=_last_waits)
 
 
 def cooldown_job(
     records: DataFrame,
     alerts: Topic,
+    alerted: VersionedTable,
+    waits: VersionedTable,
     wait: timedelta = 10 * MINUTE,
     threshold: int = ALERT_THRESHOLD,
     memory: timedelta = LATENESS,
 ) -> DataStreamWriter:
     """Send a city's alert only ``wait`` or more after its last; ``held_before`` counts the rest.
 
-    A city's state is two numbers, and it sees one row per alerting window, not every update.
+    A window that has been forgotten is a new candidate, and so may be sent a second time. Each
+    city's candidates, one per window, are sorted by Spark and walked through as a stream.
     """
-    times = ("msg_ts", "window_start")
-    fired = first_alerts(count_updates(records, *_TEXTS), threshold, memory).withColumns(
-        {name: F.unix_micros(name) for name in times} | {"held_before": F.lit(0).cast("bigint")}
-    )
-    sent = fired.groupBy("city").applyInPandasWithState(
-        partial(_cool_down, wait=micros(wait)),
-        outputStructType=fired.schema,
-        stateStructType="ready_at bigint, held bigint",
-        outputMode="append",
-        timeoutConf=GroupStateTimeout.NoTimeout,
-    )
-    sent = sent.withColumns({name: F.timestamp_micros(name) for name in times})
-    return alerts.sink(sent.select(window_key(), _alert_value("held_before"), "msg_ts"), "append")
+
+    def send(fired: DataFrame, batch: Batch) -> None:
+        if waits.holds(batch):
+            return
+        blank = dict.fromkeys(("ready_at", "held", "held_before"), F.lit(None).cast("bigint"))
+        rows = fired.withColumns(blank)
+        if waits.version():
+            rows = rows.unionByName(waits.read(), allowMissingColumns=True)
+        in_order = rows.repartition("city").sortWithinPartitions("city", "msg_ts", "window_start")
+        walked = in_order.mapInArrow(partial(_cool_down, wait=micros(wait)), rows.schema)
+        with cached(walked.where(F.isnotnull("window_start"))) as judged:
+            sent = judged.where(F.isnotnull("held_before"))
+            alerts.publish(sent.select(window_key(), _alert_value("held_before"), "msg_ts"), batch)
+            waits.upsert(_last_waits(judged.select("city", "ready_at", "held")), batch)
+
+    qualifying = count_updates(records, *_TEXTS).where(is_alert(threshold) & F.isnotnull("msg_ts"))
+    return for_new_alerts(qualifying, alerted, memory, send)
 
 
 def threshold_alerts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alerts that the recorded aggregates topic yields."""
     folder = run_folder(spark, "alerts")
-    alerts = FolderTopic(spark, f"{folder}/alerts")
+    alerts, alerted = _outputs(spark, folder)
     records = stream_messages(spark, data_dir, "aggregate_records")
-    drain(spark, alert_job(records, alerts), f"{folder}/progress")
+    drain(spark, alert_job(records, alerts, alerted), f"{folder}/progress")
     message = ("msg_key", "msg_value")
     return count_updates(alerts.read(), *message).select(
         *WINDOW_KEY, "ratings_per_minute", *(F.col(name).cast("string") for name in message)
@@ -134,10 +185,10 @@ def threshold_alerts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def alerts_by_city_baseline_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alerts when each city is measured against its own history in the warehouse."""
     folder = run_folder(spark, "baseline-alerts")
-    alerts = FolderTopic(spark, f"{folder}/alerts")
+    alerts, alerted = _outputs(spark, folder)
     records = stream_messages(spark, data_dir, "aggregate_records")
     thresholds = city_thresholds(read_messages(spark, data_dir, "warehouse_rows"))
-    drain(spark, baseline_alert_job(records, thresholds, alerts), f"{folder}/progress")
+    drain(spark, baseline_alert_job(records, thresholds, alerts, alerted), f"{folder}/progress")
     return _published(alerts, "threshold").select(
         *WINDOW_KEY, "threshold", "ratings_per_minute", "alerted_at"
     )
@@ -146,12 +197,17 @@ def alerts_by_city_baseline_stream(spark: SparkSession, data_dir: str) -> DataFr
 def alerts_cooldown_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alerts that remain when a city may alert only once in ten minutes."""
     folder = run_folder(spark, "cooled-alerts")
-    alerts = FolderTopic(spark, f"{folder}/alerts")
+    alerts, alerted = _outputs(spark, folder)
     records = stream_messages(spark, data_dir, "aggregate_records")
-    drain(spark, cooldown_job(records, alerts), f"{folder}/progress")
+    waits = waits_table(spark, f"{folder}/waits")
+    drain(spark, cooldown_job(records, alerts, alerted, waits), f"{folder}/progress")
     return _published(alerts, "held_before").select(*WINDOW_KEY, "alerted_at", "held_before")
 
 
+def _outputs(spark: SparkSession, folder: str) -> tuple[Topic, VersionedTable]:
+    return FolderTopic(spark, f"{folder}/alerts"), VersionedTable(spark, f"{folder}/alerted")
+
+
 def _alert_value(*extra: str) -> Column:
     start, end = F.col("start_text").alias("window_start"), F.col("end_text").alias("window_end")
     return json_value(start, end, "city", "ratings_per_minute", *extra)
@@ -162,18 +218,24 @@ def _published(alerts: Topic, extra: str) -> DataFrame:
     return decode(updates, {extra: INTEGER})
 
 
-def _cool_down(
-    city: tuple, batches: Iterator[pd.DataFrame], state: GroupState, *, wait: int
-) -> Iterator[pd.DataFrame]:
-    """Step from one sent alert to the next; those in between are held back."""
-    candidates = pd.concat(batches).sort_values(["msg_ts", "window_start"])
-    times = candidates["msg_ts"].to_numpy()
-    ready_at, held = state.get if state.exists else (times[0], 0)
-    sent, held_before, seen = [], [], 0
-    while (due := max(seen, times.searchsorted(ready_at))) < len(times):
-        sent.append(due)
-        held_before.append(held + due - seen)
-        ready_at, held, seen = times[due] + wait, 0, due + 1
-    state.update((int(ready_at), int(held + len(times) - seen)))
-    if sent:
-        yield candidates.iloc[sent].assign(held_before=held_before)
+def _last_waits(waits: DataFrame) -> DataFrame:
+    return latest(waits, ["city"], ["ready_at", "held"])
+
+
+def _cool_down(batches: Iterator[pa.RecordBatch], wait: int) -> Iterator[pa.RecordBatch]:
+    """Fill in the last three columns. A city's stored wait has no time, and so leads its rows."""
+    current = ready_at = held = None
+    for batch in batches:
+        columns = batch["city"], batch["msg_ts"].cast(pa.int64()), batch["ready_at"], batch["held"]
+        steps = []
+        for city, time, *stored in zip(*(column.to_pylist() for column in columns), strict=True):
+            if city != current:
+                current, (ready_at, held) = city, stored if time is None else (time, 0)
+            held_before = None
+            if time is not None and time >= ready_at:
+                ready_at, held, held_before = time + wait, 0, held
+            elif time is not None:
+                held += 1
+            steps.append((ready_at, held, held_before))
+        filled = [pa.array(values, pa.int64()) for values in zip(*steps, strict=True)]
+        yield pa.record_batch(batch.columns[:-3] + filled, batch.column_names)

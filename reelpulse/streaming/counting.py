@@ -5,7 +5,7 @@ Every record with a time counts, also an unreadable one, which has the null city
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -18,6 +18,7 @@ from reelpulse.functions.times import (
     interval,
     parse_clock_text,
     parse_instant,
+    shifted,
     utc_date,
 )
 from reelpulse.operators.messages import (
@@ -31,10 +32,10 @@ from reelpulse.operators.messages import (
 )
 from reelpulse.operators.ordered import latest
 from reelpulse.session import run_folder
-from reelpulse.sources.batches import Batch, for_each_batch
+from reelpulse.sources.batches import Batch, cached, for_each_batch, whole_backlogs
 from reelpulse.sources.tables import stream_messages
 from reelpulse.sources.topics import FolderTopic, Topic
-from reelpulse.sources.versioned import VersionedTable
+from reelpulse.sources.versioned import Combine, VersionedTable
 from reelpulse.streaming.runner import drain
 
 _SLIDING_MEMBERS = {
@@ -46,9 +47,19 @@ _SLIDING_MEMBERS = {
 }
 
 
-def windows_table(spark: SparkSession, path: str) -> VersionedTable:
-    """A table of rows about windows, divided by the column that :func:`dated` adds."""
-    return VersionedTable(spark, path, partition_by="window_date")
+def windows_table(spark: SparkSession, path: str, combine: Combine) -> VersionedTable:
+    """A table of upserted rows about windows, divided by the column that :func:`dated` adds."""
+    return VersionedTable(spark, path, "window_date", combine)
+
+
+def counts_table(spark: SparkSession, path: str) -> VersionedTable:
+    """A windows table in which a row of a later ``revision`` replaces the earlier one."""
+    return windows_table(spark, path, lambda rows: latest(rows, WINDOW_KEY, ["revision"]))
+
+
+def sums_table(spark: SparkSession, path: str) -> VersionedTable:
+    """A windows table whose upserts add up."""
+    return windows_table(spark, path, _window_sums)
 
 
 def dated(windows: DataFrame) -> DataFrame:
@@ -68,7 +79,7 @@ def window_counts(
     A stream forgets a window, and drops its records, once it has seen a time ``lateness`` past it.
     """
     return (
-        with_city(records.where(F.isnotnull("msg_ts")))
+        with_city(whole_backlogs(records).where(F.isnotnull("msg_ts")))
         .withWatermark("msg_ts", interval(lateness))
         .groupBy(F.window("msg_ts", interval(window), interval(slide or window)), "city")
         .agg(F.count("*").alias(name))
@@ -115,15 +126,14 @@ def stored_counts_job(
     window: timedelta = WINDOW,
     lateness: timedelta = LATENESS,
 ) -> DataStreamWriter:
-    """Upsert the counts into a :func:`windows_table`.
+    """Upsert the counts into a :func:`counts_table`.
 
     A new count replaces the stored one, so reading the topic again from the start repairs the table
     instead of doubling it.
     """
 
     def upsert(counts: DataFrame, batch: Batch) -> None:
-        stamped = counts.withColumn("revision", F.lit(rates.version() + 1))
-        rates.merge(stamped, lambda rows: latest(rows, WINDOW_KEY, ["revision"]), batch)
+        rates.upsert(counts.withColumn("revision", F.lit(rates.version() + 1)), batch)
 
     return for_each_batch(dated(window_counts(records, window, lateness)), upsert, "update")
 
@@ -131,42 +141,40 @@ def stored_counts_job(
 def distinct_count_job(
     records: DataFrame,
     rates: VersionedTable,
+    open_messages: VersionedTable,
     window: timedelta = WINDOW,
     lateness: timedelta = LATENESS,
 ) -> DataStreamWriter:
-    """Keep each window's number of ``records`` and of distinct ``messages`` in a windows table.
+    """Keep each window's number of distinct ``messages`` and of ``records`` in a sums table.
 
-    Copies of a message have the same time and bytes. The state has a row per message beside the row
-    per window, both from one aggregation. Unlike ``dropDuplicates`` this merges copies before the
-    shuffle, still counts them, and forgets a window and its messages at the same moment.
+    Copies of a message have the same time and bytes. ``open_messages`` has the digests of those in
+    the windows that still take late records, and forgets a window's messages when it closes.
     """
-    message = F.struct(F.unix_micros("msg_ts"), F.unhex(F.sha2("msg_value", 256)))
-    changed = (
-        with_city(records.where(F.isnotnull("msg_ts")))
-        .select("msg_ts", "city", F.explode(F.array(message, F.lit(None))).alias("message"))
-        .withColumn("batch_time", F.current_timestamp())
-        .withWatermark("msg_ts", interval(lateness))
-        .groupBy(F.window("msg_ts", interval(window)), "city", "message")
-        .agg(
-            F.count("*").alias("copies"),
-            (F.min("batch_time") == F.max("batch_time")).alias("is_new"),
-        )
-    )
-
-    def totals(rows: DataFrame) -> DataFrame:
-        sums = F.sum("messages").alias("messages"), F.max("records").alias("records")
-        return dated(rows.groupBy(*WINDOW_KEY).agg(*sums))
 
-    def upsert(rows: DataFrame, batch: Batch) -> None:
-        parts = rows.select(
-            "city",
-            F.col("window.start").alias("window_start"),
-            (F.isnotnull("message") & F.col("is_new")).cast("bigint").alias("messages"),
-            F.when(F.isnull("message"), F.col("copies")).alias("records"),
+    def is_open(seen: DataFrame) -> Column:
+        closes = shifted(floor_time("msg_ts", window), window + lateness)
+        return F.coalesce(closes > seen.agg(F.max("msg_ts")).scalar(), F.lit(True))
+
+    def count(rows: DataFrame, batch: Batch) -> None:
+        if open_messages.holds(batch):
+            return
+        copies = rows.withColumn("arrived", F.lit(1))
+        if open_messages.version():
+            known = open_messages.read().withColumn("arrived", F.lit(0))
+            copies = copies.where(is_open(known)).union(known)
+        messages = copies.groupBy(*rows.columns).agg(
+            F.min("arrived").alias("messages"), F.sum("arrived").alias("records")
         )
-        rates.merge(totals(parts), totals, batch)
+        with cached(messages):
+            start = floor_time("msg_ts", window).alias("window_start")
+            added = messages.where("records > 0").select("city", start, "messages", "records")
+            rates.upsert(_window_sums(added), batch)
+            open_messages.overwrite(messages.where(is_open(messages)).select(*rows.columns), batch)
+        open_messages.purge()
 
-    return for_each_batch(changed, upsert, "update")
+    timed = with_city(whole_backlogs(records).where(F.isnotnull("msg_ts")))
+    digest = F.unhex(F.sha2("msg_value", 256)).alias("digest")
+    return for_each_batch(timed.select("msg_ts", "city", digest), count)
 
 
 def payload_time_job(
@@ -174,8 +182,7 @@ def payload_time_job(
 ) -> DataStreamWriter:
     """Count by the time at which a rating was given, or by ``msg_ts`` if that is not a valid time.
 
-    No window ever closes, so the counts live in the windows table and not in the stream's state.
-    Each micro-batch is added to the dates that it touches.
+    No window ever closes, so the counts live in a :func:`sums_table` and not in the stream's state.
     """
     ratings = decode(records, {"city": TEXT, "datetime": TEXT}).withColumn(
         "given_at", computed_once(parse_clock_text("rated_at"))
@@ -186,12 +193,7 @@ def payload_time_job(
         F.lit(1).alias("ratings_per_minute"),
         F.isnull("given_at").cast("int").alias("fallbacks"),
     ).where(F.isnotnull("window_start"))
-
-    def totals(rows: DataFrame) -> DataFrame:
-        sums = [F.sum(name).alias(name) for name in ("ratings_per_minute", "fallbacks")]
-        return dated(rows.groupBy(*WINDOW_KEY).agg(*sums))
-
-    return for_each_batch(placed, lambda rows, batch: rates.merge(totals(rows), totals, batch))
+    return for_each_batch(placed, lambda rows, batch: rates.upsert(_window_sums(rows), batch))
 
 
 def city_rates_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -230,9 +232,10 @@ def rates_closed_windows_stream(spark: SparkSession, data_dir: str) -> DataFrame
 def rates_without_retries_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Minute counts without retried sends; ``inflated`` marks those that alert only with them."""
     folder = run_folder(spark, "distinct-counts")
-    rates = windows_table(spark, f"{folder}/rates")
+    rates = sums_table(spark, f"{folder}/rates")
     records = stream_messages(spark, data_dir, "raw_records")
-    drain(spark, distinct_count_job(records, rates), f"{folder}/progress")
+    open_messages = VersionedTable(spark, f"{folder}/open-messages")
+    drain(spark, distinct_count_job(records, rates, open_messages), f"{folder}/progress")
     messages, total = F.col("messages"), F.col("records")
     return rates.read().select(
         *WINDOW_KEY,
@@ -245,7 +248,12 @@ def rates_without_retries_stream(spark: SparkSession, data_dir: str) -> DataFram
 def rates_by_payload_time_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Minute counts by when ratings were given, however late they arrived."""
     folder = run_folder(spark, "payload-time-counts")
-    rates = windows_table(spark, f"{folder}/rates")
+    rates = sums_table(spark, f"{folder}/rates")
     records = stream_messages(spark, data_dir, "raw_records")
     drain(spark, payload_time_job(records, rates), f"{folder}/progress")
     return rates.read().drop("window_date")
+
+
+def _window_sums(rows: DataFrame) -> DataFrame:
+    sums = [F.sum(name).alias(name) for name in rows.drop(*WINDOW_KEY, "window_date").columns]
+    return dated(rows.groupBy(*WINDOW_KEY).agg(*sums))

@@ -19,8 +19,18 @@ from reelpulse.streaming.counting import dated, windows_table
 from reelpulse.streaming.runner import drain
 
 
+def current_table(spark: SparkSession, path: str) -> VersionedTable:
+    """The table of :func:`current_rates_job`."""
+    return windows_table(spark, path, _last_with_outcome)
+
+
+def serving_table(spark: SparkSession, path: str) -> VersionedTable:
+    """The table of :func:`newest_minute_job`."""
+    return VersionedTable(spark, path, combine=_newest)
+
+
 def seed_current_rates(history: DataFrame, current: VersionedTable) -> None:
-    """Start a windows table with the last update of each window in the warehouse."""
+    """Start the table with the last update of each window in the warehouse."""
     current.overwrite(_current_rows(history, "kept"))
 
 
@@ -28,26 +38,22 @@ def current_rates_job(records: DataFrame, current: VersionedTable) -> DataStream
     """Upsert each window's last sent count; ``outcome`` says what became of the seeded row."""
 
     def upsert(rows: DataFrame, batch: Batch) -> None:
-        current.merge(_current_rows(rows, "inserted"), _last_with_outcome, batch)
+        current.upsert(_current_rows(rows, "inserted"), batch)
 
     return for_each_batch(records.select(*SEND_ORDER, "msg_value"), upsert)
 
 
 def newest_minute_job(records: DataFrame, serving: VersionedTable) -> DataStreamWriter:
     """Keep each city's newest window with its last sent count. Older windows never displace it."""
-
-    def newest(updates: DataFrame) -> DataFrame:
-        return latest(updates, ["city"], ["window_start", *SEND_ORDER])
-
     return for_each_batch(
-        count_updates(records), lambda rows, batch: serving.merge(newest(rows), newest, batch)
+        count_updates(records), lambda rows, batch: serving.upsert(_newest(rows), batch)
     )
 
 
 def current_rates_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current count of every window, from the warehouse with the aggregates topic merged in."""
     folder = run_folder(spark, "current-rates")
-    current = windows_table(spark, f"{folder}/rates")
+    current = current_table(spark, f"{folder}/rates")
     seed_current_rates(read_messages(spark, data_dir, "warehouse_rows"), current)
     records = stream_messages(spark, data_dir, "aggregate_records")
     drain(spark, current_rates_job(records, current), f"{folder}/progress")
@@ -57,12 +63,16 @@ def current_rates_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def latest_rates_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The serving table at the end of the recorded aggregates topic."""
     folder = run_folder(spark, "newest-minutes")
-    serving = VersionedTable(spark, f"{folder}/serving")
+    serving = serving_table(spark, f"{folder}/serving")
     records = stream_messages(spark, data_dir, "aggregate_records")
     drain(spark, newest_minute_job(records, serving), f"{folder}/progress")
     return serving.read().select(*WINDOW_KEY, "ratings_per_minute", "msg_ts")
 
 
+def _newest(updates: DataFrame) -> DataFrame:
+    return latest(updates, ["city"], ["window_start", *SEND_ORDER])
+
+
 def _current_rows(records: DataFrame, outcome: str) -> DataFrame:
     return dated(final_counts(records).withColumn("outcome", F.lit(outcome)))
 

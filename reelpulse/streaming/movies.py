@@ -13,7 +13,7 @@ from reelpulse.functions.times import MINUTE, floor_time, micros
 from reelpulse.operators.messages import WINDOW_KEY, decode
 from reelpulse.operators.ordered import latest, top
 from reelpulse.session import run_folder
-from reelpulse.sources.batches import Batch, cached, for_each_batch
+from reelpulse.sources.batches import Batch, cached, for_each_batch, whole_backlogs
 from reelpulse.sources.tables import stream_messages
 from reelpulse.sources.versioned import VersionedTable
 from reelpulse.streaming.counting import dated, windows_table
@@ -23,6 +23,18 @@ from reelpulse.streaming.runner import drain
 COUNTERS = 1000
 
 
+def scores_table(spark: SparkSession, path: str) -> VersionedTable:
+    """The table of :func:`movie_scores_job`."""
+    return VersionedTable(spark, path, combine=_totals)
+
+
+def explanations_table(spark: SparkSession, path: str) -> VersionedTable:
+    """The table of :func:`alert_movies_job`. A minute's last ranking has its highest count."""
+    return windows_table(
+        spark, path, lambda rows: latest(rows, [*WINDOW_KEY, "place"], ["ratings_per_minute"])
+    )
+
+
 def movie_scores_job(records: DataFrame, scores: VersionedTable) -> DataStreamWriter:
     """Add each micro-batch to running totals per movie. Scores are halves, so sums are exact."""
     ratings = decode(records, {"movieId": STRING, "rating": STRING}).where(is_movie_id())
@@ -33,12 +45,7 @@ def movie_scores_job(records: DataFrame, scores: VersionedTable) -> DataStreamWr
         score().alias("score_sum"),
         F.col("msg_ts").alias("last_ts"),
     )
-
-    def totals(rows: DataFrame) -> DataFrame:
-        sums = [F.sum(name).alias(name) for name in ("ratings", "scored", "score_sum")]
-        return rows.groupBy("movie_id").agg(*sums, F.max("last_ts").alias("last_ts"))
-
-    return for_each_batch(single, lambda rows, batch: scores.merge(totals(rows), totals, batch))
+    return for_each_batch(single, lambda rows, batch: scores.upsert(_totals(rows), batch))
 
 
 def heavy_movies_job(
@@ -118,15 +125,12 @@ def alert_movies_job(
             F.sum("movie_ratings").alias("movie_ratings")
         )
         with cached(counts):
-            explanations.merge(
-                _leading_movies(counts, threshold, places),
-                lambda rows: latest(rows, [*WINDOW_KEY, "place"], ["ratings_per_minute"]),
-                batch,
-            )
+            explanations.upsert(_leading_movies(counts, threshold, places), batch)
             open_minutes.overwrite(counts.where(_is_open(counts, lateness)), batch)
+        open_minutes.purge()
 
     ratings = (
-        decode(records, {"movieId": STRING, "city": STRING})
+        decode(whole_backlogs(records), {"movieId": STRING, "city": STRING})
         .where(F.isnotnull("msg_ts") & is_known_city())
         .select(
             "city",
@@ -141,7 +145,7 @@ def alert_movies_job(
 def movie_scores_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each movie's number of ratings and mean score at the end of the recorded raw topic."""
     folder = run_folder(spark, "movie-scores")
-    scores = VersionedTable(spark, f"{folder}/scores")
+    scores = scores_table(spark, f"{folder}/scores")
     records = stream_messages(spark, data_dir, "raw_records")
     drain(spark, movie_scores_job(records, scores), f"{folder}/progress")
     mean = F.try_divide("score_sum", "scored").alias("mean_rating")
@@ -160,13 +164,18 @@ def heavy_movies_approx_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def alert_top_movies_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three most rated movies of each alerting city and minute on the recorded raw topic."""
     folder = run_folder(spark, "alert-movies")
-    explanations = windows_table(spark, f"{folder}/explanations")
+    explanations = explanations_table(spark, f"{folder}/explanations")
     open_minutes = VersionedTable(spark, f"{folder}/open-minutes")
     records = stream_messages(spark, data_dir, "raw_records")
     drain(spark, alert_movies_job(records, explanations, open_minutes), f"{folder}/progress")
     return explanations.read().drop("window_date")
 
 
+def _totals(rows: DataFrame) -> DataFrame:
+    sums = [F.sum(name).alias(name) for name in ("ratings", "scored", "score_sum")]
+    return rows.groupBy("movie_id").agg(*sums, F.max("last_ts").alias("last_ts"))
+
+
 def _is_open(seen: DataFrame, lateness: timedelta) -> Column:
     """Whether a ``window_start`` is at most ``lateness`` before the newest one in ``seen``."""
     newest = seen.agg(F.unix_micros(F.max("window_start"))).first()[0]

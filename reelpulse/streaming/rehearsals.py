@@ -1,28 +1,27 @@
-"""Rehearsals of stops, restarts, live operation and the broker, to try them before they matter.
+"""Rehearsals of stops, restarts and the broker, to try them before they matter.
 
 Each delivers the records of a recorded topic, whole or in several parts, to the very jobs that run
 in production, and reports what they published.
 """
 
 from collections.abc import Sequence
-from datetime import UTC, datetime, timedelta
+from datetime import UTC, datetime
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
-from reelpulse.functions.times import slot
 from reelpulse.operators.messages import RECORD_KEY, SEND_ORDER, WINDOW_KEY
 from reelpulse.operators.ordered import latest
 from reelpulse.plans.decoding import typed_counts
 from reelpulse.session import run_folder
 from reelpulse.sources.kafka import Broker, open_topic
-from reelpulse.sources.tables import read_messages, read_table
-from reelpulse.sources.topics import FolderTopic, Topic
+from reelpulse.sources.tables import read_messages
+from reelpulse.sources.topics import FolderTopic
+from reelpulse.sources.versioned import VersionedTable
 from reelpulse.streaming.alerting import alert_job
-from reelpulse.streaming.counting import count_job, stored_counts_job, windows_table
-from reelpulse.streaming.runner import drain, start
+from reelpulse.streaming.counting import count_job, counts_table, stored_counts_job
+from reelpulse.streaming.runner import drain
 from reelpulse.streaming.system import TOPICS
 
 # A hard moment to stop at: half way through a minute, during a burst of the recorded traffic.
@@ -38,27 +37,6 @@ def split_at(records: DataFrame, arrival: str, moments: Sequence[datetime]) -> l
     return [*parts, records]
 
 
-def busiest_moments(records: DataFrame, arrival: str, count: int) -> list[datetime]:
-    """The starts of the ten-second slots in which most records arrive."""
-    span = timedelta(seconds=10)
-    slots = records.groupBy(slot(arrival, span).alias("slot")).count()
-    busiest = slots.orderBy(F.desc("count"), "slot").limit(count).collect()
-    return [datetime.fromtimestamp(0, UTC) + row.slot * span for row in busiest]
-
-
-def play_live(
-    parts: Sequence[DataFrame], source: FolderTopic, job: DataStreamWriter, checkpoint: str
-) -> None:
-    """Run a job with back-to-back triggers while the parts arrive on its source, one by one."""
-    query = start(parts[0].sparkSession, job, checkpoint)
-    try:
-        for part in parts:
-            source.mirror(part)
-            query.processAllAvailable()
-    finally:
-        query.stop()
-
-
 def rates_resume_after_stop(
     spark: SparkSession, data_dir: str, stop_at: datetime = STOP_AT
 ) -> DataFrame:
@@ -80,7 +58,7 @@ def rates_replay_from_earliest(
 ) -> DataFrame:
     """Restart the count job without its progress: what reading it all again does to its table."""
     folder = run_folder(spark, "count-replay")
-    raw, rates = FolderTopic(spark, f"{folder}/raw"), windows_table(spark, f"{folder}/rates")
+    raw, rates = FolderTopic(spark, f"{folder}/raw"), counts_table(spark, f"{folder}/rates")
     stored = []
     parts = split_at(read_messages(spark, data_dir, "raw_records"), "appended_at", [stop_at])
     for run, part in enumerate(parts, 1):
@@ -99,11 +77,11 @@ def alerts_resume_after_stop(
     """Stop and resume the alert job: which run first alerted each window, and how often it did."""
     folder = run_folder(spark, "alert-restart")
     counts, alerts = _topics(spark, folder, "aggregates", "alerts")
-    published = []
+    alerted, published = VersionedTable(spark, f"{folder}/alerted"), []
     parts = split_at(read_messages(spark, data_dir, "aggregate_records"), "msg_ts", [stop_at])
     for run, part in enumerate(parts, 1):
         counts.mirror(part)
-        drain(spark, alert_job(counts.stream(), alerts), f"{folder}/progress")
+        drain(spark, alert_job(counts.stream(), alerts, alerted), f"{folder}/progress")
         published.append(typed_counts(alerts.read()).withColumn("after_run", F.lit(run)))
     return (
         DataFrame.union(*published)
@@ -115,49 +93,25 @@ def alerts_resume_after_stop(
     )
 
 
-def rates_live_emission(spark: SparkSession, data_dir: str, pauses: int = 3) -> DataFrame:
-    """Every count that the live count job publishes, intermediate ones included.
+def try_broker(broker: Broker, raw_records: DataFrame, counts: DataFrame) -> DataFrame:
+    """Write all three topics on a broker, read them back and say what each holds.
 
-    The raw topic pauses at its busiest moments, where most windows are open across micro-batches.
+    The records are published and the alert job fills the third topic, all under names that start
+    with ``rehearsal-``.
     """
-    folder = run_folder(spark, "live-counts")
-    raw, aggregates = _topics(spark, folder, "raw", "aggregates")
-    records = read_messages(spark, data_dir, "raw_records")
-    parts = split_at(records, "appended_at", busiest_moments(records, "appended_at", pauses))
-    play_live(parts, raw, count_job(raw.stream(), aggregates), f"{folder}/progress")
-    return _numbered(aggregates, "update_no")
-
-
-def alerts_live_refire(spark: SparkSession, data_dir: str, pauses: int = 3) -> DataFrame:
-    """Every alert of the live alert job; ``alert_no`` above 1 is a forgotten window firing again.
-
-    The aggregates topic pauses at its busiest moments, which is where restarts resend old windows.
-    """
-    folder = run_folder(spark, "live-alerts")
-    counts, alerts = _topics(spark, folder, "aggregates", "alerts")
-    records = read_messages(spark, data_dir, "aggregate_records")
-    parts = split_at(records, "msg_ts", busiest_moments(records, "msg_ts", pauses))
-    play_live(parts, counts, alert_job(counts.stream(), alerts), f"{folder}/progress")
-    return _numbered(alerts, "alert_no")
-
-
-def broker_topics_read_write(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Try the session's broker: write all three topics, read them back and say what each holds.
-
-    The recorded topics are published and the alert job fills the third, all under names that start
-    with ``rehearsal-``. A session without a broker uses folders, which ``transport`` shows.
-    """
-    folder, broker = run_folder(spark, "topics"), Broker.of_session(spark)
+    spark = counts.sparkSession
+    folder = run_folder(spark, "topics")
     topics = {name: open_topic(spark, f"rehearsal-{name}", folder, broker) for name in TOPICS}
-    topics["raw"].publish(read_table(spark, data_dir, "raw_records"))
+    topics["raw"].publish(raw_records)
     # Publishing gives new offsets, and alerts depend on the order of counts sent at one instant.
-    counts = read_table(spark, data_dir, "aggregate_records")
     topics["aggregates"].publish(counts.orderBy(*RECORD_KEY))
-    drain(spark, alert_job(topics["aggregates"].stream(), topics["alerts"]), f"{folder}/progress")
+    alerted = VersionedTable(spark, f"{folder}/alerted")
+    job = alert_job(topics["aggregates"].stream(), topics["alerts"], alerted)
+    drain(spark, job, f"{folder}/progress")
     named = (topic.read().withColumn("topic", F.lit(name)) for name, topic in topics.items())
     return (
         reduce(DataFrame.union, named)
-        .groupBy("topic", F.lit("kafka" if broker else "folder").alias("transport"))
+        .groupBy("topic")
         .agg(
             F.count("*").alias("records"),
             F.count("msg_key").alias("keyed_records"),
@@ -175,9 +129,3 @@ def _side_by_side(earlier: DataFrame, final: DataFrame) -> DataFrame:
     earlier = earlier.select(*WINDOW_KEY, F.col("ratings_per_minute").alias("earlier"))
     windows = final.unionByName(earlier, allowMissingColumns=True).groupBy(*WINDOW_KEY)
     return windows.agg(*(F.max(name).alias(name) for name in ("earlier", "ratings_per_minute")))
-
-
-def _numbered(topic: Topic, name: str) -> DataFrame:
-    """A topic's counts, numbered within their window, which has at most one per micro-batch."""
-    number = F.row_number().over(Window.partitionBy(*WINDOW_KEY).orderBy(*SEND_ORDER))
-    return typed_counts(topic.read()).select(*WINDOW_KEY, number.alias(name), "ratings_per_minute")

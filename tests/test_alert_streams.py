@@ -9,7 +9,6 @@ from reelpulse.defaults import LATENESS
 from reelpulse.sources.topics import FolderTopic
 from reelpulse.sources.versioned import VersionedTable
 from reelpulse.streaming import activity, alerting, current, rehearsals
-from reelpulse.streaming.counting import windows_table
 from tests.deliveries import Deliveries
 from tests.support import at, count, frame, rows_of, stated
 
@@ -24,12 +23,17 @@ def alerts(spark, tmp_path) -> FolderTopic:
     return FolderTopic(spark, f"{tmp_path}/alerts")
 
 
+@pytest.fixture
+def alerted(spark, tmp_path) -> VersionedTable:
+    return VersionedTable(spark, f"{tmp_path}/alerted")
+
+
 def _published(topic: FolderTopic, *members: str) -> list[tuple]:
     values = [json.loads(value) for (value,) in rows_of(topic.read().select("msg_value"))]
     return sorted(tuple(value[name] for name in members) for value in values)
 
 
-def _qualifying(data_dir: str) -> dict[tuple, list]:
+def qualifying_times(data_dir: str) -> dict[tuple, list]:
     """The times at which each window was sent with a count that calls for an alert."""
     updates = stated(data_dir, "count_updates")
     times = defaultdict(list)
@@ -40,8 +44,8 @@ def _qualifying(data_dir: str) -> dict[tuple, list]:
     return times
 
 
-def test_a_window_alerts_once_until_it_is_forgotten(counts, alerts):
-    counts.job = lambda records: alerting.alert_job(records, alerts)
+def test_a_window_alerts_once_until_it_is_forgotten(counts, alerts, alerted):
+    counts.job = lambda records: alerting.alert_job(records, alerts, alerted)
     counts.deliver(
         (at(0, 30), count("A", 0, 30)),
         (at(0, 10), count("A", 0, 20)),
@@ -52,14 +56,14 @@ def test_a_window_alerts_once_until_it_is_forgotten(counts, alerts):
     counts.redo_last_delivery()
     counts.deliver((at(10), count("A", 0, 31)), (at(60), count("B", 59, 22)))
     assert _published(alerts, "city", "ratings_per_minute") == [("A", 21), ("B", 22)]
-    assert counts.state_rows == 1
+    assert alerted.read().count() == 1
     counts.deliver((at(61), count("A", 0, 40)), (at(61), count("B", 59, 23)))
     assert _published(alerts, "city", "ratings_per_minute") == [("A", 21), ("A", 40), ("B", 22)]
 
 
-def test_cities_alert_by_their_own_threshold(spark, counts, alerts, either_join):
+def test_cities_alert_by_their_own_threshold(spark, counts, alerts, alerted, either_join):
     thresholds = frame(spark, "city string, threshold bigint", [("Calm", 3), ("Busy", 90)])
-    counts.job = lambda records: alerting.baseline_alert_job(records, thresholds, alerts)
+    counts.job = lambda records: alerting.baseline_alert_job(records, thresholds, alerts, alerted)
     counts.deliver(
         *((at(0, n), count(city, 0, n)) for city in ("Calm", "Busy", "New") for n in (3, 4, 21, 90))
     )
@@ -67,8 +71,9 @@ def test_cities_alert_by_their_own_threshold(spark, counts, alerts, either_join)
     assert found == [("Calm", 3, 4), ("New", 20, 21)]
 
 
-def test_the_wait_between_alerts_survives_restarts(counts, alerts):
-    counts.job = lambda records: alerting.cooldown_job(records, alerts)
+def test_the_wait_between_alerts_survives_restarts(spark, tmp_path, counts, alerts, alerted):
+    waits = alerting.waits_table(spark, f"{tmp_path}/waits")
+    counts.job = lambda records: alerting.cooldown_job(records, alerts, alerted, waits)
     counts.deliver((at(0), count("A", 0, 21)), (at(1), count("A", 1, 22)))
     counts.deliver(
         (at(2), count("A", 1, 23)), (at(9), count("A", 9, 24)), (at(9), count("B", 9, 25))
@@ -79,6 +84,15 @@ def test_the_wait_between_alerts_survives_restarts(counts, alerts):
     assert found == [("A", 21, 0), ("A", 27, 2), ("B", 25, 0)]
 
 
+def test_a_forgotten_window_is_sent_again_after_the_wait(spark, tmp_path, counts, alerts, alerted):
+    waits = alerting.waits_table(spark, f"{tmp_path}/waits")
+    counts.job = lambda records: alerting.cooldown_job(records, alerts, alerted, waits)
+    counts.deliver((at(0), count("A", 0, 21)), (at(10, micros=1), count("B", 9, 22)))
+    counts.deliver((at(11), count("A", 0, 23)))
+    found = _published(alerts, "city", "ratings_per_minute")
+    assert found == [("A", 21), ("A", 23), ("B", 22)]
+
+
 def test_a_silence_is_reported_while_it_lasts_and_when_it_ends(spark, tmp_path, counts, alerts):
     last_heard = VersionedTable(spark, f"{tmp_path}/last-heard")
     counts.job = lambda records: activity.silence_job(records, alerts, last_heard)
@@ -94,7 +108,7 @@ def test_a_silence_is_reported_while_it_lasts_and_when_it_ends(spark, tmp_path,
 
 
 def test_current_rates_take_only_later_updates(spark, tmp_path, counts):
-    rates = windows_table(spark, f"{tmp_path}/rates")
+    rates = current.current_table(spark, f"{tmp_path}/rates")
     history = [(1, n, at(5), None, count(city, 0, 5), at(15)) for n, city in enumerate("AB")]
     current.seed_current_rates(frame(spark, "warehouse_rows", history), rates)
     counts.job = lambda records: current.current_rates_job(records, rates)
@@ -106,7 +120,7 @@ def test_current_rates_take_only_later_updates(spark, tmp_path, counts):
 
 
 def test_an_older_window_never_displaces_the_served_one(spark, tmp_path, counts):
-    serving = VersionedTable(spark, f"{tmp_path}/serving")
+    serving = current.serving_table(spark, f"{tmp_path}/serving")
     counts.job = lambda records: current.newest_minute_job(records, serving)
     counts.deliver((at(5), count("A", 5, 9)), (at(5), count("B", 5, 9)))
     counts.deliver((at(90), count("A", 4, 50)), (at(6), count("B", 5, 2)))
@@ -115,18 +129,10 @@ def test_an_older_window_never_displaces_the_served_one(spark, tmp_path, counts)
 
 
 def test_a_stop_misses_no_alert_and_repeats_no_recent_one(spark, data_dir):
-    times, stop = _qualifying(data_dir), rehearsals.STOP_AT
+    times, stop = qualifying_times(data_dir), rehearsals.STOP_AT
     found = rows_of(rehearsals.alerts_resume_after_stop(spark, data_dir))
     assert [row[:2] for row in found] == sorted(times)
     for city, start, first_run, fired in found:
         first, last = min(times[city, start]), max(times[city, start])
         assert first_run == (1 if first < stop else 2)
         assert fired == 1 or (fired == 2 and first < stop - LATENESS and last >= stop)
-
-
-def test_live_alerts_repeat_only_for_forgotten_windows(spark, sample_dir):
-    times = _qualifying(sample_dir)
-    found = rows_of(rehearsals.alerts_live_refire(spark, sample_dir))
-    assert [row[:2] for row in found if row[2] == 1] == sorted(times)
-    repeated = [times[row[:2]] for row in found if row[2] > 1]
-    assert repeated and all(max(sent) - min(sent) > LATENESS for sent in repeated)

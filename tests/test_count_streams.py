@@ -9,9 +9,9 @@ import pytest
 from reelpulse.operators.messages import last_messages
 from reelpulse.sources.topics import FolderTopic
 from reelpulse.sources.versioned import VersionedTable
-from reelpulse.streaming import activity, counting, movies, rehearsals, validation
+from reelpulse.streaming import activity, counting, movies, validation
 from tests.deliveries import Deliveries
-from tests.support import at, count, rating, rows_of, stated
+from tests.support import at, count, rating, rows_of
 
 
 @pytest.fixture
@@ -56,8 +56,9 @@ def test_closed_windows_are_written_once_with_their_full_count(spark, tmp_path,
 
 
 def test_a_retry_in_a_later_batch_is_still_a_copy(spark, tmp_path, raw):
-    rates = counting.windows_table(spark, f"{tmp_path}/rates")
-    raw.job = lambda records: counting.distinct_count_job(records, rates)
+    rates = counting.sums_table(spark, f"{tmp_path}/rates")
+    open_messages = VersionedTable(spark, f"{tmp_path}/open")
+    raw.job = lambda records: counting.distinct_count_job(records, rates, open_messages)
     raw.deliver((at(0), rating()), (at(0), rating()), (at(0), None), (at(-30), rating()))
     raw.deliver((at(0), rating()), (at(0, 1), rating()), (at(0), None), (at(-30), rating()))
     raw.redo_last_delivery()
@@ -66,10 +67,11 @@ def test_a_retry_in_a_later_batch_is_still_a_copy(spark, tmp_path, raw):
         ("Aldmoor", at(-30), 1, 1),
         ("Aldmoor", at(0), 2, 4),
     ]
+    assert open_messages.read().count() == 3 and not open_messages.unused_folders()
 
 
 def test_a_very_late_rating_corrects_the_minute_it_was_given_in(spark, tmp_path, raw):
-    rates = counting.windows_table(spark, f"{tmp_path}/rates")
+    rates = counting.sums_table(spark, f"{tmp_path}/rates")
     raw.job = lambda records: counting.payload_time_job(records, rates)
     raw.deliver((at(1), rating()), (at(5000), rating(datetime="soon")), (None, "{}"))
     raw.deliver((at(9000), rating()), (None, rating()))
@@ -92,7 +94,7 @@ def test_a_late_rating_joins_sessions_across_midnight(spark, tmp_path, raw):
 
 
 def test_movie_scores_add_up_over_batches(spark, tmp_path, raw):
-    scores = VersionedTable(spark, f"{tmp_path}/scores")
+    scores = movies.scores_table(spark, f"{tmp_path}/scores")
     raw.job = lambda records: movies.movie_scores_job(records, scores)
     raw.deliver((at(5), rating()), (None, rating(movieId="8", rating=4.0)))
     raw.deliver((at(1), rating(rating="0.5")), (at(9), rating(movieId=7)))
@@ -116,7 +118,7 @@ def test_the_summary_of_heavy_movies_stays_small_and_within_its_error(spark, tmp
 
 
 def test_the_movies_behind_an_alert_are_ranked_anew_as_records_arrive(spark, tmp_path, raw):
-    explanations = counting.windows_table(spark, f"{tmp_path}/explanations")
+    explanations = movies.explanations_table(spark, f"{tmp_path}/explanations")
     open_minutes = VersionedTable(spark, f"{tmp_path}/open")
     raw.job = lambda records: movies.alert_movies_job(records, explanations, open_minutes, 4, 2)
     raw.deliver(*((at(0), rating(movieId=movie)) for movie in ("1", "1", "2", "n/a")))
@@ -147,16 +149,3 @@ def test_a_crash_between_archive_and_quarantine_loses_and_repeats_nothing(spark,
         ("bad_point", rating(latitude=91).encode()),
         ("unreadable", b"\xff{"),
     ]
-
-
-def test_live_counts_rise_to_the_full_count_less_what_came_too_late(spark, odd_dir):
-    minutes = rows_of(stated(odd_dir, "raw_minutes"))
-    full = {(city, start): total for city, start, _, total in minutes}
-    last = {}
-    for city, start, update_no, ratings in rows_of(rehearsals.rates_live_emission(spark, odd_dir)):
-        earlier_no, earlier = last.get((city, start), (0, 0))
-        assert update_no == earlier_no + 1 and earlier < ratings <= full[city, start]
-        last[city, start] = update_no, ratings
-    assert max(update_no for update_no, _ in last.values()) > 1
-    assert sum(ratings for _, ratings in last.values()) < sum(full.values())
-    assert all(last[key][1] == full[key] for key in full if key[1] == at(45))

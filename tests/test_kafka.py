@@ -19,8 +19,9 @@ from pyspark.sql.datasource import (
 )
 
 from reelpulse.sources.kafka import Broker, KafkaTopic, open_topic
+from reelpulse.sources.tables import read_table
 from reelpulse.sources.topics import header, headers
-from reelpulse.streaming.rehearsals import broker_topics_read_write
+from reelpulse.streaming.rehearsals import try_broker
 from tests.support import at, frame, query, rows_of, stated
 
 
@@ -137,13 +138,13 @@ def test_messages_come_back_with_their_own_time_and_headers(spark, connected, tm
     assert reading["kafka.security.protocol"] == "SASL_SSL"
 
 
-@pytest.mark.parametrize("session, transport", [("spark", "folder"), ("connected", "kafka")])
-def test_the_rehearsal_reads_back_all_that_it_wrote(request, odd_dir, session, transport):
+def test_the_rehearsal_reads_back_all_that_it_wrote(connected, odd_dir):
     totals = "SELECT count(*), count(msg_key), sum(octet_length(msg_value)) FROM {}_records"
     [aggregates], [raw] = (rows_of(query(odd_dir, totals.format(n))) for n in ("aggregate", "raw"))
     alerts = stated(odd_dir, "threshold_alerts_stream")["msg_value"].to_pylist()
-    assert rows_of(broker_topics_read_write(request.getfixturevalue(session), odd_dir)) == [
-        ("aggregates", transport, *aggregates),
-        ("alerts", transport, len(alerts), len(alerts), len("".join(alerts).encode())),
-        ("raw", transport, *raw),
+    records = (read_table(connected, odd_dir, f"{name}_records") for name in ("raw", "aggregate"))
+    assert rows_of(try_broker(Broker.of_session(connected), *records)) == [
+        ("aggregates", *aggregates),
+        ("alerts", len(alerts), len(alerts), len("".join(alerts).encode())),
+        ("raw", *raw),
     ]
