@@ -57,18 +57,16 @@ _FIRST_MATCH = f"""CASE
 END"""
 
 
-class ShapeIndex:
-    """Finds the shapes that cover rows with ``longitude`` and ``latitude``.
+class PieceIndex:
+    """Finds the shapes that cover rows with ``longitude`` and ``latitude``, from stored pieces.
 
     Boundaries are inside, those of holes too. Null, NaN and infinite coordinates are never covered.
-    ``fineness`` scales the cells across a shape. The default suits shapes that cover many points
-    each; a lower one is quicker to build and smaller, and suits very many small shapes.
     """
 
-    def __init__(self, shapes: DataFrame, fineness: float = 1.0):
+    def __init__(self, pieces: DataFrame):
         size = "160 + 56 * size(flatten(flatten(piece.polygons).edges))"
         label_size = F.zeroifnull(F.octet_length("piece.label"))
-        self._grid = Grid(_pieces(shapes, fineness), F.expr(size) + label_size)
+        self._grid = Grid(pieces, F.expr(size) + label_size)
 
     @property
     def is_broadcast(self) -> bool:
@@ -112,6 +110,13 @@ class ShapeIndex:
         return checkpointed(stacked.where("top IS NULL OR piece.rank <= top").drop("top"))
 
 
+class ShapeIndex(PieceIndex):
+    """An index of shapes that are cut up on the spot."""
+
+    def __init__(self, shapes: DataFrame, fineness: float = 1.0):
+        super().__init__(checkpointed(shape_pieces(shapes, fineness)))
+
+
 def label_or_unknown() -> Column:
     """The ``label`` of a match, even if it is null, and ``UNKNOWN_CITY`` without a match."""
     return F.when(F.isnotnull("rank"), F.col("label")).otherwise(UNKNOWN_CITY)
@@ -122,10 +127,12 @@ def _covered(candidates: DataFrame) -> DataFrame:
     return covered.select("*", "piece.rank", "piece.label").drop("piece")
 
 
-def _pieces(shapes: DataFrame, fineness: float) -> DataFrame:
+def shape_pieces(shapes: DataFrame, fineness: float = 1.0) -> DataFrame:
     """One ``piece`` per shape and cell. Its ``polygons`` nest as in GeoJSON, cut down to the cell.
 
     The more edges a ring has, the finer it is cut; a shape takes the level of its widest ring.
+    ``fineness`` scales the cells across a shape. The default suits shapes that cover many points
+    each; a lower one is quicker to build and smaller, and suits very many small shapes.
     """
     ring_level = level_for("box", f"({fineness} * least(greatest(2 * sqrt(size(ring)), 8), 128))")
     graded = (

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelpulse.functions.columns import computed_once
 from reelpulse.functions.strict_json import element_texts, read_objects
 from reelpulse.operators.messages import FEED_MEMBERS, member_columns
 
@@ -18,6 +19,15 @@ def feed_ratings(polls: DataFrame, *names: str, with_text: bool = False) -> Data
     The body is replaced by ``element_no``, the object's index among all elements, and by the named
     members, or all of them. ``with_text`` adds the whole object as compact JSON in ``element``.
     """
+    elements = feed_elements(polls, *names, with_text=with_text)
+    return elements.where("is_rating").drop("is_array", "is_rating")
+
+
+def feed_elements(polls: DataFrame, *names: str, with_text: bool = False) -> DataFrame:
+    """Like :func:`feed_ratings`, but with a row for every element and for each poll without any.
+
+    ``is_array`` tells whether the body is a complete array, and ``is_rating`` marks its objects.
+    """
     members = {name: FEED_MEMBERS[name] for name in names or FEED_MEMBERS}
     body = F.col("response_body")
     parts = {"payload": read_objects(body, members)}
@@ -25,9 +35,21 @@ def feed_ratings(polls: DataFrame, *names: str, with_text: bool = False) -> Data
         parts["element"] = element_texts(body)
     elements = F.arrays_zip(*(part.alias(name) for name, part in parts.items()))
     kept = polls.drop("response_body").columns
+    payload = F.col("parts.payload")
     return (
-        polls.select(*kept, F.posexplode(elements).alias("element_no", "parts"))
-        .where(F.isnotnull("parts.payload"))
-        .select(*kept, "element_no", *member_columns(F.col("parts.payload"), members), "parts.*")
+        polls.select(*kept, computed_once(elements).alias("elements"))
+        .select(
+            *kept,
+            F.isnotnull("elements").alias("is_array"),
+            F.posexplode_outer("elements").alias("element_no", "parts"),
+        )
+        .select(
+            *kept,
+            "is_array",
+            F.isnotnull(payload).alias("is_rating"),
+            "element_no",
+            *member_columns(payload, members),
+            "parts.*",
+        )
         .drop("payload")
     )

@@ -40,10 +40,10 @@ def level_for(box: str, cells_per_side: str | int) -> Column:
 
 
 class Grid:
-    """Rows of ``CELL`` and ``piece``, computed once and measured to choose how points join them."""
+    """Stored rows of ``CELL`` and ``piece``, measured to choose how points join them."""
 
     def __init__(self, pieces: DataFrame, piece_bytes: Column):
-        filed = checkpointed(pieces.selectExpr("level", f"{_key(*CELL)} AS cell", "piece"))
+        filed = pieces.selectExpr("level", f"{_key(*CELL)} AS cell", "piece")
         measures = F.collect_set("level"), F.count("*"), F.sum(piece_bytes)
         levels, self._piece_count, size_bytes = filed.agg(*measures).first()
         self.pieces = filed.drop("level")

@@ -8,6 +8,7 @@ from reelpulse.functions.geometry import bounds, distance_to_edge, edges
 from reelpulse.operators.coverage import ShapeIndex
 from reelpulse.operators.grid import Grid, cell, level_for
 from reelpulse.operators.shapes import rings
+from reelpulse.session import checkpointed
 
 # Boundaries are filed in runs of this many edges, each about this many cells across at most.
 _RUN_EDGES = 16
@@ -62,4 +63,4 @@ def _edge_runs(shapes: DataFrame, reach: float) -> Grid:
         .withColumn("piece", F.struct("rank", "label", "box", "edges"))
     )
     label_size = F.zeroifnull(F.octet_length("piece.label"))
-    return Grid(runs, 128 + 48 * F.size("piece.edges") + label_size)
+    return Grid(checkpointed(runs), 128 + 48 * F.size("piece.edges") + label_size)

@@ -6,14 +6,15 @@ shape is just a few spans of longitude, so a tag costs one hash lookup and a few
 
 import math
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelpulse.defaults import BOUNDARY_ACCURACY
-from reelpulse.functions.geometry import bounds, edges, finite
-from reelpulse.operators.coverage import ShapeIndex, label_or_unknown
+from reelpulse.functions.geometry import edges, finite
+from reelpulse.operators.coverage import label_or_unknown
 from reelpulse.operators.shapes import rings
-from reelpulse.operators.sizing import may_broadcast
+from reelpulse.operators.skew import sized_join
+from reelpulse.session import checkpointed
 
 _SPAN_BYTES = 96
 
@@ -23,41 +24,27 @@ def tag_approximately(
 ) -> DataFrame:
     """Add ``name``: the exact tag of a point that is at most ``tolerance`` degrees away.
 
-    If the shapes would make too many spans to broadcast, the points are tagged exactly instead.
+    The size of the spans decides only whether they are broadcast or joined by a salted shuffle.
     """
     spacing = 2.0 ** math.floor(math.log2(2 * tolerance))
-    if not may_broadcast(points.sparkSession, _size_bound(shapes, spacing)):
-        return ShapeIndex(shapes).tag(points, name)
     span = F.struct("rank", "label", "west", "east")
-    lines = (
+    lines = checkpointed(
         _spans(shapes, spacing)
         .withColumn("degree", F.explode(F.sequence(F.floor("west"), F.floor("east"))))
-        .groupBy("line", "degree")
+        .groupBy(F.struct("line", "degree").alias("place"))
         .agg(F.collect_list(span).alias("spans"))
     )
-    x, y = finite("longitude"), finite("latitude")
+    row_bytes = _SPAN_BYTES * F.size("spans") + F.octet_length(F.concat_ws("", "spans.label"))
+    line, degree = F.floor(finite("latitude") / spacing), F.floor(finite("longitude"))
+    placed = points.withColumn("place", F.struct(line.alias("line"), degree.alias("degree")))
     holding = F.filter("spans", lambda found: F.col("longitude").between(found.west, found.east))
     return (
-        points.withColumns({"line": F.floor(y / spacing), "degree": F.floor(x)})
-        .join(F.broadcast(lines), ["line", "degree"], "left")
+        sized_join(placed, lines, "place", row_bytes, "left")
         .select(*points.columns, F.inline_outer(F.array(F.array_min(holding))))
         .select(*points.columns, label_or_unknown().alias(name))
     )
 
 
-def _size_bound(shapes: DataFrame, spacing: float) -> float | None:
-    """An upper bound on the bytes of all spans, found without making them."""
-
-    def lines_crossed(total: Column, edge: Column) -> Column:
-        return total + F.abs(edge.y2 - edge.y1) / spacing + 1
-
-    outlined = shapes.withColumn("box", bounds("flatten(flatten(polygons))"))
-    crossings = F.aggregate(edges("ring"), F.lit(0.0), lines_crossed)
-    degrees = F.col("box.max_lon") - F.col("box.min_lon") + 2
-    span_bytes = _SPAN_BYTES + F.coalesce(F.octet_length("label"), F.lit(0))
-    return rings(outlined, "box").agg(F.sum(crossings / 2 * degrees * span_bytes)).first()[0]
-
-
 def _spans(shapes: DataFrame, spacing: float) -> DataFrame:
     """The stretches from ``west`` to ``east`` in which each ``line`` runs inside each polygon."""
     edge = F.col("edge")

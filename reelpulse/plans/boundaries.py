@@ -10,23 +10,22 @@ from reelpulse.functions.times import MINUTE, floor_time, utc_date
 from reelpulse.operators.counts import distinct_ratings
 from reelpulse.operators.coverage import ShapeIndex, label_or_unknown
 from reelpulse.operators.feed import feed_ratings, was_answered
-from reelpulse.operators.messages import decode
+from reelpulse.operators.messages import RECORD_KEY, decode
 from reelpulse.operators.scanlines import tag_approximately
-from reelpulse.operators.shapes import cities, parse_shapes, zones
-from reelpulse.session import checkpointed, run_folder
+from reelpulse.operators.shapes import cities, zones
+from reelpulse.operators.simplify import simplified
+from reelpulse.session import run_folder
+from reelpulse.sources.boundaries import BoundaryStore
 from reelpulse.sources.tables import read_messages, read_table
-from reelpulse.sources.versioned import VersionedTable
 
 # Zones are many and each covers few ratings, so cutting them finely would cost more than it saves.
 _ZONE_FINENESS = 0.25
 
 
-def load_cities(city_shapes: DataFrame, destination: VersionedTable) -> DataFrame:
-    """Store the usable boundaries in rank order for the tagging jobs, and describe all of them."""
-    parsed = checkpointed(parse_shapes(city_shapes, "city_rank", "city"))
-    shapes = parsed.withColumnsRenamed({"rank": "city_rank", "label": "city"})
-    usable = F.isnotnull("polygons")
-    destination.overwrite(shapes.where(usable).drop("polygons").orderBy("city_rank"))
+def load_cities(city_shapes: DataFrame, store: BoundaryStore) -> DataFrame:
+    """Store the usable boundaries with their ranks for the tagging jobs, and describe them all."""
+    store.load(city_shapes)
+    shapes, usable = store.shapes(), F.isnotnull("polygons")
     rings = F.flatten("polygons")
     flattened = shapes.withColumn("positions", F.flatten(rings))
     measured = flattened.withColumn("box", bounds("positions"))
@@ -58,19 +57,22 @@ def overlap_conflicts(archive: DataFrame, city_shapes: DataFrame) -> DataFrame:
 def tag_findings(records: DataFrame, city_shapes: DataFrame) -> DataFrame:
     """Count raw records by the ``city`` that covers them and by what is amiss with their own tag.
 
-    The ``finding`` is 'right', 'missing', 'misspelt' for case or blanks only, 'swapped' if the tag
-    fits the point with longitude and latitude exchanged, or else 'wrong'.
+    The ``finding`` is 'right', 'missing' if null or blank, 'misspelt' for case or blanks only,
+    'swapped' if the tag fits the point with longitude and latitude exchanged, or else 'wrong'.
     """
     index = ShapeIndex(cities(city_shapes))
     ratings = decode(records, {"longitude": NUMBER, "latitude": NUMBER, "city": NAME})
-    points = ratings.where("readable").select("longitude", "latitude", F.col("city").alias("tag"))
+    # The record's id lets a shuffled join split the very many ratings of one point.
+    points = ratings.where("readable").select(
+        *RECORD_KEY, "longitude", "latitude", F.col("city").alias("tag")
+    )
     swapped = index.tag(points).withColumns(
         {"longitude": F.col("latitude"), "latitude": F.col("longitude")}
     )
     tag = F.col("tag")
     finding = (
         F.when(tag == F.col("city"), "right")
-        .when(tag.isNull(), "missing")
+        .when(tag.isNull() | (F.trim(tag) == ""), "missing")
         .when(loose_name(tag) == loose_name(), "misspelt")
         .when((tag == F.col("if_swapped")) & is_known_city(tag), "swapped")
         .otherwise("wrong")
@@ -106,8 +108,28 @@ def daily_zone_rates(archive: DataFrame, zone_shapes: DataFrame) -> DataFrame:
 
 def city_shapes_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which city boundaries are usable, with the size and extent of those that are."""
-    destination = VersionedTable(spark, run_folder(spark, "cities"))
-    return load_cities(read_table(spark, data_dir, "city_shapes"), destination)
+    store = BoundaryStore(spark, run_folder(spark, "boundaries"))
+    return load_cities(read_table(spark, data_dir, "city_shapes"), store)
+
+
+def shapes_simplify(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The city and zone boundaries, thinned to the accuracy that tagging needs.
+
+    They are stored as a folder of the two shape tables, which the tagging jobs can take as it is.
+    """
+    folder, results = run_folder(spark, "thinned-shapes"), []
+    for kind, key in (("city", "city_rank"), ("zone", "zone_id")):
+        table, path = read_table(
+            spark, data_dir, f"{kind}_shapes"
+        ), f"{folder}/{kind}_shapes.parquet"
+        thinned = simplified(table, *table.columns[:2])
+        thinned.write.parquet(path)
+        results.append(
+            spark.read.schema(thinned.schema).parquet(path).select(
+                F.lit(kind).alias("kind"), F.col(key).alias("shape_id"), *thinned.columns[2:]
+            )
+        )
+    return DataFrame.union(*results)
 
 
 def city_overlap_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Working the archive over again: recounting, retagging and refilling the raw topic."""
+"""Working the archive over again: recounting, retagging, correcting and refilling the raw topic."""
 
 from datetime import date, timedelta
 
@@ -6,13 +6,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelpulse.defaults import ALERT_THRESHOLD, WINDOW
-from reelpulse.functions.ratings import is_alert
+from reelpulse.functions.ratings import is_alert, is_known_city
 from reelpulse.functions.times import DAY, floor_time, shifted, slot_start, utc_date
 from reelpulse.operators.counts import count_ratings
-from reelpulse.operators.coverage import ShapeIndex
-from reelpulse.operators.messages import rating_value
+from reelpulse.operators.coverage import PieceIndex, ShapeIndex
+from reelpulse.operators.messages import (
+    COUNT_MEMBERS,
+    WINDOW_KEY,
+    json_value,
+    rating_value,
+    window_key,
+)
 from reelpulse.operators.shapes import cities
-from reelpulse.session import run_folder
+from reelpulse.session import checkpointed, run_folder
 from reelpulse.sources.tables import read_table
 from reelpulse.sources.topics import FolderTopic, Topic, header, headers
 from reelpulse.sources.versioned import VersionedTable
@@ -72,6 +78,41 @@ def retag(archive: DataFrame, city_shapes: DataFrame, destination: VersionedTabl
     return moved.select("rating_id", "old_city", F.col("city").alias("new_city"))
 
 
+def count_corrections(
+    archive: DataFrame, index: PieceIndex, threshold: int = ALERT_THRESHOLD
+) -> DataFrame:
+    """The cities and minutes whose count changes when the archive is tagged anew.
+
+    ``alert_change`` says whether an alert is thereby 'raised', 'withdrawn' or 'kept', or is 'none'.
+    """
+    timed = archive.where(F.isnotnull("ingest_ts"))
+    points = timed.select("rating_id", "city", "longitude", "latitude", "ingest_ts")
+    start = floor_time("ingest_ts", WINDOW).alias("window_start")
+    moves = count_ratings(index.tag(points, "new_city"), "city", "new_city", start)
+    sides = F.expr("stack(2, city, ratings, 0L, new_city, 0L, ratings) AS (city, old, new)")
+    did, does = (
+        is_known_city() & (F.col(count) > threshold) for count in ("old_count", "new_count")
+    )
+    change = F.when(did & does, "kept").when(did, "withdrawn").when(does, "raised")
+    return (
+        moves.select("window_start", sides)
+        .groupBy(*WINDOW_KEY)
+        .agg(F.sum("old").alias("old_count"), F.sum("new").alias("new_count"))
+        .where(F.col("old_count") != F.col("new_count"))
+        .withColumn("alert_change", change.otherwise("none"))
+    )
+
+
+def publish_corrections(corrections: DataFrame, aggregates: Topic, alert_changes: Topic) -> None:
+    """Send each new count, zero too, as a count message, and changed alerts to their topic."""
+    counts = corrections.withColumns(
+        {"window_end": shifted("window_start", WINDOW), "ratings_per_minute": F.col("new_count")}
+    )
+    aggregates.publish(counts.select(window_key(), json_value(*COUNT_MEMBERS)))
+    changed = counts.where(F.col("alert_change").isin("raised", "withdrawn"))
+    alert_changes.publish(changed.select(window_key(), json_value(*COUNT_MEMBERS, "alert_change")))
+
+
 def republish(archive: DataFrame, raw: Topic) -> None:
     """Publish each archived rating once, without a key, at its original time and with its id."""
     messages = archive.distinct().select(
@@ -95,6 +136,17 @@ def archive_retag(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def boundary_change_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The archived minute counts and alerts that the current boundaries correct, once published."""
+    folder = run_folder(spark, "corrections")
+    index = ShapeIndex(cities(read_table(spark, data_dir, "city_shapes")))
+    archive = read_table(spark, data_dir, "rating_archive")
+    corrections = checkpointed(count_corrections(archive, index))
+    topics = (FolderTopic(spark, f"{folder}/{name}") for name in ("aggregates", "alert-changes"))
+    publish_corrections(corrections, *topics)
+    return corrections
+
+
 def archive_republish(spark: SparkSession, data_dir: str) -> DataFrame:
     """The messages of a raw topic that has been refilled from the archive."""
     raw = FolderTopic(spark, run_folder(spark, "raw"))

@@ -1,6 +1,6 @@
 SELECT coalesce(here.first_city, 'Unknown') AS city,
        CASE WHEN city_name = coalesce(here.first_city, 'Unknown') THEN 'right'
-            WHEN city_name IS NULL THEN 'missing'
+            WHEN city_name IS NULL OR trim(city_name, ' ') = '' THEN 'missing'
             WHEN lower(trim(city_name, ' ')) = lower(trim(coalesce(here.first_city, 'Unknown'), ' '))
                 THEN 'misspelt'
             WHEN city_name = mirrored.first_city THEN 'swapped'

@@ -1,52 +1,102 @@
 """From the rating feed to the raw topic."""
 
-from datetime import timedelta
+import logging
+from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from reelpulse.defaults import UNKNOWN_CITY
 from reelpulse.functions.strict_json import TEXT, with_member
-from reelpulse.functions.times import DAY, interval
-from reelpulse.operators.coverage import ShapeIndex
-from reelpulse.operators.feed import feed_ratings, was_answered
-from reelpulse.operators.messages import decode
-from reelpulse.operators.shapes import cities
+from reelpulse.functions.times import HOUR, floor_time, utc_date
+from reelpulse.operators.counts import distinct_ratings
+from reelpulse.operators.coverage import label_or_unknown
+from reelpulse.operators.feed import feed_elements, feed_ratings, was_answered
+from reelpulse.operators.messages import decode, with_city
 from reelpulse.session import run_folder
-from reelpulse.sources.batches import for_each_batch
+from reelpulse.sources.batches import Batch, cached, for_each_batch
+from reelpulse.sources.boundaries import BoundaryStore
 from reelpulse.sources.tables import read_table, stream_table
 from reelpulse.sources.topics import FolderTopic, Topic, header, headers
-from reelpulse.streaming.dedup import thin_out
+from reelpulse.sources.versioned import VersionedTable
 from reelpulse.streaming.runner import drain
 
+_HEALTH_KEY = ("feed_id", "hour_start", "outcome")
+_HEALTH_SUMS = ("polls", "published", "skipped_elements", "unknown_ratings")
+_NAMES_IN_WARNING = 20
 
-def rating_messages(polls: DataFrame, index: ShapeIndex) -> DataFrame:
-    """One keyless message per polled rating: the element as it came, with its city set.
 
-    Its time is that of the poll, and its headers say which element of which poll it is.
-    """
-    ratings = index.tag(feed_ratings(polls, "longitude", "latitude", with_text=True))
-    return ratings.select(
-        F.col("polled_at").alias("msg_ts"),
-        with_member(F.col("element"), "city", F.col("city")).alias("msg_value"),
-        headers(poll_id=F.col("poll_id"), element_no=F.col("element_no")),
-    )
+@dataclass(frozen=True)
+class TagLog:
+    """What the tag job keeps, by date of polling: the ids of the ``polls`` done, and ``health``."""
+
+    polls: VersionedTable
+    health: VersionedTable
+
+    @classmethod
+    def at(cls, spark: SparkSession, folder: str) -> "TagLog":
+        """The log below ``folder``."""
+        return cls(
+            VersionedTable(spark, f"{folder}/polls", "poll_date"),
+            VersionedTable(spark, f"{folder}/health", "poll_date", _health_totals),
+        )
+
+    def report(self) -> DataFrame:
+        """What has been published and skipped so far, per feed, hour and outcome of the poll.
+
+        The outcome is 'no_response', 'http_error', 'bad_body' or 'ok'. Elements that are no objects
+        are skipped, and the published ratings that no shape covers are ``unknown_ratings``.
+        """
+        return self.health.read().drop("poll_date")
 
 
 def tag_job(
-    polls: DataFrame, city_shapes: DataFrame, raw: Topic, memory: timedelta = 7 * DAY
+    polls: DataFrame, boundaries: BoundaryStore, raw: Topic, log: TagLog
 ) -> DataStreamWriter:
-    """Publish the ratings of each poll once, skipping failed polls and malformed bodies.
+    """Publish the ratings of each poll once, however old it is, and report what was skipped.
 
-    Poll ids are remembered for ``memory``. A poll delivered later still is taken for a copy.
+    A message is the element as it came, with its city set. It has no key, the time of the poll, and
+    headers that say which element of which poll it is. The ids of a micro-batch are logged last, so
+    one that is done again publishes the same messages.
     """
-    index = ShapeIndex(cities(city_shapes))
-    poll = ["poll_id", "polled_at"]
-    answered = thin_out(polls.where(was_answered()).select(*poll, "response_body"), poll)
-    new = answered.withWatermark("polled_at", interval(memory)).dropDuplicates(poll)
-    if index.is_broadcast:
-        return raw.sink(rating_messages(new, index), "append")
-    return for_each_batch(new, lambda rows, batch: raw.publish(rating_messages(rows, index), batch))
+    index, unusable = boundaries.index(), boundaries.unusable()
+    names = [row.city for row in unusable.take(_NAMES_IN_WARNING)]
+    unusable_count = len(names) if len(names) < _NAMES_IN_WARNING else unusable.count()
+    if names:
+        logging.getLogger(__name__).warning(
+            "%d shapes are unusable, such as %s", unusable_count, names
+        )
+
+    def publish(rows: DataFrame, batch: Batch) -> None:
+        if log.polls.holds(batch):
+            return
+        new = feed_elements(_not_done(rows, log.polls), "longitude", "latitude", with_text=True)
+        with cached(index.with_first_cover(new)) as elements:
+            messages = elements.where("is_rating").select(
+                F.col("polled_at").alias("msg_ts"),
+                with_member(F.col("element"), "city", label_or_unknown()).alias("msg_value"),
+                headers(poll_id=F.col("poll_id"), element_no=F.col("element_no")),
+            )
+            raw.publish(messages, batch)
+            log.health.upsert(_health(elements, unusable_count), batch)
+            done = elements.where(F.zeroifnull("element_no") == 0).select("poll_id", "poll_date")
+            log.polls.upsert(done, batch)
+
+    body = F.when(was_answered(), F.col("response_body"))
+    return for_each_batch(
+        polls.withColumns({"response_body": body, "poll_date": utc_date("polled_at")}), publish
+    )
+
+
+def publish_backlog(polls: DataFrame, boundaries: BoundaryStore) -> tuple[Topic, TagLog]:
+    """Work off a stream of polls into a new topic and a new log in the shared folder."""
+    spark = polls.sparkSession
+    folder = run_folder(spark, "tagging")
+    raw, log = FolderTopic(spark, f"{folder}/raw"), TagLog.at(spark, f"{folder}/log")
+    drain(spark, tag_job(polls, boundaries, raw, log), f"{folder}/progress")
+    return raw, log
 
 
 def ingest_job(responses: DataFrame, path: str) -> DataStreamWriter:
@@ -63,11 +113,7 @@ def ingested_ratings(responses: DataFrame, folder: str) -> DataFrame:
 
 def tag_and_publish_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The messages that the recorded polls put on the raw topic."""
-    folder = run_folder(spark, "tagging")
-    raw = FolderTopic(spark, f"{folder}/raw")
-    polls = stream_table(spark, data_dir, "feed_polls")
-    city_shapes = read_table(spark, data_dir, "city_shapes")
-    drain(spark, tag_job(polls, city_shapes, raw), f"{folder}/progress")
+    raw, _ = _publish_recorded(spark, data_dir)
     return decode(raw.read(), {"movieId": TEXT, "city": TEXT}).select(
         header("poll_id").cast("bigint").alias("poll_id"),
         header("element_no").cast("int").alias("element_no"),
@@ -75,3 +121,88 @@ def tag_and_publish_stream(spark: SparkSession, data_dir: str) -> DataFrame:
         "city",
         F.col("msg_value").cast("string"),
     )
+
+
+def tag_health_report_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the tag job published and skipped of the recorded polls, by its own report."""
+    _, log = _publish_recorded(spark, data_dir)
+    return log.report()
+
+
+def boundary_store_shared_tagging(
+    spark: SparkSession, data_dir: str, store_path: str | None = None
+) -> DataFrame:
+    """The ratings per city of the feed and of the archive, both tagged from one boundary store.
+
+    A store that an earlier run has loaded at ``store_path`` is used as it is.
+    """
+    folder = run_folder(spark, "shared-tagging")
+    store = BoundaryStore(spark, store_path or f"{folder}/boundaries")
+    if not store.is_loaded():
+        store.load(read_table(spark, data_dir, "city_shapes"))
+    raw, _ = publish_backlog(stream_table(spark, data_dir, "feed_polls"), store)
+    archive = VersionedTable(spark, f"{folder}/archive-tags")
+    points = distinct_ratings(
+        read_table(spark, data_dir, "rating_archive"), "longitude", "latitude"
+    )
+    archive.overwrite(store.index().tag(points))
+    tags = (
+        (store.shapes().where(F.isnotnull("polygons")), None),
+        (spark.range(1).withColumn("city", F.lit(UNKNOWN_CITY)), None),
+        (with_city(raw.read()), "feed"),
+        (archive.read(), "archive"),
+    )
+    listed = reduce(
+        DataFrame.union, (rows.select("city", F.lit(job).alias("job")) for rows, job in tags)
+    )
+    counts = [
+        F.count_if(F.col("job") == job).alias(f"{job}_ratings") for job in ("feed", "archive")
+    ]
+    return listed.groupBy("city").agg(*counts)
+
+
+def _publish_recorded(spark: SparkSession, data_dir: str) -> tuple[Topic, TagLog]:
+    boundaries = BoundaryStore(spark, run_folder(spark, "boundaries"))
+    boundaries.load(read_table(spark, data_dir, "city_shapes"))
+    return publish_backlog(stream_table(spark, data_dir, "feed_polls"), boundaries)
+
+
+def _not_done(polls: DataFrame, done: VersionedTable) -> DataFrame:
+    """Each new poll once. A copy has its original's time, so only its date can hold its id."""
+    if done.version():
+        dates, first, last = polls.agg(
+            F.collect_set("poll_date"), F.min("poll_id"), F.max("poll_id")
+        ).first()
+        nearby = done.read(partitions=dates).where(F.col("poll_id").between(first, last))
+        polls = polls.join(nearby.hint("merge"), "poll_id", "left_anti")
+    return polls.dropDuplicates(["poll_id"])
+
+
+def _health(elements: DataFrame, unusable_shapes: int) -> DataFrame:
+    outcome = (
+        F.when(F.isnull("http_status"), "no_response")
+        .when(~was_answered(), "http_error")
+        .when(~F.col("is_array"), "bad_body")
+        .otherwise("ok")
+    )
+    is_rating = F.col("is_rating")
+    counted = (
+        F.zeroifnull("element_no") == 0,
+        is_rating,
+        F.isnotnull("element_no") & ~is_rating,
+        is_rating & F.isnull("rank"),
+    )
+    columns = {
+        "hour_start": floor_time("polled_at", HOUR),
+        "outcome": outcome,
+        "unusable_shapes": F.lit(unusable_shapes).cast("bigint"),
+        **{name: flag.cast("int") for name, flag in zip(_HEALTH_SUMS, counted, strict=True)},
+    }
+    return _health_totals(elements.withColumns(columns))
+
+
+def _health_totals(rows: DataFrame) -> DataFrame:
+    sums = [F.sum(name).alias(name) for name in _HEALTH_SUMS]
+    return rows.groupBy(*_HEALTH_KEY, "poll_date").agg(
+        *sums, F.max("unusable_shapes").alias("unusable_shapes")
+    )

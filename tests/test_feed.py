@@ -3,12 +3,16 @@
 import json
 import math
 
+import pytest
+
 from reelpulse.plans.reprocessing import archive_republish
+from reelpulse.sources.boundaries import BoundaryStore
 from reelpulse.sources.folders import stream_response_files, stream_response_logs
 from reelpulse.sources.tables import stream_table
 from reelpulse.sources.topics import FolderTopic
+from reelpulse.sources.versioned import VersionedTable
 from reelpulse.streaming.runner import drain
-from reelpulse.streaming.tagging import ingested_ratings, tag_and_publish_stream, tag_job
+from reelpulse.streaming.tagging import TagLog, ingested_ratings, tag_and_publish_stream, tag_job
 from tests.support import add_rows, at, box, frame, polygon, query, rows_of, stated
 
 
@@ -21,18 +25,48 @@ def test_published_ratings_are_the_polled_elements_with_their_city(spark, data_d
         assert json.loads(value) == json.loads(bodies[poll_id])[element_no] | {"city": city}
 
 
-def test_a_poll_delivered_again_after_a_restart_is_published_once(spark, tmp_path, either_join):
-    shapes = frame(spark, "city_shapes", [(1, "Aldmoor", polygon(box(0, 0, 2, 2)))])
-    raw = FolderTopic(spark, f"{tmp_path}/raw")
-    first = (1, 1, at(0), 200, '[{"longitude": 2, "latitude": 0.5}]')
-    for polls in ([first], [first, (2, 1, at(-600), 200, "[{}]"), (3, 1, at(2), 500, "[{}]")]):
+def test_each_poll_is_published_and_counted_once_whatever_its_age(
+    spark, tmp_path, either_join, caplog
+):
+    shapes = frame(
+        spark, "city_shapes", [(1, "Aldmoor", polygon(box(0, 0, 2, 2))), (2, "Bad", "{")]
+    )
+    BoundaryStore(spark, f"{tmp_path}/boundaries").load(shapes)
+    raw, log = FolderTopic(spark, f"{tmp_path}/raw"), TagLog.at(spark, f"{tmp_path}/log")
+    month_old, next_year = at(-30 * 1440), at(365 * 1440)
+    first = (1, 1, month_old, 200, '[{"longitude": 2, "latitude": 0.5}, 7]')
+    later = [(3, 1, month_old, 200, "[{}]"), (4, 1, at(2), 500, "[{}]"), (5, 1, at(0), 200, "[{}]")]
+    for polls in ([first, (2, 2, next_year, 200, "[]")], [first, *later, *later]):
         add_rows(tmp_path, "feed_polls", polls)
-        job = tag_job(stream_table(spark, str(tmp_path), "feed_polls"), shapes, raw)
+        boundaries = BoundaryStore(spark, f"{tmp_path}/boundaries")
+        job = tag_job(stream_table(spark, str(tmp_path), "feed_polls"), boundaries, raw, log)
         drain(spark, job, f"{tmp_path}/progress")
     assert rows_of(raw.read().select("msg_ts", "msg_key", "msg_value")) == [
-        (at(-600), None, b'{"city":"Unknown"}'),
-        (at(0), None, b'{"longitude":2,"latitude":0.5,"city":"Aldmoor"}'),
+        (month_old, None, b'{"city":"Unknown"}'),
+        (month_old, None, b'{"longitude":2,"latitude":0.5,"city":"Aldmoor"}'),
+        (at(0), None, b'{"city":"Unknown"}'),
+    ]
+    assert rows_of(log.report()) == [
+        (1, month_old, "ok", 2, 2, 1, 1, 1),
+        (1, at(0), "http_error", 1, 0, 0, 0, 1),
+        (1, at(0), "ok", 1, 1, 0, 1, 1),
+        (2, next_year, "ok", 1, 0, 0, 0, 1),
     ]
+    assert "['Bad']" in caplog.text
+
+
+def test_a_crash_before_the_polls_are_logged_repeats_nothing(spark, tmp_path):
+    boundaries = BoundaryStore(spark, f"{tmp_path}/boundaries")
+    boundaries.load(frame(spark, "city_shapes", []))
+    raw, log = FolderTopic(spark, f"{tmp_path}/raw"), TagLog.at(spark, f"{tmp_path}/log")
+    add_rows(tmp_path, "feed_polls", [(1, 1, at(0), 200, "[{}]")])
+    polls = stream_table(spark, str(tmp_path), "feed_polls")
+    (tmp_path / "unwritable").touch()
+    broken = TagLog(VersionedTable(spark, f"{tmp_path}/unwritable/polls"), log.health)
+    with pytest.raises(Exception, match="unwritable"):
+        drain(spark, tag_job(polls, boundaries, raw, broken), f"{tmp_path}/progress")
+    drain(spark, tag_job(polls, boundaries, raw, log), f"{tmp_path}/progress")
+    assert raw.read().count() == log.polls.read().count() == log.report().first().polls == 1
 
 
 def test_each_landed_file_is_taken_once(spark, tmp_path):

@@ -3,6 +3,7 @@
 import json
 import math
 import random
+from itertools import pairwise
 
 import pytest
 
@@ -10,12 +11,15 @@ from reelpulse.operators.coverage import ShapeIndex
 from reelpulse.operators.nearest import nearest_shape
 from reelpulse.operators.scanlines import tag_approximately
 from reelpulse.operators.shapes import cities
+from reelpulse.operators.sizing import BROADCAST_LIMIT
 from reelpulse.plans import boundaries, reprocessing
+from reelpulse.sources.boundaries import BoundaryStore
 from reelpulse.sources.folders import read_shape_files
 from reelpulse.sources.tables import read_table
+from reelpulse.sources.topics import FolderTopic
 from reelpulse.sources.versioned import VersionedTable
 from tests.plain_geometry import boundary_distance, covers, first_cover
-from tests.support import assert_same, box, frame, multipolygon, polygon, rows_of, stated
+from tests.support import assert_same, at, box, count, frame, multipolygon, polygon, rows_of, stated
 
 POINTS = "id int, longitude double, latitude double"
 NOWHERE = [(None, 1.0), (1.0, None), (math.nan, 1.0), (1.0, math.inf), (1e300, -1e300)]
@@ -121,14 +125,15 @@ def test_boundaries_load_from_one_file_per_city(spark, tmp_path):
     for city, text in files.items():
         (tmp_path / f"{city}.geojson").write_text(text.replace(",", ",\n"), encoding="utf-8")
     table = read_shape_files(spark, str(tmp_path), ["Cut off", "St. Ö|'x +%", "No file"])
-    usable = VersionedTable(spark, f"{tmp_path}/_usable")
-    assert rows_of(boundaries.load_cities(table, usable)) == [
+    store = BoundaryStore(spark, f"{tmp_path}/_store")
+    assert rows_of(boundaries.load_cities(table, store)) == [
         (1, "Cut off", False, *[None] * 7),
         (2, "St. Ö|'x +%", True, 1, 0, 4, 0.0, 0.0, 2.0, 1.0),
         (3, "No file", False, *[None] * 7),
     ]
-    [(rank, _, geojson)] = rows_of(usable.read())
-    assert (rank, json.loads(geojson)["coordinates"]) == (2, [box(0, 0, 2, 1)])
+    assert rows_of(store.unusable()) == [(1, "Cut off"), (3, "No file")]
+    assert rows_of(store.shapes().dropna().drop("city")) == [(2, [[box(0, 0, 2, 1)]])]
+    assert store.index().tag(frame(spark, POINTS, [(1, 2.0, 1.0)])).first().city == "St. Ö|'x +%"
 
 
 def test_retagging_changes_only_the_city_and_only_once(spark, odd_dir, tmp_path, either_join):
@@ -139,3 +144,57 @@ def test_retagging_changes_only_the_city_and_only_once(spark, odd_dir, tmp_path,
     before, after = archive.select(others).distinct(), rewritten.read().select(others)
     assert before.exceptAll(after).union(after.exceptAll(before)).count() == 0
     assert reprocessing.retag(rewritten.read(), shapes, rewritten).isEmpty()
+
+
+def test_approximate_tags_do_not_depend_on_what_may_be_broadcast(spark, sample_dir):
+    shuffling = spark.newSession()
+    shuffling.conf.set(BROADCAST_LIMIT, "0")
+    broadcast, shuffled = (
+        rows_of(boundaries.city_tag_approx(s, sample_dir)) for s in (spark, shuffling)
+    )
+    assert shuffled == broadcast
+
+
+def _stands_for(ring: list, first: int, last: int) -> bool:
+    """Whether the positions between two of a ring lie within the accuracy of their segment."""
+    start, end = (complex(*ring[place][:2]) for place in (first, last))
+    for position in ring[first + 1 : last]:
+        offset = complex(*position[:2]) - start
+        along = min(1, max(0, (offset / (end - start)).real)) if end != start else 0
+        if abs(offset - along * (end - start)) > 0.0005:
+            return False
+    return True
+
+
+def test_thinned_shapes_stay_close_and_have_nothing_to_spare(spark, data_dir):
+    originals = rows_of(stated(data_dir, "well_formed_shapes"))
+    found = rows_of(boundaries.shapes_simplify(spark, data_dir))
+    assert [row[:2] for row in found] == [row[:2] for row in originals]
+    for (*_, text, before, after), (*_, polygons) in zip(found, originals, strict=True):
+        shape = json.loads(text)
+        thinned = [shape["coordinates"]] if shape["type"] == "Polygon" else shape["coordinates"]
+        assert list(map(len, thinned)) == list(map(len, polygons))
+        rings, thin_rings = sum(polygons, []), sum(thinned, [])
+        assert (before, after) == (sum(map(len, rings)), sum(map(len, thin_rings)))
+        for ring, thin in zip(rings, thin_rings, strict=True):
+            kept = [0]
+            for position in thin[1:-1]:
+                kept.append(ring.index(position, kept[-1] + 1))
+            kept.append(len(ring) - 1)
+            assert len(thin) >= 4 and thin == [ring[place] for place in kept]
+            assert all(_stands_for(ring, *ends) for ends in pairwise(kept))
+            spare = [_stands_for(ring, *ends) for ends in zip(kept, kept[2:], strict=False)]
+            assert len(thin) == 4 or not any(spare)
+
+
+def test_corrections_go_out_as_counts_and_as_changed_alerts(spark, tmp_path):
+    schema = "city string, window_start timestamp, new_count bigint, alert_change string"
+    corrections = frame(spark, schema, [("A", at(), 0, "withdrawn"), ("B", at(), 22, "kept")])
+    counts, alerts = (FolderTopic(spark, f"{tmp_path}/{name}") for name in ("counts", "alerts"))
+    reprocessing.publish_corrections(corrections, counts, alerts)
+    assert rows_of(counts.read().selectExpr("string(msg_key)", "string(msg_value)")) == [
+        ("A|2025-04-12 19:00:00", count("A", 0, 0)),
+        ("B|2025-04-12 19:00:00", count("B", 0, 22)),
+    ]
+    [(value,)] = rows_of(alerts.read().select("msg_value"))
+    assert json.loads(value) == json.loads(count("A", 0, 0)) | {"alert_change": "withdrawn"}
