@@ -1,6 +1,7 @@
 """Order-dependent operations that stay parallel when one key holds much of the data."""
 
 from collections.abc import Callable, Sequence
+from itertools import accumulate
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -30,6 +31,19 @@ def top(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], n:
     return rows.withColumn("place", place).where(F.col("place") <= n)
 
 
+def numbered(rows: DataFrame, order: Sequence[str], name: str) -> tuple[DataFrame, int]:
+    """The rows, stored in order and numbered from 1, and their count.
+
+    Each task numbers its own range of the sorted rows, and the sizes of the ranges link them up.
+    """
+    placed = checkpointed(rows.orderBy(*order).withColumn(name, F.monotonically_increasing_id()))
+    task, place = F.shiftright(name, 33).cast("int"), F.col(name) % 2**33
+    sizes = dict(placed.groupBy(task).count().collect())
+    firsts = list(accumulate((sizes.get(n, 0) for n in range(max(sizes, default=0))), initial=1))
+    first = F.from_json(F.lit(str(firsts)), "array<bigint>")[task]
+    return placed.withColumn(name, first + place), sum(sizes.values())
+
+
 class Running(NamedTuple):
     """A minimum, maximum or sum of ``value`` over the rows on one side of the current row."""
 

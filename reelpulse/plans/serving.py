@@ -3,16 +3,22 @@
 "Most recent" goes by the time of sending, so a late update to an old window can be the answer.
 """
 
+from collections.abc import Iterable
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelpulse.functions.ratings import loose_name
-from reelpulse.functions.strict_json import NAME, SCALAR, TEXT, Kind
+from reelpulse.functions.strict_json import SCALAR, TEXT
+from reelpulse.functions.times import DAY, slot, slot_start
 from reelpulse.operators.messages import decode
-from reelpulse.operators.ordered import after, before, latest, running
+from reelpulse.operators.ordered import before, latest, numbered, running
 from reelpulse.operators.sizing import measured_side
+from reelpulse.operators.spelling import within_one_edit
 from reelpulse.session import checkpointed, run_folder
 from reelpulse.sources.tables import read_messages, read_table
+from reelpulse.sources.versioned import VersionedTable
 
 # Counts sent at one instant are told apart by their window, and then by their place in the topic.
 RECENCY = ("msg_ts", "window_start", "msg_partition", "msg_offset")
@@ -23,72 +29,84 @@ _DOCUMENT_OPTIONS = {
 }
 
 
-def served_rows(warehouse: DataFrame, *extra: str, city: Kind = SCALAR) -> DataFrame:
+def served_rows(warehouse: DataFrame, *extra: str) -> DataFrame:
     """Warehouse rows as lookups see them: scalars as unchecked text, the count quoted or not."""
     text = F.col("ratings_per_minute")
     count = F.when(text.rlike(r"\A[+-]?[0-9]+\z"), text.try_cast("bigint"))
-    members = {"city": city, "window_start": SCALAR, "ratings_per_minute": TEXT}
+    members = {"city": SCALAR, "window_start": SCALAR, "ratings_per_minute": TEXT}
     return decode(warehouse, members).select(
         "city", count.alias("ratings_per_minute"), *RECENCY, *extra
     )
 
 
-def latest_for_city(warehouse: DataFrame, city: str) -> DataFrame:
-    """The city's most recently sent count, or no row. The name is only ever compared as data."""
+def look_up(warehouse: VersionedTable, city: str) -> DataFrame:
+    """The city's most recently sent count, or no row. The name is only ever compared as data.
+
+    Dates are read from the newest back, twice as many each time, until one has the city.
+    """
+    dates = warehouse.partitions()[::-1]
+    stretches = (
+        warehouse.read(partitions=dates[first:end]) for first, end in _doubling(len(dates))
+    )
+    return _first_answer((rows.where(F.col("msg_city") == city) for rows in stretches), city)
+
+
+def latest_for_city(rows: DataFrame, city: str) -> DataFrame:
+    """:func:`look_up` for rows like ``warehouse_rows``, of which Parquet skips the older ones."""
+    oldest, newest = rows.agg(
+        *(F.zeroifnull(slot(end("msg_ts"), DAY)) for end in (F.min, F.max))
+    ).first()
     # A message can name the city only verbatim or with an escape, so the others need no parsing.
-    value = F.col("msg_value")
-    return (
-        served_rows(warehouse.where(value.contains(city) | value.contains("\\")))
-        .where(F.col("city") == city)
-        .orderBy(*map(F.desc, RECENCY))
-        .limit(1)
-        .select("city", "window_start", "ratings_per_minute", "msg_ts")
+    value, sent = F.col("msg_value"), F.col("msg_ts")
+    suspects = rows.where(value.contains(city) | value.contains("\\"))
+
+    def days_back(days: int) -> Column:
+        return slot_start(F.lit(newest + 1 - days).cast("bigint"), DAY)
+
+    stretches = (
+        suspects.where((sent >= days_back(end)) & (sent < days_back(first)))
+        for first, end in _doubling(newest + 1 - oldest)
     )
+    return _first_answer(stretches, city)
 
 
-def city_document(warehouse: DataFrame, city: str) -> str | None:
-    """:func:`latest_for_city` as a JSON document; none if the city has no count."""
-    answer = latest_for_city(warehouse, city).select(_entry("window_start")).first()
+def city_document(warehouse: VersionedTable, city: str) -> str | None:
+    """:func:`look_up` as a JSON document; none if the city has no count."""
+    answer = look_up(warehouse, city).select(_entry("window_start")).first()
     return answer[0] if answer else None
 
 
-def overview(warehouse: DataFrame) -> DataFrame:
+class Overview(NamedTuple):
     """Every city's most recently sent count, numbered in name order with the null city first."""
-    numbered = running(
-        latest(served_rows(warehouse), ["city"], RECENCY),
-        keys=[],
-        order=["city"],
-        earlier=before(F.sum, F.lit(1)),
-        later=after(F.sum, F.lit(1)),
-    )
-    sort_no = F.zeroifnull("earlier") + 1
-    return numbered.select(
-        sort_no.cast("int").alias("sort_no"),
-        "city",
-        "ratings_per_minute",
-        "msg_ts",
-        (sort_no + F.zeroifnull("later")).alias("city_count"),
-    )
 
+    cities: DataFrame
+    city_count: int
 
-def write_overview_document(cities: DataFrame, folder: str) -> None:
-    """Write an :func:`overview` as the JSON document ``{"cities": [...], "count": n}``.
-
-    Each city is a line, so no task builds the whole document. Should it outgrow one file, the
-    files in name order are the document.
-    """
-    comma = F.when(F.col("sort_no") < F.col("city_count"), ",")
-    entries = cities.select("sort_no", F.concat_ws("", _entry(), comma))
-    count = F.col("count")
-    frame = cities.groupBy().count().select(
-        F.stack(
-            F.lit(2),
-            *(F.lit(0).cast("long"), F.lit('{"cities":[')),
-            *(count + 1, F.format_string('],"count":%d}', count)),
+    @classmethod
+    def of(cls, warehouse: DataFrame) -> "Overview":
+        """The overview of warehouse rows."""
+        cities, count = numbered(
+            latest(served_rows(warehouse), ["city"], RECENCY), ["city"], "sort_no"
         )
-    )
-    lines = entries.union(frame).toDF("line_no", "line")
-    lines.orderBy("line_no").select("line").write.text(folder)
+        sort_no, city_count = F.col("sort_no").cast("int"), F.lit(count).cast("bigint")
+        columns = sort_no, "city", "ratings_per_minute", "msg_ts", city_count.alias("city_count")
+        return cls(cities.select(*columns), count)
+
+    def write_document(self, folder: str) -> None:
+        """Write the JSON document ``{"cities": [...], "count": n}``.
+
+        Each city is a line, so no task builds the whole document. Should it outgrow one file, the
+        files in name order are the document.
+        """
+        opening, closing = '{"cities":[', f'],"count":{self.city_count}}}'
+        if self.city_count:
+            ending = F.when(F.col("sort_no") == self.city_count, closing).otherwise(",")
+            lines = self.cities.select(
+                F.concat_ws("", F.when(F.col("sort_no") == 1, opening), _entry(), ending)
+            )
+        else:
+            lines = self.cities.sparkSession.range(1).select(F.lit(opening + closing))
+        lines.write.text(folder)
 
 
 def answers_as_of(lookups: DataFrame, warehouse: DataFrame) -> DataFrame:
@@ -99,7 +117,7 @@ def answers_as_of(lookups: DataFrame, warehouse: DataFrame) -> DataFrame:
     """
     asked = lookups.select("lookup_id", "city", F.col("asked_at").alias("instant")).distinct()
     loads = (
-        served_rows(warehouse, "synced_at", city=NAME)
+        served_rows(warehouse, "synced_at")
         .groupBy("city", F.col("synced_at").alias("instant"))
         .agg(F.max(F.struct(*RECENCY, "ratings_per_minute")).alias("loaded"))
     )
@@ -123,23 +141,29 @@ def answers_as_of(lookups: DataFrame, warehouse: DataFrame) -> DataFrame:
 def miss_causes(lookups: DataFrame, warehouse: DataFrame) -> DataFrame:
     """Count the lookups that found nothing, by the ``city`` asked for and by ``cause``.
 
-    That is 'too_early' if the name was loaded only later, 'misspelt' if a stored name differs only
-    in case or blanks, and else 'no_such_city'. The ``suggestion`` is the first stored such name.
+    That is 'too_early' if the name was loaded only later, 'misspelt' if a stored name is at most
+    one edit away once case and outer blanks are ignored, and else 'no_such_city'. The
+    ``suggestion`` is the closest such name, and of equally close ones the first stored.
     """
-    loads = decode(warehouse, {"city": NAME}).groupBy("city")
+    loads = decode(warehouse, {"city": SCALAR}).groupBy("city")
     names = loads.agg(F.min("synced_at").alias("known_since"))
     names = measured_side(names, 64 + 2 * F.octet_length("city"))
-    spellings = names.groupBy(loose_name().alias("loose")).agg(
-        F.min(F.struct("known_since", "city")).city.alias("suggestion")
-    )
     was_loaded = F.isnotnull("known_since")
-    misses = (
+    misses = checkpointed(
         lookups.join(names, "city", "left")
         .where(~was_loaded | (F.col("asked_at") < F.col("known_since")))
         .groupBy("city", "known_since")
         .agg(F.count_distinct("lookup_id").alias("lookups"))
-        .join(spellings, F.when(~was_loaded, loose_name()) == F.col("loose"), "left")
+        .withColumn("asked", F.when(~was_loaded, loose_name()))
+    )
+    close = within_one_edit(
+        misses.select("asked").distinct(),
+        "asked",
+        names.withColumn("stored", loose_name()),
+        "stored",
     )
+    closest = F.min(F.struct("edits", "known_since", "city")).city.alias("suggestion")
+    misses = misses.join(close.groupBy("asked").agg(closest), "asked", "left")
     cause = F.when(was_loaded, "too_early").when(F.isnotnull("suggestion"), "misspelt")
     return misses.select(
         "city", cause.otherwise("no_such_city").alias("cause"), "suggestion", "lookups"
@@ -153,9 +177,9 @@ def latest_rate_for_city(spark: SparkSession, data_dir: str, city: str = "Velomu
 
 def latest_rates_all_cities(spark: SparkSession, data_dir: str) -> DataFrame:
     """The overview of all cities, which is also written as a JSON document."""
-    cities = checkpointed(overview(read_messages(spark, data_dir, "warehouse_rows")))
-    write_overview_document(cities, run_folder(spark, "overview"))
-    return cities.orderBy("sort_no")
+    overview = Overview.of(read_messages(spark, data_dir, "warehouse_rows"))
+    overview.write_document(run_folder(spark, "overview"))
+    return overview.cities
 
 
 def city_lookups_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -170,6 +194,20 @@ def city_lookup_misses(spark: SparkSession, data_dir: str) -> DataFrame:
     return miss_causes(lookups, read_messages(spark, data_dir, "warehouse_rows"))
 
 
+def _doubling(count: int) -> list[tuple[int, int]]:
+    """Ranges of one, two, four and so on that cover a count; always at least one."""
+    return [(2**n - 1, 2 ** (n + 1) - 1) for n in range(max(1, count.bit_length()))]
+
+
+def _first_answer(newest_first: Iterable[DataFrame], city: str) -> DataFrame:
+    for stretch in newest_first:
+        counts = served_rows(stretch).where(F.col("city") == city)
+        if not counts.isEmpty():
+            break
+    last = counts.orderBy(*map(F.desc, RECENCY)).limit(1)
+    return last.select("city", "window_start", "ratings_per_minute", "msg_ts")
+
+
 def _entry(*extra: str) -> Column:
     """A city's count as callers get it: a JSON object with the time of sending as text."""
     members = F.struct("city", *extra, "ratings_per_minute", F.col("msg_ts").alias("timestamp"))

@@ -5,7 +5,6 @@ FROM (
     SELECT msg_partition, msg_offset, msg_ts, synced_at,
            CASE WHEN json_type(doc, '$.city') NOT IN ('OBJECT', 'ARRAY')
                 THEN doc ->> '$.city' END AS city,
-           json_type(doc, '$.city') = 'VARCHAR' AS city_is_string,
            CASE WHEN json_type(doc, '$.window_start') NOT IN ('OBJECT', 'ARRAY')
                 THEN doc ->> '$.window_start' END AS window_start,
            CASE WHEN regexp_full_match(doc ->> '$.ratings_per_minute', '[+-]?[0-9]+')

@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelpulse.functions.strict_json import SCALAR
 from reelpulse.functions.times import utc_date
+from reelpulse.operators.messages import decode
 from reelpulse.sources.versioned import VersionedTable
 
 
@@ -16,14 +18,16 @@ def as_stored(rows: DataFrame, load_no: int | None = None) -> DataFrame:
     """Rows like ``warehouse_rows`` in the stored layout.
 
     ``load_no`` is the load that brings them, or none for imported rows. ``versions`` is the number
-    of records that a row stands for, which compaction raises above 1.
+    of records that a row stands for, which compaction raises above 1. ``msg_city`` is the message's
+    city as text, by which lookups filter without parsing anything.
     """
-    return rows.select(
+    return decode(rows, {"city": SCALAR}).select(
         "msg_partition",
         "msg_offset",
         "msg_ts",
         "msg_key",
         "msg_value",
+        F.col("city").alias("msg_city"),
         "synced_at",
         F.lit(load_no).cast("bigint").alias("load_no"),
         F.lit(1).cast("bigint").alias("versions"),
