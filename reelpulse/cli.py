@@ -9,16 +9,18 @@ from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reelpulse import plans, streaming
 from reelpulse.defaults import RETENTION_DAYS
 from reelpulse.plans import serving, upkeep
-from reelpulse.session import build_session, checkpointed
+from reelpulse.session import build_session
 from reelpulse.sources.folders import read_shape_files, stream_response_files, stream_response_logs
 from reelpulse.sources.kafka import Broker
 from reelpulse.sources.tables import read_table, stream_table
 from reelpulse.sources.versioned import VersionedTable
 from reelpulse.sources.warehouse import warehouse_table
+from reelpulse.streaming.loading import Retention
 from reelpulse.streaming.runner import drain
 from reelpulse.streaming.system import STAGES, Outputs, run_system
 from reelpulse.streaming.tagging import ingest_job
@@ -51,23 +53,32 @@ def folder_jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> None:
     """Tag, count, alert and load, resuming where the last run stopped."""
-    polls = shapes = None
-    if options.data:
-        polls = stream_table(spark, options.data, "feed_polls")
-        if options.shapes:
-            shapes = read_shape_files(spark, options.shapes[0], options.shapes[1:])
-        else:
-            shapes = read_table(spark, options.data, "city_shapes")
     outputs = Outputs.at(spark, options.home, Broker.of_session(spark))
-    progress = f"{options.home}/progress"
-    run_system(spark, outputs, progress, polls, shapes, options.stages, options.live)
+    if options.shapes or (options.data and not outputs.boundaries.is_loaded()):
+        outputs.boundaries.load(_city_shapes(spark, options))
+    polls = stream_table(spark, options.data, "feed_polls") if options.data else None
+    progress, retention = f"{options.home}/progress", Retention(options.days, purge=options.purge)
+    run_system(spark, outputs, progress, polls, options.stages, options.live, retention)
     if options.live:
         spark.streams.awaitAnyTermination()
 
 
+def _boundaries(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Replace the stored boundaries for later runs, and print the cities that are unusable."""
+    store = Outputs.at(spark, options.home).boundaries
+    store.load(_city_shapes(spark, options))
+    sys.stdout.writelines(f"{row.city}\n" for row in store.unusable().toLocalIterator())
+
+
+def _health(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Show what the tag stage has published and skipped, newest hours first."""
+    report = Outputs.at(spark, options.home).tag_log.report()
+    report.orderBy(F.desc("hour_start"), "feed_id", "outcome").show(options.rows, truncate=False)
+
+
 def _lookup(spark: SparkSession, options: argparse.Namespace) -> int:
     """Print a city's most recently sent count as JSON; the exit status is 1 if it has none."""
-    document = serving.city_document(_warehouse(spark, options).read(), options.city)
+    document = serving.city_document(_warehouse(spark, options), options.city)
     if document is None:
         print(f"no count for {options.city!r}", file=sys.stderr)
         return 1
@@ -77,8 +88,7 @@ def _lookup(spark: SparkSession, options: argparse.Namespace) -> int:
 
 def _overview(spark: SparkSession, options: argparse.Namespace) -> None:
     """Write every city's most recently sent count as a JSON document."""
-    cities = checkpointed(serving.overview(_warehouse(spark, options).read()))
-    serving.write_overview_document(cities, options.output)
+    serving.Overview.of(_warehouse(spark, options).read()).write_document(options.output)
 
 
 def _expire(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -111,6 +121,12 @@ def _job(spark: SparkSession, options: argparse.Namespace) -> None:
         result.show(truncate=False)
 
 
+def _city_shapes(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    if options.shapes:
+        return read_shape_files(spark, options.shapes[0], options.shapes[1:])
+    return read_table(spark, options.data, "city_shapes")
+
+
 def _warehouse(spark: SparkSession, options: argparse.Namespace) -> VersionedTable:
     return warehouse_table(spark, f"{options.home}/warehouse")
 
@@ -131,15 +147,24 @@ def _parser() -> argparse.ArgumentParser:
         return added
 
     run = command("run", _run)
-    run.add_argument("--data", help="folder with the tables feed_polls and city_shapes")
-    run.add_argument(
-        "--shapes",
-        nargs="+",
-        metavar=("FOLDER", "CITY"),
-        help="take the boundaries from FOLDER/CITY.geojson instead, matching in this order",
-    )
+    boundaries = command("boundaries", _boundaries).add_mutually_exclusive_group(required=True)
+    for sources in (run, boundaries):
+        sources.add_argument("--data", help="folder with the tables feed_polls and city_shapes")
+        sources.add_argument(
+            "--shapes",
+            nargs="+",
+            metavar=("FOLDER", "CITY"),
+            help="load the boundaries from FOLDER/CITY.geojson instead, matching in this order",
+        )
     run.add_argument("--stages", nargs="+", choices=STAGES, default=STAGES)
     run.add_argument("--live", action="store_true", help="keep running after the backlog")
+    run.add_argument(
+        "--days", type=int, default=RETENTION_DAYS, help="days that the warehouse keeps"
+    )
+    run.add_argument(
+        "--purge", action="store_true", help="delete expired days that this run loaded"
+    )
+    command("health", _health).add_argument("--rows", type=int, default=50)
 
     command("lookup", _lookup).add_argument("city")
     command("overview", _overview).add_argument("output", help="new folder for the document")

@@ -1,14 +1,19 @@
 """From the aggregates topic into the warehouse."""
 
+from collections.abc import Callable
+from dataclasses import dataclass
+from datetime import UTC, date, datetime, timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from reelpulse.defaults import LOAD_PERIOD
+from reelpulse.defaults import LOAD_PERIOD, RETENTION_DAYS
+from reelpulse.functions.times import utc_date
 from reelpulse.operators.messages import RECORD_KEY
 from reelpulse.operators.sizing import join_side, may_broadcast
-from reelpulse.session import run_folder
-from reelpulse.sources.batches import Batch, for_each_batch
+from reelpulse.session import checkpointed, run_folder
+from reelpulse.sources.batches import Batch, for_each_batch, on_every_trigger
 from reelpulse.sources.tables import read_table, stream_table
 from reelpulse.sources.versioned import VersionedTable
 from reelpulse.sources.warehouse import as_stored, warehouse_table
@@ -17,6 +22,33 @@ from reelpulse.streaming.runner import drain, every
 # The trigger for a load job that keeps running; draining the job loads once, on demand.
 LOAD_SCHEDULE = every(LOAD_PERIOD)
 _MESSAGE = ("msg_key", "msg_value")
+# The day after the recorded traffic ends.
+RECORDED_TODAY = date(2025, 4, 21)
+
+
+def utc_today() -> date:
+    """The date by this machine's clock."""
+    return datetime.now(UTC).date()
+
+
+@dataclass(frozen=True)
+class Retention:
+    """Keep the dates at most ``days`` before ``today``, and with ``purge`` delete the others."""
+
+    days: int = RETENTION_DAYS
+    today: Callable[[], date] = utc_today
+    purge: bool = False
+
+    def oldest_kept(self) -> date:
+        """The first date that has not expired by now."""
+        return self.today() - timedelta(days=self.days)
+
+    def apply(self, warehouse: VersionedTable) -> None:
+        """Drop the expired dates. This rewrites no data, and doing it twice does no harm."""
+        oldest = self.oldest_kept().isoformat()
+        warehouse.drop_partitions(day for day in warehouse.partitions() if day < oldest)
+        if self.purge:
+            warehouse.purge(lambda day: day < oldest)
 
 
 def import_rows(rows: DataFrame, warehouse: VersionedTable) -> None:
@@ -24,21 +56,29 @@ def import_rows(rows: DataFrame, warehouse: VersionedTable) -> None:
     warehouse.overwrite(as_stored(rows.distinct()))
 
 
-def load_job(records: DataFrame, warehouse: VersionedTable) -> DataStreamWriter:
+def load_job(
+    records: DataFrame, warehouse: VersionedTable, retention: Retention | None = None
+) -> DataStreamWriter:
     """Append the records that the warehouse lacks, with key and value as unparsed text.
 
     Records are looked up by partition and offset, so gaps below the highest stored offset are
-    filled, and a load with fresh progress adds nothing twice.
+    filled, and a load with fresh progress adds nothing twice. With a ``retention``, records that
+    have already expired are kept out, and every trigger applies it, even one without records.
     """
     texts = {name: F.make_valid_utf8(F.col(name).cast("string")) for name in _MESSAGE}
 
     def load(rows: DataFrame, batch: Batch) -> None:
+        if retention:
+            rows = rows.where(utc_date("msg_ts") >= retention.oldest_kept())
         if warehouse.version():
             rows = rows.join(_within_offsets(warehouse.read(), rows), list(RECORD_KEY), "left_anti")
         loaded = rows.withColumns({**texts, "synced_at": F.current_timestamp()})
         warehouse.append(as_stored(loaded, load_no=batch.number), batch)
+        if retention:
+            retention.apply(warehouse)
 
-    return for_each_batch(records.select(*RECORD_KEY, "msg_ts", *_MESSAGE), load)
+    stream = records.select(*RECORD_KEY, "msg_ts", *_MESSAGE)
+    return for_each_batch(on_every_trigger(stream) if retention else stream, load)
 
 
 def warehouse_sync(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,6 +92,38 @@ def warehouse_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.read().select(*RECORD_KEY, "msg_ts", "msg_date", *_MESSAGE, is_new)
 
 
+def warehouse_rolling_retention(
+    spark: SparkSession, data_dir: str, today: date = RECORDED_TODAY
+) -> DataFrame:
+    """What is left of each date in a copy of the warehouse after a load that purges by itself."""
+    folder, retention = run_folder(spark, "rolling-load"), Retention(
+        today=lambda: today, purge=True
+    )
+    warehouse = warehouse_table(spark, f"{folder}/warehouse")
+    import_rows(read_table(spark, data_dir, "warehouse_rows"), warehouse)
+
+    def tally(rows: DataFrame, before: int = 0, after: int = 0) -> DataFrame:
+        dates = rows.groupBy(utc_date("msg_ts").alias("msg_date"))
+        return dates.agg(F.sum(F.lit(before)).alias("before"), F.sum(F.lit(after)).alias("after"))
+
+    arriving = read_table(spark, data_dir, "aggregate_records")
+    unstored = arriving.join(warehouse.read(), list(RECORD_KEY), "left_anti")
+    at_start = checkpointed(tally(warehouse.read(), before=1).union(tally(unstored)))
+    records = stream_table(spark, data_dir, "aggregate_records")
+    drain(spark, load_job(records, warehouse, retention), f"{folder}/progress")
+    day = F.col("msg_date")
+    return (
+        at_start.union(tally(warehouse.read(), after=1))
+        .groupBy(day)
+        .agg(
+            (day < retention.oldest_kept()).alias("expired"),
+            F.sum("before").alias("records_before"),
+            F.sum("after").alias("records_after"),
+            day.cast("string").isin(warehouse.partitions_on_storage()).alias("on_storage"),
+        )
+    )
+
+
 def _within_offsets(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     """The stored records within the incoming offsets of their partition: usually none at all."""
     offset = F.col("msg_offset")

@@ -17,6 +17,7 @@ from reelpulse.functions.times import parse_instant
 from reelpulse.operators.counts import final_counts
 from reelpulse.operators.messages import WINDOW_KEY, count_updates
 from reelpulse.session import run_folder
+from reelpulse.sources.boundaries import BoundaryStore
 from reelpulse.sources.kafka import Broker, open_topic
 from reelpulse.sources.tables import read_table, stream_messages, stream_table
 from reelpulse.sources.topics import Topic
@@ -24,9 +25,9 @@ from reelpulse.sources.versioned import VersionedTable
 from reelpulse.sources.warehouse import warehouse_table
 from reelpulse.streaming.alerting import alert_job
 from reelpulse.streaming.counting import count_job
-from reelpulse.streaming.loading import LOAD_SCHEDULE, load_job
+from reelpulse.streaming.loading import LOAD_SCHEDULE, Retention, load_job
 from reelpulse.streaming.runner import BACKLOG, LIVE, drain, start
-from reelpulse.streaming.tagging import tag_job
+from reelpulse.streaming.tagging import TagLog, tag_job
 
 TOPICS = ("raw", "aggregates", "alerts")
 STAGES = ("tag", "count", "alert", "load")
@@ -36,18 +37,27 @@ _STEPS = (("tag",), ("count",), ("alert", "load"))
 
 @dataclass(frozen=True)
 class Outputs:
-    """Where the stages write."""
+    """Where the stages write, and the tables that they keep for themselves."""
 
     raw: Topic
     aggregates: Topic
     alerts: Topic
     warehouse: VersionedTable
+    boundaries: BoundaryStore
+    tag_log: TagLog
+    alerted: VersionedTable
 
     @classmethod
     def at(cls, spark: SparkSession, folder: str, broker: Broker | None = None) -> "Outputs":
-        """The warehouse below ``folder``, and the topics beside it unless there is a broker."""
+        """The tables below ``folder``, and the topics beside them unless there is a broker."""
         topics = [open_topic(spark, name, folder, broker) for name in TOPICS]
-        return cls(*topics, warehouse_table(spark, f"{folder}/warehouse"))
+        return cls(
+            *topics,
+            warehouse_table(spark, f"{folder}/warehouse"),
+            BoundaryStore(spark, f"{folder}/boundaries"),
+            TagLog.at(spark, f"{folder}/tag-log"),
+            VersionedTable(spark, f"{folder}/alerted"),
+        )
 
 
 def run_system(
@@ -55,23 +65,23 @@ def run_system(
     outputs: Outputs,
     progress: str,
     polls: DataFrame | None = None,
-    city_shapes: DataFrame | None = None,
     stages: Collection[str] = STAGES,
     live: bool = False,
+    retention: Retention = Retention(),
 ) -> list[StreamingQuery]:
     """Start or resume the stages, with their checkpoints in the folder ``progress``.
 
-    Only tagging needs the stream of ``polls`` and the ``city_shapes``. If ``live``, the stages keep
+    Only tagging needs the stream of ``polls`` and loaded boundaries. If ``live``, the stages keep
     running after this returns. Otherwise each works off its backlog in turn, and those that do not
     depend on each other do so side by side.
     """
-    if "tag" in stages and (polls is None or city_shapes is None):
-        raise ValueError("the tag stage needs polls and city shapes")
+    if "tag" in stages and (polls is None or not outputs.boundaries.is_loaded()):
+        raise ValueError("the tag stage needs polls and loaded boundaries")
     jobs: dict[str, Callable[[], DataStreamWriter]] = {
-        "tag": lambda: tag_job(polls, city_shapes, outputs.raw),
+        "tag": lambda: tag_job(polls, outputs.boundaries, outputs.raw, outputs.tag_log),
         "count": lambda: count_job(outputs.raw.stream(), outputs.aggregates),
-        "alert": lambda: alert_job(outputs.aggregates.stream(), outputs.alerts),
-        "load": lambda: load_job(outputs.aggregates.stream(), outputs.warehouse),
+        "alert": lambda: alert_job(outputs.aggregates.stream(), outputs.alerts, outputs.alerted),
+        "load": lambda: load_job(outputs.aggregates.stream(), outputs.warehouse, retention),
     }
     chosen = {name: jobs[name] for name in stages}
     queries = []
@@ -109,7 +119,7 @@ def raw_to_alerts_chained(spark: SparkSession, data_dir: str) -> DataFrame:
     outputs = Outputs.at(spark, folder)
     records = stream_messages(spark, data_dir, "raw_records")
     drain(spark, count_job(records, outputs.aggregates), f"{folder}/progress/count")
-    drain(spark, alert_job(outputs.aggregates.stream(), outputs.alerts), f"{folder}/progress/alert")
+    run_system(spark, outputs, f"{folder}/progress", stages=["alert"])
     return count_updates(outputs.alerts.read(), "end_text").select(
         *WINDOW_KEY, parse_instant("end_text").alias("window_end"), "ratings_per_minute"
     )
@@ -119,7 +129,6 @@ def feed_to_served_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the whole system serves once it has worked through the recorded polls."""
     folder = run_folder(spark, "system")
     outputs = Outputs.at(spark, folder)
-    polls = stream_table(spark, data_dir, "feed_polls")
-    city_shapes = read_table(spark, data_dir, "city_shapes")
-    run_system(spark, outputs, f"{folder}/progress", polls, city_shapes)
+    outputs.boundaries.load(read_table(spark, data_dir, "city_shapes"))
+    run_system(spark, outputs, f"{folder}/progress", stream_table(spark, data_dir, "feed_polls"))
     return served_rates(outputs)

@@ -30,6 +30,10 @@ def test_commands_from_polls_to_answers(spark, tmp_path, capsys):
     served = [("Aldmoor", at(0), 22, 22, 1), ("Unknown", at(0), 30, 30, 0)]
     assert rows_of(served_rates(Outputs.at(spark, home))) == served
 
+    main(["health", home])
+    assert "|ok     |2    |52 " in capsys.readouterr().out
+    main(["boundaries", home, "--shapes", str(shapes), "Aldmoor", "Nowhere"])
+    assert capsys.readouterr().out == "Nowhere\n"
     main(["compact", home])
     assert "msg_date=" in capsys.readouterr().out
     assert main(["lookup", home, "Aldmoo%"]) == 1
@@ -62,9 +66,9 @@ def test_live_stages_pass_on_polls_as_they_arrive(spark, tmp_path):
     add_rows(tmp_path, "feed_polls", [_poll(1, 0, inside=20)])
     outputs = Outputs.at(spark, f"{tmp_path}/home")
     polls = stream_table(spark, str(tmp_path), "feed_polls")
-    sources = polls, frame(spark, "city_shapes", [ALDMOOR])
+    outputs.boundaries.load(frame(spark, "city_shapes", [ALDMOOR]))
     stages = ["tag", "count", "alert"]
-    queries = run_system(spark, outputs, f"{tmp_path}/progress", *sources, stages, live=True)
+    queries = run_system(spark, outputs, f"{tmp_path}/progress", polls, stages, live=True)
     try:
         for alerts_due in (0, 1):
             for query in queries:

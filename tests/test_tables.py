@@ -3,15 +3,19 @@
 from datetime import date, timedelta
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
-from reelpulse.plans import reprocessing, upkeep
+from reelpulse.plans import reprocessing, serving, upkeep
 from reelpulse.sources.tables import stream_table
-from reelpulse.sources.versioned import VersionedTable
+from reelpulse.sources.versioned import MOST_FOLDERS, VersionedTable
 from reelpulse.sources.warehouse import warehouse_table
-from reelpulse.streaming.loading import import_rows, load_job
+from reelpulse.streaming import counting, current, movies
+from reelpulse.streaming.loading import Retention, import_rows, load_job
 from reelpulse.streaming.runner import drain
-from tests.support import add_rows, at, frame, rows_of
+from tests.deliveries import Deliveries
+from tests.support import add_rows, at, count, frame, rating, rows_of
 
 DAY = 24 * 60
 
@@ -87,3 +91,79 @@ def test_backfill_replaces_the_chosen_dates_and_no_others(spark, tmp_path):
         (at(0), at(5), 2, True),
         (at(5), at(10), 1, False),
     ]
+
+
+def test_the_load_expires_and_purges_as_the_clock_advances(spark, tmp_path, warehouse):
+    add_rows(
+        tmp_path,
+        "aggregate_records",
+        [(0, 0, at(-9 * DAY), None, None), (0, 7, at(DAY), None, None)],
+    )
+    for day, kept in ((14, ["11", "12", "13"]), (16, ["13"])):
+        retention = Retention(days=3, today=lambda day=day: date(2025, 4, day), purge=True)
+        records = stream_table(spark, str(tmp_path), "aggregate_records")
+        drain(spark, load_job(records, warehouse, retention), f"{tmp_path}/progress")
+        on_disk = {file.parent.name for file in tmp_path.glob("warehouse/data/*/*/*.parquet")}
+        assert sorted(on_disk) == [f"msg_date=2025-04-{number}" for number in kept]
+    assert rows_of(warehouse.read().select("msg_offset")) == [(7,)]
+    assert warehouse.read(version=1).isEmpty()
+
+
+def test_a_purge_leaves_what_an_earlier_run_wrote(spark, tmp_path, warehouse):
+    later_run = warehouse_table(spark, f"{tmp_path}/warehouse")
+    Retention(days=0, today=lambda: date(2025, 4, 12), purge=True).apply(later_run)
+    assert later_run.partitions() == ["2025-04-12"]
+    assert len(later_run.unused_folders()) == 2 and warehouse.read(version=1).count() == 4
+
+
+@pytest.mark.parametrize(
+    "table_at, job, message",
+    [
+        (movies.scores_table, movies.movie_scores_job, lambda n: rating(movieId=str(n))),
+        (counting.sums_table, counting.payload_time_job, lambda n: rating(f"City {n}")),
+        (current.serving_table, current.newest_minute_job, lambda n: count(f"City {n}", 0, 1)),
+    ],
+)
+def test_one_record_writes_one_row(spark, tmp_path, table_at, job, message):
+    table, topic = table_at(spark, f"{tmp_path}/table"), Deliveries(spark, tmp_path)
+    topic.job = lambda records: job(records, table)
+    topic.deliver(*((at(), message(number)) for number in range(2000)))
+    topic.deliver((at(1), message(7)))
+    before = rows_of(table.read())
+    topic.redo_last_delivery()
+    assert sum(
+        pq.read_metadata(file).num_rows for file in tmp_path.glob("table/**/*.parquet")
+    ) == 2001
+    assert len(before) == 2000 and rows_of(table.read()) == before
+
+
+def test_many_small_upserts_are_rewritten_without_the_large_one(spark, tmp_path):
+    table = VersionedTable(
+        spark, str(tmp_path), combine=lambda rows: rows.groupBy("id").agg(F.sum("n").alias("n"))
+    )
+    for size in [100_000] + [1] * MOST_FOLDERS:
+        table.upsert(spark.range(0, size, numPartitions=1).withColumn("n", F.lit(1).cast("bigint")))
+    sizes = [pq.read_metadata(file).num_rows for file in table.read().inputFiles()]
+    assert sorted(sizes) == [1, 100_000]
+    assert rows_of(table.read().where("id < 2")) == [(0, 1 + MOST_FOLDERS), (1, 1)]
+
+
+def test_a_lookup_reads_back_only_as_far_as_it_must(spark, tmp_path, capsys):
+    sent = [(day, "Active") for day in range(6)] + [(0, "Idle"), (1, "Idle")]
+    rows = frame(
+        spark,
+        "warehouse_rows",
+        [
+            (0, n, at(day * DAY), None, count(city, 0, day), at())
+            for n, (day, city) in enumerate(sent)
+        ],
+    )
+    table = warehouse_table(spark, str(tmp_path))
+    import_rows(rows, table)
+    active = serving.look_up(table, "Active")
+    active.explain("formatted")
+    assert "EqualTo(msg_city,Active)" in capsys.readouterr().out
+    assert {Path(file).parent.name for file in active.inputFiles()} == {"msg_date=2025-04-17"}
+    for city, counts in (("Active", [5]), ("Idle", [1]), ("Absent", [])):
+        for answer in (serving.look_up(table, city), serving.latest_for_city(rows, city)):
+            assert [row.ratings_per_minute for row in answer.collect()] == counts
