@@ -1,37 +1,52 @@
 """Ridge regression with one additive effect per movie and per city.
 
 Given the city effects, each movie's effect follows from its own ratings. Substituting that leaves
-one linear equation per city, which is solved here. Both solvers work on *cells*: one row per
-``movie_id`` and ``city`` with the number of ``ratings`` and ``excess``, their sum above the mean.
+one linear equation per city, which is solved here by conjugate gradients without ever forming its
+matrix. The solver works on *cells*: one row per ``movie_id`` and ``city`` with the number of
+``ratings`` and ``excess``, their sum above the mean.
 """
 
-from collections.abc import Iterator
-from functools import partial
-
-import numpy as np
-import pandas as pd
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelpulse.session import checkpointed
 
-# Up to this many cities, the square matrix of the equations (32 MB) is summed up in one pass.
-MAX_DIRECT_CITIES = 2000
 _RELATIVE_RESIDUAL = 1e-12
 
 
-def city_effects(
-    cells: DataFrame, penalty: float, max_direct: int = MAX_DIRECT_CITIES
-) -> DataFrame:
-    """The optimal ``effect`` of each ``city``."""
-    cities = checkpointed(
-        _net_of_movies(cells, F.col("excess"), penalty).withColumnRenamed("net", "target")
+def city_effects(cells: DataFrame, penalty: float, max_steps: int = 200) -> DataFrame:
+    """The optimal ``effect`` of each ``city``; raises if ``max_steps`` do not reach it.
+
+    The solver's vectors are columns of one row per city, and only their sums are read back.
+    """
+    residual, direction, image = F.col("residual"), F.col("direction"), F.col("image")
+    scale = F.col("ratings") + penalty
+    products = direction * image, residual**2 / scale, residual * image / scale, image**2 / scale
+    state = checkpointed(
+        _net_of_movies(cells, F.col("excess"), penalty)
+        .withColumnRenamed("net", "residual")
+        .withColumns({"effect": F.lit(0.0), "direction": residual / scale})
     )
-    listed = cities.limit(max_direct + 1).collect()
-    if 0 < len(listed) <= max_direct:
-        return _solve_directly(cells, pd.DataFrame(listed, columns=cities.columns), penalty)
-    return _solve_iteratively(cells, cities, penalty)
+    goal = None
+    for _ in range(max_steps):
+        moved = cells.join(state.select("city", "direction"), "city")
+        response = _net_of_movies(moved, F.col("ratings") * direction, penalty).drop("ratings")
+        state = checkpointed(
+            state.join(response, "city")
+            .withColumn("image", F.col("net") + penalty * direction)
+            .drop("net")
+        )
+        curvature, error, slope, bend = state.agg(*map(F.zeroifnull, map(F.sum, products))).first()
+        goal = error * _RELATIVE_RESIDUAL**2 if goal is None else goal
+        if error <= goal:
+            return state.select("city", "ratings", "effect")
+        step = error / curvature
+        # The next error follows from this step's sums, which saves a pass over the cities.
+        shrinkage = max(0.0, 1 - (2 * step * slope - step**2 * bend) / error)
+        state = state.withColumns(
+            {"effect": F.col("effect") + step * direction, "residual": residual - step * image}
+        ).withColumn("direction", residual / scale + shrinkage * direction)
+    raise ArithmeticError(f"the city effects have not settled after {max_steps} steps")
 
 
 def movie_effects(cells: DataFrame, cities: DataFrame, penalty: float) -> DataFrame:
@@ -59,68 +74,3 @@ def _net_of_movies(cells: DataFrame, value: Column, penalty: float) -> DataFrame
             F.sum(value - F.col("ratings") * F.col("each")).alias("net"),
         )
     )
-
-
-def _solve_directly(cells: DataFrame, cities: pd.DataFrame, penalty: float) -> DataFrame:
-    spark, size = cells.sparkSession, len(cities)
-    numbered = spark.createDataFrame(pa.table({"city": cities.city, "number": np.arange(size)}))
-    movies = (
-        cells.join(F.broadcast(numbered), "city")
-        .groupBy("movie_id")
-        .agg(F.collect_list(F.struct("number", "ratings")).alias("cities"))
-    )
-    overlaps = (
-        movies.select("cities.number", "cities.ratings")
-        .mapInArrow(partial(_overlaps, size=size, penalty=penalty), "at bigint, overlap double")
-        .groupBy("at")
-        .agg(F.sum("overlap").alias("overlap"))
-        .toArrow()
-    )
-    matrix = np.diag(cities.ratings + float(penalty))
-    matrix.flat[overlaps["at"].to_numpy()] -= overlaps["overlap"].to_numpy()
-    solved = cities[["city", "ratings"]].assign(effect=np.linalg.solve(matrix, cities.target))
-    return spark.createDataFrame(pa.Table.from_pandas(solved))
-
-
-def _overlaps(
-    batches: Iterator[pa.RecordBatch], size: int, penalty: float
-) -> Iterator[pa.RecordBatch]:
-    """This task's part of the matrix of how much two cities rate the same movies, by flat index."""
-    total = np.zeros((size, size))
-    for batch in batches:
-        numbers, ratings = batch["number"], batch["ratings"]
-        counts = np.zeros((len(batch), size))
-        counts[numbers.value_parent_indices(), numbers.flatten()] = ratings.flatten()
-        total += counts.T @ (counts / (counts.sum(axis=1, keepdims=True) + penalty))
-    at = np.flatnonzero(total)
-    yield pa.record_batch({"at": at, "overlap": total.flat[at]})
-
-
-def _solve_iteratively(cells: DataFrame, cities: DataFrame, penalty: float) -> DataFrame:
-    """Preconditioned conjugate gradients, with the vectors as columns of one row per city."""
-    residual, direction, image = F.col("residual"), F.col("direction"), F.col("image")
-    scaled = residual / (F.col("ratings") + penalty)
-
-    def total(rows: DataFrame, value: Column) -> float:
-        return rows.agg(F.sum(value)).first()[0] or 0.0
-
-    state = cities.withColumnRenamed("target", "residual").withColumns(
-        {"effect": F.lit(0.0), "direction": scaled}
-    )
-    error = total(state, residual * scaled)
-    goal = error * _RELATIVE_RESIDUAL**2
-    while error > goal:
-        moved = cells.join(state.select("city", "direction"), "city")
-        response = _net_of_movies(moved, F.col("ratings") * direction, penalty).drop("ratings")
-        state = checkpointed(
-            state.join(response, "city")
-            .withColumn("image", F.col("net") + penalty * direction)
-            .drop("net")
-        )
-        step = error / total(state, direction * image)
-        state = state.withColumns(
-            {"effect": F.col("effect") + step * direction, "residual": residual - step * image}
-        )
-        previous, error = error, total(state, residual * scaled)
-        state = state.withColumn("direction", scaled + error / previous * direction)
-    return state.select("city", "ratings", "effect")

@@ -1,10 +1,11 @@
 """Movie suggestions for cities, from what cities of similar taste rate.
 
-Cities are clustered by how their ratings are spread over the most rated movies. Each cluster ranks
-all movies, and a city is offered the first ones on that list that it has not rated. The work grows
-with the rated pairs, never with cities times movies.
+Each city's taste is learned from all its movies by implicit matrix factorization, and cities are
+clustered by it. Each cluster ranks all movies, and a city is offered the first ones on that list
+that it has not rated. The work grows with the rated pairs, never with cities times movies.
 """
 
+from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,11 +14,11 @@ from reelpulse.operators.counts import city_ratings, count_ratings
 from reelpulse.operators.holdout import last_week
 from reelpulse.operators.kmeans import draft_centres, nearest_centre
 from reelpulse.operators.ordered import before, running, top
-from reelpulse.session import checkpointed
+from reelpulse.session import checkpointed, fixed_partitions
 from reelpulse.sources.tables import read_table
 
-# Taste is measured on this many of the most rated movies.
-_TASTE_MOVIES = 64
+# A taste is so many numbers, fitted in so many passes over the pairs.
+_TASTE_FACTORS, _PASSES = 8, 4
 # A rating from a similar city counts this many times as much as any other.
 _SIMILAR_WEIGHT = 4
 
@@ -26,7 +27,7 @@ def suggestions(ratings: DataFrame, places: int = 10, tastes: int = 8) -> DataFr
     """For each city of ``ratings``, the best movies among them that it has not rated."""
     pairs = checkpointed(count_ratings(ratings, "city", "movie_id"))
     movies = pairs.groupBy("movie_id").agg(F.sum("ratings").alias("ratings"))
-    cities = checkpointed(_tastes(pairs, movies, tastes))
+    cities = checkpointed(_tastes(pairs, tastes))
     # A city's own movies can push its suggestions down the list by no more than their number.
     reach = F.sequence(F.lit(1), F.col("movies") + places)
     candidates = (
@@ -43,22 +44,26 @@ def city_movie_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     return suggestions(ratings.where(last_week(ratings).is_training()))
 
 
-def _tastes(pairs: DataFrame, movies: DataFrame, tastes: int) -> DataFrame:
+def _tastes(pairs: DataFrame, tastes: int) -> DataFrame:
     """Each city's ``taste``, a cluster number, and how many ``movies`` it has rated."""
-    most_rated = movies.orderBy(F.desc("ratings"), "movie_id").limit(_TASTE_MOVIES)
-    known = [row.movie_id for row in most_rated.collect()]
-    entry = F.when(F.col("movie_id").isin(known), F.struct("movie_id", "ratings"))
     cities = pairs.groupBy("city").agg(
-        F.count("*").alias("movies"),
-        F.sum("ratings").alias("weight"),
-        F.map_from_entries(F.collect_list(entry)).alias("counts"),
+        F.count("*").alias("movies"), F.sum("ratings").alias("weight")
     )
-    # Roots of shares keep a city's one favourite from drowning out the rest of its taste.
-    features = F.transform(
-        F.lit(known).cast("array<string>"),
-        lambda movie: F.sqrt(F.zeroifnull(F.try_element_at("counts", movie)) / F.col("weight")),
+    if pairs.isEmpty():
+        return cities.select("city", "movies", F.lit(0).alias("taste"))
+    # Roots keep a city's one favourite from drowning out the rest of its taste. Names that share
+    # a hash share their factors, and stay apart in all that follows.
+    strengths = pairs.select(
+        F.hash("city").alias("user"),
+        F.hash("movie_id").alias("item"),
+        F.sqrt("ratings").alias("rating"),
     )
-    profiles = checkpointed(cities.select("city", "movies", "weight", features.alias("features")))
+    model = ALS(rank=_TASTE_FACTORS, maxIter=_PASSES, implicitPrefs=True, seed=0)
+    factors = model.setNumBlocks(fixed_partitions(pairs.sparkSession)).fit(strengths).userFactors
+    length = F.sqrt(F.aggregate("features", F.lit(0.0), lambda total, value: total + value**2))
+    direction = F.transform("features", lambda value: F.zeroifnull(F.try_divide(value, length)))
+    matched = cities.join(factors, F.hash("city") == F.col("id"))
+    profiles = checkpointed(matched.select("city", "movies", "weight", direction.alias("features")))
     taste = nearest_centre(F.col("features"), draft_centres(profiles, tastes)).centre
     return profiles.select("city", "movies", taste.alias("taste"))
 

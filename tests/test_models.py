@@ -83,12 +83,19 @@ def test_effects_leave_the_penalised_error_no_slope(spark, data_dir):
     assert max(abs(sum(residuals[key]) - 10 * effects[key]) for key in effects) < 1e-8
 
 
-def test_the_solver_for_very_many_cities_agrees_with_the_direct_one(spark):
+def test_the_solver_agrees_with_the_normal_equations_or_raises(spark):
     rows = [("1", "A", 30, 25.0), ("1", "B", 2, -3.0), ("2", "B", 9, -20.0), ("2", "", 1, -2.0)]
     cells = frame(spark, "movie_id string, city string, ratings bigint, excess double", rows)
-    direct = rows_of(ridge.city_effects(cells, 10.0))
-    iterated = rows_of(ridge.city_effects(cells, 10.0, max_direct=2))
-    assert iterated == [(city, n, pytest.approx(effect, abs=1e-10)) for city, n, effect in direct]
+    design = np.array(
+        [[name in row[:2] for name in ("", "A", "B", "1", "2")] for row in rows], float
+    )
+    ratings, excess = np.array([row[2:] for row in rows]).T
+    direct = np.linalg.solve(design.T * ratings @ design + 10 * np.eye(5), design.T @ excess)
+    found = rows_of(ridge.city_effects(cells, 10.0))
+    assert [row[:2] for row in found] == [("", 1), ("A", 30), ("B", 11)]
+    assert [row[2] for row in found] == pytest.approx(direct[:3], abs=1e-10)
+    with pytest.raises(ArithmeticError, match="not settled"):
+        ridge.city_effects(cells, 10.0, max_steps=1)
 
 
 def test_forecast_covers_every_trained_city_and_hour(spark, odd_dir):
@@ -120,6 +127,30 @@ def test_forecast_beats_a_flat_rate(spark, large_dir):
     assert error < sum((actual - volumes[city] / hours) ** 2 for city, _, actual, _ in found)
 
 
+def test_forecast_gains_a_tenth_on_a_million_ratings(spark):
+    # Made-up traffic: cities of very different sizes, each with its own evening, and bursts that
+    # come at random hours and hold a quarter of the ratings.
+    random, hours, trained = np.random.default_rng(5), np.arange(5 * 168), 4 * 168
+    size = 1 / np.arange(1, 61)[:, None]
+    rhythm = 1 + 0.6 * np.cos(2 * np.pi * (hours - random.integers(24, size=size.shape)) / 24)
+    bursts = 16 * (random.random(rhythm.shape) < 1 / 48) * size.mean()
+    counts = random.poisson(260 * (size * rhythm + bursts))
+    assert counts[:, :trained].sum() > 1_000_000
+    cells = [(f"{city:02d}", hour, int(n)) for (city, hour), n in np.ndenumerate(counts) if n]
+    archive = (
+        frame(spark, "city string, hour bigint, n int", cells)
+        .repartition(8)
+        .selectExpr(
+            "city", "timestamp_seconds(hour * 3600) AS ingest_ts", "explode(sequence(1, n))"
+        )
+        .withColumn("rating_id", F.monotonically_increasing_id())
+    )
+    found = np.array([row[2:] for row in rows_of(rhythms.hourly_forecast(archive))])
+    flat_error = (counts[:, trained:] - counts[:, :trained].mean(axis=1, keepdims=True)) ** 2
+    assert found[:, 0].tolist() == counts[:, trained:].ravel().tolist()
+    assert np.sum((found[:, 0] - found[:, 1]) ** 2) <= 0.9 * flat_error.sum()
+
+
 def _warning_examples(data_dir: str) -> tuple[list[tuple], list[tuple]]:
     ratings = known_ratings(data_dir)
     counts = Counter((r["city"], r["ingest_ts"].replace(second=0, microsecond=0)) for r in ratings)
