@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from reelpulse.functions.times import MINUTE, micros, slot
 from reelpulse.operators.bitmaps import pack
+from reelpulse.operators.skew import salted_join, sized_join
 from reelpulse.session import checkpointed
 
 
@@ -19,9 +20,10 @@ def similarity_links(minutes: DataFrame, min_shared: int, min_ratio: Fraction) -
     """Enough pairs ``(a, b)`` of similar cities to connect all those that are similar.
 
     Similar cities share at least ``min_shared`` values of ``window_start``, and at least
-    ``min_ratio`` of those that either has. The cities that meet in a minute are first compared with
-    one of them, its hub. Those like the hub are connected through it, and need no more comparing
-    with each other, so a crowd of lookalikes costs one comparison each.
+    ``min_ratio`` of those that either has. Cities with the very same minutes are compared as one.
+    Those that meet in a minute are first compared with one of them, its hub. Those like the hub are
+    connected through it, and need no more comparing with each other, so a crowd of lookalikes costs
+    one comparison each. ``minutes`` should be stored.
     """
 
     def suffices(shared: Column, size_a: Column, size_b: Column) -> Column:
@@ -30,26 +32,48 @@ def similarity_links(minutes: DataFrame, min_shared: int, min_ratio: Fraction) -
         return (shared >= min_shared) & by_ratio
 
     def similar(pairs: DataFrame) -> DataFrame:
-        overlaps = _with_shared(pairs.select("a", "b", *sizes).distinct(), minutes)
+        overlaps = _with_shared(pairs.select("a", "b", *sizes).distinct(), distinct)
         return overlaps.where(suffices(F.col("shared"), *sizes)).select("a", "b")
 
+    twins = _twins(minutes, min_shared)
+    firsts = twins.where("a = b").select(F.col("a").alias("city"))
+    distinct = checkpointed(minutes.join(firsts, "city", "left_semi"))
     left, sizes = F.col("left"), (F.col("size_a"), F.col("size_b"))
     is_early = (F.col("cities") > 1) & suffices(left, F.col("size"), left)
-    prefixes = checkpointed(
-        _rarest_first(minutes).where(is_early).select("window_start", "city", "size", "left")
+    prefixes = _rarest_first(distinct).where(is_early).select(
+        "window_start", "city", "size", "left"
     )
-    these = prefixes.toDF("window_start", "a", "size_a", "left_a")
-    those = prefixes.toDF("window_start", "b", "size_b", "left_b")
-    hubs = those.groupBy("window_start").agg(F.min(F.struct("size_b", "b")).alias("hub"))
-    to_hubs = these.join(hubs.select("window_start", "hub.*"), "window_start")
+    these = checkpointed(prefixes.toDF("window_start", "a", "size_a", "left_a"))
+    hub = F.min(F.struct(F.col("size_a").alias("size_b"), F.col("a").alias("b"))).alias("hub")
+    hubs = these.groupBy("window_start").agg(hub).select("window_start", "hub.*")
+    to_hubs = sized_join(these, hubs, "window_start", 64 + F.octet_length("b"))
     spokes = checkpointed(similar(to_hubs))
-    unsettled = (
-        to_hubs.join(spokes, ["a", "b"], "left_anti")
-        .select(*these.columns)
-        .join(those, "window_start")
-        .where(suffices(F.least("left_a", "left_b"), *sizes))
+    members = to_hubs.join(spokes.withColumn("settled", F.lit(True)), ["a", "b"], "left")
+    pairs = open_pairs(
+        checkpointed(members.select(*these.columns, F.isnotnull("settled").alias("settled")))
+    )
+    rest = similar(pairs.where(suffices(F.least("left_a", "left_b"), *sizes)))
+    return twins.union(spokes).union(rest).where(F.col("a") != F.col("b"))
+
+
+def open_pairs(members: DataFrame) -> DataFrame:
+    """Each minute's pairs that are not both ``settled``, once. Many tasks share a crowd."""
+    these = members.where(~F.col("settled")).drop("settled")
+    those = members.toDF("window_start", "b", "size_b", "left_b", "settled")
+    pairs = salted_join(these, those, ["window_start"], "inner", sample=these)
+    return pairs.where(F.col("settled") | (F.col("a") < F.col("b")))
+
+
+def _twins(minutes: DataFrame, min_shared: int) -> DataFrame:
+    """Each city ``a`` with enough minutes for a link, and the least city ``b`` with the same."""
+    listed = F.sort_array(F.collect_list(F.unix_micros("window_start")))
+    cities = minutes.groupBy(F.col("city").alias("a")).agg(listed.alias("listed"))
+    digest = F.sha2(F.col("listed").cast("string"), 256).alias("digest")
+    signed = checkpointed(cities.where(F.size("listed") >= min_shared).select("a", digest))
+    least = signed.groupBy("digest").agg(F.min("a").alias("b"))
+    return checkpointed(
+        sized_join(signed, least, "digest", 128 + F.octet_length("b")).drop("digest")
     )
-    return spokes.union(similar(unsettled)).where(F.col("a") != F.col("b"))
 
 
 def _with_shared(pairs: DataFrame, minutes: DataFrame) -> DataFrame:
@@ -73,6 +97,6 @@ def _rarest_first(minutes: DataFrame) -> DataFrame:
     popularity = minutes.groupBy("window_start").agg(F.count("*").alias("cities"))
     city = Window.partitionBy("city")
     commonest_first = city.orderBy(F.desc("cities"), "window_start")
-    return minutes.join(popularity, "window_start").withColumns(
+    return sized_join(minutes, popularity, "window_start", F.lit(48)).withColumns(
         {"size": F.count("*").over(city), "left": F.row_number().over(commonest_first).cast("long")}
     )

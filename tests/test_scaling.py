@@ -1,5 +1,6 @@
 """What keeps the jobs working on large and lopsided data, and on a cluster."""
 
+import math
 import re
 
 import pytest
@@ -7,18 +8,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelpulse import session
-from reelpulse.operators import ordered
+from reelpulse.cli import folder_jobs
+from reelpulse.operators import coverage, ordered
 from reelpulse.operators.counts import minute_counts
 from reelpulse.operators.coverage import ShapeIndex
 from reelpulse.operators.messages import count_updates
 from reelpulse.operators.shapes import cities
+from reelpulse.operators.similarity import open_pairs
+from reelpulse.operators.sizing import BROADCAST_LIMIT
 from reelpulse.operators.skew import salted_join
+from reelpulse.plans.boundaries import tag_findings
+from reelpulse.plans.serving import latest_rates_all_cities
+from reelpulse.sources.batches import BATCH_LIMIT
 from reelpulse.sources.tables import read_table
 from reelpulse.sources.topics import FolderTopic
 from reelpulse.streaming import runner
+from reelpulse.streaming.alerting import first_updates
 from reelpulse.streaming.counting import count_job
 from tests.deliveries import Deliveries
-from tests.support import at, rating, rows_of
+from tests.support import at, box, frame, polygon, rating, rows_of
 
 
 @pytest.fixture
@@ -110,3 +118,71 @@ def test_a_cluster_keeps_state_in_rocksdb(spark, tmp_path, monkeypatch):
     assert rows_of(count_updates(aggregates.read()).select("ratings_per_minute")) == [(1,), (2,)]
     assert list(tmp_path.glob("progress/state/*/*/*.changelog"))
     assert spark.conf.getAll == settings
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "alert_top_movies_stream",
+        "city_rates_stream",
+        "city_silence_stream",
+        "rates_without_retries_stream",
+        "threshold_alerts_stream",
+    ],
+)
+def test_jobs_that_drop_by_time_refuse_to_cut_a_backlog(spark, odd_dir, name):
+    limited = spark.newSession()
+    limited.conf.set(BATCH_LIMIT, "1")
+    with pytest.raises(ValueError, match=BATCH_LIMIT):
+        folder_jobs()[name](limited, odd_dir)
+
+
+def test_first_updates_are_found_before_the_shuffle_and_without_python(spark, odd_dir, capsys):
+    updates = count_updates(read_table(spark, odd_dir, "aggregate_records"))
+    plan = _plan(first_updates(updates), capsys)
+    assert "partial_min" in plan and not re.search("Python|Arrow|Pandas", plan)
+
+
+def test_the_records_of_one_point_are_tagged_by_many_tasks(unmerged, monkeypatch):
+    unmerged.conf.set(BROADCAST_LIMIT, "0")
+    joins = []
+
+    def watched(*arguments) -> DataFrame:
+        joins.append(session.checkpointed(salted_join(*arguments)))
+        return joins[-1]
+
+    monkeypatch.setattr(coverage, "salted_join", watched)
+    records = unmerged.range(15_000).select(
+        F.lit(0).alias("msg_partition"),
+        F.col("id").alias("msg_offset"),
+        F.lit(rating()).alias("msg_value"),
+    )
+    shapes = frame(unmerged, "city_shapes", [(1, "Aldmoor", polygon(box(0, 0, 2, 2)))])
+    assert rows_of(tag_findings(records, shapes)) == [("Aldmoor", "right", 15_000)]
+    assert max(map(_largest_task_share, joins)) < 0.3
+
+
+def test_a_crowded_minute_is_paired_once_and_by_many_tasks(unmerged):
+    members = unmerged.range(600).selectExpr(
+        "0 AS window_start", "id AS a", "9 AS size_a", "9 AS left_a", "id < 100 AS settled"
+    )
+    pairs = session.checkpointed(open_pairs(members))
+    assert pairs.count() == math.comb(600, 2) - math.comb(100, 2)
+    assert _largest_task_share(pairs) < 0.3
+
+
+def test_the_overview_takes_few_jobs(spark, sample_dir):
+    context = spark.sparkContext
+    context.setJobGroup("overview", "counting the jobs of the overview")
+    try:
+        numbers = [row.sort_no for row in latest_rates_all_cities(spark, sample_dir).collect()]
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert numbers == list(range(1, len(numbers) + 1))
+    assert 0 < len(context.statusTracker().getJobIdsForGroup("overview")) <= 9
+
+
+def test_rows_are_numbered_across_tasks(unmerged):
+    rows, count = ordered.numbered(unmerged.range(5000).selectExpr("-id AS key"), ["key"], "n")
+    assert count == rows.where("n = 5000 + key").count() == 5000
+    assert _largest_task_share(rows) < 0.3
