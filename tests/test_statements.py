@@ -21,6 +21,8 @@ PATIENT_JOBS = [
     "movie_scores_stream",
     "rates_by_payload_time_stream",
     "raw_validate_and_archive",
+    "tag_health_report_stream",
+    "warehouse_rolling_retention",
     "warehouse_sync",
 ]
 # Each case is a job, the fixture with its tables, and whether it takes one file per micro-batch.
