@@ -98,19 +98,14 @@ def rendered(messages: DataFrame, trained_role: str = "assistant") -> DataFrame:
         Window.unboundedPreceding, 0
     )
     span = F.struct((F.col("end") - F.length("text")).alias("start"), "end")
+    blocks = F.sort_array(F.collect_list(F.struct("end", "block"))).block
+    mask = F.sort_array(F.collect_list(F.when(F.col("role") == trained_role, span)))
     return (
         messages.select(*_PART, "turn", "message_id", "role", escaped(F.col("text")).alias("text"))
         .withColumn("block", F.concat(opening, "text", F.lit(TURN_END)))
         .withColumn("end", F.sum(F.length("block")).over(so_far) - len(TURN_END))
         .groupBy(*_PART)
-        .agg(
-            F.array_join(
-                F.sort_array(F.collect_list(F.struct("end", "block"))).block, ""
-            ).alias("formatted"),
-            F.sort_array(
-                F.collect_list(F.when(F.col("role") == trained_role, span))
-            ).alias("loss_mask"),
-        )
+        .agg(F.array_join(blocks, "").alias("formatted"), mask.alias("loss_mask"))
     )
 
 

@@ -141,9 +141,9 @@ def benchmark_copies(
 def _rare_grams(pieces: DataFrame, texts: DataFrame, seed_words: int) -> DataFrame:
     """The ``gram`` and ``piece_id`` of the seeds that the corpus has at all."""
     grams = pieces.select(
-        "piece_id", F.size("grams").alias("all_grams"), F.explode(
-            F.array_distinct("grams")
-        ).alias("gram")
+        "piece_id",
+        F.size("grams").alias("all_grams"),
+        F.explode(F.array_distinct("grams")).alias("gram"),
     )
     tally = partial(_gram_counts, wanted=GramFilter.of(grams), seed_words=seed_words)
     in_corpus = map_batches(texts, tally, "gram bigint, documents bigint")

@@ -58,7 +58,10 @@ def corpus_secrets(docs: DataFrame) -> DataFrame:
 
 
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's secrets as ``kind:start:end``; live-looking ones again as ``live``."""
+    """Each document's secrets as ``kind:start:end``; live-looking ones again as ``live``.
+
+    Rows with the same id share their findings, and rows without an id are left out.
+    """
     docs = identified(read_corpus(spark, data_dir))
     base, is_live = secret_scan.BASE_KINDS, F.col("verdict") == secret_scan.LIVE
 

@@ -83,9 +83,8 @@ class LanguageModel:
         scores = np.full((len(vocabulary.hashes), len(self.languages)), -np.inf, np.float32)
         scripts = _scripts(vocabulary.words)
         for script in np.unique(scripts):
-            words, candidates = np.flatnonzero(scripts == script), np.flatnonzero(
-                self.written_in[:, script]
-            )
+            words = np.flatnonzero(scripts == script)
+            candidates = np.flatnonzero(self.written_in[:, script])
             if len(candidates) > 1:
                 sums = vocabulary[words].feature_sums(
                     _GRAM_SIZES, [self.weights[n] for n in candidates]
@@ -132,11 +131,8 @@ def train(docs: DataFrame, max_docs_per_language: int = 4000) -> LanguageModel:
     language, feature, count = (column.to_numpy() for column in totals.columns)
     counts = np.zeros((len(sizes), _BUCKETS + len(SCRIPTS) + 1), np.float32)
     counts[language, feature] = count
-    grams, scripts = (
-        part / np.maximum(
-            part.sum(axis=1, keepdims=True), 1
-        ) for part in np.hsplit(counts, [_BUCKETS])
-    )
+    parts = np.hsplit(counts, [_BUCKETS])
+    grams, scripts = (part / part.sum(axis=1, keepdims=True).clip(1) for part in parts)
     weights = np.log(grams + _SMOOTHING * (grams.mean(axis=0) + 1 / _BUCKETS))
     return LanguageModel(tuple(sizes), weights, scripts >= _SCRIPT_SHARE)
 
@@ -195,9 +191,8 @@ def _tallies(batches: Batches) -> Iterator[pa.RecordBatch]:
     counts = {}
     for batch in text_slices(batches):
         for language in batch["language"].unique():
-            vocabulary, numbers = _words(
-                batch["text"].filter(pc.equal(batch["language"], language))
-            ).distinct()
+            texts = batch["text"].filter(pc.equal(batch["language"], language))
+            vocabulary, numbers = _words(texts).distinct()
             uses = np.bincount(numbers)
             tally = counts.setdefault(
                 language.as_py(), np.zeros(_BUCKETS + len(SCRIPTS) + 1, np.int64)

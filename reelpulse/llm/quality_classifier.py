@@ -142,9 +142,8 @@ def _features(batches: Batches) -> Iterator[pa.RecordBatch]:
         buckets, shares = (
             lists(np.concatenate(parts), bounds) for parts in zip(*found, strict=True)
         )
-        yield batch.drop_columns("text").append_column(
-            "buckets", buckets
-        ).append_column("shares", shares)
+        rows = batch.drop_columns("text")
+        yield rows.append_column("buckets", buckets).append_column("shares", shares)
 
 
 def bucket_shares(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -66,11 +66,9 @@ def read_warc(spark: SparkSession, path: str, schema: str = ALL_COLUMNS, **optio
     """
     _register(spark)
     options = {"minPartitions": spark.sparkContext.defaultParallelism} | options
-    records = spark.read.format("warc").schema(
-        f"{schema}, {_NO_HEADER} string"
-    ).load(path, **options)
+    reader = spark.read.format("warc").schema(f"{schema}, {_NO_HEADER} string")
     # With a condition that always holds, no query is left with those of the query before it.
-    return records.where(F.isnull(_NO_HEADER)).drop(_NO_HEADER)
+    return reader.load(path, **options).where(F.isnull(_NO_HEADER)).drop(_NO_HEADER)
 
 
 def write_warc(records: DataFrame, path: str, **options) -> None:

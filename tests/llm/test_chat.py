@@ -69,19 +69,8 @@ def test_the_template_and_its_mask(spark):
 
 
 def test_no_text_or_role_can_forge_a_turn(spark):
-    pick, bits = random.Random(1), [
-        "<",
-        "|",
-        "\\",
-        "\n",
-        ">",
-        "$1",
-        "%",
-        "+",
-        " é",
-        chat.TURN_START,
-        chat.TURN_END,
-    ]
+    pick = random.Random(1)
+    bits = ["<", "|", "\\", "\n", ">", "$1", "%", "+", " é", chat.TURN_START, chat.TURN_END]
 
     def nasty() -> str:
         return "".join(pick.choices(bits, k=pick.randrange(7)))

@@ -62,6 +62,5 @@ def test_the_sample_corpus_has_just_its_planted_items(spark, sample_dir):
     items = {row["item_id"]: words(row["text"]) for row in table(sample_dir, "benchmark")}
     plain = [(doc_id, words(text)) for doc_id, text in texts(sample_dir)]
     planted = [(doc_id, n) for doc_id, text in plain for n in sorted(items) if items[n] in text]
-    assert planted and [
-        row[:2] for row in rows_of(jobs.benchmark_leaks(spark, sample_dir))
-    ] == planted
+    found = rows_of(jobs.benchmark_leaks(spark, sample_dir))
+    assert planted and [row[:2] for row in found] == planted

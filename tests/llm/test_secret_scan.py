@@ -59,9 +59,8 @@ def test_ownership_tells_examples_from_live_secrets(spark, either_join):
     ]
     docs = frame(spark, "doc_id bigint, text string, repo string, account string", rows)
     found = secret_scan.findings(with_clashes(docs), repository="repo", owner="account")
-    assert rows_of(
-        found.groupBy("kind", "verdict", "n_repositories", "n_owners", "reported").count()
-    ) == [
+    tallies = found.groupBy("kind", "verdict", "n_repositories", "n_owners", "reported").count()
+    assert rows_of(tallies) == [
         ("assign", "example", 10, 3, True, 10),
         ("assign", "weak", 1, 1, True, 1),
         ("bearer", "example", 10, 3, False, 10),
