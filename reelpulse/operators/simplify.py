@@ -78,9 +78,8 @@ def _largest_errors(points: np.ndarray, firsts: np.ndarray, lasts: np.ndarray) -
     counts = lasts - firsts - 1
     starts, segment = np.cumsum(counts) - counts, np.repeat(np.arange(len(counts)), counts)
     between = np.arange(len(segment)) + (firsts + 1 - starts)[segment]
-    offset, course = points[between] - points[firsts][segment], (
-        points[lasts] - points[firsts]
-    )[segment]
+    offset = points[between] - points[firsts][segment]
+    course = (points[lasts] - points[firsts])[segment]
     along = (offset / np.where(course == 0, 1, course)).real.clip(0, 1)
     return np.maximum.reduceat(np.abs(offset - along * course), starts)
 

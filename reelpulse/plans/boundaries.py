@@ -119,9 +119,8 @@ def shapes_simplify(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     folder, results = run_folder(spark, "thinned-shapes"), []
     for kind, key in (("city", "city_rank"), ("zone", "zone_id")):
-        table, path = read_table(
-            spark, data_dir, f"{kind}_shapes"
-        ), f"{folder}/{kind}_shapes.parquet"
+        table = read_table(spark, data_dir, f"{kind}_shapes")
+        path = f"{folder}/{kind}_shapes.parquet"
         thinned = simplified(table, *table.columns[:2])
         thinned.write.parquet(path)
         results.append(

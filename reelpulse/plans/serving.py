@@ -53,9 +53,8 @@ def look_up(warehouse: VersionedTable, city: str) -> DataFrame:
 
 def latest_for_city(rows: DataFrame, city: str) -> DataFrame:
     """:func:`look_up` for rows like ``warehouse_rows``, of which Parquet skips the older ones."""
-    oldest, newest = rows.agg(
-        *(F.zeroifnull(slot(end("msg_ts"), DAY)) for end in (F.min, F.max))
-    ).first()
+    days = [F.zeroifnull(slot(end("msg_ts"), DAY)) for end in (F.min, F.max)]
+    oldest, newest = rows.agg(*days).first()
     # A message can name the city only verbatim or with an escape, so the others need no parsing.
     value, sent = F.col("msg_value"), F.col("msg_ts")
     suspects = rows.where(value.contains(city) | value.contains("\\"))

@@ -96,9 +96,8 @@ def warehouse_rolling_retention(
     spark: SparkSession, data_dir: str, today: date = RECORDED_TODAY
 ) -> DataFrame:
     """What is left of each date in a copy of the warehouse after a load that purges by itself."""
-    folder, retention = run_folder(spark, "rolling-load"), Retention(
-        today=lambda: today, purge=True
-    )
+    folder = run_folder(spark, "rolling-load")
+    retention = Retention(today=lambda: today, purge=True)
     warehouse = warehouse_table(spark, f"{folder}/warehouse")
     import_rows(read_table(spark, data_dir, "warehouse_rows"), warehouse)
 

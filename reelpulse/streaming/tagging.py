@@ -170,9 +170,8 @@ def _publish_recorded(spark: SparkSession, data_dir: str) -> tuple[Topic, TagLog
 def _not_done(polls: DataFrame, done: VersionedTable) -> DataFrame:
     """Each new poll once. A copy has its original's time, so only its date can hold its id."""
     if done.version():
-        dates, first, last = polls.agg(
-            F.collect_set("poll_date"), F.min("poll_id"), F.max("poll_id")
-        ).first()
+        reach = polls.agg(F.collect_set("poll_date"), F.min("poll_id"), F.max("poll_id"))
+        dates, first, last = reach.first()
         nearby = done.read(partitions=dates).where(F.col("poll_id").between(first, last))
         polls = polls.join(nearby.hint("merge"), "poll_id", "left_anti")
     return polls.dropDuplicates(["poll_id"])

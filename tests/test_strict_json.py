@@ -128,6 +128,5 @@ def test_a_value_cannot_close_or_reopen_its_wrapper(spark, value, data_type):
         f']}},"w":{{"":[{value}',
     ]
     table = _table(spark, [value, *(value + ending for ending in endings)])
-    assert rows_of(
-        table.where(strict_json.parse(F.col("text"), data_type).isNotNull())
-    ) == [(0, value)]
+    readable = strict_json.parse(F.col("text"), data_type).isNotNull()
+    assert rows_of(table.where(readable)) == [(0, value)]

@@ -131,9 +131,8 @@ def test_one_record_writes_one_row(spark, tmp_path, table_at, job, message):
     topic.deliver((at(1), message(7)))
     before = rows_of(table.read())
     topic.redo_last_delivery()
-    assert sum(
-        pq.read_metadata(file).num_rows for file in tmp_path.glob("table/**/*.parquet")
-    ) == 2001
+    files = tmp_path.glob("table/**/*.parquet")
+    assert sum(pq.read_metadata(file).num_rows for file in files) == 2001
     assert len(before) == 2000 and rows_of(table.read()) == before
 
 
