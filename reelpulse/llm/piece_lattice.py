@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from reelpulse.functions.columns import let
 from reelpulse.operators.sizing import join_side, may_broadcast
+from reelpulse.session import defaults
 
 _CHARACTERS_PER_TASK = 300_000
 # Very long words are handled in stretches, since each step copies what its stretch has so far.
@@ -28,21 +29,25 @@ def segmented(words: DataFrame, endings: pa.Table) -> DataFrame:
     single unknown character, which has no edges and is left out.
     """
     spark = words.sparkSession
-    longest = pc.max(pc.utf8_length(endings["backwards"])).as_py()
-    table = join_side(spark.createDataFrame(endings), may_broadcast(spark, 4 * endings.nbytes))
+    longest = pc.max(pc.struct_field(pc.list_flatten(endings["edges"]), "length")).as_py()
+    # As a local relation, the table would be part of the plan and slow down all work on that.
+    with defaults(spark, {"spark.sql.execution.arrow.localRelationThreshold": "0"}):
+        table = join_side(spark.createDataFrame(endings), may_broadcast(spark, 4 * endings.nbytes))
     is_unigram = "score" in endings.schema.field("edges").type.value_type.names
     characters = words.agg(F.sum(F.length("word"))).first()[0] or 0
     tasks = max(spark.sparkContext.defaultParallelism, characters // _CHARACTERS_PER_TASK)
     dealt = words.repartition(tasks, "word_id")
 
     preceding = F.substring("behind", F.col("length") + 1, 1)
-    is_longest = (F.col("length") == F.col("room")) | ~F.col("goes_on").contains(preceding)
+    is_longest = (F.col("length") == F.length("behind")) | ~F.contains(F.col("goes_on"), preceding)
+    # A number is a much quicker join key than bytes, which then need comparing only once.
+    same_hash = F.xxhash64("substring") == F.xxhash64("backwards")
+    same_bytes = F.startswith("substring", "backwards") & F.startswith("backwards", "substring")
     positions = F.sort_array(F.collect_list(F.struct("from_end", "edges")), asc=False)
     trail = _forward(F.col("positions"), _likeliest if is_unigram else _merged, longest)
     paths = (
         _substrings(dealt, longest)
-        .join(table, "backwards")
-        .where(is_longest)
+        .join(table, same_hash & is_longest & same_bytes)
         .groupBy("word_id")
         .agg(positions.alias("positions"))
         .select("word_id", let(trail, _backward).alias("codes"))
@@ -51,7 +56,7 @@ def segmented(words: DataFrame, endings: pa.Table) -> DataFrame:
 
 
 def _substrings(words: DataFrame, longest: int) -> DataFrame:
-    """Each substring written ``backwards``, which makes it a prefix of what lies ``behind``."""
+    """Each ``substring`` as UTF-8 of its reversed characters, a prefix of what lies ``behind``."""
     stretches = F.sequence(F.lit(0), F.length("word") - 1, F.lit(_STRETCH))
     places = F.sequence(F.lit(1), F.least(F.length("stretch"), F.lit(_STRETCH)))
     return (
@@ -60,10 +65,9 @@ def _substrings(words: DataFrame, longest: int) -> DataFrame:
         .withColumn("stretch", F.substring("word", F.col("skipped") + 1, _STRETCH + longest))
         .withColumn("place", F.explode(places))
         .withColumn("from_end", F.col("skipped") + F.col("place"))
-        .withColumn("behind", F.substring("stretch", F.col("place"), longest))
-        .withColumn("room", F.length("behind"))
-        .withColumn("length", F.explode(F.sequence(F.lit(1), "room")))
-        .withColumn("backwards", F.substring("behind", 1, F.col("length")))
+        .withColumn("behind", F.substring("stretch", F.col("place"), longest).cast("binary"))
+        .withColumn("length", F.explode(F.sequence(F.lit(1), F.length("behind"))))
+        .withColumn("substring", F.substring("behind", 1, F.col("length")))
     )
 
 
@@ -73,7 +77,7 @@ def _forward(
     """The best edge into each position of a word, as a trail that starts with the last one."""
 
     def step(trail: Column, position: Column) -> Column:
-        return F.concat(F.array(best_edge(trail, position.edges)), trail)
+        return F.array_prepend(trail, best_edge(trail, position.edges))
 
     def stretch(trail: Column, first: Column) -> Column:
         recent = F.aggregate(F.slice(positions, first, _STRETCH), F.slice(trail, 1, longest), step)

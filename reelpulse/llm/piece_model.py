@@ -74,18 +74,20 @@ def load_model(path: str) -> tuple["Codec", pa.Table]:
 
 
 def _endings(edges: dict[str, dict]) -> pa.Table:
-    """A row for each string that a piece ends with, written ``backwards``.
+    """A row for each string that a piece ends with, written ``backwards`` in UTF-8.
 
     ``edges`` has the pieces that the string itself ends with, shortest first. ``goes_on`` has the
-    characters that would make a longer row of it, which tells whether a match is the longest.
+    bytes that would make a longer row of it, which tells whether a match is the longest.
     """
-    number = {name[::-1]: place for place, name in enumerate(edges)}
-    rows = {name[:length]: "" for name in number for length in range(1, len(name) + 1)}
-    ending_here = {"": []}
+    number = {name[::-1].encode(): place for place, name in enumerate(edges)}
+    rows = {name[:length]: b"" for name in number for length in range(1, len(name) + 1)}
+    ending_here = {b"": []}
     for row in rows:
         ending_here[row] = ending_here[row[:-1]] + ([number[row]] if row in number else [])
         if len(row) > 1:
-            rows[row[:-1]] += row[-1]
+            rows[row[:-1]] += row[-1:]
+    # The first bytes of a character alone end no piece.
+    rows = {row: goes_on for row, goes_on in rows.items() if ending_here[row]}
     narrow = {float: pa.float32(), int: pa.int32(), bytes: pa.binary()}
     fields = {field: narrow[type(value)] for field, value in next(iter(edges.values())).items()}
     chosen = pa.array([ending_here[row] for row in rows])

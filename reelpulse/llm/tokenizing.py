@@ -46,28 +46,27 @@ def encode(docs: DataFrame, model_path: str, frequent_words: int = 2**18) -> Dat
     codec, pieces = load_model(model_path)
     texts = identified(docs).select(F.col("doc_id").cast("bigint"), whole_text())
     frequent = stored(_frequent_words(texts, codec, frequent_words), "frequent-words")
-    by_use = frequent.toArrow().sort_by([("uses", "descending")])
-    known = WordTable(by_use["word"].combine_chunks())
-    others = map_batches(
-        texts, partial(_rare_words, codec=codec, known=known), "doc_id bigint, words array<string>"
-    )
-    rare = stored(others.withColumn("words", F.array_distinct("words")), "rare-words").select(
-        "doc_id", F.explode("words").alias("word")
-    )
+    listed = frequent.toArrow().sort_by([("uses", "descending")])["word"].combine_chunks()
+    sift = partial(_rare_words, codec=codec, frequent=listed)
+    others = map_batches(texts, sift, "doc_id bigint, words array<string>")
+    per_text = stored(others.withColumn("words", F.array_distinct("words")), "rare-words")
+    rare = per_text.select("doc_id", F.explode("words").alias("word"))
 
     words = frequent.select("word").union(rare.select("word")).distinct()
     numbered = stored(words.withColumn("word_id", F.monotonically_increasing_id()), "words")
-    lexicon = stored(segmented(numbered, pieces), "lexicon").hint("merge")
-    frequent_codes = frequent.join(lexicon, "word").select("codes").toArrow()["codes"]
-    known_codes = _codes(known.words, frequent_codes.combine_chunks(), codec)
+    lexicon = stored(segmented(numbered, pieces), "lexicon")
+    frequent_codes = lexicon.join(F.broadcast(frequent), "word", "semi").toArrow()["codes"]
+    known_codes = _codes(WordTable(listed).words, frequent_codes.combine_chunks(), codec)
     own = stored(
-        rare.join(lexicon, "word").groupBy("doc_id").agg(F.collect_list("codes").alias("codes")),
+        rare.join(lexicon.hint("merge"), "word")
+        .groupBy("doc_id")
+        .agg(F.collect_list("codes").alias("codes")),
         "rare-codes",
     )
     packed = map_batches(texts, _pack, "doc_id bigint, bytes int, packed binary")
     return map_batches(
         packed.join(own.hint("merge"), "doc_id", "left"),
-        partial(_assemble, codec=codec, known=known, known_codes=known_codes),
+        partial(_assemble, codec=codec, frequent=listed, known_codes=known_codes),
         "doc_id bigint, ids array<int>, lossless boolean",
     )
 
@@ -106,7 +105,8 @@ def _word_counts(batches: Batches, codec: Codec) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch(words.value_counts().flatten(), ["word", "uses"])
 
 
-def _rare_words(batches: Batches, codec: Codec, known: WordTable) -> Iterator[pa.RecordBatch]:
+def _rare_words(batches: Batches, codec: Codec, frequent: pa.Array) -> Iterator[pa.RecordBatch]:
+    known = WordTable(frequent)
     for batch in text_slices(batches):
         words, bounds = codec.words(batch["text"])
         rare = np.flatnonzero(known.find(words) < 0)
@@ -125,9 +125,9 @@ def _pack(batches: Batches) -> Iterator[pa.RecordBatch]:
 
 
 def _assemble(
-    batches: Batches, codec: Codec, known: WordTable, known_codes: pa.Array
+    batches: Batches, codec: Codec, frequent: pa.Array, known_codes: pa.Array
 ) -> Iterator[pa.RecordBatch]:
-    unpacker = zstandard.ZstdDecompressor()
+    known, unpacker = WordTable(frequent), zstandard.ZstdDecompressor()
     for batch in batches:
         for part in even_parts(batch["bytes"].to_numpy(), SLICE_BYTES):
             rows = batch[part]
