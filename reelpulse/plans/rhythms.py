@@ -16,7 +16,7 @@ from reelpulse.session import checkpointed
 from reelpulse.sources.tables import read_table
 
 # A city's own pattern weighs as much as that of all cities once it has this many ratings.
-_HOUR_PRIOR, _WEEKDAY_PRIOR = 40.0, 2000.0
+_HOUR_PRIOR, _WEEKDAY_PRIOR, _BURST_PRIOR = 40.0, 2000.0, 5000.0
 
 
 def rhythm_clusters(archive: DataFrame, k: int = 4, min_ratings: int = 20) -> DataFrame:
@@ -51,7 +51,8 @@ def hourly_forecast(archive: DataFrame) -> DataFrame:
 
     The model is a city's weekly volume times its share for the weekday and for the hour. The shares
     are learned with bursts cut off, since one burst would pass for a habit, and they lean on the
-    pattern of all cities where a city has few ratings. What was cut off is spread over all hours.
+    pattern of all cities where a city has few ratings. What was cut off is spread over all hours,
+    and a large city gets back what it lost itself, since cities differ in how much they burst.
     """
     ratings = city_ratings(archive)
     holdout = last_week(ratings)
@@ -144,11 +145,13 @@ def _fit_rhythms(hours: DataFrame, holdout: Holdout) -> DataFrame:
         )
 
     def per_day(share: Column, dates: Column) -> Column:
-        volume = F.col("calm") * int(week.ratings.sum()) / calm_total
+        with_bursts = F.col("ratings") + _BURST_PRIOR * int(week.ratings.sum()) / calm_total
+        volume = F.col("calm") * with_bursts / (F.col("calm") + _BURST_PRIOR)
         return volume * F.coalesce(F.try_divide(share, dates), F.lit(1 / max(len(days), 1)))
 
     dates_per_weekday = F.lit([sum(day % 7 == weekday for day in days) for weekday in range(7)])
     cities = slots.groupBy("city").agg(
+        F.sum("ratings").alias("ratings"),
         F.sum("calm").cast("double").alias("calm"),
         _sums_by(F.col("hour"), 24, F.col("calm")).alias("by_hour"),
         _sums_by(F.col("weekday"), 7, F.col("calm")).alias("by_weekday"),
