@@ -184,7 +184,7 @@ def _cut(
 
 
 def _substring_hashes(content: np.ndarray, length: int) -> np.ndarray:
-    hashes, covered = mixed(prefixes(content, 8).copy().view(np.uint64)), 8
+    hashes, covered = mixed(prefixes(content, 8).view(np.uint64).copy()), 8
     while step := min(covered, length - covered):
         hashes = hashes[:-step] * (MULTIPLIER + np.uint64(2 * covered)) + hashes[step:]
         covered += step
@@ -210,7 +210,8 @@ def _split_copies(
     starts = segments["at"][suspects]
     ends = starts + segments["length"][suspects]
     row, view = np.searchsorted(offsets, starts, "right") - 1, memoryview(content)
-    pieces = [view[start:end] for start, end in zip(starts.tolist(), ends.tolist(), strict=True)]
+    # Arrow would never release a view that it is given, and with it the whole batch.
+    pieces = [view[part].tobytes() for part in map(slice, starts.tolist(), ends.tolist())]
     copy = _are_copies(pa.array(pieces, pa.binary()), first_places[row] + starts - offsets[row])
 
     starts, ends = starts[copy], ends[copy]
