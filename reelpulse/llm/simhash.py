@@ -88,20 +88,20 @@ def near_duplicate_groups(
     same id one each, and rows without an id none.
     """
     prints = stored(fingerprints(docs, shingle_words), "fingerprints")
-    firsts = stored(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first")), "distinct")
-    links = stored(spanning_links(firsts.select("fingerprint"), Ring(max_distance)), "links")
-    ends = links.select(F.explode(F.array("a", "b")).alias("fingerprint")).distinct()
-    linked = stored(
-        with_component(firsts.join(ends, "fingerprint"), "fingerprint", links), "linked"
+    extremes = F.min("doc_id").alias("first"), F.max("doc_id").alias("last")
+    distinct = stored(prints.groupBy("fingerprint").agg(*extremes), "distinct-fingerprints")
+    links = stored(spanning_links(distinct.select("fingerprint"), Ring(max_distance)), "links")
+    ends = links.select(F.explode(F.array("a", "b")).alias("fingerprint"))
+    shared = ends.union(distinct.where("first < last").select("fingerprint")).distinct()
+    members = stored(
+        with_component(distinct.join(shared.hint("merge"), "fingerprint"), "fingerprint", links),
+        "members",
     )
-    least = linked.groupBy("component").agg(F.min("first").alias("component_id"))
-    grouped = sized_join(linked, least, "component", F.lit(48)).select(
-        "fingerprint", "component_id"
-    )
-    alone = firsts.join(linked, "fingerprint", "anti")
-    groups = stored(grouped.union(alone), "groups")
-    return sized_join(prints, groups, "fingerprint", F.lit(48)).select(
-        "doc_id", "fingerprint", "component_id"
+    least = members.groupBy("component").agg(F.min("first").alias("least"))
+    labelled = sized_join(members, least, "component", F.lit(48))
+    groups = stored(labelled.select("fingerprint", "least"), "groups")
+    return sized_join(prints, groups, "fingerprint", F.lit(48), "left").select(
+        "doc_id", "fingerprint", F.coalesce("least", "doc_id").alias("component_id")
     )
 
 
