@@ -7,41 +7,30 @@ graph shrinks by a constant factor in expectation, and long chains take logarith
 
 from collections.abc import Iterator
 from functools import partial
+from itertools import count
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelpulse.operators.sizing import may_broadcast
+from reelpulse.operators.skew import split_join
 from reelpulse.session import checkpointed
 
+# What a row of a broadcast table takes beside its values.
+_ROW_BYTES = 32
+
 
 def with_component(nodes: DataFrame, node: str, links: DataFrame) -> DataFrame:
     """Add ``component``, a node that stands for all those which the ``(a, b)`` links connect."""
-    node_type = nodes.schema[node].dataType.simpleString()
-    labelled, links, step = nodes.withColumn("component", F.col(node)), checkpointed(links), 0
-    while not links.isEmpty():
-        # Ranges keep neighbours together, and split a node with very many links among tasks.
-        both_ways = links.select("a", "b").union(links.select("b", "a"))
-        stars = checkpointed(
-            both_ways.repartitionByRange("a", "b").mapInPandas(
-                partial(_stars, seed=step), f"component {node_type}, centre {node_type}"
-            )
-        )
-        merged = stars.groupBy("component").agg(F.min("centre").alias("merged")).hint("merge")
-        links = checkpointed(
-            stars.join(merged, "component")
-            .where(F.col("centre") != F.col("merged"))
-            .select(F.col("centre").alias("a"), F.col("merged").alias("b"))
-            .distinct()
-        )
-        labelled = (
-            labelled.join(merged, "component", "left")
-            .withColumn("component", F.coalesce("merged", "component"))
-            .drop("merged")
-        )
-        step += 1
-    return labelled.select(*nodes.columns, "component")
+    steps = list(_contractions(links, nodes.schema[node].dataType.simpleString()))
+    levels = [nodes.withColumn("component", F.col(node)), *(moves for moves, _ in steps)]
+    # From the smallest graph back to the largest, so that each is joined only once.
+    labelled = levels.pop()
+    for _, size_bytes in reversed(steps):
+        labelled = _moved_on(levels.pop(), labelled, size_bytes)
+    return labelled
 
 
 def joined_roots(roots: np.ndarray, links: np.ndarray) -> np.ndarray:
@@ -55,6 +44,39 @@ def joined_roots(roots: np.ndarray, links: np.ndarray) -> np.ndarray:
     return roots
 
 
+def _contractions(links: DataFrame, node_type: str) -> Iterator[tuple[DataFrame, int]]:
+    """For each step, the ``component`` that each ``node`` moves to, and a bound on their bytes."""
+    row_bytes = 2 * F.max(F.octet_length(F.col("node").cast("string"))) + _ROW_BYTES
+    for step in count():
+        links = checkpointed(links)
+        # Ranges keep neighbours together, and split a node with very many links among tasks.
+        both_ways = links.select("a", "b").union(links.select("b", "a"))
+        stars = both_ways.repartitionByRange("a", "b").mapInPandas(
+            partial(_stars, seed=step), f"component {node_type}, centre {node_type}"
+        )
+        # A node gets at most one centre from each task.
+        centres = stars.groupBy(F.col("component").alias("node")).agg(
+            F.collect_set("centre").alias("centres")
+        )
+        moves = checkpointed(centres).withColumn("component", F.array_min("centres"))
+        size_bytes, torn = moves.agg(F.count("*") * row_bytes, F.max(F.size("centres")) > 1).first()
+        yield moves.drop("centres"), size_bytes or 0
+        if not torn:
+            return
+        links = moves.select(F.explode("centres").alias("a"), F.col("component").alias("b"))
+        links = links.where("a != b").distinct()
+
+
+def _moved_on(rows: DataFrame, moves: DataFrame, size_bytes: int) -> DataFrame:
+    """Replace each ``component`` by the one it moves to. A large one never meets in one task."""
+    onward = moves.select(F.col("node").alias("component"), F.col("component").alias("_onward"))
+    if may_broadcast(rows.sparkSession, size_bytes):
+        joined = rows.join(F.broadcast(onward), "component", "left")
+    else:
+        joined = split_join(rows, checkpointed(onward), "component", "left")
+    return joined.withColumn("component", F.coalesce("_onward", "component")).select(*rows.columns)
+
+
 def _stars(batches: Iterator[pd.DataFrame], seed: int) -> Iterator[pd.DataFrame]:
     """For each node in this task's links, the centre of what those links connect it to."""
     reduced = [_contract(links, seed) for links in batches]

@@ -72,7 +72,7 @@ def test_bitmap_runs_give_back_the_distinct_numbers(spark):
     assert [n for first, last in runs for n in range(first, last + 1)] == sorted(set(numbers))
 
 
-def test_components_span_tasks(spark):
+def test_components_span_tasks(spark, either_join):
     pick = random.Random(4)
     nodes = pick.sample(range(10**6), 1500)
     links = list(zip(nodes[:600], nodes[1:601], strict=True))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from reelpulse import session
 from reelpulse.cli import folder_jobs
 from reelpulse.operators import coverage, ordered
+from reelpulse.operators.components import with_component
 from reelpulse.operators.counts import minute_counts
 from reelpulse.operators.coverage import ShapeIndex
 from reelpulse.operators.messages import count_updates
@@ -72,6 +73,15 @@ def test_a_crowded_key_is_joined_by_many_tasks(unmerged):
     assert _largest_task_share(joined) < 0.3
 
 
+def test_one_huge_component_is_labelled_by_many_tasks(unmerged):
+    unmerged.conf.set(BROADCAST_LIMIT, "0")
+    links = unmerged.range(1, 15_000).selectExpr("0L AS a", "id AS b")
+    labelled = session.checkpointed(with_component(unmerged.range(20_000), "id", links))
+    sizes = labelled.groupBy("component").agg(F.count("*").alias("nodes")).groupBy("nodes").count()
+    assert rows_of(sizes) == [(1, 5000), (15_000, 1)]
+    assert _largest_task_share(labelled) < 0.3
+
+
 def test_tagging_leaves_the_ratings_where_they_are(spark, odd_dir, capsys):
     index = ShapeIndex(cities(read_table(spark, odd_dir, "city_shapes")))
     plan = _plan(index.tag(read_table(spark, odd_dir, "rating_archive"), "tag"), capsys)
