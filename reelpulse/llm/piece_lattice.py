@@ -13,13 +13,12 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelpulse.functions.columns import let
 from reelpulse.operators.sizing import join_side, may_broadcast
 from reelpulse.session import defaults
 
 _CHARACTERS_PER_TASK = 300_000
 # Very long words are handled in stretches, since each step copies what its stretch has so far.
-_STRETCH = 1024
+_STRETCH = 256
 
 
 def segmented(words: DataFrame, endings: pa.Table) -> DataFrame:
@@ -44,13 +43,13 @@ def segmented(words: DataFrame, endings: pa.Table) -> DataFrame:
     same_hash = F.xxhash64("substring") == F.xxhash64("backwards")
     same_bytes = F.startswith("substring", "backwards") & F.startswith("backwards", "substring")
     positions = F.sort_array(F.collect_list(F.struct("from_end", "edges")), asc=False)
-    trail = _forward(F.col("positions"), _likeliest if is_unigram else _merged, longest)
+    trails = _forward(F.col("positions"), _likeliest if is_unigram else _merged, longest)
     paths = (
         _substrings(dealt, longest)
         .join(table, same_hash & is_longest & same_bytes)
         .groupBy("word_id")
         .agg(positions.alias("positions"))
-        .select("word_id", let(trail, _backward).alias("codes"))
+        .select("word_id", _backward(trails).alias("codes"))
     )
     return dealt.join(paths.hint("merge"), "word_id").select("word", "codes")
 
@@ -74,17 +73,23 @@ def _substrings(words: DataFrame, longest: int) -> DataFrame:
 def _forward(
     positions: Column, best_edge: Callable[[Column, Column], Column], longest: int
 ) -> Column:
-    """The best edge into each position of a word, as a trail that starts with the last one."""
+    """The best edge into each position of a word, as a trail per stretch, all from last to first.
 
-    def step(trail: Column, position: Column) -> Column:
-        return F.array_prepend(trail, best_edge(trail, position.edges))
+    A stretch sees only as much of the one before as the longest piece can reach back.
+    """
+    span = max(_STRETCH, longest)
+
+    def step(trail: Column, at: Column) -> Column:
+        return F.array_prepend(trail, best_edge(trail, positions[at].edges))
 
-    def stretch(trail: Column, first: Column) -> Column:
-        recent = F.aggregate(F.slice(positions, first, _STRETCH), F.slice(trail, 1, longest), step)
-        return F.concat(recent, F.slice(trail, longest + 1, F.size(trail)))
+    def stretch(trails: Column, first: Column) -> Column:
+        length = F.least(F.size(positions) - first, F.lit(span))
+        behind = F.slice(trails[0], 1, longest)
+        trail = F.aggregate(F.sequence(first, first + length - 1), behind, step)
+        return F.array_prepend(trails, F.slice(trail, 1, length))
 
-    firsts = F.sequence(F.lit(1), F.size(positions), F.lit(_STRETCH))
-    return F.aggregate(firsts, F.slice(positions[0].edges, 1, 0), stretch)
+    firsts = F.sequence(F.lit(0), F.size(positions) - 1, F.lit(span))
+    return F.aggregate(firsts, F.array(F.slice(positions[0].edges, 1, 0)), stretch)
 
 
 def _likeliest(trail: Column, edges: Column) -> Column:
@@ -107,7 +112,7 @@ def _merged(trail: Column, edges: Column) -> Column:
     return F.aggregate(edges, edges[0], longer_if_allowed)
 
 
-def _backward(trail: Column) -> Column:
+def _backward(trails: Column) -> Column:
     """The packed ids of the edges that lead to the end of the word."""
 
     def walk(skip: Column, codes: Column) -> Column:
@@ -117,4 +122,10 @@ def _backward(trail: Column) -> Column:
         taken = walk(edge.length - 1, F.concat(edge.code, so_far.codes))
         return F.when(so_far.skip == 0, taken).otherwise(walk(so_far.skip - 1, so_far.codes))
 
-    return F.aggregate(trail, walk(F.lit(0), F.lit(b"")), step).codes
+    def stretch(later: Column, trail: Column) -> Column:
+        def joined(own: Column) -> Column:
+            return walk(own.skip, F.concat(own.codes, later.codes))
+
+        return F.aggregate(trail, walk(later.skip, F.lit(b"")), step, joined)
+
+    return F.aggregate(trails, walk(F.lit(0), F.lit(b"")), stretch).codes

@@ -52,6 +52,12 @@ def test_bpe_ids_are_those_of_the_library(spark):
     assert rows_of(found) == _expected(rows, default_model_path())
 
 
+def test_words_that_cannot_be_cut_are_encoded_whole(spark):
+    rows = [(length, "a" * length) for length in (1022, 1023, 1024, 1025, 2047, 300_001)]
+    found = encode(documents(spark, rows), default_model_path())
+    assert rows_of(found) == _expected(rows, default_model_path())
+
+
 def test_unigram_ids_are_those_of_the_library(spark, tmp_path):
     (path := tmp_path / "unigram.model").write_bytes(_unigram_model().SerializeToString())
     rows = list(enumerate(ODD))
