@@ -75,21 +75,25 @@ def _forward(
 ) -> Column:
     """The best edge into each position of a word, as a trail per stretch, all from last to first.
 
-    A stretch sees only as much of the one before as the longest piece can reach back.
+    A stretch needs only as much of the one before as the longest piece can reach back. A fold
+    copies its state at every step, so only these ends are carried, and the trails made from them.
     """
     span = max(_STRETCH, longest)
 
     def step(trail: Column, at: Column) -> Column:
         return F.array_prepend(trail, best_edge(trail, positions[at].edges))
 
-    def stretch(trails: Column, first: Column) -> Column:
+    def stretch(behind: Column, first: Column) -> Column:
         length = F.least(F.size(positions) - first, F.lit(span))
-        behind = F.slice(trails[0], 1, longest)
-        trail = F.aggregate(F.sequence(first, first + length - 1), behind, step)
-        return F.array_prepend(trails, F.slice(trail, 1, length))
+        return F.slice(F.aggregate(F.sequence(first, first + length - 1), behind, step), 1, length)
+
+    def with_end_before(ends: Column, first: Column) -> Column:
+        return F.array_prepend(ends, F.slice(stretch(ends[0], first - span), 1, longest))
 
     firsts = F.sequence(F.lit(0), F.size(positions) - 1, F.lit(span))
-    return F.aggregate(firsts, F.array(F.slice(positions[0].edges, 1, 0)), stretch)
+    nothing = F.slice(positions[0].edges, 1, 0)
+    ends = F.aggregate(F.array_remove(firsts, 0), F.array(nothing), with_end_before)
+    return F.zip_with(ends, F.reverse(firsts), stretch)
 
 
 def _likeliest(trail: Column, edges: Column) -> Column:
