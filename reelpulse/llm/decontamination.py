@@ -1,14 +1,17 @@
 """Finding the test items of a benchmark in training text, even where they have been edited.
 
-Word n-grams of the items are counted in the whole corpus, and the rare ones become seeds. Passages
-around seeds are joined to the items that have them, and Smith-Waterman alignment scores each pair.
-The corpus is scanned twice and never shuffled: a filter of fixed size holds back all n-grams that
-no item has.
+After its first word, an alignment gains points only by links: two equal words with at most one edit
+between them. The items' links, as 2-grams with or without a gap, are counted in the whole corpus.
+An item gives up its commonest ones, but too few to make a copy, and the rest are its seeds. So each
+copy has seeds worth the missing points, and Smith-Waterman alignment scores all passages that do.
+The counts decide how much is aligned, never what is found. A filter of fixed size holds back the
+2-grams that no item has.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelpulse.llm.alignment import MATCH, align_batches
+from reelpulse.llm.alignment import EDIT, MATCH, align_batches
 from reelpulse.llm.arrays import (
     MULTIPLIER,
     Batches,
@@ -24,6 +27,7 @@ from reelpulse.llm.arrays import (
     changes,
     lists,
     map_batches,
+    mixed,
     owners,
     ranges,
     run_bounds,
@@ -38,11 +42,12 @@ from reelpulse.session import stored
 PIECE_WORDS = 64
 # A copy needs the points of so many equal words, or of the whole piece if that is shorter.
 LEAST_WORDS = 8
-# Seeds within a stretch of so many words share a passage, which reaches so far beyond them.
-_STRETCH, _REACH = 256, 2 * PIECE_WORDS
-# An n-gram is common if it would pair more than this share of the documents with an item, and more
-# than this number. A piece gives up common n-grams, but never more than this share of all it has.
-_COMMON_SHARE, _COMMON_COUNT, _MOST_GIVEN_UP = 1e-4, 5, 0.25
+# A passage is a stretch of so many words, and reaches beyond it as far as any alignment can.
+_STRETCH, _REACH = 256, PIECE_WORDS + PIECE_WORDS * MATCH // EDIT
+# How far apart the words of a link can be. Any farther, and the edits cost all that a word earns.
+_DISTANCES = (1, 2)
+# So many of a copy's points must come from seeds, which chance hits seldom add up to.
+_SEED_POINTS = 3 * MATCH
 
 
 @dataclass(frozen=True)
@@ -74,7 +79,7 @@ class GramFilter:
 
 
 def benchmark_copies(
-    docs: DataFrame, items: DataFrame, min_score: float = 0.5, seed_words: int = 3
+    docs: DataFrame, items: DataFrame, min_score: float = 0.5, min_words: int = 3
 ) -> DataFrame:
     """One row for each document and each of the ``items`` (``item_id``, ``text``) that it copies.
 
@@ -83,46 +88,38 @@ def benchmark_copies(
     default accepts half of an item, or all of it with a third of the words replaced. ``start_word``
     and ``end_word`` place the alignment in the document, the end left out.
 
-    A copy is aligned if it keeps one rare n-gram of ``seed_words`` words, or over a quarter of all
-    n-grams; so an item is found however often it has been copied. Texts and items shorter than a
-    seed match nothing. Rows with the same id count as one, and rows without an id are left out.
+    Every copy with enough points is found, wherever its edits lie and however often it occurs.
+    Items of fewer than ``min_words`` words match nothing. Rows with the same id count as one, and
+    rows without an id are left out.
     """
-    texts = identified(docs).select(F.col("doc_id").cast("bigint"), whole_text())
+    if min_words < 2:
+        raise ValueError("min_words must be at least 2, the words of one link")
+    texts = (
+        identified(docs)
+        .select(F.col("doc_id").cast("bigint"), whole_text())
+        .withColumn("text_id", F.xxhash64("doc_id", "text"))
+    )
     item_texts = items.select(F.col("item_id").cast("bigint"), whole_text()).dropna()
+    least_points = F.greatest(
+        F.floor(min_score * MATCH * F.col("words")), MATCH * F.least("words", F.lit(LEAST_WORDS))
+    )
     item_pieces = stored(
         map_batches(
             item_texts,
-            partial(_pieces, seed_words=seed_words),
-            "item_id bigint, piece array<int>, grams array<bigint>",
-        ).withColumn("piece_id", F.xxhash64("piece")),
+            partial(_pieces, min_words=min_words),
+            "item_id bigint, piece array<int>, words int",
+        ).withColumns({"piece_id": F.xxhash64("piece", "words"), "least_points": least_points}),
         "item-pieces",
     )
     pieces = item_pieces.drop("item_id").dropDuplicates(["piece_id"])
-    seeds = stored(_rare_grams(pieces, texts, seed_words), "seeds")
-    passages = stored(
-        map_batches(
-            texts,
-            partial(_passages, seeds=GramFilter.of(seeds), seed_words=seed_words),
-            "doc_id bigint, offset bigint, passage array<int>, grams array<bigint>",
-        ).withColumn("passage_id", F.monotonically_increasing_id()),
-        "passages",
-    )
-    hits = passages.select("passage_id", F.explode("grams").alias("gram"))
-    met = sized_join(hits, seeds, "gram", F.lit(48)).select("passage_id", "piece_id").distinct()
-    pairs = sized_join(met, pieces.drop("grams"), "piece_id", F.lit(64 + 4 * PIECE_WORDS)).join(
-        passages.hint("merge"), "passage_id"
-    )
-    aligned = map_batches(
-        pairs.select(
-            "doc_id", "offset", "piece_id", F.size("piece").alias("words"), "piece", "passage"
-        ),
-        align_batches,
-        "doc_id bigint, offset bigint, piece_id bigint, words int, points int, start int, end int",
+    met = stored(_candidates(texts, stored(_seeds(pieces, texts), "seeds")), "candidates")
+    pairs = sized_join(met, pieces, "piece_id", 64 + 4 * F.size("piece")).join(
+        _passages(texts, met).hint("merge"), ["text_id", "offset"]
     )
     copies = (
-        aligned.withColumn("score", F.col("points") / (MATCH * F.col("words")))
+        _aligned(pairs.drop("text_id"))
+        .withColumn("score", F.col("points") / (MATCH * F.col("words")))
         .where(F.col("score") >= min_score)
-        .where(F.col("points") >= MATCH * F.least("words", F.lit(LEAST_WORDS)))
     )
     found = F.struct(
         "score",
@@ -138,49 +135,92 @@ def benchmark_copies(
     )
 
 
-def _rare_grams(pieces: DataFrame, texts: DataFrame, seed_words: int) -> DataFrame:
-    """The ``gram`` and ``piece_id`` of the seeds that the corpus has at all."""
-    grams = pieces.select(
-        "piece_id",
-        F.size("grams").alias("all_grams"),
-        F.explode(F.array_distinct("grams")).alias("gram"),
-    )
-    tally = partial(_gram_counts, wanted=GramFilter.of(grams), seed_words=seed_words)
-    in_corpus = map_batches(texts, tally, "gram bigint, documents bigint")
+def _seeds(pieces: DataFrame, texts: DataFrame) -> DataFrame:
+    """The seeds that the corpus has at all, with the ``gain`` of each and the sum ``needed``.
+
+    An alignment has at most one link that ends at each ``place`` of a piece, so giving up all links
+    of a place hides at most the points of one word.
+    """
+    schema = "piece_id bigint, least_points bigint, place bigint, gram bigint, gain bigint"
+    links = stored(map_batches(pieces, _links, schema), "links")
+    tally = partial(_gram_counts, wanted=GramFilter.of(links))
+    in_corpus = map_batches(texts.select("text"), tally, "gram bigint, hits bigint")
     counts = stored(
         in_corpus.groupBy("gram")
-        .agg(F.sum("documents").alias("documents"))
-        .join(grams.groupBy("gram").count(), "gram")
-        .select("gram", (F.col("documents") * F.col("count")).alias("pairs")),
+        .agg(F.sum("hits").alias("hits"))
+        .join(links.groupBy("gram").count(), "gram")
+        .select("gram", (F.col("hits") * F.col("count")).alias("pairs")),
         "gram-counts",
     )
-    commonest_first = Window.partitionBy("piece_id").orderBy(F.desc("pairs"), "gram")
-    rare = F.col("pairs") <= max(_COMMON_COUNT, _COMMON_SHARE * texts.count())
+    commonest_first = Window.partitionBy("piece_id").orderBy(F.desc("pairs"), "place")
+    by_links = F.col("least_points") - MATCH
+    given_up = F.greatest(F.floor((by_links - _SEED_POINTS) / MATCH), F.lit(0))
     return (
-        sized_join(grams, counts, "gram", F.lit(48))
-        .withColumn("rank", F.row_number().over(commonest_first))
-        .where(rare | (F.col("rank") > _MOST_GIVEN_UP * F.col("all_grams")))
-        .select("gram", "piece_id")
+        sized_join(links, counts, "gram", F.lit(48))
+        .repartition("piece_id")
+        .withColumn("pairs", F.sum("pairs").over(Window.partitionBy("piece_id", "place")))
+        .withColumn("rank", F.dense_rank().over(commonest_first))
+        .where(F.col("rank") > given_up)
+        .select("gram", "piece_id", "gain", (by_links - MATCH * given_up).alias("needed"))
+    )
+
+
+def _candidates(texts: DataFrame, seeds: DataFrame) -> DataFrame:
+    """Each passage (``text_id``, ``offset``) and ``piece_id`` that share the seeds of a copy."""
+    hits = map_batches(
+        texts.select("text_id", "text"),
+        partial(_hits, seeds=GramFilter.of(seeds)),
+        "text_id bigint, offset bigint, grams array<bigint>",
+    ).select("text_id", "offset", F.explode("grams").alias("gram"))
+    return (
+        sized_join(hits, seeds, "gram", F.lit(64))
+        .groupBy("text_id", "offset", "piece_id", "needed")
+        .agg(F.sum("gain").alias("gain"))
+        .where("gain >= needed")
+        .select("text_id", "offset", "piece_id")
+    )
+
+
+def _passages(texts: DataFrame, met: DataFrame) -> DataFrame:
+    """The words of the passages that have met a piece."""
+    wanted = met.groupBy("text_id").agg(F.collect_set("offset").alias("offsets"))
+    return map_batches(
+        sized_join(texts, wanted, "text_id", 64 + 8 * F.size("offsets")),
+        _cut_passages,
+        "doc_id bigint, text_id bigint, offset bigint, passage array<int>",
     )
 
 
-class _Grams:
-    """The words of some texts as numbers, and the hash of the n-gram that starts with each."""
+def _aligned(pairs: DataFrame) -> DataFrame:
+    """The alignments of ``piece`` and ``passage`` that reach ``least_points``, in their stead."""
+    schema = f"{pairs.drop('piece', 'passage').schema.toDDL()}, points int, start int, end int"
+    return map_batches(pairs, align_batches, schema).where("points >= least_points")
 
-    def __init__(self, texts: pa.Array, length: int):
+
+class _Texts:
+    """The words of some texts as numbers."""
+
+    def __init__(self, texts: pa.Array):
         words = Words.of(pc.utf8_lower(texts), LETTER | MARK | DIGIT)
-        hashes = words.hashes()
-        self.length, self.bounds = length, words.bounds
-        self.words, self.hashes = (hashes >> 33).astype(np.int32), hashes
-        for later in range(1, length):
-            self.hashes = self.hashes[:-1] * MULTIPLIER + hashes[later:]
+        self.words, self.bounds = (words.hashes() >> 33).astype(np.int32), words.bounds
+
+    def found(self, wanted: GramFilter) -> tuple[np.ndarray, ...]:
+        """The text, the position in it and the hash of each 2-gram that passes a filter."""
+        parts = []
+        for distance in _DISTANCES:
+            grams = _grams(self.words[:-distance], self.words[distance:], distance)
+            at = wanted.passing(grams)
+            text = np.searchsorted(self.bounds, at, "right") - 1
+            whole = at + distance < self.bounds[text + 1]
+            text, at = text[whole], at[whole]
+            parts.append((text, at - self.bounds[text], grams[at].view(np.int64)))
+        return tuple(map(np.concatenate, zip(*parts, strict=True)))
+
 
-    def found(self, wanted: GramFilter) -> tuple[np.ndarray, np.ndarray]:
-        """The text and the position of each n-gram that passes a filter and lies in one text."""
-        at = wanted.passing(self.hashes)
-        text = np.searchsorted(self.bounds, at, "right") - 1
-        whole = at + self.length <= self.bounds[text + 1]
-        return text[whole], at[whole]
+def _grams(first: np.ndarray, second: np.ndarray, distance: int) -> np.ndarray:
+    """The hashes of pairs of words that stand so far apart in a document."""
+    packed = first.astype(np.uint64) << 33 | second.astype(np.uint64) << 2 | distance
+    return mixed(packed * MULTIPLIER)
 
 
 def _runs(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
@@ -188,46 +228,81 @@ def _runs(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
     return lists(values[ranges(starts, lengths)], bounds_of(lengths))
 
 
-def _pieces(batches: Batches, seed_words: int) -> Iterator[pa.RecordBatch]:
+def _pieces(batches: Batches, min_words: int) -> Iterator[pa.RecordBatch]:
     for batch in text_slices(batches):
-        grams = _Grams(batch["text"], seed_words)
-        words = np.diff(grams.bounds)
-        counts = -(-words // PIECE_WORDS)
+        texts = _Texts(batch["text"])
+        words = np.diff(texts.bounds)
+        counts = np.where(words >= min_words, -(-words // PIECE_WORDS), 0)
         item, number = owners(bounds_of(counts)), ranges(np.zeros_like(counts), counts)
         starts, ends = (
-            grams.bounds[item] + words[item] * cut // counts[item] for cut in (number, number + 1)
+            texts.bounds[item] + words[item] * cut // counts[item] for cut in (number, number + 1)
         )
         yield pa.record_batch(
             {
                 "item_id": batch["item_id"].take(item),
-                "piece": _runs(grams.words, starts, ends),
-                "grams": _runs(grams.hashes.view(np.int64), starts, ends - seed_words + 1),
+                "piece": _runs(texts.words, starts, ends),
+                "words": (ends - starts).astype(np.int32),
             }
         )
 
 
-def _gram_counts(batches: Batches, wanted: GramFilter, seed_words: int) -> Iterator[pa.RecordBatch]:
+def _links(batches: Batches) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        words = batch["piece"].flatten().to_numpy()
+        lengths = pc.list_value_length(batch["piece"]).to_numpy()
+        piece, place = owners(bounds_of(lengths)), ranges(np.zeros_like(lengths), lengths)
+        for in_piece, in_text in product(_DISTANCES, repeat=2):
+            at = np.flatnonzero(place >= in_piece)
+            yield pa.record_batch(
+                {
+                    "piece_id": batch["piece_id"].take(piece[at]),
+                    "least_points": batch["least_points"].take(piece[at]),
+                    "place": place[at],
+                    "gram": _grams(words[at - in_piece], words[at], in_text).view(np.int64),
+                    "gain": np.full(len(at), MATCH - EDIT * (max(in_piece, in_text) - 1)),
+                }
+            )
+
+
+def _gram_counts(batches: Batches, wanted: GramFilter) -> Iterator[pa.RecordBatch]:
+    for batch in filter(len, batches):
+        found = [_Texts(part["text"]).found(wanted)[2] for part in text_slices([batch])]
+        yield pa.record_batch(
+            [*np.unique(np.concatenate(found), return_counts=True)], ["gram", "hits"]
+        )
+
+
+def _hits(batches: Batches, seeds: GramFilter) -> Iterator[pa.RecordBatch]:
+    """The distinct seeds of each passage. One near the start of a stretch lies in two passages."""
     for batch in text_slices(batches):
-        grams = _Grams(batch["text"], seed_words)
-        text, at = grams.found(wanted)
-        hits = pa.table({"gram": grams.hashes[at].view(np.int64), "text": text})
-        counts = hits.group_by("gram", use_threads=False).aggregate([("text", "count_distinct")])
-        yield from counts.rename_columns({"text_count_distinct": "documents"}).to_batches()
+        text, at, grams = _Texts(batch["text"]).found(seeds)
+        stretch, into = np.divmod(at, _STRETCH)
+        reached = (stretch > 0) & (into < _REACH)
+        text, grams = np.append(text, text[reached]), np.append(grams, grams[reached])
+        stretch = np.append(stretch, stretch[reached] - 1)
+        order = np.lexsort((grams, stretch, text))
+        fresh = changes(text[order]) | changes(stretch[order])
+        distinct = fresh | changes(grams[order])
+        yield pa.record_batch(
+            {
+                "text_id": batch["text_id"].take(text[order[fresh]]),
+                "offset": stretch[order[fresh]] * _STRETCH,
+                "grams": lists(grams[order[distinct]], run_bounds(fresh[distinct])),
+            }
+        )
 
 
-def _passages(batches: Batches, seeds: GramFilter, seed_words: int) -> Iterator[pa.RecordBatch]:
+def _cut_passages(batches: Batches) -> Iterator[pa.RecordBatch]:
     for batch in text_slices(batches):
-        grams = _Grams(batch["text"], seed_words)
-        text, at = grams.found(seeds)
-        hits = run_bounds(changes(text) | changes((at - grams.bounds[text]) // _STRETCH))
-        text = text[hits[:-1]]
-        starts = np.maximum(at[hits[:-1]] - _REACH, grams.bounds[text])
-        ends = np.minimum(at[hits[1:] - 1] + _REACH, grams.bounds[text + 1])
+        texts, offsets = _Texts(batch["text"]), batch["offsets"].flatten().to_numpy()
+        text = owners(bounds_of(pc.list_value_length(batch["offsets"]).to_numpy()))
+        starts = texts.bounds[text] + offsets
+        ends = np.minimum(starts + _STRETCH + _REACH, texts.bounds[text + 1])
         yield pa.record_batch(
             {
                 "doc_id": batch["doc_id"].take(text),
-                "offset": starts - grams.bounds[text],
-                "passage": _runs(grams.words, starts, ends),
-                "grams": lists(grams.hashes[at].view(np.int64), hits),
+                "text_id": batch["text_id"].take(text),
+                "offset": offsets,
+                "passage": _runs(texts.words, starts, ends),
             }
         )

@@ -55,6 +55,15 @@ def test_exact_edited_and_countless_copies_are_found(spark, either_join):
     ]
 
 
+def test_an_edited_copy_is_found_in_each_of_hundreds_of_documents(spark):
+    item = prose(1, 40).split()
+    # The edits are made up for the test.
+    edited = " ".join("zz" if n % 4 == 2 else word for n, word in enumerate(item))
+    docs = documents(spark, [(n, f"{prose(n, n, 'klmnop')} {edited}") for n in range(500)])
+    items = frame(spark, "item_id bigint, text string", [(1, " ".join(item))])
+    assert rows_of(benchmark_copies(docs, items)) == [(n, 1, 0.625, n, n + 40) for n in range(500)]
+
+
 def test_the_sample_corpus_has_just_its_planted_items(spark, sample_dir):
     def words(text: str) -> str:
         return " ".join("".join(c if c.isalnum() else " " for c in text.lower()).split())
