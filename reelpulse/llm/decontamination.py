@@ -38,7 +38,7 @@ from reelpulse.llm.words import DIGIT, LETTER, MARK, Words
 from reelpulse.operators.skew import sized_join
 from reelpulse.session import stored
 
-# Longer items are cut into even pieces, each of which can be found by itself.
+# Longer items are cut into even parts, and any window of a part's length can be found by itself.
 PIECE_WORDS = 64
 # A copy needs the points of so many equal words, or of the whole piece if that is shorter.
 LEAST_WORDS = 8
@@ -86,7 +86,8 @@ def benchmark_copies(
     Words are runs of letters and digits in lower case. An equal word earns two points, and an edit
     costs one. The ``score`` is the best alignment's share of the points of an exact copy, so the
     default accepts half of an item, or all of it with a third of the words replaced. ``start_word``
-    and ``end_word`` place the alignment in the document, the end left out.
+    and ``end_word`` place the alignment in the document, the end left out. An item of more than
+    ``PIECE_WORDS`` words has the score of its best window, which may start at any word.
 
     Every copy with enough points is found, wherever its edits lie and however often it occurs.
     Items of fewer than ``min_words`` words match nothing. Rows with the same id count as one, and
@@ -117,7 +118,7 @@ def benchmark_copies(
         _passages(texts, met).hint("merge"), ["text_id", "offset"]
     )
     copies = (
-        _aligned(pairs.drop("text_id"))
+        _window_alignments(pairs.drop("text_id"))
         .withColumn("score", F.col("points") / (MATCH * F.col("words")))
         .where(F.col("score") >= min_score)
     )
@@ -191,6 +192,17 @@ def _passages(texts: DataFrame, met: DataFrame) -> DataFrame:
     )
 
 
+def _window_alignments(pairs: DataFrame) -> DataFrame:
+    """Align each window of a piece, if the whole piece has enough points: no window has more."""
+    promising = _aligned(pairs.withColumns({"whole": F.col("piece"), "text": F.col("passage")}))
+    firsts = F.sequence(F.lit(1), F.size("whole") - F.col("words") + 1)
+    return _aligned(
+        promising.withColumn("first", F.explode(firsts))
+        .withColumns({"piece": F.slice("whole", "first", "words"), "passage": F.col("text")})
+        .drop("whole", "text", "first", "points", "start", "end")
+    )
+
+
 def _aligned(pairs: DataFrame) -> DataFrame:
     """The alignments of ``piece`` and ``passage`` that reach ``least_points``, in their stead."""
     schema = f"{pairs.drop('piece', 'passage').schema.toDDL()}, points int, start int, end int"
@@ -229,19 +241,21 @@ def _runs(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
 
 
 def _pieces(batches: Batches, min_words: int) -> Iterator[pa.RecordBatch]:
+    """A piece is a part of so many ``words`` and the next, to hold all windows that start in it."""
     for batch in text_slices(batches):
         texts = _Texts(batch["text"])
         words = np.diff(texts.bounds)
         counts = np.where(words >= min_words, -(-words // PIECE_WORDS), 0)
         item, number = owners(bounds_of(counts)), ranges(np.zeros_like(counts), counts)
-        starts, ends = (
-            texts.bounds[item] + words[item] * cut // counts[item] for cut in (number, number + 1)
+        starts, part_ends, ends = (
+            texts.bounds[item] + words[item] * cut // counts[item]
+            for cut in (number, number + 1, np.minimum(number + 2, counts[item]))
         )
         yield pa.record_batch(
             {
                 "item_id": batch["item_id"].take(item),
                 "piece": _runs(texts.words, starts, ends),
-                "words": (ends - starts).astype(np.int32),
+                "words": (part_ends - starts).astype(np.int32),
             }
         )
 

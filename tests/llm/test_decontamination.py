@@ -64,6 +64,21 @@ def test_an_edited_copy_is_found_in_each_of_hundreds_of_documents(spark):
     assert rows_of(benchmark_copies(docs, items)) == [(n, 1, 0.625, n, n + 40) for n in range(500)]
 
 
+def test_a_passage_of_a_long_item_is_found_wherever_it_starts(spark):
+    item = [f"w{n}" for n in range(128)]
+    # The edits are made up for the test.
+    edited = ["zz" if n % 4 == 2 else word for n, word in enumerate(item[17:81])]
+    rows = [(n, item[n : n + 32]) for n in range(97)]
+    rows += [(100, item[33:95]), (101, edited), (102, item[50:81])]
+    docs = documents(spark, [(n, " ".join(words)) for n, words in rows])
+    items = frame(spark, "item_id bigint, text string", [(1, " ".join(item))])
+    assert rows_of(benchmark_copies(docs, items)) == [
+        *((n, 1, 0.5, 0, 32) for n in range(97)),
+        (100, 1, 62 / 64, 0, 62),
+        (101, 1, 0.625, 0, 64),
+    ]
+
+
 def test_the_sample_corpus_has_just_its_planted_items(spark, sample_dir):
     def words(text: str) -> str:
         return " ".join("".join(c if c.isalnum() else " " for c in text.lower()).split())
