@@ -1,5 +1,8 @@
 """Benchmark copies: the alignment against the textbook table, and planted copies end to end."""
 
+import random
+from itertools import product
+
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
@@ -79,6 +82,30 @@ def test_a_passage_of_a_long_item_is_found_wherever_it_starts(spark):
     ]
 
 
+def test_seeds_lose_nothing_that_aligning_every_pair_finds(spark):
+    pick = random.Random(1)
+    items = [[f"w{pick.randrange(200)}" for _ in range(size)] for size in (3, 9, 16, 40, 64, 70)]
+    # The edits are made up for the test: evenly spaced ones, then random ones.
+    copies = []
+    for item in items:
+        copies.append(["zz" if n % 3 == 2 else word for n, word in enumerate(item)])
+        copies.append([word for n, word in enumerate(item) if n % 3 != 2])
+        copies.append(" zz ".join(item).split())
+        for kept in range(2, 10):
+            edits = (pick.choice([word] * kept + ["", "zz", f"zz {word}"]) for word in item)
+            copies.append(" ".join(edits).split())
+    expected = []
+    for (doc_id, copy), (item_id, item) in product(enumerate(copies), enumerate(items)):
+        size = len(item) if len(item) <= 64 else len(item) // 2
+        points = max(_points(item[n : n + size], copy) for n in range(len(item) - size + 1))
+        if points >= max(size, 2 * min(size, 8)):
+            expected.append((doc_id, item_id, points / (2 * size)))
+    rows = [(n, " ".join(["pad"] * pick.randrange(600) + copy)) for n, copy in enumerate(copies)]
+    named = frame(spark, "item_id bigint, text string", list(enumerate(map(" ".join, items))))
+    found = rows_of(benchmark_copies(documents(spark, rows), named))
+    assert expected and [row[:3] for row in found] == expected
+
+
 def test_the_sample_corpus_has_just_its_planted_items(spark, sample_dir):
     def words(text: str) -> str:
         return " ".join("".join(c if c.isalnum() else " " for c in text.lower()).split())
