@@ -50,7 +50,7 @@ EXTRA_DETECTORS = (
     ),
     Detector("web_token", r"eyJ(?<![\w-]...)[\w-]{8,}+\.eyJ[\w-]{8,}+\.[\w-]{16,}"),
     Detector("bearer", r"Bearer ([\w.~+/=-]{20,})", group=1),
-    Detector("url_password", r"://[^\s:/@]{1,64}:([^\s/@]{8,128})(?=@)", group=1),
+    Detector("url_password", r"://[^\s:/@]++:([^\s/@]{8,}+)(?=@)", group=1),
     Detector("private_key", r"PRIVATE KEY-----\s*+([A-Za-z0-9+/=\s]{63,}[A-Za-z0-9+/=])", group=1),
 )
 BASE_KINDS = [detector.kind for detector in BASE_DETECTORS]

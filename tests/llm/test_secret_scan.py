@@ -87,3 +87,15 @@ def test_redaction_replaces_values_and_nothing_else(spark, either_join):
     assert cleaned.columns == docs.columns
     expected = [(n, text.format("[SECRET]")) for n, (text, _) in secrets.items()]
     assert rows_of(cleaned.select("doc_id", "text")) == [(1, "other"), *expected, (7, None)]
+
+
+def test_credentials_in_urls_are_redacted_at_any_length(spark):
+    # The users and passwords are made up for the test.
+    logins = [("user", OWN * 10), ("u" * 65, OWN), ("u" * 5000, OWN * 5000)]
+    url = "https://{}:{}@host.invalid/".format
+    harmless = (3, "https://host.invalid:" + f"{OWN}:" * 5000)
+    rows = [(n, url(user, password)) for n, (user, password) in enumerate(logins)]
+    docs = frame(spark, "doc_id bigint, text string", [*rows, harmless])
+    found = secret_scan.findings(docs, "doc_id", "doc_id").where("reported")
+    expected = [(n, url(user, "[SECRET]")) for n, (user, _) in enumerate(logins)]
+    assert rows_of(secret_scan.redacted(docs, found)) == [*expected, harmless]
