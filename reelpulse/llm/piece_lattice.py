@@ -6,13 +6,13 @@ rows are grouped by word and folded with ``aggregate``: forwards to pick the bes
 position, and backwards to follow those edges from the end of the word.
 """
 
-from collections.abc import Callable
-
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelpulse.functions.columns import let
+from reelpulse.llm.piece_model import MERGE_EDGE, SCORED_EDGE
 from reelpulse.operators.sizing import join_side, may_broadcast
 from reelpulse.session import defaults
 
@@ -22,17 +22,19 @@ _STRETCH = 256
 
 
 def segmented(words: DataFrame, endings: pa.Table) -> DataFrame:
-    """``word`` and ``codes``, its ids packed as 32-bit integers, for stored, numbered words.
+    """Stored, numbered words with ``codes``, their ids packed as 32-bit integers.
 
-    ``word_id`` must be unique. A word is a run of characters that are pieces themselves, or else a
-    single unknown character, which has no edges and is left out.
+    ``word_id`` must be unique, and is dropped. A ``word`` is a run of characters that are pieces
+    themselves, or else a single unknown character, which has no edges and is left out.
     """
     spark = words.sparkSession
-    longest = pc.max(pc.struct_field(pc.list_flatten(endings["edges"]), "length")).as_py()
+    numbers = pc.list_flatten(endings["edges"])
+    is_unigram = pa.types.is_floating(numbers.type)
+    fields = SCORED_EDGE if is_unigram else MERGE_EDGE
+    longest = int(numbers.to_numpy()[fields.index("length") :: len(fields)].max())
     # As a local relation, the table would be part of the plan and slow down all work on that.
     with defaults(spark, {"spark.sql.execution.arrow.localRelationThreshold": "0"}):
         table = join_side(spark.createDataFrame(endings), may_broadcast(spark, 4 * endings.nbytes))
-    is_unigram = "score" in endings.schema.field("edges").type.value_type.names
     characters = words.agg(F.sum(F.length("word"))).first()[0] or 0
     tasks = max(spark.sparkContext.defaultParallelism, characters // _CHARACTERS_PER_TASK)
     dealt = words.repartition(tasks, "word_id")
@@ -43,7 +45,7 @@ def segmented(words: DataFrame, endings: pa.Table) -> DataFrame:
     same_hash = F.xxhash64("substring") == F.xxhash64("backwards")
     same_bytes = F.startswith("substring", "backwards") & F.startswith("backwards", "substring")
     positions = F.sort_array(F.collect_list(F.struct("from_end", "edges")), asc=False)
-    trails = _forward(F.col("positions"), _likeliest if is_unigram else _merged, longest)
+    trails = _forward(F.col("positions"), is_unigram, longest)
     paths = (
         _substrings(dealt, longest)
         .join(table, same_hash & is_longest & same_bytes)
@@ -51,7 +53,7 @@ def segmented(words: DataFrame, endings: pa.Table) -> DataFrame:
         .agg(positions.alias("positions"))
         .select("word_id", _backward(trails).alias("codes"))
     )
-    return dealt.join(paths.hint("merge"), "word_id").select("word", "codes")
+    return dealt.join(paths.hint("merge"), "word_id").drop("word_id")
 
 
 def _substrings(words: DataFrame, longest: int) -> DataFrame:
@@ -70,18 +72,18 @@ def _substrings(words: DataFrame, longest: int) -> DataFrame:
     )
 
 
-def _forward(
-    positions: Column, best_edge: Callable[[Column, Column], Column], longest: int
-) -> Column:
+def _forward(positions: Column, is_unigram: bool, longest: int) -> Column:
     """The best edge into each position of a word, as a trail per stretch, all from last to first.
 
     A stretch needs only as much of the one before as the longest piece can reach back. A fold
     copies its state at every step, so only these ends are carried, and the trails made from them.
     """
     span = max(_STRETCH, longest)
+    best_edge, carried = (_likeliest, "score float") if is_unigram else (_merged, "state int")
 
     def step(trail: Column, at: Column) -> Column:
-        return F.array_prepend(trail, best_edge(trail, positions[at].edges))
+        best = let(positions[at].edges, lambda edges: best_edge(trail, edges))
+        return F.array_prepend(trail, best)
 
     def stretch(behind: Column, first: Column) -> Column:
         length = F.least(F.size(positions) - first, F.lit(span))
@@ -91,7 +93,7 @@ def _forward(
         return F.array_prepend(ends, F.slice(stretch(ends[0], first - span), 1, longest))
 
     firsts = F.sequence(F.lit(0), F.size(positions) - 1, F.lit(span))
-    nothing = F.slice(positions[0].edges, 1, 0)
+    nothing = F.array().cast(f"array<struct<{carried}, length int, id int>>")
     ends = F.aggregate(F.array_remove(firsts, 0), F.array(nothing), with_end_before)
     return F.zip_with(ends, F.reverse(firsts), stretch)
 
@@ -99,21 +101,46 @@ def _forward(
 def _likeliest(trail: Column, edges: Column) -> Column:
     """The edge that ends the path of highest score, with that score. Longer edges win ties."""
 
-    def with_total(edge: Column) -> Column:
-        before = F.coalesce(F.get(trail, edge.length - 1).score, F.lit(0).cast("float"))
-        return edge.withField("score", before + edge.score)
+    def with_total(start: Column) -> Column:
+        edge = _edge(edges, start, SCORED_EDGE)
+        before = F.coalesce(F.get(trail, edge["length"] - 1).score, F.lit(0).cast("float"))
+        return F.struct((before + edge["score"]).alias("score"), edge["length"], edge["id"])
 
-    return F.array_max(F.transform(edges, with_total))
+    return F.array_max(F.transform(_starts(edges, SCORED_EDGE), with_total))
 
 
 def _merged(trail: Column, edges: Column) -> Column:
     """The longest edge whose merge the best path to its middle allows."""
 
-    def longer_if_allowed(best: Column, edge: Column) -> Column:
-        state = F.get(trail, edge.middle).state
-        return F.when((state >= edge.least) & (state < edge.beyond), edge).otherwise(best)
+    def longer_if_allowed(best: Column, start: Column) -> Column:
+        edge = _edge(edges, start, MERGE_EDGE)
+        state = F.get(trail, edge["middle"]).state
+        return F.when((state >= edge["least"]) & (state < edge["beyond"]), start).otherwise(best)
+
+    def taken(start: Column) -> Column:
+        edge = _edge(edges, start, MERGE_EDGE)
+        return F.struct(edge["state"], edge["length"], edge["id"])
+
+    return F.aggregate(_starts(edges, MERGE_EDGE), F.lit(0), longer_if_allowed, taken)
+
+
+def _starts(edges: Column, fields: tuple[str, ...]) -> Column:
+    """Where each edge starts among the numbers of a position's edges."""
+    return F.sequence(F.lit(0), F.size(edges) - 1, F.lit(len(fields)))
+
+
+def _edge(edges: Column, start: Column, fields: tuple[str, ...]) -> dict[str, Column]:
+    return {
+        name: edges[start + place].cast("float" if name == "score" else "int").alias(name)
+        for place, name in enumerate(fields)
+    }
+
 
-    return F.aggregate(edges, edges[0], longer_if_allowed)
+def _code(piece_id: Column) -> Column:
+    """The four bytes of an id, the lowest first."""
+    parts = (F.shiftright(piece_id, 8 * n).bitwiseAND(255).cast("bigint") for n in range(4))
+    swapped = sum(F.shiftleft(part, 24 - 8 * n) for n, part in enumerate(parts))
+    return F.unhex(F.lpad(F.hex(swapped), 8, "0"))
 
 
 def _backward(trails: Column) -> Column:
@@ -123,7 +150,7 @@ def _backward(trails: Column) -> Column:
         return F.struct(skip.alias("skip"), codes.alias("codes"))
 
     def step(so_far: Column, edge: Column) -> Column:
-        taken = walk(edge.length - 1, F.concat(edge.code, so_far.codes))
+        taken = walk(edge.length - 1, F.concat(_code(edge.id), so_far.codes))
         return F.when(so_far.skip == 0, taken).otherwise(walk(so_far.skip - 1, so_far.codes))
 
     def stretch(later: Column, trail: Column) -> Column:

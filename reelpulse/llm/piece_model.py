@@ -22,6 +22,10 @@ from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
 
 from reelpulse.llm.arrays import bounds_of, cut_bytes, flat_bytes, lists
 
+# The numbers that describe an edge of a unigram model, and one of a BPE model.
+SCORED_EDGE = ("id", "length", "score")
+MERGE_EDGE = ("id", "length", "state", "middle", "least", "beyond")
+
 _BLANK_SIGN = "▁"
 _Piece = ModelProto.SentencePiece
 
@@ -51,10 +55,8 @@ def load_model(path: str) -> tuple["Codec", pa.Table]:
     ):
         raise ValueError(f"{path} is not a plain unigram or BPE model")
 
-    edges = _merge_edges(scores) if trainer.model_type == TrainerSpec.BPE else _scored_edges(scores)
-    table = _endings(
-        {name: edges[name] | {"code": np.int32(n).tobytes()} for name, n in ids.items()}
-    )
+    edges_of = _merge_edges if trainer.model_type == TrainerSpec.BPE else _scored_edges
+    table = _endings(list(ids), edges_of(ids, scores))
     surfaces = {
         _Piece.NORMAL: str.encode,
         _Piece.BYTE: lambda name: bytes.fromhex(name[3:5]),
@@ -73,13 +75,14 @@ def load_model(path: str) -> tuple["Codec", pa.Table]:
     return codec, table
 
 
-def _endings(edges: dict[str, dict]) -> pa.Table:
+def _endings(names: list[str], edges: np.ndarray) -> pa.Table:
     """A row for each string that a piece ends with, written ``backwards`` in UTF-8.
 
-    ``edges`` has the pieces that the string itself ends with, shortest first. ``goes_on`` has the
-    bytes that would make a longer row of it, which tells whether a match is the longest.
+    ``edges`` has the pieces that the string itself ends with, shortest first. Their numbers lie end
+    to end, since in a struct each would take eight bytes of the broadcast table. ``goes_on`` has
+    the bytes that would make a longer row of it, which tells whether a match is the longest.
     """
-    number = {name[::-1].encode(): place for place, name in enumerate(edges)}
+    number = {name[::-1].encode(): place for place, name in enumerate(names)}
     rows = {name[:length]: b"" for name in number for length in range(1, len(name) + 1)}
     ending_here = {b"": []}
     for row in rows:
@@ -88,40 +91,37 @@ def _endings(edges: dict[str, dict]) -> pa.Table:
             rows[row[:-1]] += row[-1:]
     # The first bytes of a character alone end no piece.
     rows = {row: goes_on for row, goes_on in rows.items() if ending_here[row]}
-    narrow = {float: pa.float32(), int: pa.int32(), bytes: pa.binary()}
-    fields = {field: narrow[type(value)] for field, value in next(iter(edges.values())).items()}
     chosen = pa.array([ending_here[row] for row in rows])
-    listed = pa.array(edges.values(), pa.struct(fields)).take(chosen.values)
+    listed = edges[chosen.values.to_numpy()].ravel()
     return pa.table(
         {
             "backwards": list(rows),
             "goes_on": list(rows.values()),
-            "edges": lists(listed, chosen.offsets.to_numpy()),
+            "edges": lists(listed, chosen.offsets.to_numpy() * edges.shape[1]),
         }
     )
 
 
-def _scored_edges(scores: dict[str, float]) -> dict[str, dict]:
-    return {name: {"score": score, "length": len(name)} for name, score in scores.items()}
+def _scored_edges(ids: dict[str, int], scores: dict[str, float]) -> np.ndarray:
+    """A row of ``SCORED_EDGE`` per piece."""
+    return np.array([(n, len(name), scores[name]) for name, n in ids.items()], np.float64)
 
 
-def _merge_edges(scores: dict[str, float]) -> dict[str, dict]:
+def _merge_edges(ids: dict[str, int], scores: dict[str, float]) -> np.ndarray:
+    """A row of ``MERGE_EDGE`` per piece, in 16 bits if all numbers fit."""
     halves = {name: _last_merge(name, scores) for name in sorted(scores, key=len)}
     lineage = {"": ()}
     for name, (left, right) in halves.items():
         lineage[name] = (*lineage[right if left else ""], (scores[name], name))
     in_order = sorted(lineage.values())
     state = {path: number for number, path in enumerate(in_order)}
-    return {
-        name: {
-            "length": len(name),
-            "state": state[lineage[name]],
-            "middle": len(right) - 1,
-            "least": state[lineage[left]],
-            "beyond": bisect_left(in_order, (*lineage[left], (scores[name], ""))),
-        }
-        for name, (left, right) in halves.items()
-    }
+    edges = np.empty((len(ids), len(MERGE_EDGE)), np.int32)
+    for row, (name, n) in enumerate(ids.items()):
+        left, right = halves[name]
+        least = state[lineage[left]]
+        beyond = bisect_left(in_order, (*lineage[left], (scores[name], "")))
+        edges[row] = n, len(name), state[lineage[name]], len(right) - 1, least, beyond
+    return edges.astype(np.int16) if edges.max() < 2**15 else edges
 
 
 def _last_merge(name: str, scores: dict[str, float]) -> tuple[str, str]:

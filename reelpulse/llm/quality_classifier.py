@@ -12,18 +12,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelpulse.llm.arrays import (
-    Batches,
-    bounds_of,
-    limit_batches,
-    lists,
-    map_batches,
-    owners,
-    text_slices,
-)
+from reelpulse.llm.arrays import Batches, limit_batches, map_batches, owners, text_slices
 from reelpulse.llm.documents import versioned_texts, whole_text
 from reelpulse.llm.words import DIGIT, LETTER, MARK, SYMBOL, Words
 
@@ -34,8 +27,8 @@ _NOT_BLANK = LETTER | MARK | DIGIT | SYMBOL
 # Until labels say otherwise a text is presumed good, by these logits.
 _PRESUMPTION = (0.0, 2.0)
 
-# The buckets of a text's features, the share of each among them, and the label.
-Example = tuple[np.ndarray, np.ndarray, int]
+# A text's packed features, and its label. Unpacked, they take several times the text's memory.
+Example = tuple[pa.Buffer, int]
 
 
 @dataclass(frozen=True)
@@ -80,16 +73,12 @@ def train(
     features = map_batches(
         sample.dropDuplicates(["doc_id", "version"]).select("doc_id", "version", "label", "text"),
         _features,
-        "doc_id bigint, version int, label int, buckets array<int>, shares array<float>",
+        "doc_id bigint, version int, label int, packed binary",
     ).toArrow()
     rows = sorted(
         zip(*features.columns, strict=True), key=lambda row: (row[0].as_py(), row[1].as_py())
     )
-    examples = [
-        (buckets.values.to_numpy(), shares.values.to_numpy(), label.as_py())
-        for _, _, label, buckets, shares in rows
-        if len(buckets)
-    ]
+    examples = [(packed.as_buffer(), label.as_py()) for _, _, label, packed in rows]
     return _descend(examples, steps, learning_rate)
 
 
@@ -136,18 +125,34 @@ def _repeats(numbers: np.ndarray, text: np.ndarray) -> tuple[np.ndarray, np.ndar
 
 
 def _features(batches: Batches) -> Iterator[pa.RecordBatch]:
+    """The rows whose text has features, with these ``packed`` in its stead."""
     for batch in text_slices(batches):
-        found = [bucket_shares(batch["text"].slice(row, 1)) for row in range(len(batch))]
-        bounds = bounds_of([len(buckets) for buckets, _ in found])
-        buckets, shares = (
-            lists(np.concatenate(parts), bounds) for parts in zip(*found, strict=True)
-        )
-        rows = batch.drop_columns("text")
-        yield rows.append_column("buckets", buckets).append_column("shares", shares)
+        found = [_bucket_counts(batch["text"].slice(row, 1)) for row in range(len(batch))]
+        packed = pa.array([_packed(buckets, counts) for buckets, counts in found], pa.binary())
+        rows = batch.drop_columns("text").append_column("packed", packed)
+        yield rows.filter([len(buckets) > 0 for buckets, _ in found])
+
+
+def _packed(buckets: np.ndarray, counts: np.ndarray) -> bytes:
+    """Counts and the gaps between sorted buckets are small, so their high bytes compress away."""
+    numbers = np.concatenate([np.diff(buckets, prepend=0), counts]).astype(np.int32)
+    return zstandard.compress(numbers.view(np.uint8).reshape(-1, 4).T.tobytes(), 1)
+
+
+def _unpacked(packed: pa.Buffer) -> tuple[np.ndarray, np.ndarray]:
+    """What ``bucket_shares`` gives for the text of these features."""
+    planes = np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(4, -1)
+    gaps, counts = np.column_stack(planes).view(np.int32).reshape(2, -1)
+    return np.cumsum(gaps), _shares(counts)
 
 
 def bucket_shares(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The buckets of the features in the texts, and the share of the features that each has."""
+    buckets, counts = _bucket_counts(texts)
+    return buckets, _shares(counts)
+
+
+def _bucket_counts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     vocabulary, numbers = Words.of(texts, _NOT_BLANK).distinct()
     _, repeats = _repeats(numbers, np.zeros_like(numbers))
     uses, buckets, counts = np.bincount(numbers), [repeats], [np.full(len(repeats), _REPEAT_WEIGHT)]
@@ -155,8 +160,11 @@ def bucket_shares(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         buckets.append(bucket)
         counts.append(uses[part][word])
     distinct, which = np.unique(np.concatenate(buckets), return_inverse=True)
-    totals = np.bincount(which, np.concatenate(counts))
-    return distinct.astype(np.int32), (totals / max(1, totals.sum())).astype(np.float32)
+    return distinct.astype(np.int32), np.bincount(which, np.concatenate(counts))
+
+
+def _shares(counts: np.ndarray) -> np.ndarray:
+    return (counts / max(1, counts.sum())).astype(np.float32)
 
 
 def _descend(examples: Sequence[Example], steps: int, learning_rate: float) -> QualityModel:
@@ -170,11 +178,13 @@ def _descend(examples: Sequence[Example], steps: int, learning_rate: float) -> Q
 
     # An average of thousands of vectors hardly moves with a plain step, so steps are scaled up
     # until that of a usual text moves as a single vector would.
-    inertia = np.array([shares @ shares for _, shares, _ in examples])
+    features = (_unpacked(packed) for packed, _ in examples)
+    inertia = np.array([shares @ shares for _, shares in features])
     gains = 1 / np.maximum(inertia, np.median(inertia))
     passes = [random.permutation(len(examples)) for _ in range(0, steps, len(examples))]
     for step, number in enumerate(np.concatenate(passes)[:steps]):
-        buckets, shares, label = examples[number]
+        packed, label = examples[number]
+        buckets, shares = _unpacked(packed)
         vectors = embeddings.take(buckets, axis=0)
         average = shares @ vectors
         error = _softmax(average @ layer + bias)

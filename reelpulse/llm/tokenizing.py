@@ -52,11 +52,18 @@ def encode(docs: DataFrame, model_path: str, frequent_words: int = 2**18) -> Dat
     per_text = stored(others.withColumn("words", F.array_distinct("words")), "rare-words")
     rare = per_text.select("doc_id", F.explode("words").alias("word"))
 
-    words = frequent.select("word").union(rare.select("word")).distinct()
+    words = (
+        frequent.select("word", F.lit(True).alias("frequent"))
+        .union(rare.select("word", F.lit(False)))
+        .groupBy("word")
+        .agg(F.max("frequent").alias("frequent"))
+    )
     numbered = stored(words.withColumn("word_id", F.monotonically_increasing_id()), "words")
     lexicon = stored(segmented(numbered, pieces), "lexicon")
-    frequent_codes = lexicon.join(F.broadcast(frequent), "word", "semi").toArrow()["codes"]
+    frequent_codes = lexicon.where("frequent").select("codes").toArrow()["codes"]
     known_codes = _codes(WordTable(listed).words, frequent_codes.combine_chunks(), codec)
+    # Arrow would hold on to the working memory of that lookup for the rest of the session.
+    pa.default_memory_pool().release_unused()
     own = stored(
         rare.join(lexicon.hint("merge"), "word")
         .groupBy("doc_id")

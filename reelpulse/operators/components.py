@@ -3,6 +3,7 @@
 Each task merges the links it holds into stars. A node that several tasks have seen links their
 centres, which gives a much smaller graph for the next step. Centres are picked at random, so the
 graph shrinks by a constant factor in expectation, and long chains take logarithmically many steps.
+Once the links left over are small enough to broadcast, one task merges them in a last step.
 """
 
 from collections.abc import Iterator
@@ -47,24 +48,30 @@ def joined_roots(roots: np.ndarray, links: np.ndarray) -> np.ndarray:
 def _contractions(links: DataFrame, node_type: str) -> Iterator[tuple[DataFrame, int]]:
     """For each step, the ``component`` that each ``node`` moves to, and a bound on their bytes."""
     row_bytes = 2 * F.max(F.octet_length(F.col("node").cast("string"))) + _ROW_BYTES
+    schema = f"component {node_type}, centre {node_type}"
     for step in count():
         links = checkpointed(links)
         # Ranges keep neighbours together, and split a node with very many links among tasks.
         both_ways = links.select("a", "b").union(links.select("b", "a"))
-        stars = both_ways.repartitionByRange("a", "b").mapInPandas(
-            partial(_stars, seed=step), f"component {node_type}, centre {node_type}"
-        )
+        dealt = both_ways.repartitionByRange("a", "b")
+        stars = dealt.mapInPandas(partial(_stars, seed=step), schema)
         # A node gets at most one centre from each task.
         centres = stars.groupBy(F.col("component").alias("node")).agg(
             F.collect_set("centre").alias("centres")
         )
         moves = checkpointed(centres).withColumn("component", F.array_min("centres"))
-        size_bytes, torn = moves.agg(F.count("*") * row_bytes, F.max(F.size("centres")) > 1).first()
+        open_ends = 2 * F.sum(F.size("centres") - 1)
+        size_bytes, rest_bytes = moves.agg(F.count("*") * row_bytes, open_ends * row_bytes).first()
         yield moves.drop("centres"), size_bytes or 0
-        if not torn:
+        if not rest_bytes:
             return
         links = moves.select(F.explode("centres").alias("a"), F.col("component").alias("b"))
-        links = links.where("a != b").distinct()
+        links = links.where("a != b")
+        if may_broadcast(links.sparkSession, rest_bytes):
+            stars = links.repartition(1).mapInPandas(partial(_stars, seed=step + 1), schema)
+            yield checkpointed(stars.toDF("node", "component")), rest_bytes
+            return
+        links = links.distinct()
 
 
 def _moved_on(rows: DataFrame, moves: DataFrame, size_bytes: int) -> DataFrame:

@@ -60,6 +60,19 @@ def test_training_keeps_to_its_bounds(docs, labels):
     assert 0 < few < small < full
 
 
+def test_training_collects_little_more_than_the_bytes_of_its_texts(docs, labels, monkeypatch):
+    collected, to_arrow = [], type(docs).toArrow
+
+    def noted(rows):
+        collected.append(to_arrow(rows))
+        return collected[-1]
+
+    monkeypatch.setattr(type(docs), "toArrow", noted)
+    train(docs, labels, steps=50)
+    text_bytes = sum(len(_text(n).encode()) for n in range(40))
+    assert 0 < sum(part.nbytes for part in collected) < 4 * text_bytes
+
+
 def test_held_out_labels_change_nothing(spark, docs):
     held_out = [n for n in range(40) if zlib.crc32(str(n).encode()) % 4 == 2]
     scored = jobs.with_quality(

@@ -5,11 +5,12 @@ from itertools import product
 
 import pytest
 from sentencepiece import SentencePieceProcessor
-from sentencepiece.sentencepiece_model_pb2 import ModelProto
+from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
 
 from reelpulse.llm import jobs
 from reelpulse.llm.piece_model import default_model_path, load_model
 from reelpulse.llm.tokenizing import decode, encode
+from reelpulse.session import defaults
 from tests.llm.samples import documents, prose, texts, with_clashes
 from tests.support import frame, in_order, rows_of
 
@@ -64,6 +65,24 @@ def test_unigram_ids_are_those_of_the_library(spark, tmp_path):
     assert rows_of(encode(documents(spark, rows), str(path))) == _expected(rows, str(path))
 
 
+def test_bpe_ids_of_more_than_16_bits_stay_whole(spark, tmp_path):
+    model = ModelProto(trainer_spec=TrainerSpec(model_type=TrainerSpec.BPE))
+    model.pieces.add(piece="<unk>", type=Piece.UNKNOWN)
+    model.pieces.extend(Piece(piece=f"<{n}>", type=Piece.CONTROL) for n in range(70_100))
+    for rank, piece in enumerate(["ab", "▁ab", "cd", "abcd", *"▁abcd"]):
+        model.pieces.add(piece=piece, score=-rank)
+    (path := tmp_path / "wide.model").write_bytes(model.SerializeToString())
+    rows = [(1, prose(1, 300, "abcde"))]
+    assert rows_of(encode(documents(spark, rows), str(path))) == _expected(rows, str(path))
+
+
+def test_the_piece_table_is_a_small_broadcast(spark):
+    rows = [(n, prose(n, 20)) for n in range(30)]
+    with defaults(spark, {"spark.sql.maxBroadcastTableSize": "16m"}):
+        found = rows_of(encode(documents(spark, rows), default_model_path()))
+    assert found == _expected(rows, default_model_path())
+
+
 def test_a_model_with_symbols_of_its_own_is_refused(tmp_path):
     model = _unigram_model()
     model.pieces.add(piece="<mask>", type=Piece.USER_DEFINED)

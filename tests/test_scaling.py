@@ -82,6 +82,14 @@ def test_one_huge_component_is_labelled_by_many_tasks(unmerged):
     assert _largest_task_share(labelled) < 0.3
 
 
+def test_a_few_links_between_tasks_are_merged_in_one_step(unmerged, capsys):
+    unmerged.conf.set(session.SHUFFLE_PARTITIONS, "16")
+    chain = unmerged.range(2000).selectExpr("xxhash64(id) AS a", "xxhash64(id + 1) AS b")
+    labelled = with_component(chain.select("a"), "a", chain)
+    assert labelled.select("component").distinct().count() == 1
+    assert len(re.findall(r"\) BroadcastHashJoin", _plan(labelled, capsys))) == 2
+
+
 def test_tagging_leaves_the_ratings_where_they_are(spark, odd_dir, capsys):
     index = ShapeIndex(cities(read_table(spark, odd_dir, "city_shapes")))
     plan = _plan(index.tag(read_table(spark, odd_dir, "rating_archive"), "tag"), capsys)
