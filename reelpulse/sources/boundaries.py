@@ -15,6 +15,8 @@ class BoundaryStore:
     def __init__(self, spark: SparkSession, path: str):
         self._shapes = VersionedTable(spark, f"{path}/shapes")
         self._pieces = VersionedTable(spark, f"{path}/pieces")
+        self._index: PieceIndex | None = None
+        self._indexed_version: int | None = None
 
     def is_loaded(self) -> bool:
         """Whether any boundaries have been stored."""
@@ -37,5 +39,11 @@ class BoundaryStore:
         return self.shapes().where(F.isnull("polygons")).drop("polygons").orderBy("city_rank")
 
     def index(self) -> PieceIndex:
-        """The index for tagging, without any parsing or cutting."""
-        return PieceIndex(self._pieces.read())
+        """The index for tagging, without any parsing or cutting.
+
+        Jobs share it until the boundaries are replaced, so pieces are measured and grouped once.
+        """
+        version = self._pieces.version()
+        if version != self._indexed_version:
+            self._index, self._indexed_version = PieceIndex(self._pieces.read()), version
+        return self._index
