@@ -2,7 +2,7 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from datetime import UTC, date, datetime, timedelta
+from datetime import UTC, date, datetime, time, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -71,7 +71,7 @@ def load_job(
         if retention:
             rows = rows.where(utc_date("msg_ts") >= retention.oldest_kept())
         if warehouse.version():
-            rows = rows.join(_within_offsets(warehouse.read(), rows), list(RECORD_KEY), "left_anti")
+            rows = _unstored(rows, warehouse.read())
         loaded = rows.withColumns({**texts, "synced_at": F.current_timestamp()})
         warehouse.append(as_stored(loaded, load_no=batch.number), batch)
         if retention:
@@ -106,7 +106,10 @@ def warehouse_rolling_retention(
         return dates.agg(F.sum(F.lit(before)).alias("before"), F.sum(F.lit(after)).alias("after"))
 
     arriving = read_table(spark, data_dir, "aggregate_records")
-    unstored = arriving.join(warehouse.read(), list(RECORD_KEY), "left_anti")
+    kept_from = datetime.combine(retention.oldest_kept(), time.min, UTC)
+    # The dates of all other new records are found in the table after the load.
+    kept_out = arriving.where(F.isnull("msg_ts") | (F.col("msg_ts") < kept_from))
+    unstored = _unstored(kept_out, warehouse.read())
     at_start = checkpointed(tally(warehouse.read(), before=1).union(tally(unstored)))
     records = stream_table(spark, data_dir, "aggregate_records")
     drain(spark, load_job(records, warehouse, retention), f"{folder}/progress")
@@ -123,17 +126,34 @@ def warehouse_rolling_retention(
     )
 
 
-def _within_offsets(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-    """The stored records within the incoming offsets of their partition: usually none at all."""
+def _unstored(incoming: DataFrame, stored: DataFrame) -> DataFrame:
+    """The incoming records whose partition and offset are not stored yet.
+
+    Those past the stored offsets of their partition, usually nearly all, need no shuffle.
+    """
+    nearby, few_partitions = _within_offsets(stored, incoming)
+    ends = nearby.groupBy("msg_partition").agg(F.max("msg_offset").alias("stored_to"))
+    placed = incoming.join(join_side(ends, few_partitions), "msg_partition", "left")
+    overlaps = F.coalesce(F.col("msg_offset") <= F.col("stored_to"), F.lit(False))
+    gaps = placed.where(overlaps).join(nearby, list(RECORD_KEY), "left_anti")
+    return placed.where(~overlaps).unionByName(gaps).select(*incoming.columns)
+
+
+def _within_offsets(stored: DataFrame, incoming: DataFrame) -> tuple[DataFrame, bool]:
+    """The stored records within the incoming offsets of their partition: usually none at all.
+
+    The flag tells whether a table with one row per incoming partition may be broadcast.
+    """
     offset = F.col("msg_offset")
     spans = incoming.groupBy("msg_partition").agg(
         F.min(offset).alias("first"), F.max(offset).alias("last")
     )
     partitions, first, last = spans.agg(F.count("*"), F.min("first"), F.max("last")).first()
-    spans = join_side(spans, may_broadcast(stored.sparkSession, 64 * partitions))
+    few_partitions = may_broadcast(stored.sparkSession, 64 * partitions)
     # Parquet can skip row groups by the constant range.
-    return (
+    nearby = (
         stored.where(offset.between(first, last))
-        .join(spans, "msg_partition")
+        .join(join_side(spans, few_partitions), "msg_partition")
         .where(offset.between(F.col("first"), F.col("last")))
     )
+    return nearby, few_partitions

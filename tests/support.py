@@ -1,8 +1,11 @@
 """Building small inputs and comparing results."""
 
+import io
 import json
 import math
+import re
 from collections.abc import Iterable, Sequence
+from contextlib import redirect_stdout
 from datetime import UTC, datetime, timedelta
 from functools import cache
 from pathlib import Path
@@ -87,6 +90,14 @@ def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     return in_order(zip(*columns, strict=True))
 
 
+def shuffled_rows(result: DataFrame) -> float:
+    """Run a query and tell how many rows its shuffles moved, each counted to three digits."""
+    result.collect()
+    with redirect_stdout(io.StringIO()) as plan:
+        result.explain("formatted")
+    return sum(map(float, re.findall(r"ShuffleQueryStage .*rowCount=([\d.E+]+)", plan.getvalue())))
+
+
 def in_order(rows: Iterable[tuple]) -> list[tuple]:
     """Rows sorted with nulls first."""
     return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
