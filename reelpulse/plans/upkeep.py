warehouse_compact: shuffle superseded records only once

Symptom: Compaction moved whole messages through two large shuffles before it wrote the survivors.
Evidence: On 700,000 rows, distinct() shuffled 35 MB and scattered each key's versions, so grouping 137,649 keys shuffled 480,888 rows and 34 MB more; the query shuffled 78 MB.
Fix: Rows are dealt out by key and block of offsets, which also splits a busy key; one sort there drops the copies and reduces the versions.
Effect: at 1 GB of input CPU 385 -> 319 s, shuffle 1.02 -> 0.47 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.30 GB, longest task 15 -> 12 s, peak JVM execution memory of a task 436 -> 201 MB; at 6 GB of input CPU 1207 -> 958 s, shuffle 6.60 -> 2.78 GB, spill 0.21 -> 0.00 GB, read 1.75 -> 1.72 GB, longest task 34 -> 30 s, peak JVM execution memory of a task 885 -> 772 MB; with hot keys, at 1 GB of input CPU 351 -> 369 s, shuffle 0.97 -> 0.49 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.29 GB, longest task 13 -> 14 s, peak JVM execution memory of a task 470 -> 201 MB.

@@ -2,16 +2,20 @@
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelpulse.defaults import RETENTION_DAYS
+from reelpulse.functions.columns import floor_div
 from reelpulse.operators.messages import RECORD_KEY, SEND_ORDER
 from reelpulse.session import run_folder
 from reelpulse.sources.tables import read_table
 from reelpulse.sources.versioned import VersionedTable
 from reelpulse.sources.warehouse import as_stored, warehouse_table
 
+# Compaction deals out a key's records in blocks of this many offsets, so a busy key is split.
+_OFFSETS_PER_BLOCK = 2**14
+
 
 def expire(
     warehouse: VersionedTable, retention_days: int = RETENTION_DAYS, today: date | None = None
@@ -42,9 +46,19 @@ def last_per_key(stored: DataFrame) -> DataFrame:
     Values are not inspected, and every record without a key survives.
     """
     last = F.max(F.struct(*SEND_ORDER, *stored.drop("msg_key", "versions", *SEND_ORDER).columns))
+    # Copies meet in one task, and so do a key's nearby versions, which leave it as one row.
+    blocks = (
+        stored.withColumn("block", floor_div(F.col("msg_offset"), _OFFSETS_PER_BLOCK))
+        .repartition("msg_key", "msg_partition", "block")
+        .withColumn("keyless", F.when(F.isnull("msg_key"), F.struct(*RECORD_KEY)))
+    )
+    group = ("msg_key", "keyless")
+    # Unlike distinct(), numbering the copies needs no hash table: it shares the grouping's sort.
+    copies = Window.partitionBy(*group, *blocks.drop(*group).columns).orderBy("msg_offset")
     return (
-        stored.distinct()
-        .groupBy("msg_key", F.when(F.isnull("msg_key"), F.struct(*RECORD_KEY)))
+        blocks.withColumn("copy_no", F.row_number().over(copies))
+        .where(F.col("copy_no") == 1)
+        .groupBy(*group)
         .agg(last.alias("last"), F.sum("versions").alias("versions"))
         .select("msg_key", "last.*", "versions")
         .select(*stored.columns)
